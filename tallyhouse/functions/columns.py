@@ -18,9 +18,9 @@ def column(value: ColumnLike) -> Column:
     return F.col(quote(value)) if isinstance(value, str) else value
 
 
-def columns(values: Iterable[ColumnLike]) -> list[Column]:
-    """Apply :func:`column` to each value."""
-    return [column(value) for value in values]
+def columns(values: Iterable[ColumnLike]) -> list[ColumnLike]:
+    """Arguments for ``select``, ``groupBy`` and the like, with names taken literally."""
+    return [quote(value) if isinstance(value, str) else value for value in values]
 
 
 def as_rows(rows: Iterable[Mapping[str, object]]) -> Column:

@@ -63,7 +63,8 @@ def non_empty(text: ColumnLike) -> Column:
 
 def recode_values(text: ColumnLike, mapping: Mapping[str, str], match: Match = exact) -> Column:
     """Replace each text that matches a key of ``mapping``; any other passes through."""
-    key, recoded = match(text), column(text)
-    for old, new in reversed(list(mapping.items())):
-        recoded = F.when(key == match(F.lit(old)), new).otherwise(recoded)
-    return recoded
+    if not mapping:
+        return column(text)
+    keys = F.array(*[match(F.lit(old)) for old in mapping])
+    found_at = F.array_position(keys, match(text)).cast("int")
+    return F.coalesce(F.get(F.lit(list(mapping.values())), found_at - 1), column(text))

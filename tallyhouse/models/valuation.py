@@ -9,9 +9,7 @@ import datetime
 import math
 from collections.abc import Sequence
 
-from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import FeatureHasher, VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -25,7 +23,7 @@ from tallyhouse.sources.workspace import materialize
 CUTOFF = datetime.date(2024, 1, 1)
 
 _CATEGORY_SLOTS = 512
-_RIDGE = 1e-3
+_RIDGE = 1e-4
 _LARGEST_AMOUNT = 2**31
 # A row that the first fit misses by more than this factor is taken for an error and left out.
 _MISFIT_FACTOR = 3
@@ -77,22 +75,21 @@ def predict_vacancy(clean: DataFrame, cutoff: datetime.date = CUTOFF) -> Evaluat
     gaps = F.concat_ws("/", *[F.col(name).isNull() for name in details])
     inputs = _model_inputs(clean, label, cutoff, [], [use, gaps, F.concat_ws("/", use, gaps)])
 
-    # All inputs are categories, so the model learns from their distinct combinations alone.
-    training = inputs.filter("training").withColumn("target", F.col("target").cast("double"))
-    cases = materialize(training.groupBy("target", *_named(inputs, "category")).count(), "cases")
-    share = cases.agg(F.sum(F.col("target") * F.col("count")) / F.sum("count")).first()[0]
-    others, probability = inputs.filter("NOT training"), F.lit(share).cast("double")
-    if share not in (None, 0.0, 1.0):
-        learner = LogisticRegression(
-            labelCol="target", weightCol="count", regParam=_RIDGE, maxIter=25, tol=1e-4
-        )
-        others = learner.fit(_with_features(cases)).transform(_with_features(others))
-        probability = vector_to_array("probability")[1]
+    # The inputs are categories, so least squares on their distinct combinations gives each kind of
+    # sale its share of vacant ones, and lets rare or unseen kinds borrow from similar ones.
+    training = inputs.filter("training").withColumn("label", F.col("target").cast("double"))
+    cases = training.groupBy("label", *_named(inputs, "category")).count()
+    share = training.agg(F.avg("label")).first()[0]
+    others = inputs.filter("NOT training")
+    probability = baseline = F.lit(share).cast("double")
+    if share is not None:
+        model = _least_squares().setWeightCol("count").fit(_with_features(cases))
+        others, probability = model.transform(_with_features(others)), _prediction_within(0, 1)
     predictions = others.select("uniqueid", "target", probability).toDF(
         "uniqueid", "label", "vacant_probability"
     )
-    baseline = F.lit(share).cast("double")
-    return Evaluated(predictions, mean_squared_error(predictions, *predictions.columns[1:], baseline))
+    errors = mean_squared_error(predictions, "label", "vacant_probability", baseline)
+    return Evaluated(predictions, errors)
 
 
 def _years_since(cutoff: datetime.date) -> Column:
@@ -147,12 +144,19 @@ def _fit_amounts(inputs: DataFrame) -> tuple[DataFrame, Column]:
 
     rows = _with_features(inputs).withColumn("label", F.log("target"))
     training = rows.filter("training")
-    learner = LinearRegression(solver="normal", regParam=_RIDGE, standardization=False)
     residual = F.abs(F.col("label") - F.col("prediction"))
     weight = F.when(residual < math.log(_MISFIT_FACTOR), 1.0).otherwise(1e-6)
-    weighted = learner.fit(training).transform(training).withColumn("weight", weight)
-    model = learner.setWeightCol("weight").fit(weighted.drop("prediction"))
+    weighted = _least_squares().fit(training).transform(training).withColumn("weight", weight)
+    model = _least_squares().setWeightCol("weight").fit(weighted.drop("prediction"))
 
-    bounded = F.least(F.greatest("prediction", F.lit(0.0)), F.lit(math.log(_LARGEST_AMOUNT)))
+    amount = F.exp(_prediction_within(0, math.log(_LARGEST_AMOUNT)))
     others = model.transform(rows.filter("NOT training"))
-    return others.select("uniqueid", "target", F.exp(bounded)), baseline
+    return others.select("uniqueid", "target", amount), baseline
+
+
+def _least_squares() -> LinearRegression:
+    return LinearRegression(solver="normal", regParam=_RIDGE, standardization=False)
+
+
+def _prediction_within(low: float, high: float) -> Column:
+    return F.least(F.greatest("prediction", F.lit(low)), F.lit(high))

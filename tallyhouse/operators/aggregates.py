@@ -12,7 +12,7 @@ from typing import Literal
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.columns import ColumnLike, column, columns
+from tallyhouse.functions.columns import ColumnLike, column
 from tallyhouse.functions.matching import Match, exact
 from tallyhouse.functions.numbers import known_value, ratio, total
 
@@ -74,7 +74,7 @@ def period_summary(
 
 def filter_label(df: DataFrame, key_cols: Sequence[str], like: str) -> DataFrame:
     """Keep the groups for which any key, written as text, contains ``like``."""
-    found = (key.cast("string").contains(like) for key in columns(key_cols))
+    found = (column(key).cast("string").contains(like) for key in key_cols)
     return df.filter(functools.reduce(operator.or_, found))
 
 

@@ -6,18 +6,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StringType, StructField, StructType
 
-from tallyhouse.functions.columns import column
+from tallyhouse.functions.columns import column, quote
 from tallyhouse.functions.numbers import parse_number
 from tallyhouse.functions.text import non_empty, nth_token
 
 
 def is_blank(field: StructField) -> Column:
     """Whether a column holds empty text or a numeric zero. White space is not blank."""
-    if isinstance(field.dataType, StringType):
-        return F.octet_length(column(field.name)) == 0
-    if isinstance(field.dataType, NumericType):
-        return column(field.name) == 0
-    return F.lit(False)
+    return F.expr(_blank_test(field))
 
 
 def blank_to_null(
@@ -30,7 +26,7 @@ def blank_to_null(
     types = (StringType, NumericType) if zero_as_null else StringType
     return df.withColumns(
         {
-            field.name: F.when(~is_blank(field), column(field.name))
+            field.name: F.expr(f"if({_blank_test(field)}, NULL, {quote(field.name)})")
             for field in df.schema
             if field.name not in exclude and isinstance(field.dataType, types)
         }
@@ -88,3 +84,9 @@ def split_first_last(
 def split_to_columns(df: DataFrame, col: str, delimiter: str, names: Sequence[str]) -> DataFrame:
     """Add one column per name with the next delimited piece; see ``nth_token``."""
     return df.withColumns({name: nth_token(col, delimiter, n) for n, name in enumerate(names, 1)})
+
+
+def _blank_test(field: StructField) -> str:
+    if isinstance(field.dataType, StringType):
+        return f"octet_length({quote(field.name)}) = 0"
+    return f"{quote(field.name)} = 0" if isinstance(field.dataType, NumericType) else "false"

@@ -11,7 +11,18 @@ from tallyhouse.functions.columns import ColumnLike, column, columns
 SLICE_ROWS = 100_000
 MAX_HOT_KEYS = 4_096
 MAX_SLICES = 4_096
-MAX_BROADCAST_BYTES = 32 * 2**20
+MAX_BROADCAST_BYTES = 64 * 2**20
+
+_STORED_ROW_BYTES = 40
+
+
+def is_small(df: DataFrame, rows: int) -> bool:
+    """Whether, by the size of its files, ``df`` has about ``rows`` rows at most. Runs no job.
+
+    It decides only whether to look for hot keys, so a wrong guess costs time but changes no result.
+    """
+    estimate = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return estimate <= rows * _STORED_ROW_BYTES
 
 
 def group_tag(df: DataFrame, keys: Sequence[str]) -> Column:
@@ -47,6 +58,8 @@ def skew_join(
     ``other`` are copied to each slice. Other keys cost nothing extra. Adaptive execution cannot do
     this when ``other`` is an aggregate on the join key, which is the usual case here.
     """
+    if is_small(rows, slice_rows):
+        return rows.join(other, list(on), how)
     tag = group_tag(rows, on)
     hot = F.broadcast(hot_groups(rows, on, slice_rows))
     slices = F.least(F.ceil(F.coalesce("_rows", F.lit(1)) / slice_rows), F.lit(MAX_SLICES))

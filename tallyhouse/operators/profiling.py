@@ -10,7 +10,7 @@ from tallyhouse.functions.columns import as_rows, column
 from tallyhouse.functions.numbers import known_value, total
 from tallyhouse.operators.cleaning import is_blank
 from tallyhouse.operators.duplicates import count_copies
-from tallyhouse.operators.quantiles import QUARTILES, exact_quantiles
+from tallyhouse.operators.quantiles import QUARTILES, column_quantiles
 from tallyhouse.operators.sketches import distinct_sketch
 from tallyhouse.sources.tables import small_table
 
@@ -71,7 +71,11 @@ def describe_stats(df: DataFrame, cols: Sequence[str] | None = None, exact: bool
 
     described = _per_column(df, fields, statistics)
     if exact:
-        described = described.join(_exact_quartiles(df, fields), "column_name", "left")
+        found = described.collect()
+        ranges = {row.column_name: (row.min_value, row.max_value) for row in found}
+        described = small_table(df.sparkSession, found, described.schema).join(
+            column_quantiles(df, ranges, QUARTILES), "column_name", "left"
+        )
     return described.select("column_name", "value_count", *_STATISTICS)
 
 
@@ -139,12 +143,3 @@ def _per_column(
 ) -> DataFrame:
     """Compute the aggregates of all fields in one pass, and lay them out one field per row."""
     return df.agg(as_rows({"column_name": field.name, **aggregates(field)} for field in fields))
-
-
-def _exact_quartiles(df: DataFrame, fields: Sequence[StructField]) -> DataFrame:
-    cells = df.select(
-        as_rows({"n": n, "value": known_value(f).cast("double")} for n, f in enumerate(fields))
-    )
-    name = F.get(F.lit([field.name for field in fields]), F.col("n"))
-    quartiles = exact_quantiles(cells, ["n"], "value", QUARTILES)
-    return quartiles.select(name.alias("column_name"), *QUARTILES)

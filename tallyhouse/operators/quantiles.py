@@ -4,18 +4,25 @@ Spark's ``percentile`` gathers all distinct values of a group in the memory of o
 values are counted first and then ranked by a scan that splits large groups.
 """
 
+import bisect
+import itertools
+import math
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.columns import ColumnLike, column, columns
+from tallyhouse.functions.columns import ColumnLike, as_rows, column, columns
+from tallyhouse.functions.numbers import known_value
 from tallyhouse.operators import scans
+from tallyhouse.sources.tables import small_table
 from tallyhouse.sources.workspace import materialize
 
 QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
 FIVE_NUMBERS = {"min_value": 0.0, **QUARTILES, "max_value": 1.0}
 
+_BINS = 512
+
 
 def exact_quantiles(
     df: DataFrame,
@@ -30,13 +37,54 @@ def exact_quantiles(
     """
     values = df.select(*columns(keys), column(value).alias("_value")).dropna(subset="_value")
     counts = values.groupBy(*columns(keys), "_value").agg(F.count("*").alias("_count"))
+    mean = F.sum(F.col("_value").cast("double") * F.col("_count")) / F.col("value_count")
+    return _ranked(counts, keys, window_rows).agg(mean.alias("mean"), *_quantiles(probabilities))
+
+
+def column_quantiles(
+    df: DataFrame, ranges: Mapping[str, tuple[float, float]], probabilities: Mapping[str, float]
+) -> DataFrame:
+    """Exact quantiles of whole columns, by column_name, given each one's lowest and highest value.
+
+    A histogram of fixed size first shows which few bins hold the wanted ranks. Only their values
+    are shuffled; each other bin is stood in for by one row. NaN counts as null.
+    """
+    bins = []
+    for number, (name, (low, high)) in enumerate(ranges.items()):
+        value = known_value(df.schema[name]).cast("double")
+        found = F.width_bucket(value, F.lit(low), F.lit(high), _BINS)
+        bins.append({"_value": value, "_bin": F.zeroifnull(found) * len(ranges) + number})
+    cells = df.select(as_rows(bins)).dropna()
+    sizes = [F.min("_value").alias("_value"), F.count("*").alias("_count")]
+    histogram = sorted(cells.groupBy("_bin").agg(*sizes).collect())
+
+    wanted = set()
+    for number in range(len(ranges)):
+        own = [row for row in histogram if row["_bin"] % len(ranges) == number]
+        through = list(itertools.accumulate(row["_count"] for row in own))
+        for position in (p * (through[-1] - 1) for p in probabilities.values() if own):
+            ends = (math.floor(position), math.ceil(position))
+            wanted.update(own[bisect.bisect_right(through, end)]["_bin"] for end in ends)
+
+    inside = cells.filter(F.col("_bin").isin(*wanted)).groupBy("_bin", "_value").count()
+    others = [tuple(row) for row in histogram if row["_bin"] not in wanted]
+    stand_ins = small_table(df.sparkSession, others, "_bin bigint, _value double, _count bigint")
+    name = F.get(F.lit(list(ranges)), (F.col("_bin") % len(ranges)).cast("int"))
+    counts = stand_ins.union(inside).withColumn("column_name", name)
+    ranked = _ranked(counts, ["column_name"], scans.WINDOW_ROWS)
+    return ranked.agg(*_quantiles(probabilities)).drop("value_count")
+
+
+def _ranked(counts: DataFrame, keys: Sequence[str], window_rows: int) -> GroupedData:
+    """Group value counts, each of which knows how many values come up to and including its own."""
     ranks = {"_through": scans.running_sum("_count"), "value_count": scans.group_sum("_count")}
-    ranked = scans.scan_in_order(materialize(counts, "values"), keys, ["_value"], ranks, window_rows)
-    weighted = F.col("_value").cast("double") * F.col("_count")
-    return ranked.groupBy(*columns(keys), "value_count").agg(
-        (F.sum(weighted) / F.col("value_count")).alias("mean"),
-        *[_quantile(probability).alias(name) for name, probability in probabilities.items()],
-    )
+    stored = materialize(counts, "values")
+    ranked = scans.scan_in_order(stored, keys, ["_value"], ranks, window_rows)
+    return ranked.groupBy(*columns(keys), "value_count")
+
+
+def _quantiles(probabilities: Mapping[str, float]) -> list[Column]:
+    return [_quantile(probability).alias(name) for name, probability in probabilities.items()]
 
 
 def _quantile(probability: float) -> Column:

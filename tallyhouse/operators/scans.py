@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import ColumnLike, column, columns
-from tallyhouse.operators.joins import group_tag, hot_groups
+from tallyhouse.operators.joins import group_tag, hot_groups, is_small
 from tallyhouse.sources.tables import small_table
 from tallyhouse.sources.workspace import materialize
 
@@ -84,11 +84,13 @@ def scan_in_order(
     materialize it first if it is costly.
     """
     order = columns(order_by)
+    window = Window.partitionBy(*columns(keys)).orderBy(*order)
+    windowed = {name: scan.over(window) for name, scan in scans.items()}
     if not keys:
         return _scan_ranges(df, [], order, scans)
+    if is_small(df, window_rows):
+        return df.withColumns(windowed)
 
-    window = Window.partitionBy(*columns(keys)).orderBy(*order)
-    windowed = {name: scan.over(window) for name, scan in scans.items()}
     found = hot_groups(df, keys, window_rows).select("_tag")
     tags = [tuple(row) for row in found.collect()]
     if not tags:
@@ -102,7 +104,7 @@ def scan_in_order(
 
 
 def _scan_ranges(
-    df: DataFrame, keys: list[Column], order: list[Column], scans: Mapping[str, Scan]
+    df: DataFrame, keys: list[ColumnLike], order: list[ColumnLike], scans: Mapping[str, Scan]
 ) -> DataFrame:
     inside = Window.partitionBy("_range", *keys).orderBy(*order)
     ranged = df.repartitionByRange(*keys, *order).withColumn("_range", F.spark_partition_id())

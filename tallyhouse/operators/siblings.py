@@ -30,13 +30,15 @@ def fill_from_siblings(
     ``donor_col``, if named, is added with that id. Only rows lacking the value are shuffled whole.
     """
     has_value = column(col).isNotNull()
+    offer = F.when(has_value, column(id_col))
     donors = (
-        df.filter(has_value)
-        .groupBy(match(key).alias("_key"))
+        df.groupBy(match(key).alias("_key"))
         .agg(
-            F.min(column(id_col)).alias("_donor"),
-            F.min_by(column(col), column(id_col)).alias("_value"),
+            F.min(offer).alias("_donor"),
+            F.min_by(column(col), offer).alias("_value"),
+            F.bool_and(has_value).alias("_complete"),
         )
+        .filter("NOT _complete")
     )
     lacking = df.filter(~has_value).withColumn("_key", match(key))
     filled = skew_join(lacking, donors, ["_key"], id_col, "left").withColumn(col, F.col("_value"))

@@ -34,7 +34,7 @@ def with_broken_rules(lines: DataFrame, menu: DataFrame) -> DataFrame:
     other_name = F.col("pizza_name") != F.col("entry.pizza_name")
     other_category = F.col("pizza_category") != F.col("entry.pizza_category")
     rules = {
-        "missing_value": F.greatest(*[value.isNull() for value in columns(lines.columns)]),
+        "missing_value": F.greatest(*map(F.isnull, columns(lines.columns))),
         "bad_time": ~is_valid_time("order_time"),
         "bad_quantity": F.col("quantity") <= 0,
         "unknown_pizza": F.col("pizza_id").isNotNull() & F.col("entry").isNull(),
