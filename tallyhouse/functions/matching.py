@@ -17,6 +17,8 @@ from tallyhouse.functions.columns import ColumnLike, column
 
 Match = Callable[[ColumnLike], Column]
 
+_PRINTABLE_ASCII = r"\A[ -~]*\z"
+
 # Characters without weight in a comparison: controls other than white space, the soft hyphen,
 # combining accents, Hebrew and Arabic vowel points, invisible format marks and kana voicing.
 _WEIGHTLESS = (
@@ -79,7 +81,7 @@ def folded(text: ColumnLike) -> Column:
     plain = F.upper(F.translate(plain, *_base_letters()))
     for ligature, letters in _LIGATURES.items():
         plain = F.replace(plain, F.lit(ligature), F.lit(letters))
-    return F.when(text.rlike("[^ -~]"), plain).otherwise(F.upper(text))
+    return F.when(text.rlike(_PRINTABLE_ASCII), F.upper(text)).otherwise(plain)
 
 
 @functools.cache

@@ -1,5 +1,6 @@
 """Cutting delimited text into pieces, and respelling coded values."""
 
+import re
 from collections.abc import Mapping
 
 from pyspark.sql import Column, SparkSession
@@ -31,11 +32,17 @@ def nth_token(text: ColumnLike, delimiter: str | Column, n: int | Column) -> Col
 
     A null argument gives null. A piece that does not exist, or an empty delimiter, gives ``''``.
     """
-    text, delimiter, n = column(text), F.lit(delimiter), F.lit(n)
+    text, n = column(text), F.lit(n)
+    if isinstance(delimiter, str):
+        # A fixed delimiter avoids split_part, which compiles a pattern for every row.
+        piece = F.coalesce(F.get(F.split(text, re.escape(delimiter)), n - 1), F.lit(""))
+    else:
+        piece = F.split_part(text, delimiter, n)
+    delimiter = F.lit(delimiter)
     return (
         F.when(text.isNull() | delimiter.isNull() | n.isNull(), None)
         .when((n < 1) | (delimiter == ""), "")
-        .otherwise(F.ltrim(F.split_part(text, delimiter, n)))
+        .otherwise(F.ltrim(piece))
     )
 
 

@@ -1,7 +1,7 @@
 """One id per real owner, across misspelled names, added co-owners and changed mail addresses.
 
 1. Sales are reduced to *mentions*: distinct pairs of principal name and house.
-2. Mentions that could be one owner share a block, and each is compared with its block's most used
+2. Mentions that could be one owner share a block, and each is compared with its block's first
    mention. The number of comparisons is therefore linear, whatever the size of a block.
 3. In the manner of Fellegi and Sunter, a comparison is scored by setting two expectations against
    each other: how many true matches of its kind a mention has, and how many strangers would look
@@ -13,12 +13,12 @@
 import logging
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.matching import folded
 from tallyhouse.functions.text import non_empty
-from tallyhouse.operators.components import with_components
+from tallyhouse.operators.components import links_through, with_components
 from tallyhouse.operators.joins import lookup_join, skew_join
 from tallyhouse.operators.spelling import one_edit_groups
 from tallyhouse.plans.property.addresses import parse_addresses
@@ -59,7 +59,7 @@ def resolve_owners(raw: DataFrame, min_score: float = 0.5) -> DataFrame:
     )
     mentions = materialize(mentions, "mentions")
     population = max(mentions.count(), 1)
-    comparisons = materialize(_compare(_blocks(_profiles(mentions, population))), "comparisons")
+    comparisons = materialize(_compare(_profiles(mentions, population)), "comparisons")
     rate = F.lit(_learn_rates(comparisons, population))[F.col("kind")]
     scored = comparisons.withColumn("score", rate / (rate + F.col("chance")))
     matches = scored.filter(F.col("score") >= min_score)
@@ -70,7 +70,7 @@ def resolve_owners(raw: DataFrame, min_score: float = 0.5) -> DataFrame:
     grouped = materialize(grouped.join(best_scores, "id", "left"), "owners")
     owners = grouped.groupBy("component").agg(
         F.min("id").alias("owner_id"),
-        F.trim(F.min_by("written", _seniority())).alias("owner_name"),
+        F.trim(F.min_by("written", F.struct(-F.col("sales"), "id"))).alias("owner_name"),
         F.sum("sales").alias("owner_sales"),
     )
     resolved = skew_join(grouped, owners, ["component"], "id")
@@ -92,10 +92,6 @@ def _named_sales(raw: DataFrame) -> DataFrame:
     )
 
 
-def _seniority() -> Column:
-    return F.struct((-F.col("sales")).alias("rank"), "id")
-
-
 def _profiles(mentions: DataFrame, population: int) -> DataFrame:
     """Add the name's parts and how common the mention is.
 
@@ -120,32 +116,30 @@ def _profiles(mentions: DataFrame, population: int) -> DataFrame:
 
 def _blocks(profiles: DataFrame) -> DataFrame:
     """Blocks of equal names, of names one edit apart, and of one house with half the name alike."""
-    details = ("id", "letters", "house", "namesakes", "crowding")
-    profiles = profiles.withColumn("own", F.struct(_seniority().alias("seniority"), *details))
-    at_home = [F.concat(non_empty("house"), F.lit(f"/{p}/"), p) for p in ("family", "given")]
-    by_parts = profiles.select("own", F.explode(F.array("letters", *at_home)).alias("block"))
-    names = profiles.groupBy("letters").agg(F.min("own").alias("own"))
-    by_spelling = one_edit_groups(names, "letters").select(
-        "own", F.concat_ws("?", "edit_group.before", "edit_group.after")
-    )
-    return materialize(by_parts.dropna().union(by_spelling), "blocks")
+    house = F.when(F.col("house") != "", F.col("house")).otherwise(F.col("id").cast("string"))
+    keys = [F.xxhash64("letters"), F.xxhash64(house, "family"), F.xxhash64("given", house)]
+    by_parts = profiles.select("id", F.explode(F.array(*keys)).alias("block"))
+    names = materialize(profiles.groupBy("letters").agg(F.min("id").alias("id")), "names")
+    by_spelling = one_edit_groups(names, "letters").select("id", F.xxhash64("edit_group"))
+    return materialize(by_parts.union(by_spelling), "blocks")
 
 
-def _compare(blocks: DataFrame) -> DataFrame:
+def _compare(profiles: DataFrame) -> DataFrame:
     """Pairs of id and anchor_id with alike names, their kind, and the strangers expected by chance."""
-    anchors = blocks.groupBy("block").agg(F.min("own").alias("anchor"), F.count("*").alias("size"))
-    own, anchor = F.col("own"), F.col("anchor")
-    paired = skew_join(blocks, anchors.filter(F.col("size") > 1), ["block"], own["id"])
+    candidates = links_through(_blocks(profiles), "id", "block", "id").filter("a <> b").distinct()
+    details = profiles.select("id", F.struct("letters", "house", "namesakes", "crowding"))
+    members = candidates.toDF("anchor_id", "id").join(details.toDF("id", "own"), "id")
+    paired = skew_join(members, details.toDF("anchor_id", "anchor"), ["anchor_id"], "id")
 
+    own, anchor = F.col("own"), F.col("anchor")
     typos = F.levenshtein(own["letters"], anchor["letters"], _MAX_TYPOS)
     house_unknown = (own["house"] == "") | (anchor["house"] == "")
     same_house = ~house_unknown & (own["house"] == anchor["house"])
     kind = (typos == 0).cast("int") * 3 + same_house.cast("int") * 2 + house_unknown.cast("int")
     namesakes = F.least(own["namesakes"], anchor["namesakes"])
     chance = F.when(same_house, namesakes * own["crowding"]).otherwise(namesakes)
-    alike = paired.filter((own["id"] != anchor["id"]) & (typos >= 0))
-    pairs = alike.select(own["id"], anchor["id"], kind, chance)
-    return pairs.toDF("id", "anchor_id", "kind", "chance").distinct()
+    alike = paired.filter(typos >= 0)
+    return alike.select("id", "anchor_id", kind.alias("kind"), chance.alias("chance"))
 
 
 def _learn_rates(comparisons: DataFrame, population: int) -> list[float]:

@@ -13,13 +13,20 @@ from tallyhouse.operators.joins import lookup_join
 from tallyhouse.sources.workspace import materialize
 
 
+def distinct_baskets(df: DataFrame, basket: str, item: str) -> DataFrame:
+    """Each sorted set of ``items`` that occurs as a basket; ``weight`` counts such baskets."""
+    lines = df.select(columns([basket, item])).toDF("basket", "item").dropna()
+    contents = lines.groupBy("basket").agg(F.sort_array(F.collect_set("item")).alias("items"))
+    return materialize(contents.groupBy("items").agg(F.count("*").alias("weight")), "baskets")
+
+
 def item_pairs(df: DataFrame, basket: str, item: str) -> DataFrame:
     """Every two items that share a basket.
 
     Columns: item_a < item_b, baskets_both, baskets_a, baskets_b, confidence and lift. Pairs are
     summed inside each task as they are produced, and every one of them is a row of the result.
     """
-    baskets = _distinct_baskets(df, basket, item)
+    baskets = distinct_baskets(df, basket, item)
     firsts = baskets.select("*", F.posexplode("items").alias("at", "item_a"))
     pairs = (
         firsts.select("item_a", F.explode(_items_after()).alias("item_b"), "weight")
@@ -49,7 +56,7 @@ def frequent_itemsets(
     Columns: itemset (sorted), set_size, baskets and support. Sets grow by one item per pass, and
     only frequent ones grow further. Unlike an FP-tree, no step needs an item's baskets in one task.
     """
-    baskets = _distinct_baskets(df, basket, item)
+    baskets = distinct_baskets(df, basket, item)
     basket_count = baskets.agg(total("weight")).first()[0]
     threshold = max(min_count, math.ceil(basket_count * min_share))
 
@@ -74,12 +81,5 @@ def frequent_itemsets(
     )
 
 
-def _distinct_baskets(df: DataFrame, basket: str, item: str) -> DataFrame:
-    """Each sorted set of items that occurs as a basket, with the number of such baskets."""
-    lines = df.select(columns([basket, item])).toDF("basket", "item").dropna()
-    contents = lines.groupBy("basket").agg(F.sort_array(F.collect_set("item")).alias("items"))
-    return materialize(contents.groupBy("items").agg(F.count("*").alias("weight")), "baskets")
-
-
 def _items_after() -> Column:
     return F.slice("items", F.col("at") + 2, F.size("items"))

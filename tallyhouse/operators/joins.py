@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import ColumnLike, column, columns
+from tallyhouse.sources.tables import largest_input_bytes
 
 SLICE_ROWS = 100_000
 MAX_HOT_KEYS = 4_096
@@ -21,8 +22,7 @@ def is_small(df: DataFrame, rows: int) -> bool:
 
     It decides only whether to look for hot keys, so a wrong guess costs time but changes no result.
     """
-    estimate = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return estimate <= rows * _STORED_ROW_BYTES
+    return largest_input_bytes(df) <= rows * _STORED_ROW_BYTES
 
 
 def group_tag(df: DataFrame, keys: Sequence[str]) -> Column:

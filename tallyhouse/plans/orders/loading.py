@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.sources.archives import read_archives, unpack
 from tallyhouse.sources.catalog import route_to_tables, snapshot_table
-from tallyhouse.sources.workbooks import sheet_rows, typed_columns, zipped_workbooks
+from tallyhouse.sources.workbooks import sheet_rows, with_typed_columns, zipped_workbooks
 
 log = logging.getLogger(__name__)
 
@@ -50,14 +50,8 @@ def read_uploads(archives: DataFrame) -> DataFrame:
         F.col("row_type") == "unreadable", "unreadable_workbook"
     )
     rows = sheet_rows(zipped_workbooks(archives)).filter(F.col("row_type") != "header")
-    return rows.select(
-        "archive_id",
-        "archive_name",
-        "member",
-        "sheet_row",
-        *typed_columns(WORKBOOK_COLUMNS),
-        problem.alias("problem"),
-    )
+    lines = with_typed_columns(rows, WORKBOOK_COLUMNS)
+    return lines.select(*LINE_COLUMNS, "archive_name", problem.alias("problem"))
 
 
 def load_order_table(spark: SparkSession, folder: str, database: str) -> LoadResult:

@@ -2,20 +2,21 @@
 
 from fractions import Fraction
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import as_rows
 from tallyhouse.functions.dates import month_start
-from tallyhouse.functions.numbers import MONEY_TOTAL, ratio
+from tallyhouse.functions.numbers import MONEY_TOTAL, money_total, ratio, total
 from tallyhouse.operators import scans
-from tallyhouse.operators.baskets import frequent_itemsets, item_pairs
+from tallyhouse.operators.baskets import distinct_baskets, frequent_itemsets, item_pairs
 from tallyhouse.operators.ranking import top_per_group
-from tallyhouse.plans.orders.measures import line_count, order_count, revenue, units
-from tallyhouse.sources.workspace import materialize
+from tallyhouse.plans.orders.measures import line_count, revenue, units
 
 TOP_SELLERS = 3
 
+_MENU_LEVELS = ("pizza_category", "pizza_name", "pizza_id")
+
 
 def extreme_sellers(lines: DataFrame, k: int = TOP_SELLERS) -> DataFrame:
     """The ``k`` 'best' and 'worst' sellers, grouped_by pizza_name and by pizza_id."""
@@ -85,11 +86,28 @@ def revenue_ranking(lines: DataFrame, menu: DataFrame) -> DataFrame:
 
 
 def category_rollup(lines: DataFrame) -> DataFrame:
-    """Totals by category, name and id. ``depth`` tells subtotals from labels that are null."""
-    levels = ["pizza_category", "pizza_name", "pizza_id"]
-    depth = (len(levels) - F.bit_count(F.grouping_id())).alias("depth")
-    totals = lines.rollup(*levels).agg(depth, line_count(), units(), revenue(), order_count())
-    return totals.select("depth", *levels, "line_count", "units", "revenue", "orders")
+    """Totals by category, name and id. ``depth`` tells subtotals from labels that are null.
+
+    A rollup of distinct orders would shuffle every line once per depth. Here each order is shuffled
+    once, as the set of its pizzas, and then counts once in each group that holds any of them.
+    """
+    pizzas = lines.withColumn("path", F.array(*_MENU_LEVELS))
+    sums = pizzas.groupBy(*_MENU_LEVELS).agg(line_count(), units(), revenue())
+    sums = sums.withColumn("group", F.explode(_groups_of(F.array(*_MENU_LEVELS))))
+    reached = F.array_distinct(F.flatten(F.transform("items", _groups_of)))
+    orders = distinct_baskets(pizzas, "order_id", "path").withColumn("group", F.explode(reached))
+    totals = (
+        sums.unionByName(orders, allowMissingColumns=True)
+        .groupBy("group")
+        .agg(
+            F.sum("line_count").alias("line_count"),
+            F.sum("units").alias("units"),
+            money_total("revenue").alias("revenue"),
+            total("weight").alias("orders"),
+        )
+    )
+    labels = [F.get("group", depth).alias(name) for depth, name in enumerate(_MENU_LEVELS)]
+    return totals.select(F.size("group").alias("depth"), *labels, *totals.columns[1:])
 
 
 def ordered_together(lines: DataFrame) -> DataFrame:
@@ -105,3 +123,7 @@ def bundle_candidates(
     """Every set of pizza names that enough orders contain."""
     found = frequent_itemsets(lines, "order_id", "pizza_name", min_orders, min_share)
     return found.toDF("pizzas", "set_size", "orders", "support")
+
+
+def _groups_of(path: Column) -> Column:
+    return F.array(*[F.slice(path, 1, depth) for depth in range(len(_MENU_LEVELS) + 1)])

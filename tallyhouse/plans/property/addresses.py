@@ -4,6 +4,7 @@ Each address is taken apart by its words. Parts that it lacks are then taken fro
 table: the city in which that house is known to stand, and the state most often written with it.
 """
 
+import re
 from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import as_rows
 from tallyhouse.functions.matching import folded
-from tallyhouse.functions.text import non_empty
+from tallyhouse.functions.text import non_empty, recode_values
 from tallyhouse.operators.duplicates import dedupe_keep_first
 from tallyhouse.operators.joins import lookup_join, skew_join
 from tallyhouse.sources.workspace import materialize
@@ -54,16 +55,25 @@ def _any_of(words: Mapping[str, tuple[str, ...]]) -> str:
 
 
 # These patterns apply to upper-case text with single spaces and no spaces around commas.
+_TYPE, _DIRECTION = _any_of(STREET_TYPES), _any_of(DIRECTIONS)
 _NUMBER = r"[0-9]+[A-Z]?(?:-[0-9]+)?(?: [0-9]/[0-9])?"
-_UNIT = rf"[ ,]?(?:\b(?:{'|'.join(UNIT_WORDS)}) (?:# ?)?|# ?)([A-Z]?-?[0-9][^ ,]*|[A-Z]\b)[ ,]?"
-_TYPED_STREET = rf"[^,]+?(?: {_any_of(STREET_TYPES)})+(?: {_any_of(DIRECTIONS)}(?=,|\z))?"
+_NAME = r"[^ ,]++(?: [^ ,]++){0,9}?"
+_UNIT_SIGN = rf"(?:(?:{'|'.join(UNIT_WORDS)}) (?:# ?)?|# ?)"
+_UNIT = r"(?:[A-Z]?-?[0-9][^ ,]*|[A-Z]\b)"
 _LAYOUT = (
-    rf"\A(?:(?<note>[^0-9]+?)(?:,(?={_NUMBER} )|[ ,](?=PO BOX |{_NUMBER} {_TYPED_STREET})))?"
-    rf"(?:(?<number>{_NUMBER}) )?(?<street>PO BOX [^ ,]+|{_TYPED_STREET}|[^,]*+)"
+    rf"\A(?:(?<note>[^0-9]+?)(?:,(?={_NUMBER} )|[ ,](?=PO BOX |{_NUMBER} {_NAME} {_TYPE})))?"
+    rf"(?:{_UNIT_SIGN}(?<firstunit>{_UNIT})[ ,])?"
+    rf"(?:(?<number>{_NUMBER}) )?"
+    # A post box, a street that ends in its type, or else all up to the next comma or unit.
+    r"(?:(?<box>PO BOX [^ ,]+)"
+    rf"|(?:(?<before>{_DIRECTION}) )?(?<name>{_NAME}) (?<type>{_TYPE})(?! {_TYPE})"
+    rf"(?: (?<after>{_DIRECTION})(?=,|\z| {_UNIT_SIGN}))?"
+    rf"|(?<untyped>[^,]*?)(?=,|\z| {_UNIT_SIGN}{_UNIT}))"
+    rf"(?:[ ,]{_UNIT_SIGN}(?<unit>{_UNIT}))?"
     r"(?:(?:,(?<extra>.*?))??[ ,](?<city>[^,]+?))??"
     r"(?:[ ,](?<state>[A-Z]{2}))?(?:[ ,](?<zip>[0-9]{5}(?:-[0-9]{4})?))?\z"
 )
-_GROUPS = ("note", "number", "street", "extra", "city", "state", "zip")
+_GROUPS = re.findall(r"\(\?<(\w+)>", _LAYOUT)
 
 PARTS = ("house_number", "street", "unit", "city", "state", "postal_code", "note")
 
@@ -73,27 +83,29 @@ def parse_addresses(df: DataFrame, col: str) -> DataFrame:
 
     ``note`` keeps whatever is not part of the address proper, such as a care-of line.
     """
-    spaced = F.regexp_replace(F.replace(folded(col), F.lit(".")), r"\h+", " ")
-    text = F.regexp_replace(spaced, r" ?[,;\v][ ,;\v]*", ",")
-    body = F.btrim(F.regexp_replace("_text", _UNIT, ","), F.lit(" ,"))
-    fields = F.split(F.regexp_replace(body, _LAYOUT, "\t".join(f"${{{g}}}" for g in _GROUPS)), "\t")
-    found = {name: non_empty(F.get("_fields", n)) for n, name in enumerate(_GROUPS)}
+    spaced = F.regexp_replace(F.replace(folded(col), F.lit(".")), r"\h\h+|\t", " ")
+    text = F.btrim(F.regexp_replace(spaced, r" ?[,;\v][ ,;\v]*", ","), F.lit(" ,"))
+    # One match writes out all groups between tabs, which the text no longer contains.
+    all_groups = "\t".join(f"${n}" for n, _ in enumerate(_GROUPS, 1))
+    fields = F.split(F.regexp_replace(text, _LAYOUT, all_groups), "\t")
+    found = {name: F.expr(f"nullif(get(_fields, {n}), '')") for n, name in enumerate(_GROUPS)}
+    typed_street = F.concat_ws(
+        " ",
+        _abbreviated(found["before"], DIRECTIONS),
+        found["name"],
+        _abbreviated(found["type"], STREET_TYPES),
+        _abbreviated(found["after"], DIRECTIONS),
+    )
     parts = {
         "house_number": found["number"],
-        "street": _abbreviated(F.col("_words")),
-        "unit": non_empty(F.array_join(F.regexp_extract_all("_text", F.lit(_UNIT)), " ")),
+        "street": non_empty(F.coalesce(found["box"], found["untyped"], typed_street)),
+        "unit": non_empty(F.concat_ws(" ", found["firstunit"], found["unit"])),
         "city": found["city"],
         "state": found["state"],
         "postal_code": found["zip"],
         "note": non_empty(F.concat_ws(",", found["note"], found["extra"])),
     }
-    return (
-        df.withColumn("_text", text)
-        .withColumn("_fields", fields)
-        .withColumn("_words", F.split(found["street"], " "))
-        .withColumns(parts)
-        .drop("_text", "_fields", "_words")
-    )
+    return df.withColumn("_fields", fields).withColumns(parts).drop("_fields")
 
 
 def standard_addresses(raw: DataFrame) -> DataFrame:
@@ -121,27 +133,8 @@ def standard_addresses(raw: DataFrame) -> DataFrame:
     )
 
 
-def _abbreviated(words: Column) -> Column:
-    """Shorten a street's type and direction, but not its name: ``NORTH COURT`` stays a name."""
-
-    def short(word: Column, table: Mapping[str, tuple[str, ...]]) -> Column:
-        longer = {other: form for form, others in table.items() for other in others}
-        forms = F.map_from_arrays(F.lit(list(longer)), F.lit(list(longer.values())))
-        return F.coalesce(forms[word], word)
-
-    last = F.size(words) - 1
-    ends_in_direction = (last > 1) & short(F.get(words, last), DIRECTIONS).isin(*DIRECTIONS)
-    type_at = last - ends_in_direction.cast("int")
-
-    def standard(word: Column, at: Column) -> Column:
-        is_direction = (at > type_at) | ((at == 0) & (type_at > 1))
-        return (
-            F.when((at == type_at) & (at > 0), short(word, STREET_TYPES))
-            .when(is_direction, short(word, DIRECTIONS))
-            .otherwise(word)
-        )
-
-    return F.array_join(F.transform(words, standard), " ")
+def _abbreviated(word: Column, forms: Mapping[str, tuple[str, ...]]) -> Column:
+    return recode_values(word, {other: short for short, others in forms.items() for other in others})
 
 
 def _infer_cities(parsed: DataFrame) -> DataFrame:

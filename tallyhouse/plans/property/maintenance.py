@@ -41,6 +41,7 @@ def with_changes(sales: DataFrame, latest: DataFrame) -> DataFrame:
 
 def delete_sales(table: VersionedTable, ids: DataFrame) -> None:
     """Delete the sales whose uniqueid is listed."""
+    ids = materialize(ids.select("uniqueid").distinct(), "ids")
     table.rewrite(table.partitions_of(ids), lambda sales: delete_by_keys(sales, ids, ["uniqueid"]))
 
 

@@ -4,8 +4,8 @@ Cells come out as raw text with a kind. Typing them and everything after is left
 module travels to executors by value, so they need not have this package installed.
 """
 
+import functools
 import io
-import itertools
 import lzma
 import posixpath
 import re
@@ -13,6 +13,7 @@ import sys
 import zipfile
 import zlib
 from collections.abc import Callable, Iterable, Iterator
+from typing import IO
 from xml.etree import ElementTree
 
 import pyarrow as pa
@@ -47,6 +48,7 @@ _DATE_FORMATS = {*range(14, 18), 22, *range(27, 32), 36, *range(50, 59)}
 _TIME_FORMATS = {*range(18, 22), *range(32, 36), *range(45, 48)}
 # The parts of a custom number format that are shown literally, or set a colour or a locale.
 _FORMAT_LITERALS = re.compile(r'"[^"]*"|[\\_*].|\[(?![hms]+\])[^\]]*\]|general|am/pm')
+_ESCAPE = re.compile(r"_x(00[0-9A-Fa-f]{2})_")
 
 
 def expand_files(
@@ -119,12 +121,9 @@ def _sheet_rows(package: zipfile.ZipFile) -> Iterator[tuple]:
     number_kinds = _number_kinds(_xml(package, links.get("styles")))
 
     headers, row_no = None, 0
-    for _, row in ElementTree.iterparse(package.open(links[first_tab["id"]])):
-        if not row.tag.endswith("row"):
-            continue
+    for row in _row_elements(package.open(links[first_tab["id"]])):
         row_no = int(row.get("r", row_no + 1))
         cells = dict(_cells(row, strings, number_kinds))
-        row.clear()
         if cells and headers is None:
             texts = [(value, at) for at, (kind, value) in cells.items() if kind == "text"]
             headers = dict(reversed(texts))
@@ -134,6 +133,20 @@ def _sheet_rows(package: zipfile.ZipFile) -> Iterator[tuple]:
             yield "data", row_no, date1904, named
 
 
+def _row_elements(sheet: IO[bytes]) -> Iterator[ElementTree.Element]:
+    """Parse a sheet piece by piece, letting go of each row once it has been handed out."""
+    builder = ElementTree.TreeBuilder()
+    tree, parser = builder.start("tree", {}), ElementTree.XMLParser(target=builder)
+    while piece := sheet.read(2**18):
+        parser.feed(piece)
+        for rows in tree.iterfind("*/{*}sheetData"):
+            yield from rows[:-1]
+            del rows[:-1]
+    builder.end("tree")
+    parser.close()
+    yield from tree.iterfind("*/{*}sheetData/*")
+
+
 def _cells(row: ElementTree.Element, strings: list[str], number_kinds: dict) -> Iterator[tuple]:
     """The non-empty cells of a row, as ``(column number, (kind, value))``."""
     namespace, position = row.tag.removesuffix("row"), 0
@@ -153,6 +166,7 @@ def _cells(row: ElementTree.Element, strings: list[str], number_kinds: dict) ->
             yield position, (kind, value)
 
 
+@functools.cache
 def _column_number(letters: str) -> int:
     number = 0
     for letter in letters:
@@ -162,9 +176,9 @@ def _column_number(letters: str) -> int:
 
 def _text(item: ElementTree.Element) -> str:
     """Plain or styled text, without phonetic hints and with ``_x000D_`` escapes resolved."""
-    runs = itertools.chain(item.iterfind("{*}t"), item.iterfind("{*}r/{*}t"))
-    text = "".join(run.text or "" for run in runs)
-    return re.sub(r"_x(00[0-9A-Fa-f]{2})_", lambda escape: chr(int(escape[1], 16)), text)
+    parts = [part for part in item if not part.tag.endswith("rPh")]
+    text = "".join(e.text or "" for part in parts for e in part.iter() if _local(e.tag) == "t")
+    return _ESCAPE.sub(lambda escape: chr(int(escape[1], 16)), text)
 
 
 def _number_kinds(styles: ElementTree.Element) -> dict[str, str]:

@@ -34,6 +34,12 @@ def stream_table(
     return spark.readStream.schema(schema).option("maxBytesPerTrigger", batch_bytes).parquet(path)
 
 
+def largest_input_bytes(df: DataFrame) -> int:
+    """The stored size of the largest table that ``df`` reads; huge if unknown. Runs no job."""
+    inputs = df._jdf.queryExecution().analyzed().collectLeaves()
+    return max(int(inputs.apply(n).stats().sizeInBytes()) for n in range(inputs.size()))
+
+
 def small_table(spark: SparkSession, rows: list[tuple], schema: StructType | str) -> DataFrame:
     """A few rows, such as a report or fitted parameters, as a table of known size."""
     if isinstance(schema, str):

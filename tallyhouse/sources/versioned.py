@@ -15,11 +15,15 @@ from pyspark.sql.types import StructType
 
 from tallyhouse.functions.columns import ColumnLike, column, columns
 from tallyhouse.sources.filesystem import Location
-from tallyhouse.sources.tables import small_table
+from tallyhouse.sources.tables import largest_input_bytes, small_table
 from tallyhouse.sources.workspace import materialize
 
 _PART = "part"
 
+# A larger write has so many tasks that each would leave a tiny file in every partition. Its rows
+# are first gathered by partition, with large partitions still spread over many tasks.
+_DIRECT_WRITE_BYTES = 4 * 2**30
+
 
 def id_ranges(id_column: ColumnLike, ids_per_range: int = 2**26, partitions: int = 1024) -> Column:
     """Partition by ranges of an id, so that a batch of recent ids touches few partitions."""
@@ -137,8 +141,9 @@ class VersionedTable:
         previous = self._latest() or {"version": 0, "batch_id": -1, "parts": []}
         folder = f"rows-{uuid.uuid4().hex}"
         target = self._root / folder
-        # Rebalancing merges small partitions into few files and spreads large ones over many tasks.
-        rows = df.withColumn(_PART, self._partition).hint("rebalance", _PART)
+        rows = df.withColumn(_PART, self._partition)
+        if largest_input_bytes(df) > _DIRECT_WRITE_BYTES:
+            rows = rows.hint("rebalance", _PART)
         rows.write.parquet(str(target), partitionBy=_PART)
         written = [int(name.split("=")[1]) for name in target.children() if "=" in name]
         commit = {

@@ -1,7 +1,7 @@
 """Many XLSX workbooks as one typed table.
 
 :func:`sheet_rows` lists the raw cells of each first sheet. :func:`infer_columns` and
-:func:`typed_columns` interpret them with ordinary Spark expressions.
+:func:`with_typed_columns` interpret them with ordinary Spark expressions.
 """
 
 from collections.abc import Mapping
@@ -9,7 +9,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.columns import columns
+from tallyhouse.functions.columns import column, columns
 from tallyhouse.functions.dates import SECONDS_PER_DAY, SECONDS_PER_HOUR
 from tallyhouse.sources import decoding
 from tallyhouse.sources.archives import unpack
@@ -45,13 +45,16 @@ def sheet_rows(files: DataFrame) -> DataFrame:
     return decoding.expand_files(files, decoding.first_sheet, decoding.SHEET_FIELDS)
 
 
-def typed_columns(types: Mapping[str, str]) -> list[Column]:
-    """Expressions that read the named columns from :func:`sheet_rows`.
+def with_typed_columns(rows: DataFrame, types: Mapping[str, str]) -> DataFrame:
+    """Add the named columns to :func:`sheet_rows`.
 
     A type is 'string', 'bigint', 'date', 'time' (which gives ``HH:mm:ss`` text) or a Spark type
     with fractions. Absent, empty and error cells, and cells of the wrong kind, give null.
     """
-    return [_typed(F.col("cells")[name], kind).alias(name) for name, kind in types.items()]
+    stored = {name: _stored_value(F.col("cells")[name], kind) for name, kind in types.items()}
+    convert = {"date": _date_of_serial, "time": _time_of_fraction}
+    calendar = {name: convert[kind](column(name)) for name, kind in types.items() if kind in convert}
+    return rows.withColumns(stored).withColumns(calendar)
 
 
 def infer_columns(rows: DataFrame) -> DataFrame:
@@ -91,23 +94,19 @@ def xlsx_load(files: DataFrame, types: Mapping[str, str] | None = None) -> DataF
         if len(found) > MAX_COLUMNS:
             raise ValueError(f"The workbooks have over {MAX_COLUMNS} headers; name the columns.")
         types = {row.column_name: row.inferred_type for row in found}
-    data = rows.filter(F.col("row_type") == "data")
-    return data.select(*origin, "sheet_row", *typed_columns(types))
+    data = with_typed_columns(rows.filter(F.col("row_type") == "data"), types)
+    return data.select(*origin, "sheet_row", *columns(types))
 
 
-def _typed(cell: Column, data_type: str) -> Column:
+def _stored_value(cell: Column, data_type: str) -> Column:
     if data_type == "string":
         return F.when(cell["kind"] == "text", cell["value"])
     digits = F.when(cell["kind"].isin("number", "date", "time"), cell["value"])
-    if data_type == "date":
-        return _date_of_serial(digits.try_cast("double"))
-    if data_type == "time":
-        return _time_of_fraction(digits.try_cast("double"))
     if data_type == "bigint":
         number = digits.try_cast("double")
         whole = F.when(number % 1 == 0, number.try_cast("bigint"))
         return F.coalesce(digits.try_cast("bigint"), whole)
-    return digits.try_cast(data_type)
+    return digits.try_cast("double" if data_type in ("date", "time") else data_type)
 
 
 def _date_of_serial(serial: Column) -> Column:
