@@ -17,6 +17,7 @@ from tallyhouse.plans.property.cleaning import run_property_job
 from tallyhouse.plans.property.loading import quarantine_rejects
 from tallyhouse.session import get_session
 from tallyhouse.sources.catalog import ensure_database, snapshot_table
+from tallyhouse.sources.workspace import temporary_results
 from tallyhouse.streaming import queries as stream_queries
 
 Job = Callable[[SparkSession, str], DataFrame]
@@ -48,7 +49,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     args = _parser().parse_args(argv)
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
     logging.getLogger("tallyhouse").setLevel(logging.INFO)
-    args.command(args)
+    with temporary_results():
+        args.command(args)
 
 
 def _parser() -> argparse.ArgumentParser:

@@ -9,6 +9,7 @@ Dates on which the whole chain sold nothing a year before are taken to be yearly
 """
 
 import datetime
+import statistics
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -79,13 +80,6 @@ def _day_factors(history: DataFrame, first_day: datetime.date, days: int) -> lis
     last_year = history.filter(F.col("day") >= -_YEAR_OF_WEEKS - _LEVEL_DAYS)
     sold = dict(last_year.groupBy("day").agg(F.sum("units")).collect())
 
-    def mean(offsets: range) -> float | None:
-        open_days = [sold[day] for day in offsets if day in sold]
-        return sum(open_days) / len(open_days) if open_days else None
-
-    def relative(offsets: range, base: range) -> float:
-        return mean(offsets) / mean(base) if mean(offsets) and mean(base) else 1.0
-
     def closed_last_year(day: int) -> bool:
         date = first_day + datetime.timedelta(day)
         same_date = day - (365 if (date - datetime.timedelta(365)).day == date.day else 366)
@@ -93,6 +87,13 @@ def _day_factors(history: DataFrame, first_day: datetime.date, days: int) -> lis
         return same_date not in sold and all(other in sold for other in around)
 
     start = -_YEAR_OF_WEEKS
-    season = relative(range(start, start + days), range(start - _LEVEL_DAYS, start))
-    weekdays = [relative(range(start + day, 0, 7), range(start, 0)) for day in range(7)]
+    weekdays = [_relative(sold, range(start + day, 0, 7), range(start, 0)) for day in range(7)]
+    evened = {day: made / weekdays[day % 7] for day, made in sold.items()}
+    season = _relative(evened, range(start, start + days), range(start - _LEVEL_DAYS, start))
     return [0.0 if closed_last_year(day) else season * weekdays[day % 7] for day in range(days)]
+
+
+def _relative(sold: dict[int, float], days: range, base: range) -> float:
+    """Mean sales on some open days over those on others; 1 if either has no open day."""
+    own, usual = ([sold[day] for day in span if day in sold] for span in (days, base))
+    return statistics.fmean(own) / statistics.fmean(usual) if own and usual else 1.0

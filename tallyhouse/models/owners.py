@@ -101,15 +101,18 @@ def _profiles(mentions: DataFrame, population: int) -> DataFrame:
     family = F.substring_index("name", " ", 1)
     parts = {"family": family, "given": F.substr("name", F.char_length(family) + 2)}
     profiles = named = mentions.drop("written").withColumns(parts)
-    for part in ("family", "given", "house"):
-        bearers = named.groupBy(part).agg(F.count_distinct("name").alias(f"{part}_names"))
-        profiles = lookup_join(profiles, materialize(bearers, "name-parts"), [part], "id")
+    for part in ("name", "family", "given", "house"):
+        uses = named.groupBy(part).agg(F.count("*").alias(f"{part}_uses"))
+        shared = materialize(uses.filter(F.col(f"{part}_uses") > 1), "name-parts")
+        profiles = lookup_join(profiles, shared, [part], "id", "left").fillna({f"{part}_uses": 1})
 
-    family_bearers, given_bearers = (F.col(f"{p}_names") - 1 + _UNSEEN_BEARERS for p in parts)
+    family_bearers, given_bearers = (
+        F.col(f"{part}_uses") - F.col("name_uses") + _UNSEEN_BEARERS for part in parts
+    )
     described = {
         "letters": F.replace("name", F.lit(" ")),
         "namesakes": family_bearers * given_bearers / population,
-        "crowding": F.col("house_names") / population,
+        "crowding": F.col("house_uses") / population,
     }
     return materialize(profiles.withColumns(described), "profiles")
 

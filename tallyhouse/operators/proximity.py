@@ -96,7 +96,7 @@ def _search_cells(members: DataFrame) -> DataFrame:
     first_present = F.min(F.when(F.expr(is_present), point_id))
     last_search = F.max(F.when(~F.expr(is_present), point_id))
     fruitful = visits.groupBy(*cell).agg((first_present < last_search).alias("hit")).filter("hit")
-    visits = lookup_join(visits, materialize(fruitful, "cells"), cell, point_id, "left_semi")
+    visits = lookup_join(visits, materialize(fruitful, "cells"), cell, point_id)
     counted = scans.scan_in_order(
         materialize(visits, "visits"),
         cell,

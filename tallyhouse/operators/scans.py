@@ -97,9 +97,9 @@ def scan_in_order(
         return df.withColumns(windowed)
 
     hot = F.broadcast(small_table(df.sparkSession, tags, found.schema))
-    is_hot = group_tag(df, keys) == F.col("_tag")
-    small = df.join(hot, is_hot, "left_anti").withColumns(windowed)
-    large = _scan_ranges(df.join(hot, is_hot, "left_semi"), columns(keys), order, scans)
+    marked = df.join(hot, group_tag(df, keys) == F.col("_tag"), "left")
+    small = marked.filter("_tag IS NULL").drop("_tag").withColumns(windowed)
+    large = _scan_ranges(marked.filter("_tag IS NOT NULL").drop("_tag"), columns(keys), order, scans)
     return small.unionByName(large)
 
 

@@ -4,7 +4,7 @@ The statements favour clarity over speed, and expect each input table as a view.
 """
 
 LINES = """
-WITH RECURSIVE lines AS (
+WITH lines AS (
     SELECT *, year(order_date)::INTEGER AS year, monthname(order_date) AS month,
            dayname(order_date) AS weekday, hour(clock)::INTEGER AS order_hour,
            date_trunc('month', order_date)::DATE AS month_start, order_date + clock AS moment

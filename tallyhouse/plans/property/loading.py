@@ -16,8 +16,7 @@ from tallyhouse.plans.property.schema import (
     REQUIRED_COLUMNS,
 )
 from tallyhouse.sources.catalog import create_table, snapshot_table
-from tallyhouse.sources.delimited import csv_records
-from tallyhouse.sources.folders import read_files
+from tallyhouse.sources.delimited import read_csv_records
 from tallyhouse.sources.workspace import materialize
 
 RAW_TABLE = "sales_raw"
@@ -28,7 +27,7 @@ _ORIGIN = ["file_id", "file_name", "record_no"]
 
 def read_deliveries(spark: SparkSession, folder: str) -> DataFrame:
     """The records of all CSV files below ``folder``, as text, after the place each came from."""
-    return csv_records(read_files(spark, folder, "csv"), "content", RAW_COLUMNS)
+    return read_csv_records(spark, folder, RAW_COLUMNS)
 
 
 def accepted_sales(records: DataFrame) -> DataFrame:
@@ -79,8 +78,9 @@ def quarantine_rejects(spark: SparkSession, folder: str, database: str) -> DataF
         "problem": F.col("problem"),
         "raw_value": non_empty(F.when(about_id, F.col("uniqueid")).otherwise(F.col("parcelid"))),
     }
-    return skipped.select("file_id", "record_no", as_rows([culprit])).unionByName(
-        findings.filter(~is_skipped).select("file_id", "record_no", F.inline("numbers"))
+    place = ["file_id", F.col("record_no").cast("int")]
+    return skipped.select(*place, as_rows([culprit])).unionByName(
+        findings.filter(~is_skipped).select(*place, F.inline("numbers"))
     )
 
 

@@ -64,13 +64,13 @@ def _number(name: str) -> str:
     return f"CASE WHEN regexp_full_match({name}, '{shape}') THEN {number} END"
 
 
-CLEANING = "WITH RECURSIVE" + cleaning_stages("property_sales")
-
-# A line break ends a record if an even number of quotes comes before it.
-LOADING = rf"""
+def loading_stages(text: str) -> str:
+    """Common table expressions for every stage of loading the files' ``text``, up to ``accepted``."""
+    # A line break ends a record if an even number of quotes comes before it.
+    return rf"""
 WITH texts AS (
     SELECT file_id, file_name, list_filter(
-        list_transform(regexp_extract_all(csv_text, '(?:"[^"]*"|[^"\n])*\n?')[2:],
+        list_transform(regexp_extract_all({text}, '(?:"[^"]*"|[^"\n])*\n?')[2:],
                        lambda line: regexp_replace(line, '\r?\n$', '')),
         lambda line: line <> '') AS lines
     FROM property_files
@@ -93,6 +93,10 @@ accepted AS (
     QUALIFY row_number() OVER (PARTITION BY uniqueid ORDER BY file_id, record_no) = 1
 )"""
 
+
+CLEANING = "WITH" + cleaning_stages("property_sales")
+LOADING = loading_stages("csv_text")
+
 PROPERTY_LOAD = f"{LOADING} SELECT {COLUMNS} FROM accepted"
 
 _BAD_NUMBERS = " UNION ALL ".join(

@@ -10,10 +10,11 @@ from tallyhouse.plans.property.queries_sql import (
     SALE_DATE,
     STANDARD_FLAG,
     fold,
+    loading_stages,
 )
 from tallyhouse.plans.property.schema import RAW_COLUMNS
 
-DELIVERED_TEXT = f"""{LOADING}
+DELIVERED_TEXT = f"""{loading_stages("ltrim(csv_text, chr(13) || chr(10))")}
 SELECT {", ".join(f"nullif({name}, '') AS {name}" for name in RAW_COLUMNS)} FROM records"""
 
 TYPED_RECORDS = f"{LOADING} SELECT * FROM typed"

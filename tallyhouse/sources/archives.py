@@ -9,7 +9,8 @@ from tallyhouse.sources.folders import read_files
 
 def read_archives(spark: SparkSession, folder: str) -> DataFrame:
     """The ZIP files below ``folder``: archive_id, archive_name, content."""
-    return read_files(spark, folder, "zip").toDF("archive_id", "archive_name", "content")
+    files = read_files(spark, folder, "zip").select("file_id", "file_name", "content")
+    return files.toDF("archive_id", "archive_name", "content")
 
 
 def unpack(archives: DataFrame, member_like: str = "%") -> DataFrame:

@@ -4,6 +4,7 @@ Every table is written with an explicit path inside its database's folder. A rer
 replace it even if an earlier process left files behind that the catalog does not know of.
 """
 
+import urllib.parse
 import uuid
 from collections.abc import Mapping
 
@@ -77,4 +78,5 @@ def _database_of(spark: SparkSession, name: str) -> str:
 
 def _table_path(spark: SparkSession, name: str) -> str:
     database = ensure_database(spark, _database_of(spark, name))
-    return f"{spark.catalog.getDatabase(database).locationUri}/{name.rpartition('.')[2]}"
+    folder = urllib.parse.unquote(spark.catalog.getDatabase(database).locationUri)
+    return f"{folder}/{name.rpartition('.')[2]}"

@@ -4,7 +4,6 @@ Cells come out as raw text with a kind. Typing them and everything after is left
 module travels to executors by value, so they need not have this package installed.
 """
 
-import functools
 import io
 import lzma
 import posixpath
@@ -166,7 +165,6 @@ def _cells(row: ElementTree.Element, strings: list[str], number_kinds: dict) ->
             yield position, (kind, value)
 
 
-@functools.cache
 def _column_number(letters: str) -> int:
     number = 0
     for letter in letters:

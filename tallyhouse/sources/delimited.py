@@ -1,24 +1,33 @@
-"""CSV files, read by column position with every field as text."""
+"""CSV files, read by column position with every field as text.
 
+:func:`csv_load` is the plain bulk load. The other readers also tell where each record came from,
+which a load needs in order to prefer the first of two records or to account for rejected ones.
+"""
+
+import re
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from tallyhouse.functions.columns import column, columns
+from tallyhouse.sources.folders import read_files
+from tallyhouse.sources.workspace import materialize
 
 # Field values that stand for null, quoted or not.
 NULL_MARKERS = ("\\N", "NULL")
 
-# A record follows a line break, which skips the header, and is not an empty line. Only a quote at
-# the start of a field protects commas and line breaks.
+WHOLE_FILE_BYTES = 256 * 2**20
+PIECE_LINES = 10_000
+
+# Only a quote at the start of a field protects commas and line breaks.
 _FIELD = r'(?:"[^"]*+")*+(?:[^,\r\n]++|\r(?!\n))*+'
-_RECORD = rf"\n(?!\r?\n|\z)({_FIELD}(?:,{_FIELD})*+)"
+_ALL_QUOTES_CLOSED = r'\A(?:(?:"[^"]*+")*+(?!")[^,\n]*+[,\n])*+\z'
 
 
 def csv_load(spark: SparkSession, path: str, schema: StructType, **options: object) -> DataFrame:
-    """Bulk-load CSV files of any size. Empty and missing fields and null markers give null.
+    """Bulk-load CSV files, whose first non-empty line is a header. Empty fields give null.
 
     ``options`` are those of Spark's CSV reader, such as ``sep``, ``quote``, ``escape`` and
     ``header``. Pass ``multiLine=False`` if no field holds a line break: Spark then splits large
@@ -30,15 +39,14 @@ def csv_load(spark: SparkSession, path: str, schema: StructType, **options: obje
 
 
 def csv_records(files: DataFrame, text_col: str, names: Sequence[str]) -> DataFrame:
-    """Parse files held one per row, keeping track of where each record came from.
+    """Parse files held one per row, skipping the first line of each and all empty lines.
 
-    The result has the other columns of ``files``, ``record_no`` (from 1, without the header and
-    empty lines) and one text column per name. Empty fields stay empty, missing ones are null and
-    surplus ones are ignored. Records are dealt out before they are parsed, so that a very large
-    file does not hold up the job.
+    The result has the other columns of ``files``, ``record_no`` (from 1) and one text column per
+    name. Empty fields stay empty, missing ones are null and surplus ones are ignored. Records are
+    dealt out before they are parsed, so that uneven files give even tasks.
     """
     origin = columns(name for name in files.columns if name != text_col)
-    found = F.regexp_extract_all(column(text_col).cast("string"), F.lit(_RECORD))
+    found = F.regexp_extract_all(column(text_col).cast("string"), _record_pattern(len(names)))
     records = files.select(*origin, F.posexplode(found).alias("_index", "_record"))
     padded = F.concat("_record", F.lit(f",{NULL_MARKERS[0]}" * len(names)))
     parsed = F.from_csv(padded, _as_text(names).toDDL(), {"escape": '"'})
@@ -50,6 +58,94 @@ def csv_records(files: DataFrame, text_col: str, names: Sequence[str]) -> DataFr
     return fields.withColumns({n: _unless_marked(F.coalesce(column(n), empty)) for n in names})
 
 
+def read_csv_records(
+    spark: SparkSession,
+    folder: str,
+    names: Sequence[str],
+    whole_file_bytes: int = WHOLE_FILE_BYTES,
+    piece_lines: int = PIECE_LINES,
+) -> DataFrame:
+    """:func:`csv_records` of every CSV file below ``folder``, with its file_id and file_name.
+
+    A file above ``whole_file_bytes`` is read by many tasks at once, quoted line breaks and all.
+    """
+    origin = ["file_id", "file_name"]
+    files, is_large = read_files(spark, folder, "csv"), F.col("length") > whole_file_bytes
+    records = csv_records(files.filter(~is_large).select(*origin, "content"), "content", names)
+
+    large = files.filter(is_large).select(*origin, "path", "_metadata.file_path")
+    paths = [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", row.path) for row in large.select("path").collect()]
+    if not paths:
+        return records
+    pieces = _pieces_of(spark.read.text(paths, lineSep="\n"), piece_lines)
+    sections = _at_record_starts(pieces, large.drop("path"))
+    numbered = csv_records(sections.select(*origin, "earlier", "text"), "text", names)
+    record_no = F.col("earlier") + F.col("record_no")
+    return records.unionByName(numbered.withColumn("record_no", record_no).drop("earlier"))
+
+
+def _pieces_of(lines: DataFrame, piece_lines: int) -> DataFrame:
+    """Gather the lines of each file split into pieces: file_path, place and text."""
+    placed = lines.select(
+        "_metadata.file_path",
+        F.col("_metadata.file_block_start").alias("split"),
+        F.monotonically_increasing_id().alias("line"),
+        F.concat("value", F.lit("\n")).alias("text"),
+    )
+    place = F.struct("split", F.expr(f"line DIV {piece_lines}").alias("piece")).alias("place")
+    return materialize(placed.groupBy("file_path", place).agg(_text_in_order("line")), "pieces")
+
+
+def _at_record_starts(pieces: DataFrame, files: DataFrame) -> DataFrame:
+    """Join each piece that begins inside quotes to the one before, and count ``earlier`` records.
+
+    A piece is read twice, once as if it began outside quotes and once inside. Which reading holds
+    then follows from the pieces before it, by a window over these summaries alone.
+    """
+    in_order = Window.partitionBy("file_path").orderBy("place")
+    firsts = pieces.groupBy("file_path").agg(F.min("place").alias("place"), F.lit(True).alias("top"))
+    below_header = F.substr("text", F.when(F.col("top"), F.instr("text", "\n") + 1).otherwise(1))
+    pieces = pieces.join(firsts, ["file_path", "place"], "left").withColumn("text", below_header)
+
+    readings = pieces.select("file_path", "place", _reading("", "outside"), _reading('"', "inside"))
+    from_outside, from_inside = F.col("outside.ends_open"), F.col("inside.ends_open")
+    # A piece either ends the same way under both readings, or hands on its state, or inverts it.
+    flips = readings.withColumn("flips", F.count_if(from_outside & ~from_inside).over(in_order))
+    settles = F.when(from_outside == from_inside, from_outside.cast("int") + F.col("flips"))
+    settled = F.zeroifnull(F.last(settles, ignorenulls=True).over(in_order))
+    ends = flips.withColumn("ends_open", (settled + F.col("flips")) % 2 == 1)
+    starts = ends.withColumn("continues", F.lag("ends_open", default=False).over(in_order))
+
+    begun = F.when(F.col("continues"), F.col("inside.records") - 1).otherwise(F.col("outside.records"))
+    layout = starts.select(
+        "file_path",
+        "place",
+        F.count_if(~F.col("continues")).over(in_order).alias("section"),
+        (F.sum(begun).over(in_order) - begun).alias("earlier"),
+    ).join(files, "file_path")
+    sections = pieces.join(layout, ["file_path", "place"]).groupBy(*files.columns, "section")
+    joined = sections.agg(F.min("earlier").alias("earlier"), _text_in_order("place"))
+    return joined.withColumn("text", F.concat(F.lit("\n"), "text"))
+
+
+def _reading(opening: str, name: str) -> Column:
+    text = F.concat(F.lit("\n" + opening), "text")
+    ends_open = ~text.rlike(_ALL_QUOTES_CLOSED)
+    closed = F.concat(text, F.when(ends_open, '"').otherwise(""))
+    records = F.regexp_count(closed, _record_pattern(1))
+    return F.struct(ends_open.alias("ends_open"), records.alias("records")).alias(name)
+
+
+def _text_in_order(position: str) -> Column:
+    parts = F.sort_array(F.collect_list(F.struct(position, "text")))
+    return F.array_join(parts["text"], "").alias("text")
+
+
+def _record_pattern(fields: int) -> Column:
+    """A line break and the non-empty record after it, of which the first fields are captured."""
+    return F.lit(rf"\n(?!\r?\n|\z)({_FIELD}(?:,{_FIELD}){{0,{fields - 1}}}+)(?:,{_FIELD})*+")
+
+
 def _as_text(names: Sequence[str]) -> StructType:
     return StructType([StructField(name, StringType()) for name in names])
 

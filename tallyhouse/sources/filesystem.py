@@ -24,6 +24,10 @@ class Location:
     def __truediv__(self, name: str) -> "Location":
         return Location(self._spark, f"{self}/{name}")
 
+    def exists(self) -> bool:
+        """Whether anything exists here."""
+        return self._fs.exists(self._path)
+
     def is_folder(self) -> bool:
         """Whether a folder exists here."""
         return self._fs.isDirectory(self._path)
@@ -32,6 +36,10 @@ class Location:
         """Create this folder and its parents, if they are missing."""
         self._fs.mkdirs(self._path)
 
+    def remove(self) -> None:
+        """Delete this folder. The library does so only to scratch folders that it has just made."""
+        self._fs.delete(self._path, True)
+
     def children(self) -> list[str]:
         """The sorted names in this folder; none if it does not exist."""
         if not self.is_folder():
@@ -57,5 +65,5 @@ class Location:
             stream.write(text.encode())
         finally:
             stream.close()
-        if self._fs.exists(self._path) or not self._fs.rename(draft._path, self._path):
+        if self.exists() or not self._fs.rename(draft._path, self._path):
             raise FileExistsError(str(self))

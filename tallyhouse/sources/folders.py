@@ -12,7 +12,7 @@ from tallyhouse.sources.filesystem import Location
 
 
 def read_files(spark: SparkSession, folder: str, extension: str) -> DataFrame:
-    """All files below ``folder`` with this extension, in any case: file_id, file_name, content.
+    """All files below ``folder`` with this extension, in any case, with path, length and content.
 
     ``file_name`` is the path within the folder. ``file_id`` is the number that the file's name
     starts with, as in ``17.csv`` or ``17_north.csv``, and null if there is none.
@@ -25,6 +25,8 @@ def read_files(spark: SparkSession, folder: str, extension: str) -> DataFrame:
     return files.select(
         F.regexp_extract("path", r"/(-?[0-9]+)[^/]*\z", 1).try_cast("bigint").alias("file_id"),
         F.substr("path", F.lit(len(root) + 2)).alias("file_name"),
+        "path",
+        "length",
         "content",
     )
 

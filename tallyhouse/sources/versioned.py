@@ -5,6 +5,7 @@ Here each write goes to a new folder and is then published by one small commit f
 the folders that make up the table. Partitions that a write does not touch are not rewritten.
 """
 
+import collections
 import json
 import uuid
 from collections.abc import Callable, Collection, Sequence
@@ -18,6 +19,8 @@ from tallyhouse.sources.filesystem import Location
 from tallyhouse.sources.tables import largest_input_bytes, small_table
 from tallyhouse.sources.workspace import materialize
 
+MAX_FOLDERS = 100
+
 _PART = "part"
 
 # A larger write has so many tasks that each would leave a tiny file in every partition. Its rows
@@ -42,6 +45,8 @@ class VersionedTable:
         self._spark = spark
         self._root = Location(spark, path)
         self._commits = self._root / "_commits"
+        names = [name for name in self._commits.children() if name.endswith(".json")]
+        self._version = int(names[-1].removesuffix(".json")) if names else 0
         self._partition = F.coalesce(F.lit(partition_by).cast("bigint"), F.lit(0))
 
     def exists(self) -> bool:
@@ -88,8 +93,11 @@ class VersionedTable:
         self._write(df, lambda part: False, batch_id)
 
     def append(self, df: DataFrame, batch_id: int | None = None) -> None:
-        """Add rows without rewriting any."""
+        """Add rows. A partition is rewritten only when it has become scattered over many folders."""
         self._write(df, lambda part: True, batch_id)
+        folders = collections.Counter(part for part, _ in self._latest()["parts"])
+        if scattered := {part for part, count in folders.items() if count > MAX_FOLDERS}:
+            self.rewrite(scattered, lambda rows: rows)
 
     def rewrite(
         self,
@@ -131,9 +139,13 @@ class VersionedTable:
         written = [name for name in self._root.children() if name.startswith("rows-")]
         return [f"{self._root}/{name}" for name in written if name not in used]
 
+    def _commit_file(self, version: int) -> Location:
+        return self._commits / f"{version:012d}.json"
+
     def _latest(self) -> dict | None:
-        names = [name for name in self._commits.children() if name.endswith(".json")]
-        return json.loads((self._commits / names[-1]).read_text()) if names else None
+        while self._commit_file(self._version + 1).exists():
+            self._version += 1
+        return json.loads(self._commit_file(self._version).read_text()) if self._version else None
 
     def _write(self, df: DataFrame, keep: Callable[[int], bool], batch_id: int | None) -> None:
         if self.has_batch(batch_id):
@@ -153,4 +165,4 @@ class VersionedTable:
             "parts": [entry for entry in previous["parts"] if keep(entry[0])]
             + [[part, folder] for part in written],
         }
-        (self._commits / f"{commit['version']:012d}.json").publish_text(json.dumps(commit))
+        self._commit_file(commit["version"]).publish_text(json.dumps(commit))

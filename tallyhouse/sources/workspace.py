@@ -1,18 +1,23 @@
 """Scratch space that outlives any executor: new folders under ``spark.checkpoint.dir``."""
 
+import contextlib
+import contextvars
 import tempfile
 import uuid
+from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.sources.filesystem import Location
 
+_temporary: contextvars.ContextVar[list[Location]] = contextvars.ContextVar("temporary")
+
 
 def scratch_root(spark: SparkSession) -> str:
     """The folder that holds all intermediate results of this Spark application.
 
-    Returned DataFrames read from it lazily, so the library never clears it. It can be removed
-    once the application has ended.
+    Returned DataFrames read from it lazily, so the library does not clear it as a whole. It can be
+    removed once the application has ended.
     """
     context = spark.sparkContext
     shared = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
@@ -38,4 +43,22 @@ def materialize(df: DataFrame, purpose: str = "step") -> DataFrame:
     spark = df.sparkSession
     path = scratch_folder(spark, purpose)
     df.write.parquet(path)
+    if (made := _temporary.get(None)) is not None:
+        made.append(Location(spark, path))
     return spark.read.schema(df.schema).parquet(path)
+
+
+@contextlib.contextmanager
+def temporary_results() -> Iterator[None]:
+    """On leaving, remove the tables that :func:`materialize` made inside, and nothing else.
+
+    Use it around work whose results are all stored by the end, such as one batch of a stream.
+    """
+    made: list[Location] = []
+    token = _temporary.set(made)
+    try:
+        yield
+    finally:
+        _temporary.reset(token)
+        for folder in made:
+            folder.remove()

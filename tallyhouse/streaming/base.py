@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.sources.tables import small_table
 from tallyhouse.sources.versioned import VersionedTable
+from tallyhouse.sources.workspace import temporary_results
 
 
 class TableStream(abc.ABC):
@@ -35,7 +36,12 @@ class TableStream(abc.ABC):
 
     def start(self, stream: DataFrame, **trigger: object) -> StreamingQuery:
         """Start processing, with one of Spark's triggers such as ``processingTime='5 minutes'``."""
-        writer = stream.writeStream.foreachBatch(self.apply).trigger(**trigger)
+
+        def process(batch: DataFrame, batch_id: int) -> None:
+            with temporary_results():
+                self.apply(batch, batch_id)
+
+        writer = stream.writeStream.foreachBatch(process).trigger(**trigger)
         return writer.option("checkpointLocation", f"{self._folder}/checkpoint").start()
 
     def drain(self, stream: DataFrame) -> DataFrame:
