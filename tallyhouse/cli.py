@@ -76,7 +76,7 @@ def _parser() -> argparse.ArgumentParser:
     run = command("run", _run)
     run.add_argument("job", choices=available_jobs(), metavar="job", help="a name from 'list'")
     run.add_argument("data_dir", help="the folder of input tables")
-    run.add_argument("--output", help="a new Parquet folder for the result, which is else previewed")
+    run.add_argument("--output", help="a new Parquet folder to write to instead of a preview")
 
     command("list", _list)
     return parser
@@ -88,7 +88,8 @@ def _clean_properties(args: argparse.Namespace) -> None:
     database = ensure_database(spark, args.database, args.location)
     run_property_job(spark, args.folder, database)
     if args.quarantine:
-        snapshot_table(quarantine_rejects(spark, args.folder, database), f"{database}.load_problems")
+        problems = quarantine_rejects(spark, args.folder, database)
+        snapshot_table(problems, f"{database}.load_problems")
 
 
 def _sales_report(args: argparse.Namespace) -> None:

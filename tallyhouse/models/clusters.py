@@ -31,7 +31,9 @@ def cluster_shops(lines: DataFrame, k: int = 4) -> DataFrame:
     shops = _assign(materialize(profiles, "shop-profiles"), k)
 
     mean = F.array(*[F.avg(F.col("shares")[hour]) for hour in range(24)])
-    centres = shops.groupBy("cluster").agg(F.min("shop_id").alias("cluster_id"), mean.alias("centre"))
+    centres = shops.groupBy("cluster").agg(
+        F.min("shop_id").alias("cluster_id"), mean.alias("centre")
+    )
     squares = F.zip_with("shares", "centre", lambda own, typical: (own - typical) ** 2)
     return shops.join(F.broadcast(centres), "cluster").select(
         "shop_id",

@@ -31,7 +31,7 @@ _YEAR_OF_WEEKS = 364
 def forecast_demand(
     lines: DataFrame, first_day: datetime.date = FIRST_DAY, days: int = HORIZON_DAYS
 ) -> Evaluated:
-    """Forecast every hour of ``days`` days for each shop, from its lines before ``first_day`` alone.
+    """Forecast every hour of ``days`` days for each shop, from lines before ``first_day`` alone.
 
     The actual units stand beside the forecast. The baseline spreads the level evenly over the day.
     """
@@ -42,9 +42,10 @@ def forecast_demand(
     hourly = materialize(made.dropna(subset=keys).groupBy(*keys).agg(units()), "hourly")
     history = hourly.filter(F.col("day") < 0)
 
+    lifts = _day_factors(history, first_day, days)
     grid = (
         _shop_profiles(history)
-        .select("*", F.posexplode(F.lit(_day_factors(history, first_day, days))).alias("day", "lift"))
+        .select("*", F.posexplode(F.lit(lifts)).alias("day", "lift"))
         .select("*", F.posexplode("shares").alias("order_hour", "share"))
         .join(hourly.filter(F.col("day").between(0, days - 1)), keys, "left")
     )

@@ -80,7 +80,7 @@ def resolve_owners(raw: DataFrame, min_score: float = 0.5) -> DataFrame:
 
 
 def _named_sales(raw: DataFrame) -> DataFrame:
-    """Sales with the principal owner's ``name`` in plain words and their ``house``, '' if unknown."""
+    """Sales with the principal owner's ``name`` in plain words, and their ``house`` or ''."""
     named = raw.filter(F.col("ownername").rlike(r"\S")).withColumn("_full", folded("ownername"))
     words = F.regexp_replace(F.regexp_replace("_full", _ADDITIONS, ""), r"[^\p{L}\p{M}\p{N}]+", " ")
     return parse_addresses(named, "owneraddress").select(
@@ -128,7 +128,7 @@ def _blocks(profiles: DataFrame) -> DataFrame:
 
 
 def _compare(profiles: DataFrame) -> DataFrame:
-    """Pairs of id and anchor_id with alike names, their kind, and the strangers expected by chance."""
+    """Pairs of id and anchor_id with alike names, with their kind and their chance."""
     candidates = links_through(_blocks(profiles), "id", "block", "id").filter("a <> b").distinct()
     details = profiles.select("id", F.struct("letters", "house", "namesakes", "crowding"))
     members = candidates.toDF("anchor_id", "id").join(details.toDF("id", "own"), "id")

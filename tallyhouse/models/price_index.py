@@ -6,6 +6,7 @@ remains has one unknown per quarter, whatever the number of sales.
 """
 
 import datetime
+import math
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -43,14 +44,14 @@ def quarterly_index(clean: DataFrame) -> DataFrame:
     levels = np.append(0.0, np.linalg.solve(normal[1:, 1:], pull[1:]))
 
     rows = [
-        (datetime.date(quarter // 4, quarter % 4 * 3 + 1, 1), int(count), 100 * float(np.exp(level)))
+        (datetime.date(quarter // 4, quarter % 4 * 3 + 1, 1), int(count), 100 * math.exp(level))
         for quarter, count, level in zip(quarters.tolist(), pair_counts, levels, strict=True)
     ]
     return small_table(clean.sparkSession, rows, _RESULT)
 
 
 def _moves_between_quarters(clean: DataFrame) -> DataFrame:
-    """Per earlier and later quarter: the number of resales, and the sum of their log price ratios."""
+    """Per earlier and later quarter: the resales, and the sum of their log price ratios."""
     quarter = (F.year("newsaledate") * 4 + F.quarter("newsaledate") - 1).alias("quarter")
     sale = F.struct(quarter, F.col("saleprice").cast("bigint").alias("price")).alias("sale")
     identified = priced_sales(clean).filter(F.col("parcelid") != "")

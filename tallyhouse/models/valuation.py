@@ -32,7 +32,7 @@ _IMPLAUSIBLE_FACTOR = 15
 
 
 def predict_prices(clean: DataFrame, cutoff: datetime.date = CUTOFF) -> Evaluated:
-    """Predict the price of each sale from the cut-off on, from its assessment, building and place."""
+    """Predict the price of each sale from the cut-off on, by its assessment, size and place."""
     assessed = positive("totalvalue")
     built = F.when(F.col("yearbuilt").between(1500, F.year("newsaledate")), F.col("yearbuilt"))
     numbers = [
@@ -107,7 +107,7 @@ def _model_inputs(
     numbers: Sequence[Column],
     categories: Sequence[Column],
 ) -> DataFrame:
-    """Store uniqueid, target, training and the inputs. A missing number is 0 and raises a marker."""
+    """Store uniqueid, target, training and the inputs. A missing number is 0, with a marker."""
     filled = [part for n in numbers for part in (F.zeroifnull(n), n.isNull().cast("double"))]
     training = target.isNotNull() & F.coalesce(F.col("newsaledate") < cutoff, F.lit(False))
     inputs = sales.select(
@@ -128,7 +128,8 @@ def _with_features(inputs: DataFrame) -> DataFrame:
     hasher = FeatureHasher(
         inputCols=_named(inputs, "category"), outputCol="slots", numFeatures=_CATEGORY_SLOTS
     )
-    assembler = VectorAssembler(inputCols=[*_named(inputs, "number"), "slots"], outputCol="features")
+    parts = [*_named(inputs, "number"), "slots"]
+    assembler = VectorAssembler(inputCols=parts, outputCol="features")
     return assembler.transform(hasher.transform(inputs))
 
 

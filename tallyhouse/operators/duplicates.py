@@ -11,7 +11,9 @@ from tallyhouse.functions.matching import Match, exact
 from tallyhouse.operators import scans
 
 
-def with_match_keys(df: DataFrame, keys: Sequence[str], match: Match) -> tuple[DataFrame, list[str]]:
+def with_match_keys(
+    df: DataFrame, keys: Sequence[str], match: Match
+) -> tuple[DataFrame, list[str]]:
     """Add a comparison key for each text column among ``keys``; also return what to group by."""
     added, names = {}, []
     for position, key in enumerate(keys):
@@ -50,7 +52,7 @@ def find_duplicates(
 ) -> DataFrame:
     """The rows that :func:`dedupe_keep_first` removes.
 
-    Adds ``row_num``, ``group_size`` and ``kept``, the columns outside the key of the row that stays.
+    Adds ``row_num``, ``group_size`` and ``kept``, the non-key columns of the row that stays.
     """
     keyed, names = with_match_keys(df, keys, match)
     details = F.struct(*columns(name for name in df.columns if name not in keys))

@@ -10,6 +10,8 @@ from tallyhouse.functions.columns import ColumnLike, column, columns
 from tallyhouse.sources.tables import largest_input_bytes
 
 SLICE_ROWS = 100_000
+# For joins that give each row many partners, whose hot keys must be cut much finer.
+FAN_OUT_SLICE_ROWS = 500
 MAX_HOT_KEYS = 4_096
 MAX_SLICES = 4_096
 MAX_BROADCAST_BYTES = 64 * 2**20

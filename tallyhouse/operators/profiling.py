@@ -45,7 +45,9 @@ def duplicate_row_count(df: DataFrame) -> DataFrame:
     return count_copies(df, "_copies").agg(total(F.col("_copies") - 1).alias("duplicate_rows"))
 
 
-def describe_stats(df: DataFrame, cols: Sequence[str] | None = None, exact: bool = True) -> DataFrame:
+def describe_stats(
+    df: DataFrame, cols: Sequence[str] | None = None, exact: bool = True
+) -> DataFrame:
     """The value_count, mean, sample stddev, extremes and quartiles of numeric columns.
 
     Exact quartiles are interpolated. Approximate ones take a single pass, and are values of the
@@ -55,7 +57,8 @@ def describe_stats(df: DataFrame, cols: Sequence[str] | None = None, exact: bool
     fields = [field for field in fields if isinstance(field.dataType, NumericType)]
     if not fields:
         doubles = ", ".join(f"{name} double" for name in _STATISTICS)
-        return small_table(df.sparkSession, [], f"column_name string, value_count bigint, {doubles}")
+        layout = f"column_name string, value_count bigint, {doubles}"
+        return small_table(df.sparkSession, [], layout)
 
     def statistics(field: StructField) -> dict[str, Column]:
         value = known_value(field).cast("double")

@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import column, columns
 from tallyhouse.operators import scans
-from tallyhouse.operators.joins import lookup_join, skew_join
+from tallyhouse.operators.joins import FAN_OUT_SLICE_ROWS, skew_join
+from tallyhouse.sources.tables import deal_out
 from tallyhouse.sources.workspace import materialize
 
 SMALL_GROUP_ROWS = 256
@@ -79,34 +80,38 @@ def _search_directly(members: DataFrame) -> DataFrame:
     before = Window.partitionBy("group").orderBy("id").rowsBetween(Window.unboundedPreceding, -1)
     seen = members.withColumn("earlier", F.collect_list("point").over(before))
     near = F.filter("earlier", lambda other: within("x", other) & within("y", other))
-    return seen.select("point", F.array_min(near).alias("lowest"), F.size(near).alias("match_count"))
+    matches = seen.select("point", F.array_min(near), F.size(near))
+    return matches.toDF("point", "lowest", "match_count")
 
 
 def _search_cells(members: DataFrame) -> DataFrame:
-    def events(x_cells: Column, y_cells: Column, present: int) -> DataFrame:
-        crossed = members.repartition("id").withColumn("x_cell", F.explode(x_cells))
-        return crossed.withColumn("y_cell", F.explode(y_cells)).select(
-            "group", "x_cell", "y_cell", "point", F.lit(present).alias("present")
-        )
-
-    cell, point_id, is_present = ["group", "x_cell", "y_cell"], F.col("point.id"), "present = 1"
-    visits = events(_cells_holding("x"), _cells_holding("y"), 1).unionByName(
-        events(_cells_covering("x"), _cells_covering("y"), 0)
+    """Each row is present in the cells that hold it, and searches the cells that tile its box."""
+    spot, cell = ["group", "x", "y"], ["group", "x_cell", "y_cell"]
+    # Large groups are mostly copies, so the cells are worked out once per distinct spot.
+    spots = members.groupBy(*spot, "x_width", "y_width").agg(
+        F.min("id").alias("first_id"), F.max("id").alias("last_id")
     )
-    first_present = F.min(F.when(F.expr(is_present), point_id))
-    last_search = F.max(F.when(~F.expr(is_present), point_id))
-    fruitful = visits.groupBy(*cell).agg((first_present < last_search).alias("hit")).filter("hit")
-    visits = lookup_join(visits, materialize(fruitful, "cells"), cell, point_id)
+    present = F.col("present")
+    roles = deal_out(spots, *spot).withColumn("present", F.explode(F.lit([True, False])))
+    for axis in ("x", "y"):
+        cells = F.when(present, _cells_holding(axis)).otherwise(_cells_covering(axis))
+        roles = roles.withColumn(f"{axis}_cell", F.explode(cells))
+    roles = materialize(roles, "cells")
+
+    is_found = F.min(F.when(present, F.col("first_id"))) < F.max(F.when(~present, F.col("last_id")))
+    fruitful = roles.groupBy(*cell).agg(is_found.alias("is_found")).filter("is_found")
+    useful = skew_join(roles, fruitful, cell, "first_id").select(*cell, "x", "y", present)
+    visits = skew_join(members, useful, spot, "id", slice_rows=FAN_OUT_SLICE_ROWS)
     counted = scans.scan_in_order(
-        materialize(visits, "visits"),
+        materialize(visits.select(*cell, "point", present), "visits"),
         cell,
-        [point_id, "present"],
+        [F.col("point.id"), present],
         {
-            "earlier": scans.running_sum("present"),
-            "lowest": scans.first_value(F.when(F.expr(is_present), F.col("point"))),
+            "earlier": scans.running_sum(present.cast("int")),
+            "lowest": scans.first_value(F.when(present, F.col("point"))),
         },
     )
-    searches = counted.filter(~F.expr(is_present)).groupBy("point")
+    searches = counted.filter(~present).groupBy("point")
     return searches.agg(F.min("lowest").alias("lowest"), F.sum("earlier").alias("match_count"))
 
 

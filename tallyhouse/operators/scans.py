@@ -99,8 +99,8 @@ def scan_in_order(
     hot = F.broadcast(small_table(df.sparkSession, tags, found.schema))
     marked = df.join(hot, group_tag(df, keys) == F.col("_tag"), "left")
     small = marked.filter("_tag IS NULL").drop("_tag").withColumns(windowed)
-    large = _scan_ranges(marked.filter("_tag IS NOT NULL").drop("_tag"), columns(keys), order, scans)
-    return small.unionByName(large)
+    large = marked.filter("_tag IS NOT NULL").drop("_tag")
+    return small.unionByName(_scan_ranges(large, columns(keys), order, scans))
 
 
 def _scan_ranges(

@@ -10,12 +10,9 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.columns import column, columns
 from tallyhouse.functions.matching import Match, exact
 from tallyhouse.functions.numbers import total
-from tallyhouse.operators.joins import skew_join
+from tallyhouse.operators.joins import FAN_OUT_SLICE_ROWS, skew_join
 from tallyhouse.sources.workspace import materialize
 
-# These joins multiply their input, so their hot keys are cut much finer than usual.
-_FAN_OUT_SLICE_ROWS = 500
-
 
 def fill_from_siblings(
     df: DataFrame,
@@ -67,8 +64,8 @@ def sibling_candidates(
         .select("_key", F.col("id").alias("second_id"))
     )
     offers = _distinct_values(rows).drop("key").join(runners_up, "_key", "left")
-    offered = skew_join(lacking, offers, ["_key"], "id", slice_rows=_FAN_OUT_SLICE_ROWS)
-    donor = F.when(F.col("id") == F.col("first_id"), F.col("second_id")).otherwise(F.col("first_id"))
+    offered = skew_join(lacking, offers, ["_key"], "id", slice_rows=FAN_OUT_SLICE_ROWS)
+    donor = F.coalesce(F.nullif("first_id", "id"), "second_id")
     return offered.select(
         F.col("id").alias(id_col),
         F.col("key").alias(key),
@@ -78,21 +75,25 @@ def sibling_candidates(
     ).filter(F.col("sibling_count") > 0)
 
 
-def sibling_pairs(df: DataFrame, key: str, id_col: str, col: str, match: Match = exact) -> DataFrame:
+def sibling_pairs(
+    df: DataFrame, key: str, id_col: str, col: str, match: Match = exact
+) -> DataFrame:
     """The distinct ordered pairs of values, null included, held by two different siblings.
 
     Columns: the key, value_a and value_b, each in its smallest spelling within the key.
     """
+    spellings = [F.min(name).alias(name) for name in ("key", "value")]
     values = (
         _keyed(df, key, id_col, col, match)
         .groupBy("_key", "_value")
-        .agg(F.min("key").alias("key"), F.min("value").alias("value"), F.count("*").alias("holders"))
+        .agg(*spellings, F.count("*").alias("holders"))
         .withColumn("key", F.min("key").over(Window.partitionBy("_key")))
     )
     values = materialize(values.drop("_value"), "sibling-values")
     partners = values.select("_key", F.col("value").alias("value_b"))
-    pairs = skew_join(values, partners, ["_key"], "value", slice_rows=_FAN_OUT_SLICE_ROWS)
-    return pairs.filter(~F.col("value").eqNullSafe(F.col("value_b")) | (F.col("holders") > 1)).select(
+    pairs = skew_join(values, partners, ["_key"], "value", slice_rows=FAN_OUT_SLICE_ROWS)
+    two_rows = ~F.col("value").eqNullSafe(F.col("value_b")) | (F.col("holders") > 1)
+    return pairs.filter(two_rows).select(
         F.col("key").alias(key), F.col("value").alias("value_a"), "value_b"
     )
 

@@ -20,7 +20,7 @@ SEATS_PER_TABLE = SEATS // TABLES
 
 
 def party_fit(lines: DataFrame) -> DataFrame:
-    """How often each party size occurs, how well it fills its tables, and whether it fits at all."""
+    """How often each party size occurs, how well it fills its tables, and whether it fits."""
     size = F.col("party_size")
     orders = lines.dropna(subset="order_id").groupBy("order_id")
     parties = orders.agg(F.sum("quantity").alias("party_size")).filter(size > 0)
@@ -64,7 +64,8 @@ def seating_peaks(lines: DataFrame, stay_seconds: int = SECONDS_PER_HOUR) -> Dat
 
 def kitchen_peaks(lines: DataFrame, span_seconds: int = SECONDS_PER_HOUR) -> DataFrame:
     """Per shop and month: the most pizzas ordered within any one span, and when it first ended."""
-    made = timed_lines(lines.filter(F.col("quantity") > 0)).groupBy("shop_id", "moment").agg(units())
+    ordered = timed_lines(lines.filter(F.col("quantity") > 0))
+    made = ordered.groupBy("shop_id", "moment").agg(units())
     loads = trailing_sums(made, ["shop_id"], "moment", span_seconds, {"load": "units"})
     month = month_start(wall_clock_date("moment")).alias("month_start")
     standing = F.struct("load", (-F.col("moment")).alias("earliness"))

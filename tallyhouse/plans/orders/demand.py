@@ -17,7 +17,7 @@ _PERIOD_LABELS = {"month": MONTHS, "weekday": WEEKDAYS, "hour": [str(hour) for h
 
 
 def period_ranking(lines: DataFrame) -> DataFrame:
-    """Lines, orders and pizzas per month, weekday and hour, each ranked by lines. Years are pooled."""
+    """Lines, orders and pizzas per month, weekday and hour, ranked by lines. Years are pooled."""
     # Periods travel through the shuffles as small numbers and get their names at the end.
     periods = F.array(F.month("order_date") - 1, F.weekday("order_date"), hour_of_day("order_time"))
     totals = (
@@ -54,7 +54,7 @@ def weekday_hours(lines: DataFrame) -> DataFrame:
 
 
 def daily_trend(lines: DataFrame) -> DataFrame:
-    """Each shop's totals for every calendar day, with a seven-day average and year-to-date revenue."""
+    """Each shop's totals for every day, with a seven-day average and year-to-date revenue."""
     keys = ["shop_id", "order_date"]
     daily = lines.dropna(subset=keys).groupBy(*keys).agg(line_count(), units(), revenue())
     week = Window.partitionBy("shop_id").orderBy("order_date").rowsBetween(-6, 0)

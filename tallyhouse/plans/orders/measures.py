@@ -20,7 +20,7 @@ def with_calendar(lines: DataFrame) -> DataFrame:
 
 
 def timed_lines(lines: DataFrame) -> DataFrame:
-    """The lines with a shop, a date and a valid time, with their ``moment`` in wall-clock seconds."""
+    """The lines with a shop, a date and a valid time, and that ``moment`` in seconds."""
     moment = wall_clock_seconds("order_date", "order_time")
     return lines.withColumn("moment", moment).dropna(subset=["shop_id", "moment"])
 

@@ -125,7 +125,8 @@ daily AS (
     FROM calendar LEFT JOIN order_lines USING (shop_id, order_date) GROUP BY ALL
 )
 SELECT *, (sum(revenue) OVER week)::DOUBLE / count(*) OVER week AS avg_revenue_7d,
-       sum(revenue) OVER (PARTITION BY shop_id, year(order_date) ORDER BY order_date)::DECIMAL(28, 2)
+       sum(revenue)
+           OVER (PARTITION BY shop_id, year(order_date) ORDER BY order_date)::DECIMAL(28, 2)
            AS revenue_ytd
 FROM daily WINDOW week AS (PARTITION BY shop_id ORDER BY order_date ROWS 6 PRECEDING)"""
 
@@ -135,7 +136,8 @@ SELECT shop_id, order_date, count(DISTINCT order_id) AS orders, {UNITS} AS units
        CASE WHEN max(received_at) < TIMESTAMP '2024-07-01' THEN 'kept'
             WHEN min(received_at) >= TIMESTAMP '2024-07-01' THEN 'added'
             ELSE 'restated' END AS status
-FROM order_lines WHERE shop_id IS NOT NULL AND order_date IS NOT NULL GROUP BY shop_id, order_date"""
+FROM order_lines WHERE shop_id IS NOT NULL AND order_date IS NOT NULL
+GROUP BY shop_id, order_date"""
 
 BEST_AND_WORST_SELLERS = " UNION ALL ".join(
     f"""
@@ -240,7 +242,8 @@ sets AS (
     SELECT order_id, [pizza_name] AS pizzas, count(*) OVER (PARTITION BY pizza_name) AS orders
     FROM items
     UNION ALL
-    SELECT order_id, list_append(pizzas, pizza_name), count(*) OVER (PARTITION BY pizzas, pizza_name)
+    SELECT order_id, list_append(pizzas, pizza_name),
+           count(*) OVER (PARTITION BY pizzas, pizza_name)
     FROM sets JOIN items USING (order_id)
     WHERE pizza_name > pizzas[-1] AND orders >= 10 AND orders * 500 >= (SELECT n FROM baskets)
 )
@@ -266,7 +269,8 @@ loads AS (
     FROM parties
     WINDOW present AS (PARTITION BY shop_id ORDER BY arrival RANGE INTERVAL 3599 SECONDS PRECEDING)
 )
-SELECT shop_id, arrival::DATE AS arrival_date, count(*) AS parties, max(seats)::BIGINT AS peak_seats,
+SELECT shop_id, arrival::DATE AS arrival_date, count(*) AS parties,
+       max(seats)::BIGINT AS peak_seats,
        max(tables)::BIGINT AS peak_tables,
        count(*) FILTER (seats > 60 OR tables > 15) AS crowded_arrivals
 FROM loads GROUP BY ALL"""

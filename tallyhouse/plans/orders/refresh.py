@@ -49,5 +49,5 @@ class DailySales:
         self._totals.upsert(totals, _DAY, load_no)
 
     def read(self) -> DataFrame:
-        """The totals. A day is 'kept' from the first load, or 'added' or 'restated' by a later one."""
+        """The totals. A day is 'kept' from the first load, or 'added' or 'restated' later."""
         return self._totals.read()

@@ -79,7 +79,8 @@ def paid_unit_prices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pizza_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every combination of id, name and category under which a pizza was sold."""
-    return order_lines(spark, data_dir).select("pizza_id", "pizza_name", "pizza_category").distinct()
+    labels = ["pizza_id", "pizza_name", "pizza_category"]
+    return order_lines(spark, data_dir).select(labels).distinct()
 
 
 def lines_per_quantity(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -45,7 +45,7 @@ SELECT pizza_category, {UNITS} AS quantity FROM order_lines
 WHERE pizza_category IS NOT NULL GROUP BY pizza_category"""
 
 HOURS_BY_UNITS = f"""{LINES}
-SELECT order_hour, {UNITS} AS quantity FROM lines WHERE order_hour IS NOT NULL GROUP BY order_hour"""
+SELECT order_hour, {UNITS} AS quantity FROM lines WHERE order_hour IS NOT NULL GROUP BY ALL"""
 
 WEEKDAY_HOUR_UNITS = f"""{LINES}
 SELECT weekday, order_hour, {UNITS} AS quantity FROM lines WHERE moment IS NOT NULL GROUP BY ALL"""

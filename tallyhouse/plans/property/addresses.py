@@ -134,7 +134,8 @@ def standard_addresses(raw: DataFrame) -> DataFrame:
 
 
 def _abbreviated(word: Column, forms: Mapping[str, tuple[str, ...]]) -> Column:
-    return recode_values(word, {other: short for short, others in forms.items() for other in others})
+    shorter = {other: short for short, others in forms.items() for other in others}
+    return recode_values(word, shorter)
 
 
 def _infer_cities(parsed: DataFrame) -> DataFrame:

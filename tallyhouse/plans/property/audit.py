@@ -40,7 +40,8 @@ def address_sources(raw: DataFrame) -> DataFrame:
         .otherwise("present")
     )
     filled = fill_addresses(without_blanks(raw), donor_col="donor_id")
-    return filled.select("uniqueid", "parcelid", "propertyaddress", status.alias("status"), "donor_id")
+    shown = ["uniqueid", "parcelid", "propertyaddress"]
+    return filled.select(*shown, status.alias("status"), "donor_id")
 
 
 def property_address_parts(raw: DataFrame) -> DataFrame:
@@ -79,7 +80,8 @@ def flag_spellings(raw: DataFrame) -> DataFrame:
         .groupBy("stage", folded("spelling").alias("key"))
         .agg(F.min("spelling").alias("soldasvacant"), F.sum("count").alias("sale_count"))
     )
-    position = F.row_number().over(Window.partitionBy("stage").orderBy("sale_count", "soldasvacant"))
+    rarest_first = Window.partitionBy("stage").orderBy("sale_count", "soldasvacant")
+    position = F.row_number().over(rarest_first)
     return groups.select("stage", position.alias("position"), "soldasvacant", "sale_count")
 
 

@@ -119,7 +119,8 @@ def deed_allocations(clean: DataFrame) -> DataFrame:
 def absentee_owners(clean: DataFrame) -> DataFrame:
     """Per city: its parcels, by where the buyer in each one's latest sale gets their mail."""
     newest_first = [F.desc("newsaledate"), F.desc("uniqueid")]
-    latest = dedupe_keep_first(clean.dropna(subset="newsaledate"), ["parcelid"], newest_first, folded)
+    dated = clean.dropna(subset="newsaledate")
+    latest = dedupe_keep_first(dated, ["parcelid"], newest_first, folded)
     places = {
         "street": "newpropertyaddress",
         "town": "newpropertycity",

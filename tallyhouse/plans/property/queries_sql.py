@@ -65,7 +65,7 @@ def _number(name: str) -> str:
 
 
 def loading_stages(text: str) -> str:
-    """Common table expressions for every stage of loading the files' ``text``, up to ``accepted``."""
+    """Common table expressions for every stage of loading ``text``, up to ``accepted``."""
     # A line break ends a record if an even number of quotes comes before it.
     return rf"""
 WITH texts AS (
@@ -87,7 +87,9 @@ records AS (
            {", ".join(f"fields[{n}] AS {name}" for n, name in enumerate(RAW_COLUMNS, 1))}
     FROM split
 ),
-typed AS (SELECT * REPLACE ({", ".join(f"{_number(c)} AS {c}" for c in _NUMBER_TYPES)}) FROM records),
+typed AS (
+    SELECT * REPLACE ({", ".join(f"{_number(c)} AS {c}" for c in _NUMBER_TYPES)}) FROM records
+),
 accepted AS (
     SELECT * FROM typed WHERE uniqueid IS NOT NULL AND length(parcelid) <= 20
     QUALIFY row_number() OVER (PARTITION BY uniqueid ORDER BY file_id, record_no) = 1
@@ -228,7 +230,8 @@ UNION ALL SELECT 'address_filled', 'propertyaddress',
     count(propertyaddress) - (SELECT count(propertyaddress) FROM blanked) FROM filled
 UNION ALL SELECT 'piece_lost', 'propertyaddress', count(*) FROM filled
     WHERE propertyaddress LIKE '%,%,%'
-UNION ALL SELECT 'piece_lost', 'owneraddress', count(*) FROM filled WHERE owneraddress LIKE '%,%,%,%'
+UNION ALL SELECT 'piece_lost', 'owneraddress', count(*) FROM filled
+    WHERE owneraddress LIKE '%,%,%,%'
 UNION ALL SELECT 'flag_recoded', 'soldasvacant', count(*) FROM filled
     WHERE {fold("soldasvacant")} IN ('y', 'n')
 UNION ALL SELECT 'duplicate_removed', 'uniqueid', count(*) FROM numbered WHERE row_num > 1

@@ -24,6 +24,7 @@ from tallyhouse.plans.property.queries import blanked_sales, delivery_folder, ra
 from tallyhouse.sources.catalog import create_table, scratch_database, snapshot_table
 from tallyhouse.sources.delimited import csv_load, csv_records
 from tallyhouse.sources.tables import load_table
+from tallyhouse.sources.workspace import materialize
 
 
 def delivered_text(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -172,15 +173,15 @@ def filled_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def numbered_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sale's number among the rows that record the same sale."""
-    filled = filled_sales(spark, data_dir).select("uniqueid", *schema.SALE_KEY)
-    numbered = duplicates.number_rows(filled, schema.SALE_KEY, ["uniqueid"], folded)
+    keys = _sale_keys(spark, data_dir)
+    numbered = duplicates.number_rows(keys, schema.SALE_KEY, ["uniqueid"], folded)
     return numbered.select("uniqueid", "row_num")
 
 
 def duplicate_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ids of the rows that repeat a sale."""
-    filled = filled_sales(spark, data_dir).select("uniqueid", *schema.SALE_KEY)
-    repeats = duplicates.find_duplicates(filled, schema.SALE_KEY, ["uniqueid"], folded)
+    keys = _sale_keys(spark, data_dir)
+    repeats = duplicates.find_duplicates(keys, schema.SALE_KEY, ["uniqueid"], folded)
     return repeats.select("uniqueid")
 
 
@@ -203,3 +204,8 @@ def final_checks(spark: SparkSession, data_dir: str) -> DataFrame:
 def _records(spark: SparkSession, data_dir: str) -> DataFrame:
     files = load_table(spark, data_dir, "property_files").drop("received_at")
     return csv_records(files, "csv_text", schema.RAW_COLUMNS)
+
+
+def _sale_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    keys = filled_sales(spark, data_dir).select("uniqueid", *schema.SALE_KEY)
+    return materialize(keys, "sale-keys")

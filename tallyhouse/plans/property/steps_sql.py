@@ -30,7 +30,8 @@ SALES_WITHOUT_ADDRESS = """
 SELECT uniqueid, parcelid FROM property_sales WHERE coalesce(propertyaddress, '') = ''"""
 
 WIDENED_SALES = """
-SELECT *, NULL::DATE AS newsaledate, NULL::TEXT AS newpropertyaddress, NULL::TEXT AS newpropertycity,
+SELECT *, NULL::DATE AS newsaledate,
+       NULL::TEXT AS newpropertyaddress, NULL::TEXT AS newpropertycity,
        NULL::TEXT AS newowneraddress, NULL::TEXT AS newownercity, NULL::TEXT AS newownerstate
 FROM property_sales"""
 
@@ -75,7 +76,8 @@ SELECT min(b.soldasvacant) AS soldasvacant, count(*) AS count
 FROM blanked b GROUP BY {fold("b.soldasvacant")}"""
 
 SALES_PER_STANDARD_FLAG = f"""{CLEANING}
-SELECT min({STANDARD_FLAG}) AS flag, count(*) AS count FROM blanked GROUP BY {fold(STANDARD_FLAG)}"""
+SELECT min({STANDARD_FLAG}) AS flag, count(*) AS count
+FROM blanked GROUP BY {fold(STANDARD_FLAG)}"""
 
 FILLED_SALES = f"{CLEANING} SELECT * FROM filled"
 

@@ -13,6 +13,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from tallyhouse.functions.columns import column, columns
 from tallyhouse.sources.folders import read_files
+from tallyhouse.sources.tables import deal_out
 from tallyhouse.sources.workspace import materialize
 
 # Field values that stand for null, quoted or not.
@@ -24,6 +25,7 @@ PIECE_LINES = 10_000
 # Only a quote at the start of a field protects commas and line breaks.
 _FIELD = r'(?:"[^"]*+")*+(?:[^,\r\n]++|\r(?!\n))*+'
 _ALL_QUOTES_CLOSED = r'\A(?:(?:"[^"]*+")*+(?!")[^,\n]*+[,\n])*+\z'
+_WILDCARD = re.compile(r"[\\*?\[\]{}]")
 
 
 def csv_load(spark: SparkSession, path: str, schema: StructType, **options: object) -> DataFrame:
@@ -51,7 +53,7 @@ def csv_records(files: DataFrame, text_col: str, names: Sequence[str]) -> DataFr
     padded = F.concat("_record", F.lit(f",{NULL_MARKERS[0]}" * len(names)))
     parsed = F.from_csv(padded, _as_text(names).toDDL(), {"escape": '"'})
     # Unpacking through a generator keeps later filters from parsing a record once per field.
-    fields = records.repartition(*origin, "_index").select(
+    fields = deal_out(records, *origin, "_index").select(
         *origin, (F.col("_index") + 1).alias("record_no"), F.inline(F.array(parsed))
     )
     empty = F.lit("")
@@ -74,7 +76,7 @@ def read_csv_records(
     records = csv_records(files.filter(~is_large).select(*origin, "content"), "content", names)
 
     large = files.filter(is_large).select(*origin, "path", "_metadata.file_path")
-    paths = [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", row.path) for row in large.select("path").collect()]
+    paths = [_WILDCARD.sub(r"\\\g<0>", row.path) for row in large.select("path").collect()]
     if not paths:
         return records
     pieces = _pieces_of(spark.read.text(paths, lineSep="\n"), piece_lines)
@@ -103,7 +105,9 @@ def _at_record_starts(pieces: DataFrame, files: DataFrame) -> DataFrame:
     then follows from the pieces before it, by a window over these summaries alone.
     """
     in_order = Window.partitionBy("file_path").orderBy("place")
-    firsts = pieces.groupBy("file_path").agg(F.min("place").alias("place"), F.lit(True).alias("top"))
+    firsts = pieces.groupBy("file_path").agg(
+        F.min("place").alias("place"), F.lit(True).alias("top")
+    )
     below_header = F.substr("text", F.when(F.col("top"), F.instr("text", "\n") + 1).otherwise(1))
     pieces = pieces.join(firsts, ["file_path", "place"], "left").withColumn("text", below_header)
 
@@ -116,7 +120,8 @@ def _at_record_starts(pieces: DataFrame, files: DataFrame) -> DataFrame:
     ends = flips.withColumn("ends_open", (settled + F.col("flips")) % 2 == 1)
     starts = ends.withColumn("continues", F.lag("ends_open", default=False).over(in_order))
 
-    begun = F.when(F.col("continues"), F.col("inside.records") - 1).otherwise(F.col("outside.records"))
+    after_remainder = F.col("inside.records") - 1
+    begun = F.when(F.col("continues"), after_remainder).otherwise(F.col("outside.records"))
     layout = starts.select(
         "file_path",
         "place",

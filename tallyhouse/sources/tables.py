@@ -3,7 +3,7 @@
 import re
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -11,6 +11,8 @@ from tallyhouse.sources.filesystem import Location
 
 DEFAULT_BATCH_BYTES = 256 * 2**30
 
+_DEALT_BYTES = 8 * 2**20
+
 
 def table_path(spark: SparkSession, data_dir: str, name: str) -> str:
     """The full path of the table ``name``."""
@@ -40,6 +42,17 @@ def largest_input_bytes(df: DataFrame) -> int:
     return max(int(inputs.apply(n).stats().sizeInBytes()) for n in range(inputs.size()))
 
 
+def deal_out(df: DataFrame, *keys: Column | str) -> DataFrame:
+    """Spread rows that are cheap to move but costly to process over all cores.
+
+    The number of tasks is fixed here, since Spark would merge them by their size in bytes.
+    """
+    spark = df.sparkSession
+    by_size = largest_input_bytes(df) // _DEALT_BYTES
+    most = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartition(max(spark.sparkContext.defaultParallelism, min(by_size, most)), *keys)
+
+
 def small_table(spark: SparkSession, rows: list[tuple], schema: StructType | str) -> DataFrame:
     """A few rows, such as a report or fitted parameters, as a table of known size."""
     if isinstance(schema, str):

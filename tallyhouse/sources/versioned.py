@@ -93,7 +93,7 @@ class VersionedTable:
         self._write(df, lambda part: False, batch_id)
 
     def append(self, df: DataFrame, batch_id: int | None = None) -> None:
-        """Add rows. A partition is rewritten only when it has become scattered over many folders."""
+        """Add rows. A partition is rewritten only once it is scattered over many folders."""
         self._write(df, lambda part: True, batch_id)
         folders = collections.Counter(part for part, _ in self._latest()["parts"])
         if scattered := {part for part, count in folders.items() if count > MAX_FOLDERS}:

@@ -13,6 +13,7 @@ from tallyhouse.functions.columns import column, columns
 from tallyhouse.functions.dates import SECONDS_PER_DAY, SECONDS_PER_HOUR
 from tallyhouse.sources import decoding
 from tallyhouse.sources.archives import unpack
+from tallyhouse.sources.tables import deal_out
 from tallyhouse.sources.workspace import materialize
 
 # The most columns that a sheet can have.
@@ -33,7 +34,7 @@ def zipped_workbooks(archives: DataFrame) -> DataFrame:
     """
     origin = columns(name for name in archives.columns if name != "content")
     members = unpack(archives, "%.xlsx").filter(F.col("status") != "empty")
-    return members.repartition(*origin, "member_no").select(*origin, "member", "content")
+    return deal_out(members, *origin, "member_no").select(*origin, "member", "content")
 
 
 def sheet_rows(files: DataFrame) -> DataFrame:
@@ -53,12 +54,12 @@ def with_typed_columns(rows: DataFrame, types: Mapping[str, str]) -> DataFrame:
     """
     stored = {name: _stored_value(F.col("cells")[name], kind) for name, kind in types.items()}
     convert = {"date": _date_of_serial, "time": _time_of_fraction}
-    calendar = {name: convert[kind](column(name)) for name, kind in types.items() if kind in convert}
+    calendar = {n: convert[kind](column(n)) for n, kind in types.items() if kind in convert}
     return rows.withColumns(stored).withColumns(calendar)
 
 
 def infer_columns(rows: DataFrame) -> DataFrame:
-    """Count the cells under each header of :func:`sheet_rows` by kind; the commonest sets the type."""
+    """Count the cells under each header of :func:`sheet_rows` by kind, and infer its type."""
     kind, number = F.col("cell.kind"), F.col("cell.value").try_cast("double")
     cells = rows.select(F.explode("cells").alias("column_name", "cell")).withColumn(
         "kind", F.when(kind != "number", kind).when(number % 1 == 0, "whole").otherwise("fraction")

@@ -51,7 +51,8 @@ class MonthlySummaryStream(TableStream):
         self.output = self._table("monthly_summary")
 
     def apply(self, batch: DataFrame, batch_id: int | None) -> None:
-        lines = batch.dropna(subset="order_date").withColumn("month_start", month_start("order_date"))
+        dated = batch.dropna(subset="order_date")
+        lines = dated.withColumn("month_start", month_start("order_date"))
         key = ["month_start", "order_id"]
         new_orders = self.orders.unseen(lines.select(*key).dropna().distinct(), key)
         new_orders = materialize(new_orders, "orders")
@@ -139,7 +140,8 @@ class RushPeriodsStream(TableStream):
 
     def _restart_points(self, lines: DataFrame) -> DataFrame:
         """Per shop in the batch, the moment before which none of its runs can change."""
-        earliest = materialize(lines.groupBy("shop_id").agg(F.min("moment").alias("first")), "shops")
+        shops = lines.groupBy("shop_id")
+        earliest = materialize(shops.agg(F.min("moment").alias("first")), "shops")
         runs = lookup_join(self.runs.read(), earliest, ["shop_id"], "moment")
         reached = runs.filter(F.col("last") >= F.col("first") - RUSH_GAP_SECONDS)
         starts = reached.select("shop_id", "moment").union(earliest)

@@ -46,7 +46,8 @@ class CleanSalesStream(TableStream):
     def seed(self, raw: DataFrame) -> None:
         """Store the sales that the changes start from, unless an earlier run has done so."""
         if not self.state.exists():
-            self.state.overwrite(maintenance.as_unchanged(raw).withColumn("withdrawn", F.lit(False)))
+            originals = maintenance.as_unchanged(raw)
+            self.state.overwrite(originals.withColumn("withdrawn", F.lit(False)))
         if not self.output.exists():
             self.output.overwrite(clean_sales(raw))
 

@@ -60,7 +60,8 @@ _LINE_VALUES = {
     ],
     "order_time": [
         *["23:00:00", "23:50:00", "23:59:59", "00:00:00", "00:10:00", "00:20:01", "00:59:59"] * 2,
-        *["01:59:00", "02:05:00", "10:00:00", "24:00:00", "9:15:00", "18:30", "12:00:00\n", "", None],
+        *["01:59:00", "02:05:00", "10:00:00"],
+        *["24:00:00", "9:15:00", "18:30", "12:00:00\n", "", None],
     ],
     "pizza_id": ["plain_m"] * 4 + ["PLAIN_M", "hot_l", "creme_s", "odd", "", None],
     "pizza_name": ["Plain"] * 4 + ["Crème", unicodedata.normalize("NFD", "Crème"), "Ｚ", "🍕", None],
@@ -131,7 +132,8 @@ def _files(rng: random.Random, sales: list[dict]) -> list[dict]:
         for row in rng.sample(sales, 80):
             fields = [row[name] for name in RAW_COLUMNS] + ["surplus"]
             fields[rng.choice([0, 1, 5, 8, 10, 18])] = rng.choice([*_BAD_FIELDS, "", "É" * 21])
-            writer = csv.writer(buffer, lineterminator=ending * rng.choice([1, 1, 2]), quoting=quoting)
+            line_ends = ending * rng.choice([1, 1, 2])
+            writer = csv.writer(buffer, lineterminator=line_ends, quoting=quoting)
             writer.writerow(fields[: rng.choice([19] * 6 + [1, 2, 9, 20])])
         texts.append(buffer.getvalue().rstrip() if len(texts) % 2 else buffer.getvalue())
     texts.append(texts[-1])
@@ -147,7 +149,8 @@ def _lines(rng: random.Random) -> list[dict]:
         {**_draw(rng, _LINE_VALUES), "line_id": n * 2**18, "order_id": rng.choice(orders)}
         for n in range(700)
     ]
-    rows += rng.sample(rows, 40) + [_varied(rng, row, _LINE_VALUES) for row in rng.sample(rows, 160)]
+    repeats, resent = rng.sample(rows, 40), rng.sample(rows, 160)
+    rows += repeats + [_varied(rng, row, _LINE_VALUES) for row in resent]
     return rng.sample(rows, len(rows))
 
 

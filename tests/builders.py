@@ -105,7 +105,8 @@ _LINK_TYPES = "http://schemas.openxmlformats.org/officeDocument/2006/relationshi
 
 # Styles of workbook(): 1 date, 2 time, 3 custom date and time, 4 custom time, 5 custom number.
 _STYLES = f"""<styleSheet {_MAIN}><numFmts>
-<numFmt numFmtId="164" formatCode="yyyy\\-mm\\-dd hh:mm"/><numFmt numFmtId="165" formatCode="[h]:mm"/>
+<numFmt numFmtId="164" formatCode="yyyy\\-mm\\-dd hh:mm"/>
+<numFmt numFmtId="165" formatCode="[h]:mm"/>
 <numFmt numFmtId="166" formatCode="[Red]0.00 &quot;days&quot;"/></numFmts><cellXfs>
 {"".join(f'<xf numFmtId="{n}"/>' for n in (0, 14, 21, 164, 165, 166))}</cellXfs></styleSheet>"""
 

@@ -54,7 +54,8 @@ def test_split_can_trim(table):
 def test_a_rejected_row_does_not_claim_its_key(table):
     df = table(
         "seq int, id int, code string, note string",
-        [(1, 1, None, ""), (2, 1, "x", "long"), (3, 1, "x", None), (4, 1, "y", ""), (5, None, "", "")],
+        [(1, 1, None, ""), (2, 1, "x", "long"), (3, 1, "x", None), (4, 1, "y", "")]
+        + [(5, None, "", "")],
     )
     kept = constraints.enforce_constraints(df, ["id"], ["seq"], ["code"], {"note": 3})
     assert rows(kept) == [(3, 1, "x", None)]

@@ -69,7 +69,8 @@ def test_a_large_file_read_in_pieces_gives_the_same_records(spark, tmp_path, set
 def test_bulk_csv_load_takes_reader_options(spark, tmp_path):
     (tmp_path / "a.csv").write_text("1;'x;\\'y'\nNULL;\\N\n")
     options = {"sep": ";", "quote": "'", "escape": "\\", "header": False, "multiLine": False}
-    loaded = delimited.csv_load(spark, str(tmp_path), StructType.fromDDL("a int, b string"), **options)
+    schema = StructType.fromDDL("a int, b string")
+    loaded = delimited.csv_load(spark, str(tmp_path), schema, **options)
     assert rows(loaded) == [(None, None), ("1", "x;'y")]
 
 
@@ -108,7 +109,8 @@ def test_members_of_sound_and_damaged_archives(spark, table, database):
 
 def test_members_can_be_chosen_by_pattern(spark, tmp_path):
     (tmp_path / "1.zip").write_bytes(archive({"a.TXT": "a", "b.bin": "b"}))
-    assert rows(archives.zip_extract(spark, str(tmp_path), "%.txt").select("member")) == [("a.TXT",)]
+    chosen = archives.zip_extract(spark, str(tmp_path), "%.txt")
+    assert rows(chosen.select("member")) == [("a.TXT",)]
 
 
 def test_text_cells(load):
@@ -151,7 +153,8 @@ def test_time_cells(load):
 
 
 def test_rows_keep_their_numbers_and_cells_their_columns(load):
-    book = workbook([["b", None, "a", "other"], [1, 2, 3], [], [('s="1"', "")], [None, None, None, 4]])
+    only_styled, only_other = [('s="1"', "")], [None, None, None, 4]
+    book = workbook([["b", None, "a", "other"], [1, 2, 3], [], only_styled, only_other])
     assert rows(load(book, {"a": "bigint", "b": "bigint"})) == [(2, 3, 1), (5, None, None)]
     header = '<row><c/><c t="inlineStr"><is><t>a</t></is></c></row>'
     unnumbered = workbook(header + "<row><c><v>1</v></c><c><v>2</v></c></row>" * 20_000)
@@ -250,6 +253,7 @@ def _plain_rows(parts):
             header = {name: letter for letter, name in cells.items()}
         elif text(row, "v") or text(row, "t"):
             found = {name: cells.get(header.get(name)) for name in HEADER}
-            fitting = {n: v for n, v in found.items() if isinstance(v, float if n in numbers else str)}
+            kinds = dict.fromkeys(numbers, float)
+            fitting = {n: v for n, v in found.items() if isinstance(v, kinds.get(n, str))}
             typed = {name: numbers.get(name, str)(v) for name, v in fitting.items()}
             yield int(row.getAttribute("r")), *map(typed.get, HEADER)

@@ -1,6 +1,7 @@
 """Column functions on their edge cases. The odd texts are made up for the tests."""
 
 import datetime
+import functools
 import unicodedata
 
 import pytest
@@ -109,7 +110,8 @@ def test_strict_date_parsing_fails_on_bad_text_but_not_on_null(evaluate):
 
 
 def test_hours(evaluate):
-    invalid = ["24:00:00", "9:15:00", "18:30", "12:60:00", "12:00:60", "12:00:00\n", "noon", "", None]
+    invalid = ["24:00:00", "9:15:00", "18:30", "12:60:00", "12:00:60", "12:00:00\n"]
+    invalid += ["noon", "", None]
     expected = {"00:00:00": 0, "09:15:00": 9, "23:59:59": 23} | dict.fromkeys(invalid)
     assert evaluate(dates.hour_of_day, expected) == expected
 
@@ -128,4 +130,5 @@ def test_numbers(evaluate):
     fractions = {"2.5": 2.5, " -3 ": -3.0, "9" * 40: None, "1f": None}
     for data_type, expected in [(IntegerType(), whole), (FloatType(), fractions)]:
         expected |= dict.fromkeys(invalid)
-        assert evaluate(lambda t, kind=data_type: numbers.parse_number(t, kind), expected) == expected
+        parse = functools.partial(numbers.parse_number, data_type=data_type)
+        assert evaluate(parse, expected) == expected

@@ -36,7 +36,8 @@ def test_salted_join_equals_a_plain_join(table, rng, how):
 
 def test_salted_join_respects_a_collation(table, rng):
     key = F.collate("k", "UNICODE_CI_AI")
-    facts = table("k string, id int", [(rng.choice("aAá"), n) for n in range(90)]).withColumn("k", key)
+    spellings = [(rng.choice("aAá"), n) for n in range(90)]
+    facts = table("k string, id int", spellings).withColumn("k", key)
     other = table("k string, v int", [("Ä", 1)]).withColumn("k", key)
     assert joins.skew_join(facts, other, ["k"], "id", slice_rows=5).count() == 90
 
@@ -51,9 +52,9 @@ def test_salted_join_spreads_a_hot_key_over_tasks(spark, table, many_ranges):
 
 @pytest.mark.parametrize("keys", [["k"], []], ids=["grouped", "whole table"])
 def test_scans_carry_across_ranges(table, rng, many_ranges, keys):
+    large = [None, None, "hot", "hot", "hot"]
     data = [
-        (rng.choice([None, None, "hot", "hot", "hot", f"k{n % 20}"]), n, n if n % 97 == 50 else None)
-        for n in range(400)
+        (rng.choice([*large, f"k{n % 20}"]), n, n if n % 97 == 50 else None) for n in range(400)
     ]
     wanted = {
         "number": scans.row_number(),
@@ -79,7 +80,8 @@ def test_scans_carry_across_ranges(table, rng, many_ranges, keys):
 def test_quantiles_of_split_groups(table, rng, many_ranges):
     groups = {"hot": [rng.randint(-300, 300) for _ in range(900)], None: [1, 2, 3, 10], "one": [5]}
     data = [(key, value) for key, values in groups.items() for value in [*values, None]]
-    found = exact_quantiles(table("k string, v int", data), ["k"], "v", FIVE_NUMBERS, window_rows=10)
+    df = table("k string, v int", data)
+    found = exact_quantiles(df, ["k"], "v", FIVE_NUMBERS, window_rows=10)
     expected = [
         (key, len(values), np.mean(values), *np.quantile(values, list(FIVE_NUMBERS.values())))
         for key, values in groups.items()
@@ -104,8 +106,9 @@ def test_components_of_chains_stars_and_tangles(table, rng, finish_links):
 
 @pytest.mark.parametrize("small_group_rows", [4, 1000], ids=["by cells", "directly"])
 def test_earlier_neighbours(table, rng, small_group_rows):
+    large = ["hot", "hot", "warm", None]
     data = [
-        (rng.choice(["hot", "hot", "warm", None, f"k{n % 9}"]), n, rng.randint(-9, 9), rng.randint(0, 90))
+        (rng.choice([*large, f"k{n % 9}"]), n, rng.randint(-9, 9), rng.randint(0, 90))
         for n in range(250)
     ]
     x, y = F.col("x"), F.col("y")

@@ -16,6 +16,7 @@ from tallyhouse.sources.workspace import materialize
 from tests.builders import frame, line, sale
 from tests.compare import assert_same_rows, duck, rows
 
+ASSESSOR_DETAILS = ["totalvalue", "landvalue", "buildingvalue", "acreage", "bedrooms"]
 VALUATIONS = [valuation.predict_prices, valuation.estimate_assessments, valuation.predict_vacancy]
 
 
@@ -28,7 +29,7 @@ def clean(spark, medium_dir):
     ("model", "hidden", "allowed"),
     [
         (valuation.predict_prices, {"saleprice": "sign(saleprice) * 77"}, 0.6),
-        (valuation.estimate_assessments, {"totalvalue": "5", "landvalue": "5", "acreage": "5"}, 0.6),
+        (valuation.estimate_assessments, dict.fromkeys(ASSESSOR_DETAILS, "5"), 0.6),
         (valuation.predict_vacancy, {"soldasvacant": "'Yes'"}, 0.7),
     ],
 )
@@ -102,8 +103,12 @@ def test_forecast_repeats_a_steady_week_and_ignores_later_lines(spark):
         for n, day in enumerate(days)
         if (day.month, day.day) != (11, 6)
     ]
-    later = [line(900, "2024-11-01 18:00:00", quantity=500), line(901, "2024-11-02 09:00:00", shop_id=2)]
-    found = forecast.forecast_demand(frame(spark, "order_lines", history + later), days=7).predictions
+    later = [
+        line(900, "2024-11-01 18:00:00", quantity=500),
+        line(901, "2024-11-02 09:00:00", shop_id=2),
+    ]
+    lines = frame(spark, "order_lines", history + later)
+    found = forecast.forecast_demand(lines, days=7).predictions
     assert found.count() == 7 * 24
     evenings = rows(found.filter("order_hour = 18"))
     assert [row[3] for row in evenings] == [500, 0, 0, 0, 0, 0, 0]
@@ -119,13 +124,16 @@ def test_shop_clusters_are_settled_and_tight(spark, medium_dir):
         profiles[shop][hour] += quantity
     shares = {shop: made / made.sum() for shop, made in profiles.items()}
     found = queries.shop_demand_clusters(spark, medium_dir).collect()
-    members = {c: [r.shop_id for r in found if r.cluster_id == c] for c in {r.cluster_id for r in found}}
+    members = collections.defaultdict(list)
+    for row in found:
+        members[row.cluster_id].append(row.shop_id)
     means = {c: np.mean([shares[shop] for shop in shops], axis=0) for c, shops in members.items()}
     assert len(members) == 4 and all(c == min(shops) for c, shops in members.items())
     for shop, units, peak_hour, cluster, distance in found:
         assert (units, peak_hour) == (profiles[shop].sum(), profiles[shop].argmax())
         assert distance == pytest.approx(np.linalg.norm(shares[shop] - means[cluster]))
-        assert distance <= min(np.linalg.norm(shares[shop] - mean) for mean in means.values()) + 0.01
+        nearest = min(np.linalg.norm(shares[shop] - mean) for mean in means.values())
+        assert distance <= nearest + 0.01
     spread = np.var(list(shares.values()), axis=0).sum() * len(shares)
     assert len(found) == len(shares) and sum(row.distance**2 for row in found) <= spread / 2
 
@@ -162,7 +170,9 @@ def test_owners_are_found_through_typos_partners_and_moves(spark):
     # Strangers who draw both names from a short list, and so often share one by chance.
     mentions += [(1000 + n, ", ".join(rng.sample(common, 2)), house()) for n in range(500)]
 
-    sales = [sale(n, ownername=name, owneraddress=home) for n, (_, name, home) in enumerate(mentions)]
+    sales = [
+        sale(n, ownername=name, owneraddress=home) for n, (_, name, home) in enumerate(mentions)
+    ]
     found = owners.resolve_owners(frame(spark, "property_sales", [*sales, sale(9999)])).collect()
     resolved = {row.uniqueid: row.owner_id for row in found}
     assert sorted(resolved) == list(range(len(found))) == list(range(len(mentions)))

@@ -57,7 +57,8 @@ def test_every_line_is_either_sound_or_quarantined(spark, database):
     quality.validate_lines(frame(spark, "order_lines", lines), menu, database)
     sound = spark.table(f"{database}.{quality.SOUND_TABLE}")
     assert rows(sound) == rows(frame(spark, "order_lines", lines[:1]))
-    assert rows(spark.table(f"{database}.{quality.QUARANTINE_TABLE}").select("line_id", "rules")) == [
+    quarantined = spark.table(f"{database}.{quality.QUARANTINE_TABLE}")
+    assert rows(quarantined.select("line_id", "rules")) == [
         (2, ["repeated_line"]),
         (2, ["repeated_line"]),
         (3, ["missing_value", "bad_quantity", "price_mismatch"]),

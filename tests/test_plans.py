@@ -21,7 +21,9 @@ def steps(plan, name):
     return re.findall(rf"^\(\d+\) {name}\b.*?\n\n", plan, re.MULTILINE | re.DOTALL)
 
 
-@pytest.mark.parametrize("job", ["clean_sales", "sales_report", "accepted_records", "order_profile"])
+@pytest.mark.parametrize(
+    "job", ["clean_sales", "sales_report", "accepted_records", "order_profile"]
+)
 def test_no_python_and_no_cross_join(plan, job):
     assert not re.search("Python|InArrow|InPandas|CartesianProduct|NestedLoop", plan(job))
 

@@ -43,7 +43,8 @@ def ids(df):
 
 def test_cleaning_stores_tables_and_reports_findings(spark, raw, database):
     result = cleaning.run_cleaning(raw, database)
-    shown = ["uniqueid", "newpropertycity", "newsaledate", "soldasvacant", "newownerstate", "halfbath"]
+    shown = ["uniqueid", "newpropertycity", "newsaledate", "soldasvacant"]
+    shown += ["newownerstate", "halfbath"]
     assert rows(result.table.select(shown)) == [
         (1, " ALTON", DAY, "Yes", "", None),
         (3, " ALTON", None, None, None, None),
@@ -72,7 +73,8 @@ def test_the_whole_job_can_be_restarted(spark, deliveries, database, monkeypatch
     (deliveries / "11.csv").write_text((deliveries / "9.csv").read_text())
 
     clean = cleaning.run_property_job(spark, str(deliveries), database).table
-    assert rows(clean.select("uniqueid", "newpropertyaddress")) == [(1, "1 OAK ST"), (2, "1 OAK ST")]
+    streets = clean.select("uniqueid", "newpropertyaddress")
+    assert rows(streets) == [(1, "1 OAK ST"), (2, "1 OAK ST")]
     loaded = spark.sql(f"SELECT nth_token(propertyaddress, ',', 2) FROM {database}.sales_raw")
     assert rows(loaded) == [("",), ("ALTON",)]
 
@@ -144,7 +146,8 @@ def test_addresses_are_taken_apart_whatever_their_commas(table):
         None: "||||||",
     }
     parsed = addresses.parse_addresses(table("raw string", [(text,) for text in expected]), "raw")
-    assert {row[0]: "|".join(part or "" for part in row[1:]) for row in parsed.collect()} == expected
+    found = {text: "|".join(part or "" for part in parts) for text, *parts in parsed.collect()}
+    assert found == expected
 
 
 def test_missing_address_parts_come_from_other_rows_unless_ambiguous(spark):
@@ -154,7 +157,8 @@ def test_missing_address_parts_come_from_other_rows_unless_ambiguous(spark):
         sale(3, propertyaddress="2 ELM RD, UNIT 5, ALTON", owneraddress="2 ELM RD, BRILL"),
     ]
     found = addresses.standard_addresses(frame(spark, "property_sales", sales))
-    assert rows(found.select("uniqueid", "standard_address", "city_inferred", "state_inferred")) == [
+    shown = ["uniqueid", "standard_address", "city_inferred", "state_inferred"]
+    assert rows(found.select(shown)) == [
         (1, "1 OAK ST, ALTON, ZQ", False, False),
         (1, "1 OAK ST, ALTON, ZQ", True, True),
         (2, "2 ELM RD", False, False),

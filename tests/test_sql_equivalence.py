@@ -36,5 +36,7 @@ def test_on_empty_tables(spark, empty_dir, name):
     result = JOBS[name](spark, empty_dir)
     if name in STATEMENTS:
         assert_matches_sql(result, STATEMENTS[name], empty_dir)
+    elif name == "archives_to_sales_report":
+        assert_matches_sql(result, order_sql.SALES_REPORT, empty_dir)
     else:
         assert result.isEmpty() or "column_name" in result.columns

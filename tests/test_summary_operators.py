@@ -79,7 +79,7 @@ def test_infinite_values_leave_the_quartiles_exact(table):
 
 
 def test_cardinality_counts_empty_text_but_not_null(spark):
-    df = spark.range(200_000).select("id", F.lit("").alias("empty"), F.lit(None).cast("date").alias("no"))
+    df = spark.range(200_000).selectExpr("id", "'' AS empty", "date(NULL) AS no")
     found = {row[0]: row[1:] for row in rows(profiling.approx_cardinality(df))}
     assert found["id"] == (200_000, pytest.approx(200_000, rel=0.05))
     assert (found["empty"], found["no"]) == ((200_000, 1), (0, 0))
