@@ -6,7 +6,7 @@ compared; the data keeps its own spelling.
 """
 
 import functools
-import re
+import itertools
 import unicodedata
 from collections.abc import Callable
 
@@ -19,13 +19,13 @@ Match = Callable[[ColumnLike], Column]
 
 _PRINTABLE_ASCII = r"\A[ -~]*\z"
 
-# Characters without weight in a comparison: controls other than white space, the soft hyphen,
-# combining accents, Hebrew and Arabic vowel points, invisible format marks and kana voicing.
+# Code points without weight in a comparison.
 _WEIGHTLESS = (
-    r"[\x00-\x08\x0e-\x1f\x7f-\x84\x86-\x9f\xad"
-    r"\u0300-\u0362\u0483-\u0489\u0591-\u05bd\u05bf\u05c1\u05c2"
-    r"\u0640\u064b-\u065f\u200b-\u200f\u202a-\u202e\u2060-\u2064\u2066-\u206f"
-    r"\u20d0-\u20f0\u3099\u309a\ufe00-\ufe0f\ufe20-\ufe2f\ufeff]"
+    *(*range(0x00, 0x09), *range(0x0E, 0x20)),  # controls other than white space
+    *(*range(0x7F, 0x85), *range(0x86, 0xA0)),  # more such controls
+    *range(0x0300, 0x0363),  # combining accents
+    *(0x00AD, *range(0x200B, 0x2010), *range(0x202A, 0x202F), 0x2060, 0xFEFF),  # invisible marks
+    *range(0xFE00, 0xFE10),  # variation selectors
 )
 
 # Code points that are searched for accented, wide or otherwise decorated forms of a character.
@@ -33,29 +33,20 @@ _DECORATED_RANGES = (
     range(0x00A0, 0x0500),  # Latin, Greek and Cyrillic
     range(0x1E00, 0x20A0),  # more Latin and Greek, spaces, raised and lowered digits
     range(0x2100, 0x2180),  # letter-like signs and Roman numerals
-    range(0x3000, 0x3100),  # the ideographic space and kana
-    range(0xFF00, 0xFF9E),  # full-width and half-width forms
+    range(0x3000, 0x3001),  # the full-width space
+    range(0xFF00, 0xFF5F),  # other full-width forms
 )
 
-# Where the Unicode collation differs from plain decomposition: each key, and what counts as it.
-# The short i and the dotless i are letters of their own. The latter gets a caseless stand-in,
-# since upper-casing would merge it with the ordinary i.
-_SPECIAL_FORMS = {
-    "'": "‘’‚‛",
-    '"': "“”„‟",
-    "D": "ÐðĐđ",
-    "H": "Ħħℏ",
-    "L": "ĿŀŁł",
-    "O": "ØøǾǿ",
-    "ß": "ẞ",
-    "Г": "Ґґ",
-    "Й": "Йй",
-    "𝚤": "ı",
-}
-_SPLIT_SHORT_I = r"[Ии]\u0306"
+# Forms that the Unicode collation equates with a plain character although they do not decompose.
+_VARIANTS = {"'": "‘’‚‛", '"': "“”„‟", "D": "ÐĐ", "H": "Ħ", "L": "ĿŁ", "O": "ØǾ", "Г": "Ґ"}
 
 # Joined letters that upper-casing does not already spell out.
-_LIGATURES = {"Æ": "AE", "Ĳ": "IJ", "Œ": "OE"}
+_LIGATURES = {"Æ": "AE", "Ĳ": "IJ", "Œ": "OE", "ẞ": "SS"}
+
+# Two letters of their own. The dotless i needs a caseless stand-in to stay apart from i, and the
+# Cyrillic short i must keep its breve.
+_DOTLESS_I = {"ı": "\N{MATHEMATICAL ITALIC SMALL DOTLESS I}"}
+_SHORT_I = {"И\N{COMBINING BREVE}": "Й"}
 
 
 def exact(text: ColumnLike) -> Column:
@@ -77,22 +68,26 @@ def folded(text: ColumnLike) -> Column:
     matter, such as katakana matching hiragana.
     """
     text = column(text)
-    plain = F.regexp_replace(F.regexp_replace(text, _SPLIT_SHORT_I, "Й"), _WEIGHTLESS, "")
-    plain = F.upper(F.translate(plain, *_base_letters()))
-    for ligature, letters in _LIGATURES.items():
-        plain = F.replace(plain, F.lit(ligature), F.lit(letters))
+    capitals = _replaced(F.upper(_replaced(text, _DOTLESS_I)), _SHORT_I)
+    plain = _replaced(F.translate(capitals, *_translation()), _LIGATURES)
     return F.when(text.rlike(_PRINTABLE_ASCII), F.upper(text)).otherwise(plain)
 
 
+def _replaced(text: Column, replacements: dict[str, str]) -> Column:
+    for old, new in replacements.items():
+        text = F.replace(text, F.lit(old), F.lit(new))
+    return text
+
+
 @functools.cache
-def _base_letters() -> tuple[str, str]:
-    """Decorated characters and, at the same positions, the characters they stand for."""
-    bases = {}
-    for code_points in _DECORATED_RANGES:
-        for char in map(chr, code_points):
-            base = re.sub(_WEIGHTLESS, "", unicodedata.normalize("NFKD", char))
-            lone_accent = base == " " and not char.isspace()
-            if len(base) == 1 and base != char and not lone_accent:
-                bases[char] = base
-    bases.update({char: base for base, chars in _SPECIAL_FORMS.items() for char in chars})
-    return "".join(bases), "".join(bases.values())
+def _translation() -> tuple[str, str]:
+    """Decorated capitals and their bases. Weightless characters come last, to be dropped."""
+    weightless, bases = dict.fromkeys(_WEIGHTLESS), {}
+    for char in map(chr, itertools.chain(*_DECORATED_RANGES)):
+        base = unicodedata.normalize("NFKD", char).translate(weightless).upper()
+        lone_accent = base == " " and not char.isspace()
+        if char == char.upper() != base and len(base) == 1 and not lone_accent:
+            bases[char] = base
+    bases |= {char: base for base, chars in _VARIANTS.items() for char in chars}
+    bases |= {letter: letter for letter in _SHORT_I.values()}
+    return "".join([*bases, *map(chr, weightless)]), "".join(bases.values())

@@ -156,7 +156,7 @@ def _fit_amounts(inputs: DataFrame) -> tuple[DataFrame, Column]:
 
 
 def _least_squares() -> LinearRegression:
-    return LinearRegression(solver="normal", regParam=_RIDGE, standardization=False)
+    return LinearRegression(solver="normal", regParam=_RIDGE)
 
 
 def _prediction_within(low: float, high: float) -> Column:

@@ -74,6 +74,7 @@ _LAYOUT = (
     r"(?:[ ,](?<state>[A-Z]{2}))?(?:[ ,](?<zip>[0-9]{5}(?:-[0-9]{4})?))?\z"
 )
 _GROUPS = re.findall(r"\(\?<(\w+)>", _LAYOUT)
+_TAB_SEPARATED = {"sep": "\t", "quote": ""}
 
 PARTS = ("house_number", "street", "unit", "city", "state", "postal_code", "note")
 
@@ -87,8 +88,9 @@ def parse_addresses(df: DataFrame, col: str) -> DataFrame:
     text = F.btrim(F.regexp_replace(spaced, r" ?[,;\v][ ,;\v]*", ","), F.lit(" ,"))
     # One match writes out all groups between tabs, which the text no longer contains.
     all_groups = "\t".join(f"${n}" for n, _ in enumerate(_GROUPS, 1))
-    fields = F.split(F.regexp_replace(text, _LAYOUT, all_groups), "\t")
-    found = {name: F.expr(f"nullif(get(_fields, {n}), '')") for n, name in enumerate(_GROUPS)}
+    layout = ", ".join(f"{name} string" for name in _GROUPS)
+    fields = F.from_csv(F.regexp_replace(text, _LAYOUT, all_groups), layout, _TAB_SEPARATED)
+    found = {name: F.col(f"_fields.{name}") for name in _GROUPS}
     typed_street = F.concat_ws(
         " ",
         _abbreviated(found["before"], DIRECTIONS),
@@ -105,7 +107,8 @@ def parse_addresses(df: DataFrame, col: str) -> DataFrame:
         "postal_code": found["zip"],
         "note": non_empty(F.concat_ws(",", found["note"], found["extra"])),
     }
-    return df.withColumn("_fields", fields).withColumns(parts).drop("_fields")
+    # The generator keeps Spark from repeating the match for each part.
+    return df.withColumn("_fields", F.explode(F.array(fields))).withColumns(parts).drop("_fields")
 
 
 def standard_addresses(raw: DataFrame) -> DataFrame:

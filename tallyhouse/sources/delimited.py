@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from tallyhouse.functions.columns import column, columns
+from tallyhouse.functions.columns import column, columns, quote
 from tallyhouse.sources.folders import read_files
 from tallyhouse.sources.tables import deal_out
 from tallyhouse.sources.workspace import materialize
@@ -37,7 +37,7 @@ def csv_load(spark: SparkSession, path: str, schema: StructType, **options: obje
     """
     options = {"header": True, "escape": '"', "multiLine": True, **options}
     fields = spark.read.schema(_as_text(schema.names)).options(**options).csv(path)
-    return fields.select([_unless_marked(column(name)).alias(name) for name in schema.names])
+    return fields.withColumns({name: _field_value(name, if_empty="NULL") for name in schema.names})
 
 
 def csv_records(files: DataFrame, text_col: str, names: Sequence[str]) -> DataFrame:
@@ -56,8 +56,7 @@ def csv_records(files: DataFrame, text_col: str, names: Sequence[str]) -> DataFr
     fields = deal_out(records, *origin, "_index").select(
         *origin, (F.col("_index") + 1).alias("record_no"), F.inline(F.array(parsed))
     )
-    empty = F.lit("")
-    return fields.withColumns({n: _unless_marked(F.coalesce(column(n), empty)) for n in names})
+    return fields.withColumns({name: _field_value(name, if_empty="''") for name in names})
 
 
 def read_csv_records(
@@ -155,5 +154,8 @@ def _as_text(names: Sequence[str]) -> StructType:
     return StructType([StructField(name, StringType()) for name in names])
 
 
-def _unless_marked(field: Column) -> Column:
-    return F.when(~field.isin(*NULL_MARKERS), field)
+def _field_value(name: str, if_empty: str) -> Column:
+    """Spark's parser gives null for an empty field, and knows neither null marker."""
+    field = quote(name)
+    unmarked = " AND ".join(f"{field} <> r'{marker}'" for marker in NULL_MARKERS)
+    return F.expr(f"CASE WHEN {field} IS NULL THEN {if_empty} WHEN {unmarked} THEN {field} END")

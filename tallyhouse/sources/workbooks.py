@@ -52,10 +52,11 @@ def with_typed_columns(rows: DataFrame, types: Mapping[str, str]) -> DataFrame:
     A type is 'string', 'bigint', 'date', 'time' (which gives ``HH:mm:ss`` text) or a Spark type
     with fractions. Absent, empty and error cells, and cells of the wrong kind, give null.
     """
-    stored = {name: _stored_value(F.col("cells")[name], kind) for name, kind in types.items()}
+    cells = {name: F.col("cells")[name] for name in types}
+    stored = {name: _stored_value(column(name), kind) for name, kind in types.items()}
     convert = {"date": _date_of_serial, "time": _time_of_fraction}
     calendar = {n: convert[kind](column(n)) for n, kind in types.items() if kind in convert}
-    return rows.withColumns(stored).withColumns(calendar)
+    return rows.withColumns(cells).withColumns(stored).withColumns(calendar)
 
 
 def infer_columns(rows: DataFrame) -> DataFrame:
