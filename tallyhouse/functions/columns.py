@@ -1,8 +1,8 @@
-"""Helpers for naming columns and for turning one row into several."""
+"""Helpers for naming columns and for shaping rows."""
 
 from collections.abc import Iterable, Mapping
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 ColumnLike = Column | str
@@ -27,3 +27,12 @@ def as_rows(rows: Iterable[Mapping[str, object]]) -> Column:
     """A generator that gives one output row per mapping of names to expressions or literals."""
     structs = [F.struct(*[F.lit(value).alias(name) for name, value in row.items()]) for row in rows]
     return F.inline(F.array(*structs))
+
+
+def barrier(df: DataFrame) -> DataFrame:
+    """The same rows, with everything computed so far kept apart from what follows.
+
+    Spark otherwise copies costly expressions into later filters, and generates a long chain of
+    projections as one method, which the JVM stops compiling once it passes 8 KB.
+    """
+    return df.select(F.inline(F.array(F.struct("*"))))

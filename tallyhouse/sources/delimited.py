@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from tallyhouse.functions.columns import column, columns, quote
+from tallyhouse.functions.columns import barrier, column, columns, quote
 from tallyhouse.sources.folders import read_files
 from tallyhouse.sources.tables import deal_out
 from tallyhouse.sources.workspace import materialize
@@ -52,11 +52,9 @@ def csv_records(files: DataFrame, text_col: str, names: Sequence[str]) -> DataFr
     records = files.select(*origin, F.posexplode(found).alias("_index", "_record"))
     padded = F.concat("_record", F.lit(f",{NULL_MARKERS[0]}" * len(names)))
     parsed = F.from_csv(padded, _as_text(names).toDDL(), {"escape": '"'})
-    # Unpacking through a generator keeps later filters from parsing a record once per field.
-    fields = deal_out(records, *origin, "_index").select(
-        *origin, (F.col("_index") + 1).alias("record_no"), F.inline(F.array(parsed))
-    )
-    return fields.withColumns({name: _field_value(name, if_empty="''") for name in names})
+    numbered = deal_out(records, *origin, "_index").withColumn("record_no", F.col("_index") + 1)
+    fields = numbered.select(*origin, "record_no", F.inline(F.array(parsed)))
+    return barrier(fields.withColumns({name: _field_value(name, if_empty="''") for name in names}))
 
 
 def read_csv_records(

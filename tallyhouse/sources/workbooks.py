@@ -9,7 +9,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.columns import column, columns
+from tallyhouse.functions.columns import barrier, column, columns
 from tallyhouse.functions.dates import SECONDS_PER_DAY, SECONDS_PER_HOUR
 from tallyhouse.sources import decoding
 from tallyhouse.sources.archives import unpack
@@ -47,7 +47,7 @@ def sheet_rows(files: DataFrame) -> DataFrame:
 
 
 def with_typed_columns(rows: DataFrame, types: Mapping[str, str]) -> DataFrame:
-    """Add the named columns to :func:`sheet_rows`.
+    """Replace the cells of :func:`sheet_rows` with the named columns.
 
     A type is 'string', 'bigint', 'date', 'time' (which gives ``HH:mm:ss`` text) or a Spark type
     with fractions. Absent, empty and error cells, and cells of the wrong kind, give null.
@@ -56,7 +56,7 @@ def with_typed_columns(rows: DataFrame, types: Mapping[str, str]) -> DataFrame:
     stored = {name: _stored_value(column(name), kind) for name, kind in types.items()}
     convert = {"date": _date_of_serial, "time": _time_of_fraction}
     calendar = {n: convert[kind](column(n)) for n, kind in types.items() if kind in convert}
-    return rows.withColumns(cells).withColumns(stored).withColumns(calendar)
+    return barrier(rows.withColumns(cells).withColumns(stored).drop("cells")).withColumns(calendar)
 
 
 def infer_columns(rows: DataFrame) -> DataFrame:
