@@ -28,6 +28,13 @@ WEEKDAYS = ("Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday",
 LONG_DATE_FORMAT = "MMMM d, yyyy"
 _LONG_DATE_SHAPE = rf"(?i)\A(?:{'|'.join(MONTHS)}) [0-9]{{1,2}}, (?!0000)[0-9]{{4}}\z"
 
+# Other unambiguous ways to write a date, once its punctuation has been reduced to single spaces.
+_LOOSE_DATE_SHAPES = {
+    "MMMM d yyyy": "[a-z]{4,9} [0-9]{1,2} [0-9]{4}",
+    "MMM d yyyy": "[a-z]{3} [0-9]{1,2} [0-9]{4}",
+    "yyyy-MM-dd": "[0-9]{4}-[0-9]{2}-[0-9]{2}",
+}
+
 # HH:mm:ss from 00:00:00 to 23:59:59.
 _TIME_SHAPE = r"\A(?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]\z"
 
@@ -48,6 +55,16 @@ def parse_long_date(text: ColumnLike) -> Column:
     return parse_date(F.when(text.rlike(_LONG_DATE_SHAPE), text), strict=False)
 
 
+def parse_loose_date(text: ColumnLike) -> Column:
+    """Like :func:`parse_long_date`, but also with short month names, any spacing, or ISO order."""
+    words = F.trim(F.regexp_replace(column(text), r"[\s,.]+", " "))
+    readings = [
+        parse_date(F.when(words.rlike(rf"(?i)\A(?!.*0000){shape}\z"), words), fmt, strict=False)
+        for fmt, shape in _LOOSE_DATE_SHAPES.items()
+    ]
+    return F.coalesce(*readings)
+
+
 def month_name(date: ColumnLike) -> Column:
     """The full English name of a date's month."""
     return F.get(F.lit(list(MONTHS)), F.month(column(date)) - 1)

@@ -5,9 +5,11 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import columns
 from tallyhouse.functions.dates import is_valid_time
+from tallyhouse.functions.matching import folded
 from tallyhouse.operators.constraints import broken_rules
 from tallyhouse.operators.joins import lookup_join
 from tallyhouse.operators.ranking import head
+from tallyhouse.plans.orders.measures import line_count, units
 from tallyhouse.sources.catalog import route_to_tables
 from tallyhouse.sources.workspace import materialize
 
@@ -55,3 +57,16 @@ def validate_lines(lines: DataFrame, menu: DataFrame, database: str) -> DataFram
     )
     breaches = quarantined.select("line_id", F.explode("rules").alias("rule"))
     return breaches.groupBy("line_id", "rule").agg(F.count("*").alias("row_count"))
+
+
+def off_menu_ids(lines: DataFrame, menu: DataFrame) -> DataFrame:
+    """Each sold pizza_id that is not on the menu, with its lines and units.
+
+    ``menu_id`` is the one entry that it equals but for case, accents and outer spaces, if any.
+    """
+    key = folded(F.trim("pizza_id")).alias("key")
+    entries = menu.groupBy(key).agg(F.min("pizza_id").alias("menu_id"), F.count("*").alias("alike"))
+    sold = lines.dropna(subset="pizza_id").groupBy("pizza_id").agg(line_count(), units())
+    strays = sold.join(menu, "pizza_id", "left_anti").select("*", key)
+    matched = strays.join(entries.filter(F.col("alike") == 1), "key", "left")
+    return matched.select("pizza_id", "menu_id", "line_count", "units")

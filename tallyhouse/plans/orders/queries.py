@@ -90,6 +90,12 @@ def order_line_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.validate_lines(lines, pizzas, scratch_database(spark))
 
 
+def pizza_id_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Match misspelled pizza ids to the menu, so that they do not pass for the worst sellers."""
+    pizzas = load_table(spark, data_dir, "pizza_menu")
+    return quality.off_menu_ids(order_lines(spark, data_dir), pizzas)
+
+
 def order_id_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the runs of missing order ids, which point to lost exports."""
     return missing_ranges(order_lines(spark, data_dir), "order_id")

@@ -66,6 +66,15 @@ FROM (UNPIVOT (
 ) ON COLUMNS(* EXCLUDE (line_id)) INTO NAME rule VALUE broken)
 WHERE broken GROUP BY ALL"""
 
+PIZZA_ID_REPAIR = f"""
+SELECT l.pizza_id,
+       (SELECT min(m.pizza_id) FROM pizza_menu m
+        WHERE lower(strip_accents(trim(m.pizza_id))) = lower(strip_accents(trim(l.pizza_id)))
+        HAVING count(*) = 1) AS menu_id,
+       count(*) AS line_count, {UNITS} AS units
+FROM order_lines l ANTI JOIN pizza_menu USING (pizza_id)
+WHERE l.pizza_id IS NOT NULL GROUP BY l.pizza_id"""
+
 ORDER_ID_GAPS = """
 SELECT lag(order_id) OVER (ORDER BY order_id) + 1 AS gap_start, order_id - 1 AS gap_end,
        order_id - gap_start AS missing_ids

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import as_rows
-from tallyhouse.functions.dates import parse_long_date
+from tallyhouse.functions.dates import parse_long_date, parse_loose_date
 from tallyhouse.functions.matching import folded
 from tallyhouse.functions.numbers import total
 from tallyhouse.functions.text import (
@@ -16,6 +16,7 @@ from tallyhouse.functions.text import (
 )
 from tallyhouse.operators.cleaning import is_blank, split_first_last
 from tallyhouse.operators.duplicates import dedupe_keep_first, find_duplicates, with_match_keys
+from tallyhouse.operators.joins import skew_join
 from tallyhouse.plans.property.cleaning import fill_addresses, has_unreadable_date, without_blanks
 from tallyhouse.plans.property.schema import FLAG_SPELLINGS, PROPERTY_PARTS, RAW_SCHEMA, SALE_KEY
 from tallyhouse.sources.workspace import materialize
@@ -32,6 +33,27 @@ def date_statuses(raw: DataFrame) -> DataFrame:
     )
 
 
+def date_proposals(raw: DataFrame) -> DataFrame:
+    """For each sale that cleaning leaves undated, a proposed_date and its ``source``.
+
+    The source is 'own_text' if the date can be read more leniently, 'same_deed' if all dated sales
+    of its deed agree, and otherwise null like the proposal.
+    """
+    deed = folded(non_empty("legalreference")).alias("deed")
+    sales = raw.select("uniqueid", "saledate", deed, parse_long_date("saledate").alias("date"))
+    sales = materialize(sales, "sale-dates")
+    deeds = sales.groupBy("deed").agg(F.min("date").alias("deed_date"), F.max("date").alias("last"))
+    agreed = deeds.filter(F.col("deed_date") == F.col("last"))
+    undated = sales.filter(F.col("date").isNull()).withColumn("date", parse_loose_date("saledate"))
+    source = F.when(F.col("date").isNotNull(), "own_text").when(
+        F.col("deed_date").isNotNull(), "same_deed"
+    )
+    proposal = F.coalesce("date", "deed_date")
+    return skew_join(undated, agreed, ["deed"], "uniqueid", "left").select(
+        "uniqueid", "saledate", proposal.alias("proposed_date"), source.alias("source")
+    )
+
+
 def address_sources(raw: DataFrame) -> DataFrame:
     """Each sale's address after the fill: 'present', 'filled' from donor_id, or 'unfilled'."""
     status = (

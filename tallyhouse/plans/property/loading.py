@@ -17,6 +17,7 @@ from tallyhouse.plans.property.schema import (
 )
 from tallyhouse.sources.catalog import create_table, snapshot_table
 from tallyhouse.sources.delimited import read_csv_records
+from tallyhouse.sources.folders import read_files
 from tallyhouse.sources.workspace import materialize
 
 RAW_TABLE = "sales_raw"
@@ -56,19 +57,9 @@ def quarantine_rejects(spark: SparkSession, folder: str, database: str) -> DataF
     A skipped record is listed once, with its first problem. A loaded record is listed once for
     each number that could not be read.
     """
-    records = materialize(read_deliveries(spark, folder), "records")
-    loaded = accepted_sales(records).select(F.struct(*_ORIGIN).alias("origin"), F.lit(True))
-    judged = records.withColumn("origin", F.struct(*_ORIGIN)).join(
-        loaded.toDF("origin", "loaded"), "origin", "left"
-    )
-    unreadable = F.array_compact(F.array(*[_unreadable_number(name) for name in MEASURES]))
-    findings = materialize(
-        judged.select(*records.columns, _problem().alias("problem"), unreadable.alias("numbers"))
-        .filter(F.col("problem").isNotNull() | (F.size("numbers") > 0)),
-        "findings",
-    )
-
     is_skipped = F.col("problem").isNotNull()
+    judged = _judged(read_deliveries(spark, folder))
+    findings = materialize(judged.filter(is_skipped | (F.size("numbers") > 0)), "findings")
     skipped = snapshot_table(
         findings.filter(is_skipped).drop("numbers"), f"{database}.{QUARANTINE_TABLE}"
     )
@@ -84,13 +75,37 @@ def quarantine_rejects(spark: SparkSession, folder: str, database: str) -> DataF
     )
 
 
-def _problem() -> Column:
-    return (
+def load_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Per file: its records, how many are loaded, rejected or repeated, and its bad_numbers."""
+    problem = F.col("problem")
+    counts = {
+        "records": F.count("*"),
+        "loaded": F.count_if(problem.isNull()),
+        "rejected": F.count_if(problem != "repeated_id"),
+        "repeated": F.count_if(problem == "repeated_id"),
+        "bad_numbers": F.sum(F.when(problem.isNull(), F.size("numbers"))),
+    }
+    per_file = _judged(read_deliveries(spark, folder)).groupBy("file_name")
+    counted = per_file.agg(*[count.alias(name) for name, count in counts.items()])
+    files = read_files(spark, folder, "csv").select("file_name", "file_id")
+    return files.join(counted, "file_name", "left").fillna(0, subset=list(counts))
+
+
+def _judged(records: DataFrame) -> DataFrame:
+    """Add the ``problem`` that keeps a record out of the table, and its unreadable ``numbers``."""
+    records = materialize(records, "records")
+    place = ["file_name", "record_no"]
+    loaded = accepted_sales(records).select(*place, F.lit(True).alias("loaded"))
+    problem = (
         F.when(parse_number("uniqueid", RAW_SCHEMA["uniqueid"].dataType).isNull(), "bad_id")
         .when(F.col("parcelid").isNull(), "null_parcel")
         .when(F.char_length("parcelid") > MAX_PARCEL_LENGTH, "long_parcel")
         .when(F.col("loaded").isNull(), "repeated_id")
     )
+    numbers = F.array_compact(F.array(*[_unreadable_number(name) for name in MEASURES]))
+    return records.join(loaded, place, "left").select(
+        *records.columns, problem.alias("problem"), numbers.alias("numbers")
+    )
 
 
 def _unreadable_number(name: str) -> Column:

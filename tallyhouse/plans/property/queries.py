@@ -66,6 +66,11 @@ def property_load_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     return loading.quarantine_rejects(spark, folder, scratch_database(spark))
 
 
+def property_load_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reconcile each delivered file: how many of its records are loaded, rejected or repeated."""
+    return loading.load_summary(spark, delivery_folder(spark, data_dir)).drop("file_name")
+
+
 def property_clean(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean and check a copy of the raw table, and return the stored clean table."""
     return cleaning.run_cleaning(raw_sales(spark, data_dir), scratch_database(spark)).table
@@ -95,6 +100,11 @@ def sale_date_parse(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit.date_statuses(raw_sales(spark, data_dir))
 
 
+def sale_date_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Propose a date for each undated sale, from a lenient reading or from its deed."""
+    return audit.date_proposals(raw_sales(spark, data_dir))
+
+
 def address_fill_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each sale without an address, show what the other sales of its parcel could supply."""
     return siblings.sibling_candidates(blanked_sales(spark, data_dir), **_ADDRESS_BY_PARCEL)

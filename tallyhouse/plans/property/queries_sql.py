@@ -121,6 +121,17 @@ SELECT file_id, record_no, if(problem LIKE '%parcel', 'parcelid', 'uniqueid') AS
 FROM judged WHERE problem IS NOT NULL
 UNION ALL {_BAD_NUMBERS}"""
 
+PROPERTY_LOAD_SUMMARY = f"""
+WITH counted AS ({LOADING} SELECT file_id, count(*) AS n FROM records GROUP BY file_id)
+SELECT file_id, coalesce(n, 0) AS records,
+       records - count(*) FILTER (problem <> 'bad_number') AS loaded,
+       count(*) FILTER (problem IN ('bad_id', 'null_parcel', 'long_parcel')) AS rejected,
+       count(*) FILTER (problem = 'repeated_id') AS repeated,
+       count(*) FILTER (problem = 'bad_number') AS bad_numbers
+FROM property_files LEFT JOIN counted USING (file_id)
+LEFT JOIN ({PROPERTY_LOAD_REJECTS}) USING (file_id)
+GROUP BY file_id, n"""
+
 PROPERTY_CLEAN = CLEAN_SALES = f"{CLEANING} SELECT * FROM clean"
 
 PROPERTY_FILES_TO_CLEAN_TABLE = f"{LOADING}, {cleaning_stages('accepted')} SELECT * FROM clean"
@@ -149,6 +160,19 @@ SELECT uniqueid, saledate, {SALE_DATE} AS newsaledate,
             WHEN newsaledate IS NULL THEN 'invalid' ELSE 'ok' END AS status
 FROM property_sales"""
 
+SALE_DATE_REPAIR = rf"""
+WITH readings AS (
+    SELECT uniqueid, saledate, {fold("nullif(legalreference, '')")} AS deed, {SALE_DATE} AS day,
+           try_strptime(trim(regexp_replace(saledate, '[\s,.]+', ' ', 'g')),
+                        ['%B %d %Y', '%b %d %Y', '%Y-%m-%d'])::DATE AS own
+    FROM property_sales
+),
+deeds AS (SELECT deed, min(day) AS agreed FROM readings GROUP BY 1 HAVING count(DISTINCT day) = 1)
+SELECT uniqueid, saledate, coalesce(own, agreed) AS proposed_date,
+       CASE WHEN own IS NOT NULL THEN 'own_text' WHEN agreed IS NOT NULL THEN 'same_deed' END
+           AS source
+FROM readings LEFT JOIN deeds USING (deed) WHERE day IS NULL"""
+
 ADDRESS_FILL_CANDIDATES = f"""{CLEANING}
 SELECT lacking.uniqueid, lacking.parcelid, min(sibling.uniqueid) AS donor_id,
        arg_min(sibling.propertyaddress, sibling.uniqueid) AS candidate, count(*) AS sibling_count

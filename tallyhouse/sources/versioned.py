@@ -83,10 +83,12 @@ class VersionedTable:
         return {row[0] for row in df.select(self._partition).distinct().collect()}
 
     def unseen(self, df: DataFrame, key: Sequence[str]) -> DataFrame:
-        """The rows of ``df`` whose key is not stored yet. The key must decide the partition."""
+        """Materialize the rows whose key is not stored yet. The key must decide the partition."""
+        rows = materialize(df, "offered")
         if not self.exists():
-            return df
-        return df.join(self.read(self.partitions_of(df)), list(key), "left_anti")
+            return rows
+        stored = self.read(self.partitions_of(rows))
+        return materialize(rows.join(stored, list(key), "left_anti"), "unseen")
 
     def overwrite(self, df: DataFrame, batch_id: int | None = None) -> None:
         """Replace all rows."""

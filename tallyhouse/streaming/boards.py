@@ -55,7 +55,6 @@ class MonthlySummaryStream(TableStream):
         lines = dated.withColumn("month_start", month_start("order_date"))
         key = ["month_start", "order_id"]
         new_orders = self.orders.unseen(lines.select(*key).dropna().distinct(), key)
-        new_orders = materialize(new_orders, "orders")
 
         is_late = F.col("received_at").cast("date") > F.col("order_date")
         sums = lines.groupBy("month_start").agg(

@@ -26,7 +26,7 @@ class WorkbookIntakeStream(TableStream):
     def apply(self, batch: DataFrame, batch_id: int | None) -> None:
         digests = batch.groupBy(F.sha2("zip_bytes", 256).alias("digest"))
         firsts = digests.agg(F.min("archive_id").alias("archive_id"))
-        fresh = materialize(self.digests.unseen(firsts, ["digest"]), "digests")
+        fresh = self.digests.unseen(firsts, ["digest"])
         archives = loading.as_archives(batch.join(fresh, "archive_id", "left_semi"))
         rows = materialize(loading.read_uploads(archives), "uploads")
 
