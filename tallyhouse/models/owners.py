@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.matching import folded
 from tallyhouse.functions.text import non_empty
 from tallyhouse.operators.components import links_through, with_components
-from tallyhouse.operators.joins import lookup_join, skew_join
+from tallyhouse.operators.joins import skew_join
 from tallyhouse.operators.spelling import one_edit_groups
 from tallyhouse.plans.property.addresses import parse_addresses
 from tallyhouse.sources.workspace import materialize
@@ -32,6 +32,7 @@ _ADDITIONS = r'(?s)"[^"]*"|\([^)]*\)|(?<=\S)\s+(?:&|AND\s|ET\s?(?:AL|UX|VIR)\b).
 # A name part seen in one name only is still borne by this many strangers, on average.
 _UNSEEN_BEARERS = 0.1
 _MAX_TYPOS = 2
+# The kinds of comparison, in the order of their numbers.
 _KINDS = (
     "near name, other house",
     "near name, house unknown",
@@ -100,11 +101,13 @@ def _profiles(mentions: DataFrame, population: int) -> DataFrame:
     """
     family = F.substring_index("name", " ", 1)
     parts = {"family": family, "given": F.substr("name", F.char_length(family) + 2)}
-    profiles = named = mentions.drop("written").withColumns(parts)
-    for part in ("name", "family", "given", "house"):
-        uses = named.groupBy(part).agg(F.count("*").alias(f"{part}_uses"))
-        shared = materialize(uses.filter(F.col(f"{part}_uses") > 1), "name-parts")
-        profiles = lookup_join(profiles, shared, [part], "id", "left").fillna({f"{part}_uses": 1})
+    named = mentions.drop("written").withColumns(parts)
+    counted = [f"{part}_uses" for part in ("name", *parts, "house")]
+    traits = named.select("id", "name", *parts, "house").toDF("id", *counted)
+    traits = traits.unpivot("id", counted, "trait", "value")
+    uses = skew_join(traits, traits.groupBy("trait", "value").count(), ["trait", "value"], "id")
+    per_trait = [F.max(F.when(F.col("trait") == t, F.col("count"))).alias(t) for t in counted]
+    profiles = named.join(uses.groupBy("id").agg(*per_trait), "id")
 
     family_bearers, given_bearers = (
         F.col(f"{part}_uses") - F.col("name_uses") + _UNSEEN_BEARERS for part in parts

@@ -10,7 +10,7 @@ import math
 from collections.abc import Sequence
 
 from pyspark.ml.feature import FeatureHasher, VectorAssembler
-from pyspark.ml.regression import LinearRegression
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -155,8 +155,9 @@ def _fit_amounts(inputs: DataFrame) -> tuple[DataFrame, Column]:
     return others.select("uniqueid", "target", amount), baseline
 
 
-def _least_squares() -> LinearRegression:
-    return LinearRegression(solver="normal", regParam=_RIDGE)
+def _least_squares() -> GeneralizedLinearRegression:
+    # LinearRegression fits the same model, but then reads the data again for its summary.
+    return GeneralizedLinearRegression(family="gaussian", regParam=_RIDGE)
 
 
 def _prediction_within(low: float, high: float) -> Column:

@@ -76,17 +76,12 @@ def skew_join(
 
 
 def lookup_join(
-    rows: DataFrame,
-    table: DataFrame,
-    on: Sequence[str],
-    spread_by: ColumnLike,
-    how: str = "inner",
-    max_bytes: int = MAX_BROADCAST_BYTES,
+    rows: DataFrame, table: DataFrame, on: Sequence[str], spread_by: ColumnLike, how: str = "inner"
 ) -> DataFrame:
     """Join to a stored table that is usually small: broadcast it if it is, else salt the join."""
     row_bytes = F.octet_length(F.struct(*columns(table.columns)).cast("string"))
     size = table.agg(F.sum(row_bytes + 8 * len(table.columns))).first()[0] or 0
-    if size <= max_bytes:
+    if size <= MAX_BROADCAST_BYTES:
         return rows.join(F.broadcast(table), list(on), how)
     return skew_join(rows, table, on, spread_by, how)
 

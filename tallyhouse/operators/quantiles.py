@@ -7,9 +7,9 @@ values are counted first and then ranked by a scan that splits large groups.
 import bisect
 import itertools
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame, GroupedData, Row
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import ColumnLike, as_rows, column, columns
@@ -21,6 +21,7 @@ from tallyhouse.sources.workspace import materialize
 QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
 FIVE_NUMBERS = {"min_value": 0.0, **QUARTILES, "max_value": 1.0}
 
+# Bins per column, counting the two that width_bucket adds at the ends.
 _BINS = 512
 
 
@@ -49,32 +50,35 @@ def column_quantiles(
     A histogram of fixed size first shows which few bins hold the wanted ranks. Only their values
     are shuffled; each other bin is stood in for by one row. NaN counts as null.
     """
-    bins = []
+    binned = []
     for number, (name, (low, high)) in enumerate(ranges.items()):
         value = known_value(df.schema[name]).cast("double")
-        found = F.width_bucket(value, F.lit(low), F.lit(high), _BINS)
-        bins.append({"_value": value, "_bin": F.zeroifnull(found) * len(ranges) + number})
-    cells = df.select(as_rows(bins)).dropna()
-    sizes = [F.min("_value").alias("_value"), F.count("*").alias("_count")]
-    histogram = sorted(cells.groupBy("_bin").agg(*sizes).collect())
+        own_bin = F.zeroifnull(F.width_bucket(value, F.lit(low), F.lit(high), _BINS - 2))
+        binned.append({"_bin": number * _BINS + own_bin, "_value": value})
+    cells = df.select(as_rows(binned)).dropna()
+    sizes = cells.groupBy("_bin").agg(F.min("_value").alias("_value"), F.count("*").alias("_count"))
+    histogram = sorted(sizes.collect())
 
     wanted = set()
-    for number in range(len(ranges)):
-        own = [row for row in histogram if row["_bin"] % len(ranges) == number]
-        through = list(itertools.accumulate(row["_count"] for row in own))
-        for position in (p * (through[-1] - 1) for p in probabilities.values() if own):
-            ends = (math.floor(position), math.ceil(position))
-            wanted.update(own[bisect.bisect_right(through, end)]["_bin"] for end in ends)
-
+    for _, bins in itertools.groupby(histogram, lambda row: row["_bin"] // _BINS):
+        wanted |= _bins_holding(list(bins), probabilities.values())
+    others = [row for row in histogram if row["_bin"] not in wanted]
     inside = cells.filter(F.col("_bin").isin(*wanted)).groupBy("_bin", "_value").count()
-    others = [tuple(row) for row in histogram if row["_bin"] not in wanted]
-    stand_ins = small_table(df.sparkSession, others, "_bin bigint, _value double, _count bigint")
-    name = F.get(F.lit(list(ranges)), (F.col("_bin") % len(ranges)).cast("int"))
-    counts = stand_ins.union(inside).withColumn("column_name", name)
-    ranked = _ranked(counts, ["column_name"], scans.WINDOW_ROWS)
+    counts = small_table(df.sparkSession, others, sizes.schema).union(inside)
+
+    name = F.get(F.lit(list(ranges)), (F.col("_bin") / _BINS).cast("int"))
+    ranked = _ranked(counts.withColumn("column_name", name), ["column_name"], scans.WINDOW_ROWS)
     return ranked.agg(*_quantiles(probabilities)).drop("value_count")
 
 
+def _bins_holding(bins: list[Row], probabilities: Iterable[float]) -> set[int]:
+    """Among one column's bins, those with the values on either side of each quantile."""
+    through = list(itertools.accumulate(row["_count"] for row in bins))
+    positions = [probability * (through[-1] - 1) for probability in probabilities]
+    ranks = {*map(math.floor, positions), *map(math.ceil, positions)}
+    return {bins[bisect.bisect_right(through, rank)]["_bin"] for rank in ranks}
+
+
 def _ranked(counts: DataFrame, keys: Sequence[str], window_rows: int) -> GroupedData:
     """Group value counts, each of which knows how many values come up to and including its own."""
     ranks = {"_through": scans.running_sum("_count"), "value_count": scans.group_sum("_count")}

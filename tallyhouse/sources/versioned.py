@@ -19,13 +19,14 @@ from tallyhouse.sources.filesystem import Location
 from tallyhouse.sources.tables import largest_input_bytes, small_table
 from tallyhouse.sources.workspace import materialize
 
+# A partition that appends have scattered over more folders than this is compacted.
 MAX_FOLDERS = 100
 
-_PART = "part"
-
 # A larger write has so many tasks that each would leave a tiny file in every partition. Its rows
 # are first gathered by partition, with large partitions still spread over many tasks.
-_DIRECT_WRITE_BYTES = 4 * 2**30
+DIRECT_WRITE_BYTES = 4 * 2**30
+
+_PART = "part"
 
 
 def id_ranges(id_column: ColumnLike, ids_per_range: int = 2**26, partitions: int = 1024) -> Column:
@@ -96,6 +97,8 @@ class VersionedTable:
 
     def append(self, df: DataFrame, batch_id: int | None = None) -> None:
         """Add rows. A partition is rewritten only once it is scattered over many folders."""
+        if self.exists():
+            df = df.select(columns(self.read([]).columns))
         self._write(df, lambda part: True, batch_id)
         folders = collections.Counter(part for part, _ in self._latest()["parts"])
         if scattered := {part for part, count in folders.items() if count > MAX_FOLDERS}:
@@ -156,7 +159,7 @@ class VersionedTable:
         folder = f"rows-{uuid.uuid4().hex}"
         target = self._root / folder
         rows = df.withColumn(_PART, self._partition)
-        if largest_input_bytes(df) > _DIRECT_WRITE_BYTES:
+        if largest_input_bytes(df) > DIRECT_WRITE_BYTES:
             rows = rows.hint("rebalance", _PART)
         rows.write.parquet(str(target), partitionBy=_PART)
         written = [int(name.split("=")[1]) for name in target.children() if "=" in name]

@@ -26,12 +26,14 @@ def many_ranges(setting):
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
-def test_salted_join_equals_a_plain_join(table, rng, how):
+def test_salted_join_equals_a_plain_join(table, rng, monkeypatch, how):
     facts = table("k bigint, id int", [(rng.choice([1, 1, 1, 2, n, None]), n) for n in range(300)])
     other = table("k int, v string", [(1, "a"), (1, "b"), (7, "c"), (None, "d"), (999, "e")])
     expected = rows(facts.join(other, "k", how))
     assert rows(joins.skew_join(facts, other, ["k"], "id", how, slice_rows=10)) == expected
-    assert rows(joins.lookup_join(facts, other, ["k"], "id", how, max_bytes=0)) == expected
+    assert rows(joins.lookup_join(facts, other, ["k"], "id", how)) == expected
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 0)
+    assert rows(joins.lookup_join(facts, other, ["k"], "id", how)) == expected
 
 
 def test_salted_join_respects_a_collation(table, rng):
