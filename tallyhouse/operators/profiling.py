@@ -4,9 +4,17 @@ from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType, StringType, StructField
+from pyspark.sql.types import (
+    DateType,
+    NumericType,
+    StringType,
+    StructField,
+    TimestampNTZType,
+    TimestampType,
+)
 
 from tallyhouse.functions.columns import as_rows, column
+from tallyhouse.functions.dates import wall_clock_timestamp
 from tallyhouse.functions.numbers import known_value, total
 from tallyhouse.operators.cleaning import is_blank
 from tallyhouse.operators.duplicates import count_copies
@@ -51,8 +59,11 @@ def describe_stats(
     """The value_count, mean, sample stddev, extremes and quartiles of numeric columns.
 
     Exact quartiles are interpolated. Approximate ones take a single pass, and are values of the
-    column whose rank is off by at most 0.025%.
+    column whose rank is off by at most 0.025%. Dates and timestamps are described only if ``cols``
+    names them, as microseconds since 1970.
     """
+    moments = [df.schema[name] for name in cols or () if _is_moment(df.schema[name])]
+    df = df.withColumns({field.name: _epoch_microseconds(field) for field in moments})
     fields = [df.schema[name] for name in cols or df.columns]
     fields = [field for field in fields if isinstance(field.dataType, NumericType)]
     if not fields:
@@ -146,3 +157,14 @@ def _per_column(
 ) -> DataFrame:
     """Compute the aggregates of all fields in one pass, and lay them out one field per row."""
     return df.agg(as_rows({"column_name": field.name, **aggregates(field)} for field in fields))
+
+
+def _is_moment(field: StructField) -> bool:
+    return isinstance(field.dataType, DateType | TimestampType | TimestampNTZType)
+
+
+def _epoch_microseconds(field: StructField) -> Column:
+    if isinstance(field.dataType, TimestampType):
+        return F.unix_micros(column(field.name))
+    moment = column(field.name).cast("timestamp_ntz")
+    return F.timestamp_diff("MICROSECOND", wall_clock_timestamp(F.lit(0)), moment)

@@ -61,7 +61,7 @@ def load_order_table(spark: SparkSession, folder: str, database: str) -> LoadRes
     """
     lines, unreadable = route_to_tables(
         read_uploads(read_archives(spark, folder)),
-        f"{database}.uploads",
+        f"{database}.workbook_rows",
         F.when(F.col("problem").isNull(), LINES_TABLE).otherwise(UNREADABLE_TABLE),
         {LINES_TABLE: LINE_COLUMNS, UNREADABLE_TABLE: UNREADABLE_COLUMNS},
     )

@@ -1,5 +1,7 @@
 """Live figures from the stream of order lines. A late line counts at the time of its order."""
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,7 +18,7 @@ from tallyhouse.operators.ranking import top_per_group
 from tallyhouse.operators.timelines import label_runs
 from tallyhouse.plans.orders.measures import line_count, order_count, revenue, timed_lines, units
 from tallyhouse.plans.orders.menu import TOP_SELLERS
-from tallyhouse.sources.versioned import id_ranges
+from tallyhouse.sources.versioned import VersionedTable, id_ranges
 from tallyhouse.sources.workspace import materialize
 from tallyhouse.streaming.base import TableStream, adding_up
 
@@ -110,10 +112,9 @@ class RushPeriodsStream(TableStream):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        by_month = month_number(wall_clock_date("moment"))
-        self.events = self._table("order_events", by_month)
-        self.runs = self._table("runs", by_month)
-        self.output = self._table("rushes", month_number("started_at"))
+        self.events = self._table("order_events", month_number(wall_clock_date("moment")))
+        self.runs = self._table("runs", month_number(wall_clock_date("last")))
+        self.output = self._table("rushes", month_number("ended_at"))
 
     def apply(self, batch: DataFrame, batch_id: int | None) -> None:
         lines = timed_lines(batch.dropna(subset="order_id"))
@@ -123,28 +124,30 @@ class RushPeriodsStream(TableStream):
             self.output.overwrite(self._rushes(self.runs.read()), batch_id)
             return
 
-        restarts = materialize(self._restart_points(lines), "restarts")
-        first_month = min(self.runs.partitions_of(restarts), default=float("inf"))
-        months = {month for month in self.events.partitions() if month >= first_month}
+        restarts = self._restart_points(lines)
+        months = _months_from(self.events, restarts.toDF("shop_id", "moment"))
 
-        def revised(df: DataFrame, wanted: bool) -> DataFrame:
-            since = restarts.toDF("shop_id", "since")
-            joined = lookup_join(df, since, ["shop_id"], "moment", "left")
-            is_revised = F.coalesce(F.col("moment") >= F.col("since"), F.lit(False))
-            return joined.filter(is_revised == wanted).drop("since")
+        def marked(df: DataFrame) -> DataFrame:
+            joined = lookup_join(df, restarts, ["shop_id"], "moment", "left")
+            revised = F.coalesce(F.col("moment") >= F.col("restart"), F.lit(False))
+            return joined.select(*df.columns, revised.alias("revised"))
 
-        fresh = self._runs_of(revised(self.events.read(months), True))
-        self.runs.rewrite(months, lambda old: revised(old, False).unionByName(fresh), batch_id)
-        self.output.rewrite(months, lambda old: self._rushes(self.runs.read(months)), batch_id)
+        fresh = self._runs_of(marked(self.events.read(months)).filter("revised"))
+        self.runs.rewrite(
+            months,
+            lambda stored: marked(stored).filter("NOT revised").drop("revised").union(fresh),
+            batch_id,
+        )
+        self.output.rewrite(months, lambda stored: self._rushes(self.runs.read(months)), batch_id)
 
     def _restart_points(self, lines: DataFrame) -> DataFrame:
-        """Per shop in the batch, the moment before which none of its runs can change."""
-        shops = lines.groupBy("shop_id")
-        earliest = materialize(shops.agg(F.min("moment").alias("first")), "shops")
-        runs = lookup_join(self.runs.read(), earliest, ["shop_id"], "moment")
-        reached = runs.filter(F.col("last") >= F.col("first") - RUSH_GAP_SECONDS)
-        starts = reached.select("shop_id", "moment").union(earliest)
-        return starts.groupBy("shop_id").agg(F.min("moment").alias("moment"))
+        """Per shop in the batch, the ``restart`` before which none of its runs can change."""
+        reach = (F.min("moment") - RUSH_GAP_SECONDS).alias("reach")
+        shops = materialize(lines.groupBy("shop_id").agg(reach), "shops")
+        recent = self.runs.read(_months_from(self.runs, shops.toDF("shop_id", "last")))
+        reached = lookup_join(recent, shops, ["shop_id"], "moment").filter("last >= reach")
+        starts = reached.select("shop_id", "moment").union(shops).groupBy("shop_id")
+        return materialize(starts.agg(F.min("moment").alias("restart")), "restarts")
 
     @staticmethod
     def _runs_of(events: DataFrame) -> DataFrame:
@@ -163,3 +166,9 @@ class RushPeriodsStream(TableStream):
             "orders",
             "units",
         )
+
+
+def _months_from(table: VersionedTable, rows: DataFrame) -> set[int]:
+    """The table's partitions from the month of the earliest of these rows on."""
+    first = min(table.partitions_of(rows), default=math.inf)
+    return {month for month in table.partitions() if month >= first}

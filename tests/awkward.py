@@ -33,7 +33,7 @@ _SALE_VALUES = {
     "ownername": [
         *["ASH, ANN"] * 4,
         *["ash, ann ", "ASH, AN", "ASH, ANNA", "ASH, ÁNN", "SH, ANN", "ASH, NAN", "A", "B", "B"],
-        *["🍕 LLC", "🍕 LLC", "🍕🍕 LLC", "LONG " * 90, "LONG " * 90, "LONG " * 45 + "LANG " * 1],
+        *["🍕 LLC", "🍕 LLC", "🍕🍕 LLC", "LONG " * 90, "LONG " * 90, "LONG " * 45 + "LANG "],
         *["LONG " * 44 + "LUNG " + "LONG " * 45, " ", "", None],
     ],
     "owneraddress": [

@@ -62,7 +62,7 @@ def test_exact_statistics_match_numpy(table):
 
 
 def test_profile_of_columns_without_statistics(table):
-    df = table("t string, none int, one double", [("", None, 3.0), ("", None, NAN)] * 1)
+    df = table("t string, none int, one double", [("", None, 3.0), ("", None, NAN)])
     shown = ["column_name", "null_count", "duplicate_rows", "mean", "stddev", "p50"]
     assert rows(profiling.table_profile(df).select(shown)) == [
         ("none", 2, 0, None, None, None),
@@ -73,6 +73,14 @@ def test_profile_of_columns_without_statistics(table):
     assert rows(text_only) == [("t", 0, 1, None, None, None)]
 
 
+def test_dates_are_described_on_request(spark):
+    df = spark.range(2).selectExpr("DATE '1970-07-01' + int(id) AS day")
+    df = df.withColumn("moment", F.col("day").cast("timestamp_ntz"))
+    assert profiling.describe_stats(df).isEmpty()
+    medians = profiling.describe_stats(df, df.columns).select("p50")
+    assert rows(medians) == [(181.5 * 86_400e6,)] * 2
+
+
 def test_infinite_values_leave_the_quartiles_exact(table):
     df = table("v double", [(v,) for v in (-math.inf, 1.0, 2.0, 3.0, math.inf)])
     assert rows(profiling.describe_stats(df).select("p25", "p50", "p75")) == [(1.0, 2.0, 3.0)]
