@@ -7,6 +7,7 @@ compared; the data keeps its own spelling.
 
 import functools
 import itertools
+import re
 import unicodedata
 from collections.abc import Callable
 
@@ -19,13 +20,11 @@ Match = Callable[[ColumnLike], Column]
 
 _PRINTABLE_ASCII = r"\A[ -~]*\z"
 
-# Code points without weight in a comparison.
+# Characters without weight in a comparison.
 _WEIGHTLESS = (
-    *(*range(0x00, 0x09), *range(0x0E, 0x20)),  # controls other than white space
-    *(*range(0x7F, 0x85), *range(0x86, 0xA0)),  # more such controls
-    *range(0x0300, 0x0363),  # combining accents
-    *(0x00AD, *range(0x200B, 0x2010), *range(0x202A, 0x202F), 0x2060, 0xFEFF),  # invisible marks
-    *range(0xFE00, 0xFE10),  # variation selectors
+    r"[\x00-\x08\x0e-\x1f\x7f-\x84\x86-\x9f"  # controls other than white space
+    r"\u0300-\u0362"  # combining accents
+    r"\xad\u200b-\u200f\u202a-\u202e\u2060\ufe00-\ufe0f\ufeff]"  # invisible marks
 )
 
 # Code points that are searched for accented, wide or otherwise decorated forms of a character.
@@ -69,7 +68,8 @@ def folded(text: ColumnLike) -> Column:
     """
     text = column(text)
     capitals = _replaced(F.upper(_replaced(text, _DOTLESS_I)), _SHORT_I)
-    plain = _replaced(F.translate(capitals, *_translation()), _LIGATURES)
+    letters = F.translate(F.regexp_replace(capitals, _WEIGHTLESS, ""), *_translation())
+    plain = _replaced(letters, _LIGATURES)
     return F.when(text.rlike(_PRINTABLE_ASCII), F.upper(text)).otherwise(plain)
 
 
@@ -81,13 +81,13 @@ def _replaced(text: Column, replacements: dict[str, str]) -> Column:
 
 @functools.cache
 def _translation() -> tuple[str, str]:
-    """Decorated capitals and their bases. Weightless characters come last, to be dropped."""
-    weightless, bases = dict.fromkeys(_WEIGHTLESS), {}
+    """Decorated capitals and, at the same positions, the plain characters that they stand for."""
+    bases = {}
     for char in map(chr, itertools.chain(*_DECORATED_RANGES)):
-        base = unicodedata.normalize("NFKD", char).translate(weightless).upper()
+        base = re.sub(_WEIGHTLESS, "", unicodedata.normalize("NFKD", char)).upper()
         lone_accent = base == " " and not char.isspace()
         if char == char.upper() != base and len(base) == 1 and not lone_accent:
             bases[char] = base
     bases |= {char: base for base, chars in _VARIANTS.items() for char in chars}
     bases |= {letter: letter for letter in _SHORT_I.values()}
-    return "".join([*bases, *map(chr, weightless)]), "".join(bases.values())
+    return "".join(bases), "".join(bases.values())

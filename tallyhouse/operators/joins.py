@@ -7,25 +7,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import ColumnLike, column, columns
-from tallyhouse.sources.tables import largest_input_bytes
+from tallyhouse.tuning import is_small
 
+# A key with more rows than this is hot, and is cut into slices of about this size. Joins that give
+# each row many partners need much finer slices.
 SLICE_ROWS = 100_000
-# For joins that give each row many partners, whose hot keys must be cut much finer.
 FAN_OUT_SLICE_ROWS = 500
+
 MAX_HOT_KEYS = 4_096
 MAX_SLICES = 4_096
 MAX_BROADCAST_BYTES = 64 * 2**20
 
-_STORED_ROW_BYTES = 40
-
-
-def is_small(df: DataFrame, rows: int) -> bool:
-    """Whether, by the size of its files, ``df`` has about ``rows`` rows at most. Runs no job.
-
-    It decides only whether to look for hot keys, so a wrong guess costs time but changes no result.
-    """
-    return largest_input_bytes(df) <= rows * _STORED_ROW_BYTES
-
 
 def group_tag(df: DataFrame, keys: Sequence[str]) -> Column:
     """A compact value shared by all rows with equal keys, and seldom by others."""
@@ -57,8 +49,9 @@ def skew_join(
     """An inner, left, semi or anti join whose hot keys, in ``rows``, are salted.
 
     A key with many rows is cut into slices by the hash of ``spread_by``, and its partners in
-    ``other`` are copied to each slice. Other keys cost nothing extra. Adaptive execution cannot do
-    this when ``other`` is an aggregate on the join key, which is the usual case here.
+    ``other`` are copied to each slice. Adaptive execution cannot do this when ``other`` is an
+    aggregate on the join key, which is the usual case here. Finding the hot keys takes a further
+    pass over the key columns, which is skipped when all of ``rows`` would fit in one slice.
     """
     if is_small(rows, slice_rows):
         return rows.join(other, list(on), how)

@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.columns import column, columns
 from tallyhouse.operators import scans
 from tallyhouse.operators.joins import FAN_OUT_SLICE_ROWS, skew_join
-from tallyhouse.sources.tables import deal_out
 from tallyhouse.sources.workspace import materialize
+from tallyhouse.tuning import deal_out
 
 SMALL_GROUP_ROWS = 256
 

@@ -80,6 +80,7 @@ def _tallies(lines: DataFrame) -> DataFrame:
         .groupBy("section", "label")
         .agg(F.sum("value").alias("value"))
     )
+    # This sorts one row per label, which are the rows of the report itself.
     as_number = F.when(F.col("section").rlike("_(hour|quantity)$"), F.col("label").try_cast("long"))
     largest_first = Window.partitionBy("section").orderBy(F.desc("value"), as_number, "label")
     return tallies.withColumn("position", F.row_number().over(largest_first))

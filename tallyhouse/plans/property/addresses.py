@@ -61,6 +61,7 @@ _NAME = r"[^ ,]++(?: [^ ,]++){0,9}?"
 _UNIT_SIGN = rf"(?:(?:{'|'.join(UNIT_WORDS)}) (?:# ?)?|# ?)"
 _UNIT = r"(?:[A-Z]?-?[0-9][^ ,]*|[A-Z]\b)"
 _LAYOUT = (
+    # Words before the house number or post box, then perhaps a unit, then the number.
     rf"\A(?:(?<note>[^0-9]+?)(?:,(?={_NUMBER} )|[ ,](?=PO BOX |{_NUMBER} {_NAME} {_TYPE})))?"
     rf"(?:{_UNIT_SIGN}(?<firstunit>{_UNIT})[ ,])?"
     rf"(?:(?<number>{_NUMBER}) )?"
@@ -69,6 +70,7 @@ _LAYOUT = (
     rf"|(?:(?<before>{_DIRECTION}) )?(?<name>{_NAME}) (?<type>{_TYPE})(?! {_TYPE})"
     rf"(?: (?<after>{_DIRECTION})(?=,|\z| {_UNIT_SIGN}))?"
     rf"|(?<untyped>[^,]*?)(?=,|\z| {_UNIT_SIGN}{_UNIT}))"
+    # The unit, any further pieces, the city, and the state and postal code at the very end.
     rf"(?:[ ,]{_UNIT_SIGN}(?<unit>{_UNIT}))?"
     r"(?:(?:,(?<extra>.*?))??[ ,](?<city>[^,]+?))??"
     r"(?:[ ,](?<state>[A-Z]{2}))?(?:[ ,](?<zip>[0-9]{5}(?:-[0-9]{4})?))?\z"

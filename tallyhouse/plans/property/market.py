@@ -11,6 +11,7 @@ from tallyhouse.operators.duplicates import dedupe_keep_first
 from tallyhouse.operators.joins import lookup_join, skew_join
 from tallyhouse.operators.quantiles import exact_quantiles
 from tallyhouse.sources.workspace import materialize
+from tallyhouse.tuning import barrier
 
 OUTLIER_FACTOR = 10
 OUTLIER_MIN_SALES = 20
@@ -139,7 +140,8 @@ def absentee_owners(clean: DataFrame) -> DataFrame:
         .otherwise("resident")
     )
     cities = (
-        parcels.filter(town.isNotNull() & ~town.eqNullSafe(street))
+        barrier(parcels)
+        .filter(town.isNotNull() & ~town.eqNullSafe(street))
         .withColumn("owner_class", owner_class)
         .groupBy(town)
         .agg(

@@ -122,6 +122,8 @@ def _sheet_rows(package: zipfile.ZipFile) -> Iterator[tuple]:
     headers, row_no = None, 0
     for row in _row_elements(package.open(links[first_tab["id"]])):
         row_no = int(row.get("r", row_no + 1))
+        if not 0 < row_no < 2**31:
+            raise ValueError(f"No sheet has a row {row_no}")
         cells = dict(_cells(row, strings, number_kinds))
         if cells and headers is None:
             texts = [(value, at) for at, (kind, value) in cells.items() if kind == "text"]

@@ -11,10 +11,10 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from tallyhouse.functions.columns import barrier, column, columns, quote
+from tallyhouse.functions.columns import column, columns, quote
 from tallyhouse.sources.folders import read_files
-from tallyhouse.sources.tables import deal_out
 from tallyhouse.sources.workspace import materialize
+from tallyhouse.tuning import barrier, deal_out
 
 # Field values that stand for null, quoted or not.
 NULL_MARKERS = ("\\N", "NULL")

@@ -16,8 +16,9 @@ from pyspark.sql.types import StructType
 
 from tallyhouse.functions.columns import ColumnLike, column, columns
 from tallyhouse.sources.filesystem import Location
-from tallyhouse.sources.tables import largest_input_bytes, small_table
+from tallyhouse.sources.tables import small_table
 from tallyhouse.sources.workspace import materialize
+from tallyhouse.tuning import largest_input_bytes
 
 # A partition that appends have scattered over more folders than this is compacted.
 MAX_FOLDERS = 100

@@ -9,12 +9,12 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.columns import barrier, column, columns
+from tallyhouse.functions.columns import column, columns
 from tallyhouse.functions.dates import SECONDS_PER_DAY, SECONDS_PER_HOUR
 from tallyhouse.sources import decoding
 from tallyhouse.sources.archives import unpack
-from tallyhouse.sources.tables import deal_out
 from tallyhouse.sources.workspace import materialize
+from tallyhouse.tuning import barrier, deal_out
 
 # The most columns that a sheet can have.
 MAX_COLUMNS = 16_384
