@@ -9,7 +9,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import column, columns
-from tallyhouse.operators.joins import skew_join
+from tallyhouse.operators.joins import lookup_join
+from tallyhouse.sources.workspace import materialize
 
 
 def one_edit_groups(texts: DataFrame, text: str, promising: Column | None = None) -> DataFrame:
@@ -35,7 +36,8 @@ def one_edit_groups(texts: DataFrame, text: str, promising: Column | None = None
         .agg((F.count("*") > 1 if promising is None else promising).alias("_shared"))
         .filter("_shared")
     )
-    spots = skew_join(spans, shared, ["_span"], text, "left_semi").withColumn(
+    shared = materialize(shared.select("_span"), "spans")
+    spots = lookup_join(spans, shared, ["_span"], text).withColumn(
         "_spot", F.explode(F.sequence(start, end - 1))
     )
     group = _masked(text, F.col("_spot"), F.col("_spot") + 1)

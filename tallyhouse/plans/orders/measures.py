@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import hour_of_day, month_name, wall_clock_seconds, weekday_name
 from tallyhouse.functions.numbers import money_total, total
+from tallyhouse.tuning import once
 
 
 def with_calendar(lines: DataFrame) -> DataFrame:
@@ -21,7 +22,7 @@ def with_calendar(lines: DataFrame) -> DataFrame:
 
 def timed_lines(lines: DataFrame) -> DataFrame:
     """The lines with a shop, a date and a valid time, and that ``moment`` in seconds."""
-    moment = wall_clock_seconds("order_date", "order_time")
+    moment = once(wall_clock_seconds("order_date", "order_time"))
     return lines.withColumn("moment", moment).dropna(subset=["shop_id", "moment"])
 
 

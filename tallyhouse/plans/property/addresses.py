@@ -16,6 +16,7 @@ from tallyhouse.functions.text import non_empty, recode_values
 from tallyhouse.operators.duplicates import dedupe_keep_first
 from tallyhouse.operators.joins import lookup_join, skew_join
 from tallyhouse.sources.workspace import materialize
+from tallyhouse.tuning import once
 
 # Usual postal abbreviations, each with the other ways in which it is written.
 STREET_TYPES = {
@@ -109,8 +110,7 @@ def parse_addresses(df: DataFrame, col: str) -> DataFrame:
         "postal_code": found["zip"],
         "note": non_empty(F.concat_ws(",", found["note"], found["extra"])),
     }
-    # The generator keeps Spark from repeating the match for each part.
-    return df.withColumn("_fields", F.explode(F.array(fields))).withColumns(parts).drop("_fields")
+    return df.withColumn("_fields", once(fields)).withColumns(parts).drop("_fields")
 
 
 def standard_addresses(raw: DataFrame) -> DataFrame:

@@ -29,6 +29,11 @@ def deal_out(df: DataFrame, *keys: Column | str) -> DataFrame:
     return df.repartition(max(spark.sparkContext.defaultParallelism, min(by_size, most)), *keys)
 
 
+def once(value: Column) -> Column:
+    """A costly value for a new column, which Spark must not compute again in later filters."""
+    return F.explode(F.array(value))
+
+
 def barrier(df: DataFrame) -> DataFrame:
     """The same rows, with everything computed so far kept apart from what follows.
 
