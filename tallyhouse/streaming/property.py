@@ -35,7 +35,7 @@ class CleanSalesStream(TableStream):
     """The clean table from a stream of new, corrected and withdrawn sales.
 
     The raw state remembers each sale's newest change, withdrawals too, so that an older change
-    which arrives later cannot undo it.
+    which arrives later cannot undo it. Call :meth:`seed` before starting the stream.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
