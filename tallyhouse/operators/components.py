@@ -5,8 +5,6 @@ component analysis" (2020). The number of steps grows with the logarithm of the
 finished components drop out at once.
 """
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,9 +12,6 @@ from tallyhouse.functions.columns import column
 from tallyhouse.operators.joins import skew_join
 from tallyhouse.sources.workspace import materialize
 
-# Once contraction leaves no more links than this (16 bytes each), one task resolves the remainder.
-FINISH_LINKS = 500_000
-
 
 def links_through(df: DataFrame, node: str, shared: str, spread_by: str) -> DataFrame:
     """Link each node to the lowest node with the same non-null value: a star, not all pairs."""
@@ -29,33 +24,30 @@ def links_through(df: DataFrame, node: str, shared: str, spread_by: str) -> Data
     return skew_join(members, hubs, [shared], spread_by).select("_hub", column(node)).toDF("a", "b")
 
 
-def with_components(
-    df: DataFrame, node: str, links: DataFrame, spread_by: str, finish_links: int = FINISH_LINKS
-) -> DataFrame:
+def with_components(df: DataFrame, node: str, links: DataFrame, spread_by: str) -> DataFrame:
     """Add ``component``, which is equal for exactly those rows whose nodes reach each other.
 
     Nodes are bigints, and ``links`` has two columns of them.
     """
-    labels = _component_labels(links, finish_links).toDF(node, "component")
+    labels = component_labels(links).toDF(node, "component")
     labelled = skew_join(df, labels, [node], spread_by, "left")
     return labelled.withColumn("component", F.coalesce("component", column(node)))
 
 
-def _component_labels(links: DataFrame, finish_links: int) -> DataFrame:
+def component_labels(links: DataFrame) -> DataFrame:
+    """Each ``node`` that is linked to another, with one node of its component as ``label``."""
     links, steps = _distinct_links(links), []
-    while True:
-        # Plain id order first folds each star onto its hub. Hash order then shortens long chains.
-        leaders = materialize(_leaders(links, scrambled=bool(steps)), "leaders")
+    while not steps or not links.isEmpty():
+        # Plain id order first folds each star onto its hub. Hash orders then shorten long chains.
+        leaders = materialize(_leaders(links, step=len(steps)), "leaders")
         steps.append(leaders)
         links = _distinct_links(_contract(links, leaders))
-        if links.count() <= finish_links:
-            break
 
-    labels = _finish(links)
+    labels = steps.pop()
     for leaders in reversed(steps):
         followed = skew_join(leaders, labels.toDF("leader", "label"), ["leader"], "node", "left")
         labels = followed.select("node", F.coalesce("label", "leader"))
-    return labels
+    return labels.toDF("node", "label")
 
 
 def _distinct_links(links: DataFrame) -> DataFrame:
@@ -67,11 +59,11 @@ def _both_ends(links: DataFrame) -> DataFrame:
     return links.union(links.select("b", "a")).toDF("node", "other")
 
 
-def _leaders(links: DataFrame, scrambled: bool) -> DataFrame:
+def _leaders(links: DataFrame, step: int) -> DataFrame:
     """Each node's leader: the first, in id or hash order, among itself and its neighbours."""
 
     def rank(name: str) -> Column:
-        return F.xxhash64(name) if scrambled else F.col(name)
+        return F.xxhash64(F.lit(step), name) if step else F.col(name)
 
     best = _both_ends(links).groupBy("node").agg(F.min_by("other", rank("other")).alias("other"))
     leader = F.when(rank("other") < rank("node"), F.col("other")).otherwise(F.col("node"))
@@ -83,19 +75,3 @@ def _contract(links: DataFrame, leaders: DataFrame) -> DataFrame:
     ends = skew_join(_both_ends(links), leaders, ["node"], "other")
     by_link = ends.groupBy(F.least("node", "other"), F.greatest("node", "other"))
     return by_link.agg(F.min("leader").alias("a"), F.max("leader").alias("b")).select("a", "b")
-
-
-def _finish(links: DataFrame) -> DataFrame:
-    """Label a graph of checked size by hooking roots together and halving paths."""
-
-    def label(table: pa.Table) -> pa.Table:
-        nodes, ends = np.unique([table["a"].to_numpy(), table["b"].to_numpy()], return_inverse=True)
-        a, b = ends.reshape(2, -1)
-        root = np.arange(len(nodes))
-        while (root[a] != root[b]).any():
-            np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
-            while (root != root[root]).any():
-                root = root[root]
-        return pa.table({"node": nodes, "label": nodes[root]})
-
-    return links.groupBy().applyInArrow(label, "node bigint, label bigint")
