@@ -55,6 +55,10 @@ class Location:
             stream.close()
 
     def publish_text(self, text: str) -> None:
+        """Create a small UTF-8 file, as :meth:`publish` does."""
+        self.publish(text.encode())
+
+    def publish(self, content: bytes) -> None:
         """Create a small file in one step, so that readers see all of it or nothing.
 
         Raises ``FileExistsError`` rather than replace a file.
@@ -62,7 +66,7 @@ class Location:
         draft = Location(self._spark, f"{self._path.getParent()}/.{uuid.uuid4().hex}")
         stream = self._fs.create(draft._path)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         if self.exists() or not self._fs.rename(draft._path, self._path):
