@@ -245,13 +245,15 @@ def _smoothing(pages: DataFrame, order: int) -> Smoothing:
 
 
 def _load_filter(model: LanguageModel, first: int, count: int) -> _Filter:
+    """Gather some pages into one array, without holding a second copy of them."""
     end = min(first + count, model.shards)
-    rows = model.pages.filter(F.col("shard").between(first, end - 1)).select("shard", "cells")
-    rows = rows.toArrow()
-    pages = [np.zeros(1, "<u8")] * (end - first)
-    for shard, cells in zip(rows["shard"].to_pylist(), rows["cells"], strict=True):
-        pages[shard - first] = np.frombuffer(cells.as_buffer(), "<u8")
-    return _Filter(np.concatenate(pages), bounds_of(list(map(len, pages))), first, model.shards)
+    pages = model.pages.filter(F.col("shard").between(first, end - 1))
+    sizes = dict(pages.select("shard", F.expr("length(cells) div 8")).collect())
+    bounds = bounds_of([sizes.get(shard, 1) for shard in range(first, end)])
+    cells = np.zeros(bounds[-1], "<u8")
+    for page, content in pages.select(F.col("shard") - first, "cells").toLocalIterator():
+        cells[bounds[page] : bounds[page + 1]] = np.frombuffer(content, "<u8")
+    return _Filter(cells, bounds, first, model.shards)
 
 
 def _split_vocabulary(words: DataFrame, most: int) -> tuple[list[np.ndarray], DataFrame]:

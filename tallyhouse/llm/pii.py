@@ -19,7 +19,7 @@ from tallyhouse.llm import crf
 from tallyhouse.llm.batches import Texts, Words, map_batches
 from tallyhouse.llm.corpus import each_row, pick
 from tallyhouse.llm.hashing import factorize, run_heads, slice_hashes
-from tallyhouse.llm.pii_patterns import PATTERN_KINDS, TRIGGER, Span, pattern_spans
+from tallyhouse.llm.pii_patterns import PATTERN_KINDS, TRIGGER, Span, passes_check, pattern_spans
 
 SPANS = "array<struct<kind: string, start: long, end: long>>"
 
@@ -106,10 +106,11 @@ def train_tagger(labelled: DataFrame, max_rows: int = 5_000, max_bytes: int = 2_
 def find_personal_data(docs: DataFrame, tagger: Tagger) -> DataFrame:
     """Return per row ``doc_id``, the ``pattern_spans``, and all ``spans``, in code points.
 
-    ``spans`` adds what the tagger finds outside the patterns' matches. Both are ordered by kind, the
-    patterns' kinds first, and then by start. A null or empty text has no spans, and an empty table
-    gives no rows. Every row gets a result, also a repeated one or one without an id, and other
-    columns are ignored.
+    ``spans`` adds what the tagger finds outside the patterns' matches, unless it fails the check of
+    its kind. Both are ordered by kind, the patterns' kinds first, and then by start.
+
+    A null or empty text has no spans, and an empty table gives no rows. Every row gets a result,
+    also a repeated one or one without an id, and other columns are ignored.
     """
 
     def search(batch: pa.RecordBatch):
@@ -118,7 +119,7 @@ def find_personal_data(docs: DataFrame, tagger: Tagger) -> DataFrame:
             matched[number] = pattern_spans(batch["text"][number].as_py())
         combined = list(matched)
         for number, tagged in tagger.tag(Texts.of(batch["text"])).items():
-            combined[number] = _combine(matched[number], tagged)
+            combined[number] = _combine(batch["text"][number].as_py(), matched[number], tagged)
         yield batch["doc_id"], matched, combined
 
     texts = each_row(docs).select("doc_id", F.make_valid_utf8("text").alias("text"))
@@ -144,11 +145,15 @@ def redact(text: Column, spans: Column) -> Column:
     return F.aggregate(ordered, state(F.lit(""), F.lit(0)), replace, finish)
 
 
-def _combine(matched: list[Span], tagged: list[Span]) -> list[Span]:
+def _combine(text: str, matched: list[Span], tagged: list[Span]) -> list[Span]:
     taken = np.zeros(max((span.end for span in matched), default=0), bool)
     for span in matched:
         taken[span.start : span.end] = True
-    added = [span for span in tagged if not taken[span.start : span.end].any()]
+    added = [
+        Span(kind, start, end)
+        for kind, start, end in tagged
+        if not taken[start:end].any() and passes_check(kind, text[start:end])
+    ]
     ranks = {kind: rank for rank, kind in enumerate(PATTERN_KINDS)}
     return sorted(matched + added, key=lambda span: (ranks.get(span.kind, len(ranks)), span))
 

@@ -13,43 +13,38 @@ class Span(NamedTuple):
     end: int
 
 
+# By kind: a character that every match holds, and the pattern. If a run of characters starts no
+# match, neither does any tail of it, so (*SKIP) keeps the search linear.
+_PATTERNS = {
+    "email": ("@", regex.compile(r"[A-Za-z0-9._%+-]++(*SKIP)@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")),
+    "ip": (".", regex.compile(r"[0-9]++(*SKIP)(\.[0-9]+){3}")),
+    "card": ("", regex.compile(r"[0-9](?:[\x20-]?[0-9])+")),
+    "phone": ("+", regex.compile(r"\+[0-9][\x20().0-9-]+[0-9]")),
+}
+PATTERN_KINDS = tuple(_PATTERNS)
+# A text without any of these characters has no match.
+TRIGGER = "[0-9@]"
+
+
 def pattern_spans(text: str) -> list[Span]:
     """Per kind, the leftmost matches that do not overlap, without those that fail the check."""
     return [
         Span(kind, *match.span())
-        for kind, (needed, pattern, is_valid) in _PATTERNS.items()
+        for kind, (needed, pattern) in _PATTERNS.items()
         if needed in text
         for match in pattern.finditer(text)
-        if is_valid(match[0])
+        if passes_check(kind, match[0])
     ]
 
 
-def _digits(value: str) -> list[int]:
-    return [int(character) for character in value if character.isdigit()]
-
-
-def _is_address(value: str) -> bool:
-    return all(float(part) <= 255 for part in value.split("."))
-
-
-def _is_card_number(value: str) -> bool:
-    digits = _digits(value)
-    luhn_sum = sum(digits[::-2]) + sum(sum(divmod(2 * digit, 10)) for digit in digits[-2::-2])
-    return 16 <= len(digits) <= 19 and luhn_sum % 10 == 0
-
-
-def _is_phone_number(value: str) -> bool:
-    return 8 <= len(_digits(value)) <= 15
-
-
-# By kind: a character that every match holds, the pattern and the check. If a run of characters
-# starts no match, neither does any tail of it, so (*SKIP) keeps the search linear.
-_PATTERNS = {
-    "email": ("@", regex.compile(r"[A-Za-z0-9._%+-]++(*SKIP)@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+"), bool),
-    "ip": (".", regex.compile(r"[0-9]++(*SKIP)(\.[0-9]+){3}"), _is_address),
-    "card": ("", regex.compile(r"[0-9](?:[\x20-]?[0-9])+"), _is_card_number),
-    "phone": ("+", regex.compile(r"\+[0-9][\x20().0-9-]+[0-9]"), _is_phone_number),
-}
-PATTERN_KINDS = tuple(_PATTERNS)
-# A text without any of these characters has no match.
-TRIGGER = "[0-9@]"
+def passes_check(kind: str, value: str) -> bool:
+    """Whether the numbers in a value are possible for its kind. Kinds without a check pass."""
+    digits = [int(digit) for digit in value if "0" <= digit <= "9"]
+    if kind == "card":
+        doubled = sum(sum(divmod(2 * digit, 10)) for digit in digits[-2::-2])
+        return 16 <= len(digits) <= 19 and (sum(digits[::-2]) + doubled) % 10 == 0
+    if kind == "phone":
+        return 8 <= len(digits) <= 15
+    if kind == "ip" and "." in value:
+        return all(float(part) <= 255 for part in regex.findall("[0-9]+", value))
+    return True

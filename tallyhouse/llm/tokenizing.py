@@ -2,6 +2,7 @@
 
 import functools
 import itertools
+import os
 
 import numpy as np
 import pyarrow as pa
@@ -50,6 +51,8 @@ class _Encoder:
     """A tokenizer that, if it drops white space, encodes each distinct word only once."""
 
     def __init__(self, definition: str):
+        # Spark gives each task one core.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
