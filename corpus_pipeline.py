@@ -17,7 +17,7 @@ from tallyhouse.llm.line_dedup import drop_recurring_lines
 from tallyhouse.llm.quality_rules import apply_quality_rules
 from tallyhouse.llm.queries import sequence_layout
 from tallyhouse.sources.tables import load_table
-from tallyhouse.sources.workspace import materialize
+from tallyhouse.sources.workspace import scratch_folder, temporary_results
 
 
 def keep_sound_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -62,7 +62,10 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the table ``documents``, storing each result as Parquet for the next."""
     docs = load_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir), name)
+        folder = scratch_folder(spark, name)
+        with temporary_results():
+            stage(spark, docs, sf_dir).write.parquet(folder)
+        docs = spark.read.parquet(folder)
     return docs
 
 
