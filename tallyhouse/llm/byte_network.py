@@ -74,7 +74,7 @@ class ByteNetwork:
         texts_per_step: int = 48,
         chunks_per_text: int = 3,
     ) -> None:
-        """Lower the cross-entropy on labelled texts, given as ``counts`` rows of ``chunks`` each."""
+        """Lower the cross-entropy on texts that are ``counts`` rows of ``chunks`` each."""
         optimizer, firsts = Adam(list(vars(self).values())), bounds_of(counts)
         for rate in np.linspace(0.02, 0.001, steps):
             chosen = random.integers(len(labels), size=texts_per_step)
@@ -100,11 +100,13 @@ class ByteNetwork:
         for place in range(WIDTH):
             under = np.take_along_axis(chunks, peaks + place, axis=1)
             np.add.at(at_filters[place], (under, numbers), at_pooled)
-        return [at_filters, pooled.T @ at_hidden, at_hidden.sum(axis=0), errors @ active, errors.sum()]
+        at_output = [errors @ active, errors.sum()]
+        return [at_filters, pooled.T @ at_hidden, at_hidden.sum(axis=0), *at_output]
 
     def _pool_blocks(self, blocks: np.ndarray) -> np.ndarray:
         """Each filter's peak in each block. A table per pair of positions halves the lookups."""
-        tables = (self.filters[0::2, :, None] + self.filters[1::2, None]).reshape(WIDTH // 2, 2**16, -1)
+        tables = self.filters[0::2, :, None] + self.filters[1::2, None]
+        tables = tables.reshape(WIDTH // 2, 2**16, -1)
         pooled = np.full((len(blocks), self.filters.shape[2]), -np.inf, np.float32)
         for low in range(0, len(blocks), _CACHED_BLOCKS):
             columns = blocks[low : low + _CACHED_BLOCKS].T.astype(np.intp, order="C")

@@ -26,8 +26,8 @@ _NEGLIGIBLE = 1e-4
 def plan_sequences(demand: np.ndarray, rounds: int = 24) -> Plan:
     """Configurations that hold exactly ``demand[length]`` pieces of each length.
 
-    The capacity is ``len(demand) - 1``. The program starts from a best-fit packing, and its solution
-    is rounded after every few rounds. The smallest packing seen is returned, the latest of equals.
+    The capacity is ``len(demand) - 1``. The program starts from a best-fit packing, and its
+    solution is rounded every few rounds. The smallest packing seen wins, the latest of equals.
     """
     best = best_fit(demand)
     if not best:
@@ -42,7 +42,7 @@ def plan_sequences(demand: np.ndarray, rounds: int = 24) -> Plan:
 
 
 def best_fit(demand: np.ndarray, begun: Plan | None = None) -> Plan:
-    """Add the pieces, longest first, each to the fullest sequence with room. Equal ones go in bulk."""
+    """Add the pieces, longest first, each to the fullest sequence with room, in bulk."""
     capacity = len(demand) - 1
     by_room: dict[int, Plan] = collections.defaultdict(collections.Counter)
     rooms: list[int] = []

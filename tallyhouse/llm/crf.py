@@ -34,7 +34,7 @@ class Chains:
 
 
 def viterbi(chains: Chains, scores: np.ndarray, transitions: np.ndarray) -> np.ndarray:
-    """The labels of each chain's best path, in token order. ``scores`` is by step and is used up."""
+    """Each chain's best labels, in token order. ``scores`` is by step and is used up."""
     if not chains.steps:
         return np.zeros(0, np.int8)
     scores[:, chains.steps[0]] += transitions[0][:, None]
@@ -85,7 +85,7 @@ def fit(
 ) -> tuple[np.ndarray, np.ndarray]:
     """Maximize the penalized likelihood. ``features`` has a row of feature numbers per token.
 
-    Returns the weights by label and feature, and those of the transitions by earlier and later label.
+    Returns the weights by label and feature, and the transitions by earlier and later label.
     """
     chains, count = Chains.of(lengths), labels.max() + 1
     weights, transitions = np.zeros((count, features.max() + 1)), np.zeros((count, count))

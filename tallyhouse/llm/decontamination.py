@@ -167,8 +167,8 @@ def _extend(hits: DataFrame, gram_words: int) -> DataFrame:
     def streak(flags: Column) -> Column:
         return F.array_position(F.array_append(flags, False), False) - 1
 
-    compared = barrier(hits.select("doc_id", "item_id", "width", "position", agrees.alias("agrees")))
+    compared = hits.select("doc_id", "item_id", "width", "position", agrees.alias("agrees"))
     start = F.col("position") - streak(F.reverse(F.slice("agrees", 1, margin)))
     end = F.col("position") + streak(F.slice("agrees", margin + 1, F.col("width")))
-    grown = compared.withColumns({"start": start, "end": end})
+    grown = barrier(compared).withColumns({"start": start, "end": end})
     return grown.filter(F.col("end") - F.col("start") >= F.col("width"))

@@ -1,4 +1,4 @@
-"""Finding each file's licence: by what it says itself, or else by the nearest licence file above it.
+"""Finding each file's licence: by what it says, or else by the nearest licence file above it.
 
 Texts are compared with templates by the cosine of sparse TF-IDF vectors, as a join on their terms.
 Everything is DataFrame operations.
@@ -18,10 +18,13 @@ from tallyhouse.tuning import barrier
 # What SPDX calls a licence that could not be determined.
 UNKNOWN = "NOASSERTION"
 
-_LICENSE_FILE = r"(?i)^(?:(?:un)?licen[cs]e|copying)(?:-[\w-]+(?:\.\d+)*)?(?:\.(?:md|rst|txt|lesser))?$"
+_LICENSE_FILE = r"(?i)^((un)?licen[cs]e|copying)(-[\w-]+(\.\d+)*)?(\.(md|rst|txt|lesser))?$"
 # A notice is a block comment, a run of comment lines or a plain line that holds one of the cues.
 _PASSAGE = r"(?m)^[ \t]*+/\*(?:[^*]++|\*(?!/))*+\*/|(?:^[ \t]*+(?:#|//|\*|--|;).*+\R?)++|.++"
-_CUE = "licen[cs]|copyright|rights reserved|public domain|permission|redistribut|gpl|creative commons"
+_CUES = (
+    "copyright", "creative commons", "gpl", "licenc", "licens", "permission", "public domain",
+    "redistribut", "rights reserved",
+)
 _TERM = r"\p{L}++|\d++(?:\.\d++)?"
 
 
@@ -80,11 +83,13 @@ def _passages(files: DataFrame) -> DataFrame:
     is_license = F.coalesce(F.try_element_at("parts", F.lit(-1)).rlike(_LICENSE_FILE), F.lit(False))
 
     def has_cue(text: Column) -> Column:
-        return text.rlike(f"(?i)(?=[lcrpg])(?:{_CUE})")
+        initials = "".join(cue[0] for cue in _CUES)
+        return text.rlike(f"(?i)(?=[{initials}])(?:{'|'.join(_CUES)})")
 
     paragraphs = F.array_append(F.split("text", r"\n\s*\n"), F.col("text"))
     notices = F.regexp_extract_all("text", F.lit(_PASSAGE), 0)
-    passages = F.filter(F.concat(notices, F.when(is_license, paragraphs).otherwise(F.array())), has_cue)
+    passages = F.concat(notices, F.when(is_license, paragraphs).otherwise(F.array()))
+    passages = F.filter(passages, has_cue)
     return located.select(
         "doc_id",
         "path",
@@ -95,7 +100,7 @@ def _passages(files: DataFrame) -> DataFrame:
 
 
 def _terms(df: DataFrame, text: str, *keys: str) -> DataFrame:
-    """The words and pairs of words of each text, with a frequency ``tf`` that grows as a logarithm."""
+    """The words and pairs of words of each text, with a logarithmic frequency ``tf``."""
     words = F.regexp_extract_all(F.lower(text), F.lit(_TERM), 0).alias("words")
     pairs = F.transform("words", lambda word, n: F.concat(word, F.lit(" "), F.get("words", n + 1)))
     terms = F.explode(F.concat("words", F.array_compact(pairs))).alias("term")
@@ -106,7 +111,7 @@ def _terms(df: DataFrame, text: str, *keys: str) -> DataFrame:
 def _template_index(
     spark: SparkSession, templates: Mapping[str, Sequence[str]]
 ) -> tuple[DataFrame, Column]:
-    """Per term, its ``idf`` and its weights in the unit vectors of the templates; and a default idf."""
+    """Per term, its ``idf`` and its weights in the templates' unit vectors; and a default idf."""
     wordings = [
         (name, text)
         for name, texts in templates.items()
@@ -137,8 +142,8 @@ def _best_templates(
     weight = F.col("tf") * F.coalesce("idf", default_idf)
     vectors = attach(terms, index, "term", "left", spread_by="key").withColumn("weight", weight)
     norms = vectors.groupBy("key").agg(F.sqrt(F.sum(F.col("weight") ** 2)).alias("norm"))
-    products = vectors.select("key", "weight", F.inline("uses")).groupBy("key", "template", "license")
-    products = products.agg(F.sum(F.col("weight") * F.col("unit")).alias("product"))
+    shared = vectors.select("key", "weight", F.inline("uses")).groupBy("key", "template", "license")
+    products = shared.agg(F.sum(F.col("weight") * F.col("unit")).alias("product"))
     cosine = F.round(F.col("product") / F.col("norm"), 9)
     close = products.join(norms, "key").filter(cosine >= min_similarity)
     return close.groupBy("key").agg(F.min(_match(F.col("license"), cosine)).alias("match"))
@@ -151,7 +156,7 @@ def _match(name: Column, similarity: Column) -> Column:
 
 
 def _folder_licenses(files: DataFrame) -> DataFrame:
-    """What each ``folder`` has ``inherited`` from the deepest of its ancestors with a licence file."""
+    """What each ``folder`` has ``inherited`` from its deepest ancestor with a licence file."""
     stating = files.filter("is_license").groupBy(F.col("folder").alias("ancestor"))
     stating = stating.agg(F.min("own").alias("own"))
     depths = F.explode(F.sequence(F.lit(0), F.size(F.split("folder", "/")))).alias("depth")

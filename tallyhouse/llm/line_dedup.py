@@ -46,10 +46,10 @@ def drop_recurring_lines(
 ) -> DataFrame:
     """Remove the lines of recurring templates, or with ``keep_first`` leave them in one text.
 
-    Returns per document ``doc_id``, the remaining ``text``, ``n_lines``, ``n_dropped`` and the input
-    row as ``record``. Blank lines stay, and so do lines that repeat only within a document or its
-    exact copies. A null text comes back empty, and an empty table gives no rows. Rows without an id
-    are left out, rows that share one count once, and other columns only travel along in ``record``.
+    Returns per document ``doc_id``, the remaining ``text``, ``n_lines``, ``n_dropped`` and the
+    input row as ``record``. Blank lines stay, and so do lines that repeat only within a document or
+    its exact copies. A null text comes back empty, and an empty table gives no rows. Rows without
+    an id are left out, rows that share one count once, and other columns only travel along.
     """
     rows = each_document(docs)
     found = _recurring_lines(rows, tree)
@@ -97,7 +97,10 @@ def _lines_of_busy_leaves(rows: DataFrame, tree: TemplateTree) -> DataFrame:
     wanted = attach(placed, busy.select("leaf"), "leaf").groupBy("doc_id")
     wanted = wanted.agg(F.collect_list(F.struct("line_no", "leaf")).alias("wanted"))
     sources = attach(rows.select("doc_id", "text"), wanted, "doc_id").select(
-        "doc_id", "wanted", F.xxhash64("text").alias("content"), F.split("text", "\n").alias("lines")
+        "doc_id",
+        "wanted",
+        F.xxhash64("text").alias("content"),
+        F.split("text", "\n").alias("lines"),
     )
 
     def with_tokens(line: Column) -> Column:

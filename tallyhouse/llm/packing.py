@@ -10,7 +10,7 @@ from tallyhouse.sources.tables import small_table
 from tallyhouse.sources.workspace import materialize
 
 _PLACEMENT = ("sequence_id", "offset")
-# The pieces of one length are numbered in slices: a thousandth of all pieces, and at most this many.
+# The pieces of one length are numbered in slices: a thousandth of all, and at most this many.
 _SLICE_ROWS = 1_000_000
 
 
@@ -43,13 +43,16 @@ def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
         F.expr("first_offset + (number - low) % each * size").alias("offset"),
     )
     placed = placed.unionByName(rows.filter(~fits).select("record"), allowMissingColumns=True)
-    fields = zip(placed.schema["record"].dataType.names, pieces.columns, strict=True)
-    kept = [F.col("record")[at].alias(name) for at, name in fields if name.lower() not in _PLACEMENT]
+    kept = [
+        F.col("record")[field.name].alias(name)
+        for field, name in zip(rows.schema["record"].dataType, pieces.columns, strict=True)
+        if name.lower() not in _PLACEMENT
+    ]
     return placed.select(*kept, *_PLACEMENT)
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
-    """One row per sequence: its ``ids`` as bytes, and the ``doc_ids`` and ``offsets`` of its pieces."""
+    """One row per sequence: its ``ids`` as bytes, and its pieces' ``doc_ids`` and ``offsets``."""
     parts = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids"))).alias("parts")
     sequences = packed.filter(F.col("sequence_id").isNotNull()).groupBy("sequence_id").agg(parts)
     return sequences.select(
@@ -86,4 +89,5 @@ def _number_by_length(rows: DataFrame, demand: np.ndarray) -> DataFrame:
     sizes = sliced.groupBy("length", "slice").count()
     firsts = sizes.select("length", "slice", (so_far - F.col("count")).alias("first"))
     within = F.row_number().over(Window.partitionBy("length", "slice").orderBy("doc_id", "piece"))
-    return sliced.join(firsts, ["length", "slice"]).withColumn("number", F.col("first") + within - 1)
+    number = F.col("first") + within - 1
+    return sliced.join(firsts, ["length", "slice"]).withColumn("number", number)

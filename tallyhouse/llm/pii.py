@@ -75,8 +75,8 @@ def train_tagger(labelled: DataFrame, max_rows: int = 5_000, max_bytes: int = 2_
     at most ``max_bytes``. Null texts and incomplete spans are ignored, and null spans mean none.
     Without any example, the tagger finds nothing.
     """
-    rows = pick(labelled, "text", "spans").drop("record").filter(F.octet_length("text") <= max_bytes)
-    sample = rows.orderBy(F.xxhash64("text", "spans")).limit(max_rows).toArrow()
+    rows = pick(labelled, "text", "spans").filter(F.octet_length("text") <= max_bytes)
+    sample = rows.drop("record").orderBy(F.xxhash64("text", "spans")).limit(max_rows).toArrow()
     texts = Texts.of(sample["text"])
     marked = [
         (number, Span(span["kind"], span["start"], span["end"]))
@@ -187,14 +187,15 @@ class _Tokens:
 
     def feature_numbers(self, offset: int, number: Callable[[tuple], int]) -> np.ndarray:
         """Per type, the numbers of the features that it gives a token ``offset`` places away."""
-        return np.array([[number((offset, *part)) for part in parts] for parts in self._descriptions])
+        return np.array([[number((offset, *part)) for part in row] for row in self._descriptions])
 
     def inside(self, number: int, span: Span) -> slice:
         """The words of text ``number`` that the span touches."""
         low, high = self._texts.offsets[number : number + 2]
         text = self._texts.data[low:high].decode()
         start, end = (low + len(text[:position].encode()) for position in span[1:])
-        return slice(self.words.ends.searchsorted(start, "right"), self.words.starts.searchsorted(end))
+        words = self.words
+        return slice(words.ends.searchsorted(start, "right"), words.starts.searchsorted(end))
 
     def spans(self, labels: np.ndarray, kinds: tuple[str, ...]) -> dict[int, list[Span]]:
         """Each run of one label within a line, without its closing punctuation."""

@@ -88,7 +88,7 @@ def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many words of each document lie in ten-word passages of the benchmark, and of which items."""
+    """How many words of each document lie in ten-word passages of which benchmark items."""
     benchmark = load_table(spark, data_dir, "benchmark")
     return find_contamination(_documents(spark, data_dir), benchmark, window_words=10).select(
         "doc_id",

@@ -131,7 +131,8 @@ def _sort_shards(
         F.col("slices").isNotNull().alias("sliced"),
         ((F.pmod("home", F.lit(shards)) + own_slice) % shards).alias("shard"),
     )
-    wanted = routed.groupBy("doc_id").agg(F.collect_list(F.struct(*routed.columns[1:])).alias("all"))
+    piece = F.struct("start", "size", "sliced", "shard")
+    wanted = routed.groupBy("doc_id").agg(F.collect_list(piece).alias("all"))
     cut = attach(texts, wanted, "doc_id").select("doc_id", "text", F.inline("all"))
     dealt = cut.withColumn("text", F.col("text").substr(F.col("start") + 1, F.col("size")))
     return map_groups(

@@ -15,7 +15,8 @@ def test_sample_documents(spark, small_dir, sample):
     scored = queries.language_model_scores(spark, small_dir).collect()
     found = [(row.doc_id, row.n_tokens, row.n_known, row.base_score) for row in scored]
     assert_same_rows(found, list(brute_force.word_scores(sample, training)))
-    assert {row.train_tokens for row in scored} == {sum(r.n_tokens for r in scored if not r.held_out)}
+    learned = sum(row.n_tokens for row in scored if not row.held_out)
+    assert {row.train_tokens for row in scored} == {learned}
     assert all(-math.inf < row.score < 0 for row in scored)
     assert sum(row.score - row.base_score for row in scored if row.held_out) > 0
 
@@ -32,7 +33,8 @@ def test_word_order_counts_and_broadcast_bounds_do_not(documents, rng, words):
     docs |= {4: " ".join(words(100)), 5: training[0].upper()}
     model = train_language_model(documents(training))
     whole = sorted(score_documents(documents(docs), model).collect())
-    assert_same_rows([row[:4] for row in whole], list(brute_force.word_scores(docs, training.values())))
+    expected = list(brute_force.word_scores(docs, training.values()))
+    assert_same_rows([row[:4] for row in whole], expected)
     assert whole[0].base_score == pytest.approx(whole[1].base_score)
     assert 2 * whole[0].score > whole[1].score > whole[3].score
 

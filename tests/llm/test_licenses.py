@@ -17,6 +17,7 @@ def wrapped(name, prefix=""):
 
 
 def test_files_state_or_inherit_their_licence(table, prose):
+    late_notice = f"{prose(5_000)}\nLicensed under CC BY-NC 4.0."
     files = [
         ("a/LICENSE", wrapped("MIT"), ("MIT", "license_file", 0)),
         ("a/main.py", "print(1)", ("MIT", "inherited", 0)),
@@ -29,7 +30,7 @@ def test_files_state_or_inherit_their_licence(table, prose):
         ("a/odd/LICENSE.md", "Ask us first.", (UNKNOWN, "license_file", 8)),
         ("a/odd/z.c", "", (UNKNOWN, "inherited", 8)),
         ("b/license.py", "", (None, None, None)),
-        ("b/late.txt", f"{prose(5_000)}\nLicensed under CC BY-NC 4.0.", ("CC-BY-NC-4.0", "header", 11)),
+        ("b/late.txt", late_notice, ("CC-BY-NC-4.0", "header", 11)),
         ("b/tag.rs", "// SPDX-License-Identifier: MPL-2.0", ("MPL-2.0", "header", 12)),
         (None, "All rights reserved.", (RESERVED, "header", 13)),
         (None, "", (None, None, None)),

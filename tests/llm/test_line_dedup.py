@@ -16,7 +16,8 @@ def bodies(prose):
 
 @pytest.fixture
 def pages(bodies):
-    names, towns = ["ann", "bo", "cy", "di", "ed"], ["Alton", "Brill", "Cray", "Dent", "Eyam", "Ford"]
+    names = ["ann", "bo", "cy", "di", "ed"]
+    towns = ["Alton", "Brill", "Cray", "Dent", "Eyam", "Ford"]
     footers = {
         n: f"\nPosted in forum by {names[n % 5]} from {towns[n % 6]} on 2024-01-{n + 1} at noon"
         f"\n  {n} people   liked this"

@@ -59,7 +59,8 @@ def test_the_tagger_finds_unseen_values_and_leaves_the_rest(table, documents, rn
 
     tagger = pii.train_tagger(table(f"text string, spans {pii.SPANS}", map(example, range(400))))
     unseen = [example(number) for number in range(200)]
-    found = pii.find_personal_data(documents({n: text for n, (text, _) in enumerate(unseen)}), tagger)
+    docs = documents({n: text for n, (text, _) in enumerate(unseen)})
+    found = pii.find_personal_data(docs, tagger)
     right = [list(map(tuple, row.spans)) == unseen[row.doc_id][1] for row in found.collect()]
     assert sum(right) >= 0.98 * len(unseen)
 

@@ -47,7 +47,8 @@ def test_gradients_agree_with_small_changes(network):
         good, bad = (plain_probability(network, rows) for rows in np.split(chunks, 2))
         return -(np.log(good) + np.log(1 - bad)) / 2
 
-    for weights, slopes in zip(vars(network).values(), network.gradients(chunks, labels), strict=True):
+    gradients = network.gradients(chunks, labels)
+    for weights, slopes in zip(vars(network).values(), gradients, strict=True):
         before, change = loss(), random.normal(0, 1e-7, weights.shape)
         weights += change
         assert loss() - before == pytest.approx(np.sum(slopes * change), rel=1e-3)

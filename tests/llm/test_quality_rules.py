@@ -26,7 +26,8 @@ def test_failing_lines_go_and_take_along_documents_that_lose_too_much(documents,
     docs = {1: "\n".join([first, *junk, "", last]), 2: "\n".join([prose(8), *junk]), 3: prose(9)}
     sound, mostly_junk, short = sorted(apply_quality_rules(documents(docs)).collect())
     assert sound.kept and sound.text == f"{first}\n\n{last}"
-    assert (sound.n_navigation_lines, sound.n_boilerplate_lines, sound.n_punctuation_lines) == (2, 1, 2)
+    removed = sound.n_navigation_lines, sound.n_boilerplate_lines, sound.n_punctuation_lines
+    assert removed == (2, 1, 2)
     assert not mostly_junk.kept and not mostly_junk.base_failed and mostly_junk.lost > 0.5
     assert not short.kept and short.base_failed and short.lost == 0
 

@@ -2,6 +2,7 @@
 
 import itertools
 import os
+from unittest import mock
 
 import numpy as np
 import pytest
@@ -41,12 +42,12 @@ def test_overlaps_edges_and_a_passage_too_common_for_one_shard(documents, rng, p
         texts.append(before + passage + after)
     docs = dict(zip(rng.sample(range(-500, 500), len(texts)), texts, strict=True))
 
-    rounds, sort_shards = [], substring_dedup._sort_shards
-    monkeypatch.setattr(substring_dedup, "_sort_shards", lambda *a: rounds.append(a) or sort_shards(*a))
+    sort_shards = mock.Mock(wraps=substring_dedup._sort_shards)
+    monkeypatch.setattr(substring_dedup, "_sort_shards", sort_shards)
     result = substring_dedup.remove_repeated_substrings(documents(docs), 20, shard_bytes=16_000)
     found = [
-        (doc_id, size, sum(end - start for start, end in spans), len(spans), brute_force.sha256(kept))
+        (doc_id, size, sum(b - a for a, b in spans), len(spans), brute_force.sha256(kept))
         for doc_id, size, spans, kept in result.collect()
     ]
-    assert len(rounds) > 1
+    assert sort_shards.call_count > 1
     assert_same_rows(found, list(brute_force.without_repeats(docs, 20)))
