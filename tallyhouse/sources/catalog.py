@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 
 from tallyhouse.functions.columns import column, quote
 from tallyhouse.sources.filesystem import Location
-from tallyhouse.sources.workspace import scratch_folder
+from tallyhouse.sources.workspace import on_release, scratch_folder
 
 
 def ensure_database(spark: SparkSession, name: str, location: str | None = None) -> str:
@@ -34,7 +34,9 @@ def database_at(spark: SparkSession, folder: str) -> str:
 
 def scratch_database(spark: SparkSession) -> str:
     """Create a new, empty database in scratch space and return its name."""
-    return database_at(spark, scratch_folder(spark, "database"))
+    name = database_at(spark, scratch_folder(spark, "database"))
+    on_release(lambda: spark.sql(f"DROP DATABASE {quote(name)} CASCADE"))
+    return name
 
 
 def snapshot_table(df: DataFrame, name: str) -> DataFrame:

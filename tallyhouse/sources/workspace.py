@@ -4,13 +4,13 @@ import contextlib
 import contextvars
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.sources.filesystem import Location
 
-_temporary: contextvars.ContextVar[list[Location]] = contextvars.ContextVar("temporary")
+_scope: contextvars.ContextVar[contextlib.ExitStack] = contextvars.ContextVar("scope")
 
 
 def scratch_root(spark: SparkSession) -> str:
@@ -31,7 +31,9 @@ def scratch_root(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """The path of a folder that nothing has used before."""
-    return f"{scratch_root(spark)}/{purpose}-{uuid.uuid4().hex}"
+    path = f"{scratch_root(spark)}/{purpose}-{uuid.uuid4().hex}"
+    on_release(lambda: Location(spark, path).remove())
+    return path
 
 
 def materialize(df: DataFrame, purpose: str = "step") -> DataFrame:
@@ -43,22 +45,22 @@ def materialize(df: DataFrame, purpose: str = "step") -> DataFrame:
     spark = df.sparkSession
     path = scratch_folder(spark, purpose)
     df.write.parquet(path)
-    if (made := _temporary.get(None)) is not None:
-        made.append(Location(spark, path))
     return spark.read.schema(df.schema).parquet(path)
 
 
 @contextlib.contextmanager
 def temporary_results() -> Iterator[None]:
-    """On leaving, remove the tables that :func:`materialize` made inside, and nothing else.
+    """On leaving, remove the scratch tables, folders and databases made inside, and nothing else.
 
-    Use it around work whose results are all stored by the end, such as one batch of a stream.
+    Use it around work whose results are all stored elsewhere by the end, such as a whole job or
+    one batch of a stream.
     """
-    made: list[Location] = []
-    token = _temporary.set(made)
-    try:
+    with contextlib.ExitStack() as scope:
+        scope.callback(_scope.reset, _scope.set(scope))
         yield
-    finally:
-        _temporary.reset(token)
-        for folder in made:
-            folder.remove()
+
+
+def on_release(release: Callable[[], object]) -> None:
+    """Have the innermost :func:`temporary_results`, if any, call ``release`` as it ends."""
+    if (scope := _scope.get(None)) is not None:
+        scope.callback(release)
