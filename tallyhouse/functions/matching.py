@@ -5,10 +5,6 @@ Operators that group or join on text take one as their ``match`` argument. Keys
 compared; the data keeps its own spelling.
 """
 
-import functools
-import itertools
-import re
-import unicodedata
 from collections.abc import Callable
 
 from pyspark.sql import Column
@@ -18,34 +14,8 @@ from tallyhouse.functions.columns import ColumnLike, column
 
 Match = Callable[[ColumnLike], Column]
 
-_PRINTABLE_ASCII = r"\A[ -~]*\z"
-
-# Characters without weight in a comparison.
-_WEIGHTLESS = (
-    r"[\x00-\x08\x0e-\x1f\x7f-\x84\x86-\x9f"  # controls other than white space
-    r"\u0300-\u0362"  # combining accents
-    r"\xad\u200b-\u200f\u202a-\u202e\u2060\ufe00-\ufe0f\ufeff]"  # invisible marks
-)
-
-# Code points that are searched for accented, wide or otherwise decorated forms of a character.
-_DECORATED_RANGES = (
-    range(0x00A0, 0x0500),  # Latin, Greek and Cyrillic
-    range(0x1E00, 0x20A0),  # more Latin and Greek, spaces, raised and lowered digits
-    range(0x2100, 0x2180),  # letter-like signs and Roman numerals
-    range(0x3000, 0x3001),  # the full-width space
-    range(0xFF00, 0xFF5F),  # other full-width forms
-)
-
-# Forms that the Unicode collation equates with a plain character although they do not decompose.
-_VARIANTS = {"'": "‘’‚‛", '"': "“”„‟", "D": "ÐĐ", "H": "Ħ", "L": "ĿŁ", "O": "ØǾ", "Г": "Ґ"}
-
-# Joined letters that upper-casing does not already spell out.
-_LIGATURES = {"Æ": "AE", "Ĳ": "IJ", "Œ": "OE", "ẞ": "SS"}
-
-# Two letters of their own. The dotless i needs a caseless stand-in to stay apart from i, and the
-# Cyrillic short i must keep its breve.
-_DOTLESS_I = {"ı": "\N{MATHEMATICAL ITALIC SMALL DOTLESS I}"}
-_SHORT_I = {"И\N{COMBINING BREVE}": "Й"}
+# The Unicode collation at primary strength.
+FOLDING_COLLATION = "UNICODE_CI_AI"
 
 
 def exact(text: ColumnLike) -> Column:
@@ -53,41 +23,11 @@ def exact(text: ColumnLike) -> Column:
     return column(text)
 
 
-def collated(collation: str = "UNICODE_CI_AI") -> Match:
+def collated(collation: str) -> Match:
     """Match under one of Spark's collations."""
     return lambda text: F.collate(column(text), collation)
 
 
 def folded(text: ColumnLike) -> Column:
-    """Match ignoring case and accents, whether composed or not; spaces and punctuation count.
-
-    The key is ordinary upper-case text, so Spark hashes and sorts it as bytes, which is several
-    times faster than collating. It agrees with ``UNICODE_CI_AI`` on the alphabets of present-day
-    European languages and Vietnamese. Use :func:`collated` where the finer rules of other scripts
-    matter, such as katakana matching hiragana.
-    """
-    text = column(text)
-    capitals = _replaced(F.upper(_replaced(text, _DOTLESS_I)), _SHORT_I)
-    letters = F.translate(F.regexp_replace(capitals, _WEIGHTLESS, ""), *_translation())
-    plain = _replaced(letters, _LIGATURES)
-    return F.when(text.rlike(_PRINTABLE_ASCII), F.upper(text)).otherwise(plain)
-
-
-def _replaced(text: Column, replacements: dict[str, str]) -> Column:
-    for old, new in replacements.items():
-        text = F.replace(text, F.lit(old), F.lit(new))
-    return text
-
-
-@functools.cache
-def _translation() -> tuple[str, str]:
-    """Decorated capitals and, at the same positions, the plain characters that they stand for."""
-    bases = {}
-    for char in map(chr, itertools.chain(*_DECORATED_RANGES)):
-        base = re.sub(_WEIGHTLESS, "", unicodedata.normalize("NFKD", char)).upper()
-        lone_accent = base == " " and not char.isspace()
-        if char == char.upper() != base and len(base) == 1 and not lone_accent:
-            bases[char] = base
-    bases |= {char: base for base, chars in _VARIANTS.items() for char in chars}
-    bases |= {letter: letter for letter in _SHORT_I.values()}
-    return "".join(bases), "".join(bases.values())
+    """Match ignoring case and accents, in every script; spaces and punctuation count."""
+    return F.collate(column(text), FOLDING_COLLATION)

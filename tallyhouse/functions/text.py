@@ -1,16 +1,17 @@
-"""Cutting delimited text into pieces, and respelling coded values."""
+"""Cutting delimited text into pieces, and respelling it."""
 
+import functools
 import re
+import unicodedata
 from collections.abc import Mapping
 
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.columns import ColumnLike, column
+from tallyhouse.functions.columns import ColumnLike, column, quote
 from tallyhouse.functions.matching import Match, exact
 
-_CREATE_NTH_TOKEN = """
-CREATE OR REPLACE TEMPORARY FUNCTION nth_token(text STRING, delimiter STRING, n INT)
+_NTH_TOKEN = """nth_token(text STRING, delimiter STRING, n INT)
 RETURNS STRING
 DETERMINISTIC
 COMMENT 'The nth delimited piece of a text, counted from 1, without leading spaces'
@@ -20,11 +21,18 @@ RETURN CASE
     ELSE ltrim(split_part(text, delimiter, n))
 END
 """
+# Combining accents, and characters that only steer the layout.
+_ACCENTS_AND_INVISIBLES = r"[\p{InCombiningDiacriticalMarks}\p{Cf}]"
 
 
 def register_functions(spark: SparkSession) -> None:
     """Make :func:`nth_token` callable from SQL, replacing any earlier definition."""
-    spark.sql(_CREATE_NTH_TOKEN)
+    spark.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION {_NTH_TOKEN}")
+
+
+def store_functions(spark: SparkSession, database: str) -> None:
+    """Keep :func:`nth_token` in a database, where every later session of the catalog finds it."""
+    spark.sql(f"CREATE OR REPLACE FUNCTION {quote(database)}.{_NTH_TOKEN}")
 
 
 def nth_token(text: ColumnLike, delimiter: str | Column, n: int | Column) -> Column:
@@ -75,3 +83,24 @@ def recode_values(text: ColumnLike, mapping: Mapping[str, str], match: Match = e
     keys = F.array(*[match(F.lit(old)) for old in mapping])
     found_at = F.array_position(keys, match(text)).cast("int")
     return F.coalesce(F.get(F.lit(list(mapping.values())), found_at - 1), column(text))
+
+
+def plain_capitals(text: ColumnLike) -> Column:
+    """The text in capitals without accents, as on an envelope.
+
+    This is a spelling to show or to take apart. To compare texts, use a match.
+    """
+    capitals = F.upper(column(text))
+    plain = F.translate(F.regexp_replace(capitals, _ACCENTS_AND_INVISIBLES, ""), *_base_letters())
+    return F.when(F.octet_length(capitals) == F.char_length(capitals), capitals).otherwise(plain)
+
+
+@functools.cache
+def _base_letters() -> tuple[str, str]:
+    """Accented or wide capitals and, at the same positions, what Unicode decomposes them to."""
+    bases = {}
+    for char in map(chr, [*range(0xA0, 0x2100), *range(0xFF01, 0xFF5F)]):
+        base = re.sub("[\u0300-\u036f]", "", unicodedata.normalize("NFKD", char)).upper()
+        if char == char.upper() != base and len(base) == 1 and base.isspace() == char.isspace():
+            bases[char] = base
+    return "".join(bases), "".join(bases.values())

@@ -1,8 +1,8 @@
 """One id per real owner, across misspelled names, added co-owners and changed mail addresses.
 
 1. Sales are reduced to *mentions*: distinct pairs of principal name and house.
-2. Mentions that could be one owner share a block, and each is compared with its block's first
-   mention. The number of comparisons is therefore linear, whatever the size of a block.
+2. Mentions that could be one owner share a block. All names in a block are alike, so it is enough
+   to compare each with the block's first, and the number of comparisons is linear.
 3. In the manner of Fellegi and Sunter, a comparison is scored by setting two expectations against
    each other: how many true matches of its kind a mention has, and how many strangers would look
    this alike by chance. Chance follows from how common the name and the house are. The rate of
@@ -13,11 +13,10 @@
 import logging
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.matching import folded
-from tallyhouse.functions.text import non_empty
+from tallyhouse.functions.text import non_empty, plain_capitals
 from tallyhouse.operators.components import links_through, with_components
 from tallyhouse.operators.joins import skew_join
 from tallyhouse.operators.spelling import one_edit_groups
@@ -82,7 +81,8 @@ def resolve_owners(raw: DataFrame, min_score: float = 0.5) -> DataFrame:
 
 def _named_sales(raw: DataFrame) -> DataFrame:
     """Sales with the principal owner's ``name`` in plain words, and their ``house`` or ''."""
-    named = raw.filter(F.col("ownername").rlike(r"\S")).withColumn("_full", folded("ownername"))
+    named = raw.filter(F.col("ownername").rlike(r"\S"))
+    named = named.withColumn("_full", plain_capitals("ownername"))
     words = F.regexp_replace(F.regexp_replace("_full", _ADDITIONS, ""), r"[^\p{L}\p{M}\p{N}]+", " ")
     return parse_addresses(named, "owneraddress").select(
         "uniqueid",
@@ -121,10 +121,21 @@ def _profiles(mentions: DataFrame, population: int) -> DataFrame:
 
 
 def _blocks(profiles: DataFrame) -> DataFrame:
-    """Blocks of equal names, of names one edit apart, and of one house with half the name alike."""
-    house = F.when(F.col("house") != "", F.col("house")).otherwise(F.col("id").cast("string"))
-    keys = [F.xxhash64("letters"), F.xxhash64(house, "family"), F.xxhash64("given", house)]
-    by_parts = profiles.select("id", F.explode(F.array(*keys)).alias("block"))
+    """Blocks of equal names, of names one edit apart, and of alike names at one house.
+
+    At one house, names are alike if they are equal after dropping at most one letter from each,
+    which also covers swapped letters.
+    """
+    letters = F.col("letters")
+
+    def without_letter(place: Column) -> Column:
+        return F.xxhash64("house", F.concat(F.left(letters, place), F.substr(letters, place + 2)))
+
+    at_house = F.transform(F.sequence(F.lit(0), F.char_length(letters)), without_letter)
+    has_neighbours = (F.col("house") != "") & (F.col("house_uses") > 1)
+    at_house = F.when(has_neighbours, at_house).otherwise(F.array())
+    keys = F.array_append(at_house, F.xxhash64(letters))
+    by_parts = profiles.select("id", F.explode(F.array_distinct(keys)).alias("block"))
     names = materialize(profiles.groupBy("letters").agg(F.min("id").alias("id")), "names")
     by_spelling = one_edit_groups(names, "letters").select("id", F.xxhash64("edit_group"))
     return materialize(by_parts.union(by_spelling), "blocks")

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.matching import folded
 from tallyhouse.functions.numbers import positive
+from tallyhouse.functions.text import plain_capitals
 from tallyhouse.models.evaluation import Evaluated, mean_squared_error, median_log_error
 from tallyhouse.plans.property.market import priced_sales
 from tallyhouse.sources.workspace import materialize
@@ -70,7 +71,7 @@ def predict_vacancy(clean: DataFrame, cutoff: datetime.date = CUTOFF) -> Evaluat
     """Give each later, undated or unlabelled sale the probability that it was sold as vacant."""
     flag = folded("soldasvacant")
     label = F.when(flag.isin("YES", "NO"), flag == "YES")
-    use = folded(F.trim("landuse"))
+    use = plain_capitals(F.trim("landuse"))
     details = ("totalvalue", "buildingvalue", "yearbuilt", "bedrooms")
     gaps = F.concat_ws("/", *[F.col(name).isNull() for name in details])
     inputs = _model_inputs(clean, label, cutoff, [], [use, gaps, F.concat_ws("/", use, gaps)])
@@ -97,7 +98,7 @@ def _years_since(cutoff: datetime.date) -> Column:
 
 
 def _sale_categories() -> list[Column]:
-    return [folded(F.trim(name)) for name in ("landuse", "newpropertycity", "soldasvacant")]
+    return [plain_capitals(F.trim(name)) for name in ("landuse", "newpropertycity", "soldasvacant")]
 
 
 def _model_inputs(

@@ -21,7 +21,8 @@ def with_match_keys(
             added[f"_key_{position}"] = match(key)
             key = f"_key_{position}"
         names.append(key)
-    return df.withColumns(added), names
+    # Sorting by the other keys first spares most comparisons of texts, which may be costly.
+    return df.withColumns(added), sorted(names, key=lambda name: name in added)
 
 
 def dedupe_keep_first(

@@ -12,6 +12,7 @@ from tallyhouse.functions.matching import Match, exact
 from tallyhouse.functions.numbers import total
 from tallyhouse.operators.joins import FAN_OUT_SLICE_ROWS, skew_join
 from tallyhouse.sources.workspace import materialize
+from tallyhouse.tuning import barrier
 
 
 def fill_from_siblings(
@@ -27,16 +28,19 @@ def fill_from_siblings(
     ``donor_col``, if named, is added with that id. Only rows lacking the value are shuffled whole.
     """
     has_value = column(col).isNotNull()
-    offer = F.when(has_value, column(id_col))
-    donors = (
-        df.groupBy(match(key).alias("_key"))
-        .agg(
-            F.min(offer).alias("_donor"),
-            F.min_by(column(col), offer).alias("_value"),
-            F.bool_and(has_value).alias("_complete"),
-        )
-        .filter("NOT _complete")
+    # Ids per spelling of the key fit a hash aggregate. Only the keys with a gap are then matched
+    # with each other, and only their donors' values are fetched.
+    spellings = df.groupBy(column(key).alias("_spelling")).agg(
+        F.min(F.when(has_value, column(id_col))).alias("_donor"),
+        F.bool_and(has_value).alias("_complete"),
     )
+    spellings = barrier(spellings).withColumn("_key", match("_spelling"))
+    needed = spellings.join(spellings.filter("NOT _complete").select("_key"), "_key", "left_semi")
+    offers = df.filter(has_value).select(columns([key, id_col, col]))
+    offers = needed.join(offers.toDF("_spelling", "_donor", "_value"), ["_spelling", "_donor"])
+    donors = offers.groupBy("_key").agg(F.min(F.struct("_donor", "_value")).alias("_first"))
+    donors = donors.select("_key", "_first.*")
+
     lacking = df.filter(~has_value).withColumn("_key", match(key))
     filled = skew_join(lacking, donors, ["_key"], id_col, "left").withColumn(col, F.col("_value"))
     result = df.filter(has_value).unionByName(
@@ -87,11 +91,12 @@ def sibling_pairs(
         _keyed(df, key, id_col, col, match)
         .groupBy("_key", "_value")
         .agg(*spellings, F.count("*").alias("holders"))
-        .withColumn("key", F.min("key").over(Window.partitionBy("_key")))
     )
     values = materialize(values.drop("_value"), "sibling-values")
+    labels = values.groupBy("_key").agg(F.min("key").alias("key"))
+    labelled = skew_join(values.drop("key"), labels, ["_key"], "value")
     partners = values.select("_key", F.col("value").alias("value_b"))
-    pairs = skew_join(values, partners, ["_key"], "value", slice_rows=FAN_OUT_SLICE_ROWS)
+    pairs = skew_join(labelled, partners, ["_key"], "value", slice_rows=FAN_OUT_SLICE_ROWS)
     two_rows = ~F.col("value").eqNullSafe(F.col("value_b")) | (F.col("holders") > 1)
     return pairs.filter(two_rows).select(
         F.col("key").alias(key), F.col("value").alias("value_a"), "value_b"

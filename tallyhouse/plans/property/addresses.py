@@ -11,8 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import as_rows
-from tallyhouse.functions.matching import folded
-from tallyhouse.functions.text import non_empty, recode_values
+from tallyhouse.functions.text import non_empty, plain_capitals, recode_values
 from tallyhouse.operators.duplicates import dedupe_keep_first
 from tallyhouse.operators.joins import lookup_join, skew_join
 from tallyhouse.sources.workspace import materialize
@@ -58,7 +57,7 @@ def _any_of(words: Mapping[str, tuple[str, ...]]) -> str:
 # These patterns apply to upper-case text with single spaces and no spaces around commas.
 _TYPE, _DIRECTION = _any_of(STREET_TYPES), _any_of(DIRECTIONS)
 _NUMBER = r"[0-9]+[A-Z]?(?:-[0-9]+)?(?: [0-9]/[0-9])?"
-_NAME = r"[^ ,]++(?: [^ ,]++){0,9}?"
+_NAME = r"[^ ,][^,]*?"
 _UNIT_SIGN = rf"(?:(?:{'|'.join(UNIT_WORDS)}) (?:# ?)?|# ?)"
 _UNIT = r"(?:[A-Z]?-?[0-9][^ ,]*|[A-Z]\b)"
 _LAYOUT = (
@@ -87,7 +86,7 @@ def parse_addresses(df: DataFrame, col: str) -> DataFrame:
 
     ``note`` keeps whatever is not part of the address proper, such as a care-of line.
     """
-    spaced = F.regexp_replace(F.replace(folded(col), F.lit(".")), r"\h\h+|\t", " ")
+    spaced = F.regexp_replace(F.replace(plain_capitals(col), F.lit(".")), r"\h\h+|\t", " ")
     text = F.btrim(F.regexp_replace(spaced, r" ?[,;\v][ ,;\v]*", ","), F.lit(" ,"))
     # One match writes out all groups between tabs, which the text no longer contains.
     all_groups = "\t".join(f"${n}" for n, _ in enumerate(_GROUPS, 1))

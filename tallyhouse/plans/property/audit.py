@@ -123,35 +123,40 @@ def removed_duplicates(raw: DataFrame) -> DataFrame:
     )
 
 
-def check_sales(sales: DataFrame, key: list[str]) -> DataFrame:
-    """Count missing addresses and rows that repeat ``key``: one result row per check."""
-    groups = sales.groupBy(*key).agg(
-        F.count("*").alias("rows"), F.count_if(F.col("propertyaddress").isNull()).alias("missing")
-    )
-    found = {"missing_address": total("missing"), "duplicate_sale": total(F.col("rows") - 1)}
-    checks = [
-        {"check_name": name, "rows_checked": total("rows"), "violations": violations}
-        for name, violations in found.items()
-    ]
-    return groups.agg(as_rows(checks)).withColumn("passed", F.col("violations") == 0)
-
-
 def checks_by_stage(raw: DataFrame) -> DataFrame:
-    """Both checks after blanks are removed, after the fill, and after duplicates are removed."""
-    blanked, key = with_match_keys(without_blanks(raw), SALE_KEY, folded)
-    filled, _ = with_match_keys(fill_addresses(without_blanks(raw)), SALE_KEY, folded)
+    """Both checks after blanks are removed, after the fill, and after duplicates are removed.
+
+    The table is read once, into one row per sale as written; every stage is worked out from those.
+    """
+    written = without_blanks(raw).groupBy(*SALE_KEY)
+    written = written.agg(F.min("uniqueid").alias("uniqueid"), F.count("*").alias("rows"))
+    written = materialize(written, "sales-as-written")
+    blanked, key = with_match_keys(written, SALE_KEY, folded)
+    filled, _ = with_match_keys(materialize(fill_addresses(written), "filled"), SALE_KEY, folded)
     stages = {
         "blanked": blanked,
         "filled": filled,
-        "deduplicated": dedupe_keep_first(filled, key, ["uniqueid"]),
+        "deduplicated": dedupe_keep_first(filled, key, ["uniqueid"]).withColumn("rows", F.lit(1)),
     }
     first, second, third = (
-        check_sales(sales, key).select(F.lit(stage).alias("stage"), "*")
+        _check_sales(sales, key).select(F.lit(stage).alias("stage"), "*")
         for stage, sales in stages.items()
     )
     return first.union(second).union(third)
 
 
+def _check_sales(sales: DataFrame, key: list[str]) -> DataFrame:
+    """One row per check, for sales that each stand for ``rows`` rows."""
+    missing = F.when(F.col("propertyaddress").isNull(), F.col("rows"))
+    groups = sales.groupBy(*key).agg(F.sum("rows").alias("rows"), F.sum(missing).alias("missing"))
+    found = {"missing_address": total("missing"), "duplicate_sale": total(F.col("rows") - 1)}
+    checks = [
+        {"check_name": name, "rows_checked": total("rows"), "violations": violations}
+        for name, violations in found.items()
+    ]
+    return groups.agg(as_rows(checks)).withColumn("passed", F.col("violations") == 0)
+
+
 def rule_effects(raw: DataFrame) -> DataFrame:
     """How many raw rows each cleaning rule changes, cuts text from or removes, per column."""
     recoded = recode_values("soldasvacant", FLAG_SPELLINGS, folded)

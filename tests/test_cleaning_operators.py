@@ -61,7 +61,7 @@ def test_a_rejected_row_does_not_claim_its_key(table):
     assert rows(kept) == [(3, 1, "x", None)]
 
 
-@pytest.mark.parametrize("match", [folded, collated()], ids=["folded", "collated"])
+@pytest.mark.parametrize("match", [folded, collated("de_CI_AI")], ids=["folded", "collated"])
 def test_fill_takes_the_lowest_donor_and_never_matches_null_keys(table, match):
     df = table("id int, `the.key` string, `the value` string", SIBLINGS)
     names = ("the.key", "id", "the value")

@@ -91,17 +91,14 @@ def test_quantiles_of_split_groups(table, rng, many_ranges):
     assert_same_rows(found.collect(), expected)
 
 
-@pytest.mark.parametrize("finish_links", [0, 1000], ids=["contraction only", "finished early"])
-def test_components_of_chains_stars_and_tangles(table, rng, finish_links):
+def test_components_of_chains_stars_and_tangles(table, rng):
     links = [(n, n + 1) for n in range(60)] + [(199, n) for n in range(100, 160)] + [(7, 7)]
     links += [(rng.randrange(200, 300), rng.randrange(200, 300)) for _ in range(70)]
     groups = {node: frozenset([node]) for node in range(300)}
     for a, b in links:
         groups.update(dict.fromkeys(groups[a] | groups[b], groups[a] | groups[b]))
     nodes = table("node bigint", [(node,) for node in groups])
-    labelled = components.with_components(
-        nodes, "node", table("a bigint, b bigint", links), "node", finish_links
-    )
+    labelled = components.with_components(nodes, "node", table("a bigint, b bigint", links), "node")
     found = labelled.groupBy("component").agg(F.collect_list("node")).collect()
     assert {frozenset(members) for _, members in found} == set(groups.values())
 

@@ -182,3 +182,17 @@ def test_owners_are_found_through_typos_partners_and_moves(spark):
     assert len(true & claimed) >= 0.97 * len(true)
     assert len(true & claimed) >= 0.97 * len(claimed)
     assert {(r.owner_name, r.owner_sales) for r in found if r.owner_id == 0} == {(people[0][0], 3)}
+
+
+def test_misspelled_housemates_are_found_in_any_order_of_ids(spark):
+    orders = itertools.permutations(["ANNA", "DANIEL", "DANEIL"])
+    families = ["KOVACS", "BRANDT", "MOREAU", "OKAFOR", "SILVEIRA", "TANAKA"]
+    sales = [
+        sale(10 * house + n, ownername=f"{family}, {given}", owneraddress=f"{house} OAK ST, ALTON")
+        for house, (family, order) in enumerate(zip(families, orders, strict=True), 1)
+        for n, given in enumerate(order)
+    ]
+    resolved = owners.resolve_owners(frame(spark, "property_sales", sales))
+    ids = dict(resolved.select("ownername", "owner_id").collect())
+    for family in families:
+        assert ids[f"{family}, DANEIL"] == ids[f"{family}, DANIEL"] != ids[f"{family}, ANNA"]
