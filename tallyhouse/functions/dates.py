@@ -1,4 +1,4 @@
-"""Dates and wall-clock times. No result depends on the session's time zone or locale."""
+"""Dates and wall-clock times. Neither depends on the session's time zone or locale."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -92,8 +92,15 @@ def is_valid_time(time: ColumnLike) -> Column:
 
 
 def hour_of_day(time: ColumnLike) -> Column:
-    """The hour, 0 to 23, of a valid ``HH:mm:ss`` text; otherwise null."""
-    return F.when(is_valid_time(time), _two_digits(time, 1))
+    """The hour, 0 to 23, of a timestamp or of a valid ``HH:mm:ss`` text; otherwise null.
+
+    A timestamp with a time zone shows the clock of the session.
+    """
+    text = column(time).cast("string")
+    # Spark knows the type when it plans, and keeps only the branch that applies.
+    is_timestamp = F.typeof(column(time)).startswith("timestamp")
+    typed = F.when(is_timestamp, F.hour(column(time).try_cast("timestamp_ntz")))
+    return typed.when(is_valid_time(text), _two_digits(text, 1))
 
 
 def wall_clock_seconds(date: ColumnLike, time: ColumnLike) -> Column:
@@ -103,6 +110,13 @@ def wall_clock_seconds(date: ColumnLike, time: ColumnLike) -> Column:
     return F.when(is_valid_time(time), midnight + seconds)
 
 
+def timestamp_seconds(timestamp: ColumnLike) -> Column:
+    """A timestamp without time zone on the scale of :func:`wall_clock_seconds`, rounded down."""
+    timestamp = column(timestamp)
+    midnight = F.unix_date(timestamp.cast("date")).cast("bigint") * SECONDS_PER_DAY
+    return midnight + (F.hour(timestamp) * 60 + F.minute(timestamp)) * 60 + F.second(timestamp)
+
+
 def wall_clock_date(seconds: ColumnLike) -> Column:
     """The date of a value of :func:`wall_clock_seconds`."""
     return F.date_from_unix_date(F.floor(column(seconds) / SECONDS_PER_DAY).cast("int"))

@@ -75,11 +75,8 @@ def test_recoding_follows_the_match(evaluate):
 
 
 def test_folding_agrees_with_the_unicode_collation(table):
-    blocks = [range(0xA0), range(0xC0, 0x149), range(0x14A, 0x180), range(0x218, 0x21C)]
-    blocks += [range(0x388, 0x3CF), range(0x400, 0x460), range(0x490, 0x492)]
-    blocks += [range(0x1E9E, 0x1EFA), range(0x2018, 0x2020), range(0xFB00, 0xFB07)]
-    blocks += [range(0xFF01, 0xFF5F), [0xA0, 0xAD, 0x200B, 0x5C9A, 0xFEFF, 0x1F355]]
-    chars = {chr(code) for block in blocks for code in block}
+    everything = map(chr, [*range(0x10000), 0x1F355])
+    chars = {char for char in everything if unicodedata.category(char) not in ("Cn", "Co", "Cs")}
     texts = chars | {unicodedata.normalize("NFD", char) for char in chars}
     texts |= {"", "ss", "ae", "oe", "ij", "fi", "th", "  "}
     words = table("t string", [(f"x{value}x",) for value in texts])
@@ -91,6 +88,11 @@ def test_folding_agrees_with_the_unicode_collation(table):
     assert classes(folded) == classes(collated("UNICODE_CI_AI"))
 
 
+def test_plain_capitals(evaluate):
+    expected = {"Älton st": "ALTON ST", "A\u0308\xa0ß\u200b": "A SS", "Ｚ🍕": "Z🍕", None: None}
+    assert evaluate(text.plain_capitals, expected) == expected
+
+
 def test_long_dates(evaluate):
     day = datetime.date(2019, 3, 7)
     valid = {"March 7, 2019": day, "mARCH 07, 2019": day}
@@ -116,6 +118,12 @@ def test_hours(evaluate):
     assert evaluate(dates.hour_of_day, expected) == expected
 
 
+@pytest.mark.parametrize("data_type", ["timestamp", "timestamp_ntz"])
+def test_hours_of_timestamps(evaluate, data_type):
+    expected = {"2024-03-10 23:59:59.9": 23, "1969-12-31 00:30:00": 0, None: None}
+    assert evaluate(lambda t: dates.hour_of_day(F.col(t).cast(data_type)), expected) == expected
+
+
 @pytest.mark.parametrize("moment", ["2024-03-10 02:30:00", "1969-12-31 23:59:59"])
 def test_wall_clock_ignores_daylight_saving(spark, moment):
     expected = datetime.datetime.fromisoformat(moment)
