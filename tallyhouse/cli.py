@@ -70,7 +70,7 @@ def _parser() -> argparse.ArgumentParser:
     clean.add_argument("--quarantine", action="store_true", help="also store what the load skips")
 
     report = command("sales-report", _sales_report)
-    report.add_argument("folder", help="the folder of ZIP files")
+    report.add_argument("folder", help="the folder of workbooks and ZIP files")
     report.add_argument("output", help="the folder for the lines, their profile and the report")
 
     run = command("run", _run)
@@ -93,7 +93,7 @@ def _clean_properties(args: argparse.Namespace) -> None:
 
 
 def _sales_report(args: argparse.Namespace) -> None:
-    """Load zipped workbooks of order lines, profile them and write the sales report."""
+    """Load workbooks of order lines, profile them and write the sales report."""
     run_sales_job(get_session(args.cores), args.folder, args.output)
 
 

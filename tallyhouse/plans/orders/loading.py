@@ -1,20 +1,30 @@
-"""From uploaded archives of workbooks to one typed table of order lines."""
+"""From uploaded workbooks, loose or zipped, to one typed table of order lines."""
 
 import dataclasses
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.sources.archives import read_archives, unpack
+from tallyhouse.plans.orders.measures import line_count, revenue, units
+from tallyhouse.sources.archives import as_uploads, unpack
 from tallyhouse.sources.catalog import route_to_tables, snapshot_table
-from tallyhouse.sources.workbooks import sheet_rows, with_typed_columns, zipped_workbooks
+from tallyhouse.sources.folders import read_files
+from tallyhouse.sources.workbooks import (
+    sheet_cells,
+    sheet_rows,
+    with_typed_columns,
+    zipped_workbooks,
+)
 
 log = logging.getLogger(__name__)
 
 LINES_TABLE = "order_lines"
 UNREADABLE_TABLE = "unreadable_uploads"
+WORKBOOKS_TABLE = "loaded_workbooks"
+FILES_TABLE = "uploaded_files"
 MEMBERS_TABLE = "archive_members"
+CELLS_TABLE = "workbook_cells"
 
 # The columns of a till's workbook, and the kind of cell that each should hold.
 WORKBOOK_COLUMNS = {
@@ -28,14 +38,16 @@ WORKBOOK_COLUMNS = {
     "total_price": "decimal(18,2)",
 }
 LINE_COLUMNS = ["archive_id", "member", "sheet_row", *WORKBOOK_COLUMNS]
-UNREADABLE_COLUMNS = ["archive_id", "archive_name", "member", "problem"]
+ORIGIN_COLUMNS = ["archive_id", "archive_name", "member"]
+UNREADABLE_COLUMNS = [*ORIGIN_COLUMNS, "problem", "reason"]
 
 
 @dataclasses.dataclass(frozen=True)
 class LoadResult:
-    """The stored order lines, and the stored list of uploads that could not be read."""
+    """The stored order lines, the workbooks that they came from, and what could not be read."""
 
     lines: DataFrame
+    workbooks: DataFrame
     unreadable: DataFrame
 
 
@@ -44,30 +56,76 @@ def as_archives(uploads: DataFrame) -> DataFrame:
     return uploads.select("archive_id", "archive_name", F.col("zip_bytes").alias("content"))
 
 
-def read_uploads(archives: DataFrame) -> DataFrame:
-    """One row per order line, and one with a ``problem`` per unreadable archive or workbook."""
-    problem = F.when(F.col("member").isNull(), "unreadable_archive").when(
-        F.col("row_type") == "unreadable", "unreadable_workbook"
-    )
-    rows = sheet_rows(zipped_workbooks(archives)).filter(F.col("row_type") != "header")
-    lines = with_typed_columns(rows, WORKBOOK_COLUMNS)
-    return lines.select(*LINE_COLUMNS, "archive_name", problem.alias("problem"))
+def read_workbooks(books: DataFrame) -> DataFrame:
+    """The typed rows of each first sheet, with a ``problem`` where there is no sheet to read.
+
+    row_type is 'data' for an order line, and 'header' for one row of every readable workbook.
+    """
+    return with_typed_columns(sheet_rows(books), WORKBOOK_COLUMNS).withColumn("problem", _problem())
 
 
 def load_order_table(spark: SparkSession, folder: str, database: str) -> LoadResult:
-    """Replace the order-line table with the content of a folder of ZIP files.
+    """Replace the order-line table with the content of a folder of workbooks and ZIP files.
 
-    Unreadable archives and workbooks are reported in a table of their own and stop nothing.
+    archive_name is the file that a line came from, and member its workbook's path there, or the
+    file's name again if it is the workbook. Unreadable archives and workbooks are reported, with
+    the reason, in a table of their own and stop nothing.
     """
-    lines, unreadable = route_to_tables(
-        read_uploads(read_archives(spark, folder)),
-        f"{database}.workbook_rows",
-        F.when(F.col("problem").isNull(), LINES_TABLE).otherwise(UNREADABLE_TABLE),
-        {LINES_TABLE: LINE_COLUMNS, UNREADABLE_TABLE: UNREADABLE_COLUMNS},
+    return _load(read_files(spark, folder, "zip", "xlsx"), database)
+
+
+def load_upload_folder(spark: SparkSession, folder: str, database: str) -> DataFrame:
+    """Do :func:`load_order_table`, then store and return an account of every file in the folder.
+
+    A file's kind is 'archive', 'workbook' or 'other', by its name. Its status is 'ok', 'ignored'
+    or, with a reason, 'unreadable'. The counts and sums cover the workbooks that it is or holds.
+    """
+    files = read_files(spark, folder)
+    loaded = _load(files, database)
+    is_whole_file = F.col("member").isNull() | _is_named(".xlsx", "archive_name")
+    accounts = [
+        loaded.workbooks.groupBy("archive_name").agg(F.count("*").alias("workbooks")),
+        loaded.unreadable.groupBy("archive_name").agg(
+            F.count("member").alias("bad_workbooks"),
+            F.min(F.when(is_whole_file, F.col("reason"))).alias("reason"),
+        ),
+        loaded.lines.groupBy("archive_name").agg(line_count(), units(), revenue()),
+    ]
+    report = files.select("file_name", F.col("length").alias("size_bytes"))
+    for account in accounts:
+        by_file = account.withColumnRenamed("archive_name", "file_name")
+        report = report.join(by_file, "file_name", "left")
+    kind = F.when(_is_named(".zip"), "archive").when(_is_named(".xlsx"), "workbook")
+    status = F.when(kind.isNull(), "ignored").when(F.col("reason").isNotNull(), "unreadable")
+    counts = ("workbooks", "bad_workbooks", "line_count", "units", "revenue")
+    report = report.select(
+        "file_name",
+        "size_bytes",
+        kind.otherwise("other").alias("kind"),
+        status.otherwise("ok").alias("status"),
+        "reason",
+        *[F.zeroifnull(name).alias(name) for name in counts],
     )
-    if skipped := unreadable.count():
-        log.warning("%d uploads are unreadable; see %s.%s", skipped, database, UNREADABLE_TABLE)
-    return LoadResult(lines, unreadable)
+    return snapshot_table(report, f"{database}.{FILES_TABLE}")
+
+
+def load_cell_table(
+    archives: DataFrame, database: str, sheet: int | str | None = None
+) -> DataFrame:
+    """Replace the cell table with the typed cells of all zipped workbooks, and return its rows.
+
+    ``sheet`` is a name or a position from 0; by default all sheets are read.
+    """
+    found = sheet_cells(zipped_workbooks(archives), sheet)
+    shown = found.drop("archive_name", "member", "reason").columns
+    cells, unreadable = route_to_tables(
+        found.withColumn("problem", _problem()),
+        f"{database}.sheet_cells",
+        F.when(F.col("problem").isNull(), CELLS_TABLE).otherwise(UNREADABLE_TABLE),
+        {CELLS_TABLE: shown, UNREADABLE_TABLE: UNREADABLE_COLUMNS},
+    )
+    _warn_of(unreadable, database)
+    return cells
 
 
 def extract_members(archives: DataFrame, database: str) -> DataFrame:
@@ -76,5 +134,38 @@ def extract_members(archives: DataFrame, database: str) -> DataFrame:
     The bytes go into a table, so no member path, however hostile, decides where a file is written.
     """
     stored = snapshot_table(unpack(archives), f"{database}.{MEMBERS_TABLE}")
-    checksum = F.sha2("content", 256).alias("sha256")
-    return stored.select("archive_id", "member_no", "member", "size_bytes", checksum, "status")
+    listed = stored.filter(F.col("sha256").isNotNull() | (F.col("status") != "ok"))
+    return listed.select("archive_id", "member_no", "member", "size_bytes", "sha256", "status")
+
+
+def _load(files: DataFrame, database: str) -> LoadResult:
+    zipped = zipped_workbooks(as_uploads(files.filter(_is_named(".zip"))))
+    loose = as_uploads(files.filter(_is_named(".xlsx"))).withColumn("member", F.col("archive_name"))
+    row_type = F.col("row_type")
+    route = F.when(row_type == "data", LINES_TABLE).when(row_type == "header", WORKBOOKS_TABLE)
+    tables = route_to_tables(
+        read_workbooks(zipped.unionByName(loose, allowMissingColumns=True)),
+        f"{database}.workbook_rows",
+        route.otherwise(UNREADABLE_TABLE),
+        {
+            LINES_TABLE: [*LINE_COLUMNS, "archive_name"],
+            WORKBOOKS_TABLE: ORIGIN_COLUMNS,
+            UNREADABLE_TABLE: UNREADABLE_COLUMNS,
+        },
+    )
+    _warn_of(tables[-1], database)
+    return LoadResult(*tables)
+
+
+def _is_named(ending: str, name: str = "file_name") -> Column:
+    return F.lower(name).endswith(ending)
+
+
+def _problem() -> Column:
+    of_archive = F.when(F.col("member").isNull(), "unreadable_archive")
+    return of_archive.when(F.col("reason").isNotNull(), "unreadable_workbook")
+
+
+def _warn_of(unreadable: DataFrame, database: str) -> None:
+    if skipped := unreadable.count():
+        log.warning("%d uploads are unreadable; see %s.%s", skipped, database, UNREADABLE_TABLE)

@@ -4,14 +4,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import columns
-from tallyhouse.functions.dates import is_valid_time
+from tallyhouse.functions.dates import (
+    hour_of_day,
+    is_valid_time,
+    timestamp_seconds,
+    wall_clock_seconds,
+)
 from tallyhouse.functions.matching import folded
+from tallyhouse.functions.text import plain_capitals
 from tallyhouse.operators.constraints import broken_rules
 from tallyhouse.operators.joins import lookup_join
+from tallyhouse.operators.quantiles import exact_quantiles
 from tallyhouse.operators.ranking import head
+from tallyhouse.operators.spelling import one_edit_groups
 from tallyhouse.plans.orders.measures import line_count, units
 from tallyhouse.sources.catalog import route_to_tables
 from tallyhouse.sources.workspace import materialize
+from tallyhouse.tuning import once
 
 SOUND_TABLE = "sound_lines"
 QUARANTINE_TABLE = "quarantined_lines"
@@ -59,14 +68,59 @@ def validate_lines(lines: DataFrame, menu: DataFrame, database: str) -> DataFram
     return breaches.groupBy("line_id", "rule").agg(F.count("*").alias("row_count"))
 
 
-def off_menu_ids(lines: DataFrame, menu: DataFrame) -> DataFrame:
-    """Each sold pizza_id that is not on the menu, with its lines and units.
+def menu_matches(lines: DataFrame, menu: DataFrame) -> DataFrame:
+    """Each pizza_id that is not on the menu but stands for exactly one entry, with that menu_id.
 
-    ``menu_id`` is the one entry that it equals but for case, accents and outer spaces, if any.
+    An id stands for the entries that it equals but for case, accents and outer spaces. If there is
+    none, it stands for those that are also one dropped, added or replaced character away.
     """
-    key = folded(F.trim("pizza_id")).alias("key")
-    entries = menu.groupBy(key).agg(F.min("pizza_id").alias("menu_id"), F.count("*").alias("alike"))
+    entries = menu.select(F.col("pizza_id").alias("menu_id"))
+    strays = lines.select("pizza_id").dropna().distinct().join(menu, "pizza_id", "left_anti")
+    ids = strays.unionByName(entries, allowMissingColumns=True)
+    ids = materialize(ids.withColumn("id", F.trim(F.coalesce("pizza_id", "menu_id"))), "pizza-ids")
+
+    def pairs(keyed: DataFrame, edits: int) -> DataFrame:
+        typed, listed = (keyed.select(name, "key").dropna() for name in ("pizza_id", "menu_id"))
+        return typed.join(listed, "key").select("pizza_id", "menu_id", F.lit(edits).alias("edits"))
+
+    spelled = ids.withColumn("spelling", plain_capitals("id"))
+    has_both = F.least(F.count("pizza_id"), F.count("menu_id")) > 0
+    near = one_edit_groups(spelled, "spelling", promising=has_both)
+    found = pairs(ids.withColumn("key", folded("id")), 0).union(
+        pairs(near.withColumnRenamed("edit_group", "key"), 1)
+    )
+    closest = found.groupBy("pizza_id").agg(
+        F.min(F.struct("edits", "menu_id"))["menu_id"].alias("menu_id"),
+        F.max(F.struct(-F.col("edits"), "menu_id"))["menu_id"].alias("rival"),
+    )
+    return closest.filter(F.col("menu_id") == F.col("rival")).drop("rival")
+
+
+def off_menu_ids(lines: DataFrame, menu: DataFrame) -> DataFrame:
+    """Each sold pizza_id that is not on the menu, with its lines, its units and any match."""
     sold = lines.dropna(subset="pizza_id").groupBy("pizza_id").agg(line_count(), units())
-    strays = sold.join(menu, "pizza_id", "left_anti").select("*", key)
-    matched = strays.join(entries.filter(F.col("alike") == 1), "key", "left")
+    strays = materialize(sold.join(menu, "pizza_id", "left_anti"), "off-menu")
+    matched = strays.join(menu_matches(strays, menu), "pizza_id", "left")
     return matched.select("pizza_id", "menu_id", "line_count", "units")
+
+
+def delays_by_hour(lines: DataFrame) -> DataFrame:
+    """Per shop and hour of arrival: how many rows come, and how many seconds after their order."""
+    keys = ["shop_id", "arrival_hour"]
+    delay = timestamp_seconds("received_at") - wall_clock_seconds("order_date", "order_time")
+    rows = lines.dropna(subset="shop_id").select(
+        "shop_id",
+        hour_of_day("received_at").alias("arrival_hour"),
+        (F.col("received_at").cast("date") > F.col("order_date")).alias("is_late"),
+        once(delay).alias("delay"),
+    )
+    counts = rows.groupBy(*keys).agg(
+        line_count(),
+        F.count_if("is_late").alias("late_lines"),
+        F.count("delay").alias("timed_lines"),
+        F.max("delay").alias("max_delay"),
+    )
+    quantiles = exact_quantiles(rows, keys, "delay", {"median_delay": 0.5, "p99_delay": 0.99})
+    return counts.join(quantiles, keys, "left").select(
+        *keys, "line_count", "late_lines", "timed_lines", "median_delay", "p99_delay", "max_delay"
+    )

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tallyhouse.operators import profiling
 from tallyhouse.operators.duplicates import count_copies
 from tallyhouse.operators.timelines import missing_ranges
-from tallyhouse.plans.orders import capacity, demand, loading, menu, quality, report
+from tallyhouse.plans.orders import capacity, cleaning, demand, loading, menu, quality, report
 from tallyhouse.plans.orders.measures import with_calendar
 from tallyhouse.plans.orders.refresh import DailySales
 from tallyhouse.sources import workbooks
@@ -32,14 +32,20 @@ def uploaded_archives(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def upload_folder(spark: SparkSession, data_dir: str) -> str:
     """Restore the uploads kept in the order_archives table to a folder of ZIP files."""
-    folder = scratch_folder(spark, "uploads")
-    return write_files(uploaded_archives(spark, data_dir), folder, "archive_id", "content", "zip")
+    folder, name = scratch_folder(spark, "uploads"), F.format_string("%d.zip", "archive_id")
+    return write_files(uploaded_archives(spark, data_dir), f"{folder}/files", name, "content")
 
 
 def order_workbook_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unpack the uploads and read all their workbooks into one stored table of order lines."""
     folder = upload_folder(spark, data_dir)
-    return loading.load_order_table(spark, folder, scratch_database(spark)).lines
+    loaded = loading.load_order_table(spark, folder, scratch_database(spark))
+    return loaded.lines.select(*loading.LINE_COLUMNS)
+
+
+def workbook_sheets_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store every sheet of every workbook as typed cells under their headers."""
+    return loading.load_cell_table(uploaded_archives(spark, data_dir), scratch_database(spark))
 
 
 def archive_members(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,6 +102,23 @@ def pizza_id_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.off_menu_ids(order_lines(spark, data_dir), pizzas)
 
 
+def phone_order_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Match the hand-typed pizza ids of phone orders to the menu."""
+    lines = load_table(spark, data_dir, "phone_order_lines")
+    return quality.off_menu_ids(lines, load_table(spark, data_dir, "pizza_menu"))
+
+
+def order_clean(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store one current row per line, with gaps and labels mended from its order and the menu."""
+    lines, pizzas = order_lines(spark, data_dir), load_table(spark, data_dir, "pizza_menu")
+    return cleaning.run_cleaning(lines, pizzas, scratch_database(spark)).lines
+
+
+def arrival_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show at which hours each shop's rows arrive, and how late they are."""
+    return quality.delays_by_hour(order_lines(spark, data_dir))
+
+
 def order_id_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the runs of missing order ids, which point to lost exports."""
     return missing_ranges(order_lines(spark, data_dir), "order_id")

@@ -66,14 +66,69 @@ FROM (UNPIVOT (
 ) ON COLUMNS(* EXCLUDE (line_id)) INTO NAME rule VALUE broken)
 WHERE broken GROUP BY ALL"""
 
-PIZZA_ID_REPAIR = f"""
-SELECT l.pizza_id,
-       (SELECT min(m.pizza_id) FROM pizza_menu m
-        WHERE lower(strip_accents(trim(m.pizza_id))) = lower(strip_accents(trim(l.pizza_id)))
-        HAVING count(*) = 1) AS menu_id,
-       count(*) AS line_count, {UNITS} AS units
-FROM order_lines l ANTI JOIN pizza_menu USING (pizza_id)
-WHERE l.pizza_id IS NOT NULL GROUP BY l.pizza_id"""
+
+def _menu_matches(lines: str) -> str:
+    return f"""
+SELECT pizza_id, min(menu_id) AS menu_id
+FROM (SELECT l.pizza_id, m.pizza_id AS menu_id,
+             levenshtein(lower(strip_accents(trim(m.pizza_id, ' '))),
+                         lower(strip_accents(trim(l.pizza_id, ' ')))) AS edits
+      FROM (SELECT DISTINCT pizza_id FROM {lines} ANTI JOIN pizza_menu USING (pizza_id)) l,
+           pizza_menu m
+      QUALIFY edits <= 1 AND edits = min(edits) OVER (PARTITION BY l.pizza_id))
+GROUP BY pizza_id HAVING count(*) = 1"""
+
+
+def _off_menu_ids(lines: str) -> str:
+    return f"""
+SELECT pizza_id, menu_id, count(*) AS line_count, {UNITS} AS units
+FROM {lines} ANTI JOIN pizza_menu USING (pizza_id)
+     LEFT JOIN ({_menu_matches(lines)}) USING (pizza_id)
+WHERE pizza_id IS NOT NULL GROUP BY pizza_id, menu_id"""
+
+
+PIZZA_ID_REPAIR = _off_menu_ids("order_lines")
+
+PHONE_ORDER_MATCHES = _off_menu_ids("phone_order_lines")
+
+_REPAIRED = ", ".join(f"if(m.{c} IS DISTINCT FROM l.{c}, '{c}', NULL)" for c in _COLUMN_TYPES)
+_FILLED = ", ".join(
+    f"""coalesce({c}, if(order_id IS NULL, NULL,
+        arg_min({c}, line_id) FILTER ({c} IS NOT NULL) OVER (PARTITION BY order_id))) AS {c}"""
+    for c in ("shop_id", "order_date", "order_time")
+)
+
+ORDER_CLEAN = f"""{LINES},
+latest AS (
+    SELECT *, count(*) OVER (PARTITION BY line_id) AS copies FROM lines
+    QUALIFY row_number() OVER (PARTITION BY line_id ORDER BY received_at DESC,
+        {", ".join(f"{c} DESC NULLS LAST" for c in _COLUMN_TYPES)}) = 1
+),
+blanked AS (
+    SELECT * REPLACE (if(clock IS NULL, NULL, order_time) AS order_time,
+        nullif(pizza_id, '') AS pizza_id, nullif(pizza_name, '') AS pizza_name,
+        nullif(pizza_category, '') AS pizza_category)
+    FROM latest
+),
+mended AS (
+    SELECT line_id, order_id, {_FILLED}, coalesce(r.menu_id, b.pizza_id) AS pizza_id,
+           coalesce(m.pizza_name, b.pizza_name) AS pizza_name,
+           coalesce(m.pizza_category, b.pizza_category) AS pizza_category, quantity,
+           coalesce(total_price, try_cast(quantity * unit_price AS DECIMAL(18, 2))) AS total_price,
+           received_at, copies
+    FROM blanked b LEFT JOIN ({_menu_matches("blanked")}) r ON r.pizza_id = b.pizza_id
+         LEFT JOIN pizza_menu m ON m.pizza_id = coalesce(r.menu_id, b.pizza_id)
+)
+SELECT m.*, list_filter([{_REPAIRED}], lambda name: name IS NOT NULL) AS repaired
+FROM mended m JOIN latest l USING (line_id)"""
+
+ARRIVAL_DELAYS = f"""{LINES}
+SELECT shop_id, hour(received_at)::INTEGER AS arrival_hour, count(*) AS line_count,
+       count(*) FILTER (received_at::DATE > order_date) AS late_lines, count(delay) AS timed_lines,
+       quantile_cont(delay, 0.5) AS median_delay, quantile_cont(delay, 0.99) AS p99_delay,
+       max(delay) AS max_delay
+FROM (SELECT *, floor((epoch_us(received_at) - epoch_us(moment)) / 1e6)::BIGINT AS delay FROM lines)
+WHERE shop_id IS NOT NULL GROUP BY shop_id, arrival_hour"""
 
 ORDER_ID_GAPS = """
 SELECT lag(order_id) OVER (ORDER BY order_id) + 1 AS gap_start, order_id - 1 AS gap_end,

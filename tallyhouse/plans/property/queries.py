@@ -8,19 +8,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.matching import folded
-from tallyhouse.operators import profiling, siblings
+from tallyhouse.operators import dependencies, profiling, siblings
 from tallyhouse.operators.ranking import sample_per_group
 from tallyhouse.plans.property import (
     addresses,
     audit,
     cleaning,
+    history,
     linkage,
     loading,
     maintenance,
     market,
+    origins,
 )
 from tallyhouse.plans.property.schema import MEASURES, REQUIRED_COLUMNS
-from tallyhouse.sources.catalog import scratch_database
+from tallyhouse.sources.catalog import scratch_database, snapshot_table
 from tallyhouse.sources.folders import write_files
 from tallyhouse.sources.tables import load_table, table_path
 from tallyhouse.sources.versioned import VersionedTable
@@ -52,7 +54,8 @@ def clean_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 def delivery_folder(spark: SparkSession, data_dir: str) -> str:
     """Restore the deliveries kept in the property_files table to a folder of CSV files."""
     files = load_table(spark, data_dir, "property_files")
-    return write_files(files, scratch_folder(spark, "deliveries"), "file_id", "csv_text", "csv")
+    folder, name = scratch_folder(spark, "deliveries"), F.format_string("%d.csv", "file_id")
+    return write_files(files, f"{folder}/files", name, "csv_text")
 
 
 def property_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -158,6 +161,11 @@ def property_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.value_profile(raw_sales(spark, data_dir))
 
 
+def column_dependencies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find which raw columns determine which others, and how many gaps they could fill."""
+    return dependencies.column_dependencies(raw_sales(spark, data_dir), folded)
+
+
 def approx_property_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Describe the numeric columns in one pass, with approximate quartiles. Zeros are missing."""
     sales = blanked_sales(spark, data_dir)
@@ -197,6 +205,21 @@ def property_clean_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return maintenance.refresh_clean_table(_stored_copy(cleaning.clean_sales(raw)), raw, latest)
 
 
+def sale_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store every version of each sale, with the changes that began and ended it."""
+    raw, changes = raw_sales(spark, data_dir), _changes(spark, data_dir)
+    return history.store_history(raw, changes, scratch_database(spark))
+
+
+def buyer_origins_sql(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Total the sales by their buyer's state and city, in a later session that defines nothing."""
+    database = scratch_database(spark)
+    origins.publish_sales(raw_sales(spark, data_dir), database)
+    totals = origins.buyer_origins(spark.newSession(), database)
+    snapshot_table(totals, f"{database}.buyer_origins")
+    return spark.table(f"{database}.buyer_origins")
+
+
 def near_duplicate_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find sales entered twice with small differences, which cleaning leaves behind."""
     return linkage.near_duplicates(clean_sales(spark, data_dir))

@@ -435,3 +435,57 @@ SELECT uniqueid, landuse, year(newsaledate)::INTEGER AS sale_year, saleprice,
 FROM clean WHERE newsaledate IS NOT NULL AND saleprice IS NOT NULL
 WINDOW peers AS (PARTITION BY year(newsaledate), {fold("landuse")})
 QUALIFY count(*) OVER peers >= 20 AND side IS NOT NULL"""
+
+SALE_VERSION_HISTORY = f"""
+WITH events AS (
+    SELECT {COLUMNS}, NULL::BIGINT AS change_id, false AS withdrawn FROM property_sales
+    UNION SELECT {COLUMNS}, change_id, withdrawn FROM property_changes
+),
+effective AS (
+    SELECT * FROM (SELECT *, if(withdrawn, NULL, struct_pack({COLUMNS})) AS state FROM events)
+    QUALIFY state IS DISTINCT FROM
+        lag(state) OVER (PARTITION BY uniqueid ORDER BY change_id NULLS FIRST)
+)
+SELECT {COLUMNS}, count(*) FILTER (NOT withdrawn) OVER sale AS version_no, change_id AS valid_from,
+       lead(change_id) OVER sale AS valid_to,
+       lead(if(withdrawn, 'withdrawal', 'correction')) OVER sale AS ended_by
+FROM effective WINDOW sale AS (PARTITION BY uniqueid ORDER BY change_id NULLS FIRST)
+QUALIFY NOT withdrawn"""
+
+BUYER_ORIGINS_SQL = f"""
+SELECT min(state) AS owner_state, min(city) AS owner_city, count(*) AS sale_count,
+       coalesce(sum(saleprice) FILTER (saleprice > 0), 0)::BIGINT AS total_price
+FROM (SELECT nullif(trim(split_part(owneraddress, ',', 3), ' '), '') AS state,
+             nullif(trim(split_part(owneraddress, ',', 2), ' '), '') AS city, saleprice
+      FROM property_sales)
+GROUP BY {fold("state")}, {fold("city")}"""
+
+_KNOWN_VALUES = {
+    name: f"nullif({name}, 0)::TEXT" if name in _NUMBER_TYPES else fold(f"nullif({name}, '')")
+    for name in RAW_COLUMNS
+}
+_CELLS = " UNION ALL ".join(
+    f"SELECT uniqueid, '{name}' AS name, {value} AS value FROM property_sales"
+    for name, value in _KNOWN_VALUES.items()
+)
+
+COLUMN_DEPENDENCIES = f"""
+WITH cells AS ({_CELLS}),
+counts AS (
+    SELECT k.name AS key_column, v.name AS value_column, k.value AS key, v.value, count(*) AS n
+    FROM cells k JOIN cells v USING (uniqueid) WHERE k.value IS NOT NULL GROUP BY ALL
+),
+groups AS (
+    SELECT key_column, value_column, sum(n) FILTER (value IS NOT NULL) AS known,
+           max(n) FILTER (value IS NOT NULL) AS majority,
+           if(count(value) = 1, sum(n) FILTER (value IS NULL), 0) AS fillable
+    FROM counts GROUP BY key_column, value_column, key
+)
+SELECT key_column, value_column, coalesce(sum(known), 0)::BIGINT AS known_rows,
+       count(known) AS key_count, coalesce(sum(known - majority), 0)::BIGINT AS violations,
+       1 - violations / nullif(known_rows - key_count, 0) AS strength,
+       coalesce(sum(fillable), 0)::BIGINT AS fillable_rows
+FROM unnest({list(RAW_COLUMNS)}) k(key_column)
+     JOIN unnest({list(RAW_COLUMNS)}) v(value_column) ON key_column <> value_column
+     LEFT JOIN groups USING (key_column, value_column)
+GROUP BY key_column, value_column"""

@@ -1,30 +1,40 @@
 """ZIP archives as rows. Members are unpacked in memory; their paths are only ever data."""
 
+import functools
+import re
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tallyhouse.sources import decoding
 from tallyhouse.sources.folders import read_files
 
+CHUNK_BYTES = 64 * 2**20
+
 
-def read_archives(spark: SparkSession, folder: str) -> DataFrame:
-    """The ZIP files below ``folder``: archive_id, archive_name, content."""
-    files = read_files(spark, folder, "zip").select("file_id", "file_name", "content")
-    return files.toDF("archive_id", "archive_name", "content")
+def as_uploads(files: DataFrame) -> DataFrame:
+    """The result of ``read_files`` as archive_id, archive_name and content."""
+    return files.select("file_id", "file_name", "content").toDF(
+        "archive_id", "archive_name", "content"
+    )
 
 
-def unpack(archives: DataFrame, member_like: str = "%") -> DataFrame:
-    """One row per file member whose path matches an SQL ``LIKE`` pattern, in any case.
+def unpack(
+    archives: DataFrame, member_like: str = "%", chunk_bytes: int = CHUNK_BYTES
+) -> DataFrame:
+    """The file members whose path matches an SQL ``LIKE`` pattern, in any case.
 
-    The archive's ``content`` gives way to member_no, member, content, status and size_bytes; other
-    columns are kept. An archive that is damaged anywhere, or has no files, gives a single row with
-    member_no 0 and status 'unreadable' or 'empty'.
+    The archive's ``content`` gives way to member_no, member, content, status, size_bytes, chunk_no,
+    sha256 and reason; other columns are kept. A member above ``chunk_bytes`` comes as several rows,
+    numbered from 0, and only its last row has the checksum. An archive that is damaged anywhere, or
+    has no files, gives a single row with member_no 0 and status 'unreadable' or 'empty'.
     """
-    members = decoding.expand_files(archives, decoding.unzip, decoding.MEMBER_FIELDS)
-    wanted = members.filter((F.col("status") != "ok") | F.col("member").ilike(member_like))
-    return wanted.withColumn("size_bytes", F.octet_length("content").cast("bigint"))
+    wildcards = {"%": ".*", "_": "."}
+    parts = re.findall(r"(?s)\\.|.", member_like)
+    wanted = "(?is)" + "".join(wildcards.get(part) or re.escape(part[-1]) for part in parts)
+    unzip = functools.partial(decoding.unzip, wanted=wanted, chunk_bytes=chunk_bytes)
+    return decoding.expand_files(archives, unzip, decoding.MEMBER_FIELDS)
 
 
 def zip_extract(spark: SparkSession, folder: str, member_like: str = "%") -> DataFrame:
     """Unpack every archive below ``folder``; see :func:`unpack`."""
-    return unpack(read_archives(spark, folder), member_like)
+    return unpack(as_uploads(read_files(spark, folder, "zip")), member_like)

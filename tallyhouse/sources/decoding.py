@@ -4,6 +4,8 @@ Cells come out as raw text with a kind. Typing them and everything after is left
 module travels to executors by value, so they need not have this package installed.
 """
 
+import datetime
+import hashlib
 import io
 import lzma
 import posixpath
@@ -23,10 +25,11 @@ from pyspark.sql.types import StructType
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# One value of a Spark row holds less than 2 GiB; an archive with a larger member is unreadable.
-MAX_MEMBER_BYTES = 2**31 - 2**27
 _BATCH_ROWS = 10_000
 _BATCH_BYTES = 2**26
+# How much of a file's result waits in memory until the file has proved sound.
+HELD_BYTES = 2**28
+HELD_CELLS = 2**20
 
 # What the standard library raises on damaged, encrypted or incomplete ZIP and XML content.
 _DAMAGE = (
@@ -47,6 +50,9 @@ _DATE_FORMATS = {*range(14, 18), 22, *range(27, 32), 36, *range(50, 59)}
 _TIME_FORMATS = {*range(18, 22), *range(32, 36), *range(45, 48)}
 # The parts of a custom number format that are shown literally, or set a colour or a locale.
 _FORMAT_LITERALS = re.compile(r'"[^"]*"|[\\_*].|\[(?![hms]+\])[^\]]*\]|general|am/pm')
+# The kinds of cells by their type in the file: a formula's text, a truth value, an ISO 8601 date.
+_OTHER_KINDS = {"str": "text", "b": "boolean", "d": "iso_date"}
+_ISO_TIME = re.compile(r"T?([01][0-9]|2[0-3])(:[0-5][0-9]){1,2}(\.[0-9]+)?Z?")
 _ESCAPE = re.compile(r"_x(00[0-9A-Fa-f]{2})_")
 
 
@@ -75,63 +81,131 @@ def expand_files(
     return files.mapInArrow(expand, schema)
 
 
-MEMBER_FIELDS = "member_no int, member string, content binary, status string"
+MEMBER_FIELDS = (
+    "member_no int, member string, content binary, status string, size_bytes bigint, "
+    "chunk_no int, sha256 string, reason string"
+)
 
 
-def unzip(content: bytes | None) -> Iterator[tuple]:
-    """An archive's file members, or one row that says it is 'unreadable' or 'empty'."""
-    try:
+def unzip(content: bytes | None, wanted: str, chunk_bytes: int) -> Iterator[tuple]:
+    """The chunks of the members whose path matches ``wanted``, or one row that says why not."""
+
+    def chunks() -> Iterator[tuple]:
         archive = zipfile.ZipFile(io.BytesIO(content))
         members = [info for info in archive.infolist() if not info.is_dir()]
-        for info in members:
-            _read(archive, info)
-    except _DAMAGE:
-        yield 0, None, None, "unreadable"
-        return
-    if not members:
-        yield 0, None, None, "empty"
-    for number, info in enumerate(members, 1):
-        yield number, info.filename, archive.read(info), "ok"
+        if not members:
+            yield 0, None, None, "empty", None, None, None, None
+        for number, info in enumerate(members, 1):
+            is_wanted = re.fullmatch(wanted, info.filename)
+            # Other members are only read through, which tests their checksums.
+            size = chunk_bytes if is_wanted else 2**20
+            for chunk_no, chunk, digest in _chunks(archive, info, size):
+                if is_wanted:
+                    yield number, info.filename, chunk, "ok", info.file_size, chunk_no, digest, None
+
+    rows, damage = _if_sound(chunks, lambda row: len(row[2] or b""), HELD_BYTES)
+    yield from [(0, None, None, "unreadable", None, None, None, damage)] if damage else rows
+
+
+def _chunks(archive: zipfile.ZipFile, info: zipfile.ZipInfo, size: int) -> Iterator[tuple]:
+    """A member in numbered chunks, the last of them with the SHA-256 of the whole."""
+    last, digest = max(info.file_size - 1, 0) // size, hashlib.sha256()
+    with archive.open(info) as member:
+        for number in range(last + 1):
+            chunk = member.read(size)
+            if len(chunk) != min(size, info.file_size - number * size):
+                raise EOFError(f"{info.filename} is shorter than its archive says")
+            digest.update(chunk)
+            yield number, chunk, digest.hexdigest() if number == last else None
+
+
+def _if_sound(
+    read: Callable[[], Iterator[tuple]], weight: Callable[[tuple], int], limit: int
+) -> tuple[Iterable[tuple], str | None]:
+    """A file's rows, or else what is wrong with it, however late that shows.
+
+    The rows wait in memory up to a total weight of ``limit``. A larger file is read a second time.
+    """
+    held, total = [], 0
+    try:
+        for row in read():
+            total += weight(row)
+            if total <= limit:
+                held.append(row)
+    except _DAMAGE as error:
+        return [], f"{type(error).__name__}: {error}"
+    return held if total <= limit else read(), None
 
 
 SHEET_FIELDS = (
     "row_type string, sheet_row int, date1904 boolean, "
-    "cells map<string, struct<kind: string, value: string>>"
+    "cells map<string, struct<kind: string, value: string>>, reason string"
 )
 
 
-def first_sheet(content: bytes | None) -> list[tuple]:
-    """A workbook's first sheet as a 'header' row and 'data' rows, or one 'unreadable' row.
+def named_rows(content: bytes | None, sheet: int | str) -> Iterator[tuple]:
+    """One sheet as a 'header' row and 'data' rows, or one 'unreadable' row.
 
     Cells are keyed by the text above them in the first row; of two equal headers, the first counts.
     """
-    try:
-        return list(_sheet_rows(zipfile.ZipFile(io.BytesIO(content))))
-    except _DAMAGE:
-        return [("unreadable", None, None, None)]
+    rows, damage = _if_sound(lambda: _rows(content, sheet), lambda row: len(row[-1]), HELD_CELLS)
+    if damage:
+        yield "unreadable", None, None, None, damage
+    headers = None
+    for *_, row_no, date1904, cells in rows:
+        if headers is None:
+            texts = [(value, at) for at, (kind, value) in cells.items() if kind == "text"]
+            headers = dict(reversed(texts))
+            yield "header", row_no, date1904, [(name, ("header", name)) for name in headers], None
+        else:
+            named = [(name, cells[at]) for name, at in headers.items() if at in cells]
+            yield "data", row_no, date1904, named, None
+    if headers is None and not damage:
+        yield "header", None, None, [], None
+
 
+CELL_FIELDS = (
+    "sheet_no int, sheet_name string, sheet_row int, date1904 boolean, "
+    "cells array<struct<column_no: int, header: string, kind: string, value: string>>, "
+    "reason string"
+)
 
-def _sheet_rows(package: zipfile.ZipFile) -> Iterator[tuple]:
+
+def placed_rows(content: bytes | None, sheet: int | str | None) -> Iterator[tuple]:
+    """The rows below row 1, each cell with the text in row 1 above it; or one row with a reason."""
+    rows, damage = _if_sound(lambda: _rows(content, sheet), lambda row: len(row[-1]), HELD_CELLS)
+    if damage:
+        yield None, None, None, None, None, damage
+    headers = {}
+    for sheet_no, name, row_no, date1904, cells in rows:
+        if row_no == 1:
+            headers = {(sheet_no, at): text for at, (kind, text) in cells.items() if kind == "text"}
+        else:
+            placed = [(at, headers.get((sheet_no, at)), *cell) for at, cell in cells.items()]
+            yield sheet_no, name, row_no, date1904, placed, None
+
+
+def _rows(content: bytes | None, sheet: int | str | None) -> Iterator[tuple]:
+    """The rows that hold any value, of the sheet with this name or position from 0, or of all."""
+    package = zipfile.ZipFile(io.BytesIO(content))
     book_path = _links(package, "")["officeDocument"]
     book, links = _xml(package, book_path), _links(package, book_path)
     date1904 = any(p.get("date1904") in ("1", "true") for p in book.iterfind("{*}workbookPr"))
-    first_tab = {_local(k): v for k, v in book.findall("{*}sheets/{*}sheet")[0].items()}
+    tabs = [{_local(k): v for k, v in tab.items()} for tab in book.iterfind("{*}sheets/{*}sheet")]
+    chosen = [(n, tab) for n, tab in enumerate(tabs) if sheet in (None, n, tab.get("name"))]
+    if not chosen:
+        raise LookupError("There is no such sheet")
     strings = [_text(item) for item in _xml(package, links.get("sharedStrings"))]
     number_kinds = _number_kinds(_xml(package, links.get("styles")))
 
-    headers, row_no = None, 0
-    for row in _row_elements(package.open(links[first_tab["id"]])):
-        row_no = int(row.get("r", row_no + 1))
-        if not 0 < row_no < 2**31:
-            raise ValueError(f"No sheet has a row {row_no}")
-        cells = dict(_cells(row, strings, number_kinds))
-        if cells and headers is None:
-            texts = [(value, at) for at, (kind, value) in cells.items() if kind == "text"]
-            headers = dict(reversed(texts))
-            yield "header", row_no, date1904, [(name, ("header", name)) for name in headers]
-        elif cells:
-            named = [(name, cells[at]) for name, at in headers.items() if at in cells]
-            yield "data", row_no, date1904, named
+    for position, tab in chosen:
+        row_no = 0
+        for row in _row_elements(package.open(links[tab["id"]])):
+            row_no = int(row.get("r", row_no + 1))
+            if not 0 < row_no < 2**31:
+                raise ValueError(f"No sheet has a row {row_no}")
+            if cells := dict(_cells(row, strings, number_kinds)):
+                yield position + 1, tab.get("name"), row_no, date1904, cells
 
 
 def _row_elements(sheet: IO[bytes]) -> Iterator[ElementTree.Element]:
@@ -161,13 +235,21 @@ def _cells(row: ElementTree.Element, strings: list[str], number_kinds: dict) ->
             kind, value = "text", value and strings[int(value)]
         elif stored_as == "inlineStr":
             kind, value = "text", "".join(map(_text, cell.findall(namespace + "is")))
+        elif stored_as == "d" and value and _ISO_TIME.fullmatch(value):
+            kind, value = "time", str(_day_fraction(datetime.time.fromisoformat(value)))
         else:
-            kind = "text" if stored_as == "str" else "other"
+            kind = _OTHER_KINDS.get(stored_as, "error")
         if value:
             yield position, (kind, value)
 
 
+def _day_fraction(time: datetime.time) -> float:
+    return (time.hour + (time.minute + (time.second + time.microsecond / 1e6) / 60) / 60) / 24
+
+
 def _column_number(letters: str) -> int:
+    if len(letters) > 3:
+        raise ValueError(f"No sheet has a column {letters}")
     number = 0
     for letter in letters:
         number = number * 26 + ord(letter) - ord("A") + 1
@@ -210,13 +292,7 @@ def _links(package: zipfile.ZipFile, part: str) -> dict[str, str]:
 def _xml(package: zipfile.ZipFile, path: str | None) -> ElementTree.Element:
     if path is None:
         return ElementTree.Element("absent")
-    return ElementTree.fromstring(_read(package, package.getinfo(path)))
-
-
-def _read(archive: zipfile.ZipFile, info: zipfile.ZipInfo) -> bytes:
-    if info.file_size > MAX_MEMBER_BYTES:
-        raise ValueError(f"{info.filename} unpacks to more than {MAX_MEMBER_BYTES} bytes")
-    return archive.read(info)
+    return ElementTree.parse(package.open(path)).getroot()
 
 
 def _local(name: str) -> str:

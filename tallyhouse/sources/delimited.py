@@ -5,6 +5,7 @@ which a load needs in order to prefer the first of two records or to account for
 """
 
 import re
+import urllib.parse
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -14,7 +15,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 from tallyhouse.functions.columns import column, columns, quote
 from tallyhouse.sources.folders import read_files
 from tallyhouse.sources.workspace import materialize
-from tallyhouse.tuning import barrier, deal_out
+from tallyhouse.tuning import barrier
 
 # Field values that stand for null, quoted or not.
 NULL_MARKERS = ("\\N", "NULL")
@@ -37,24 +38,28 @@ def csv_load(spark: SparkSession, path: str, schema: StructType, **options: obje
     """
     options = {"header": True, "escape": '"', "multiLine": True, **options}
     fields = spark.read.schema(_as_text(schema.names)).options(**options).csv(path)
-    return fields.withColumns({name: _field_value(name, if_empty="NULL") for name in schema.names})
+    return fields.withColumns({name: _unless_marker(quote(name)) for name in schema.names})
 
 
 def csv_records(files: DataFrame, text_col: str, names: Sequence[str]) -> DataFrame:
     """Parse files held one per row, skipping the first line of each and all empty lines.
 
     The result has the other columns of ``files``, ``record_no`` (from 1) and one text column per
-    name. Empty fields stay empty, missing ones are null and surplus ones are ignored. Records are
-    dealt out before they are parsed, so that uneven files give even tasks.
+    name. Empty fields stay empty, missing ones are null and surplus ones are ignored. A field whose
+    quoting is broken stays as it is written. Files are parsed where they are read, with no shuffle.
     """
     origin = columns(name for name in files.columns if name != text_col)
-    found = F.regexp_extract_all(column(text_col).cast("string"), _record_pattern(len(names)))
+    # The end of the file ends a line, so a carriage return before it belongs to no field.
+    text = F.concat(column(text_col).cast("string"), F.lit("\n"))
+    found = F.regexp_extract_all(text, _record_pattern(len(names)))
     records = files.select(*origin, F.posexplode(found).alias("_index", "_record"))
-    padded = F.concat("_record", F.lit(f",{NULL_MARKERS[0]}" * len(names)))
-    parsed = F.from_csv(padded, _as_text(names).toDDL(), {"escape": '"'})
-    numbered = deal_out(records, *origin, "_index").withColumn("record_no", F.col("_index") + 1)
-    fields = numbered.select(*origin, "record_no", F.inline(F.array(parsed)))
-    return barrier(fields.withColumns({name: _field_value(name, if_empty="''") for name in names}))
+    written = F.regexp_extract_all(F.concat(F.lit(","), "_record"), F.lit(f",({_FIELD})"))
+    numbered = (F.col("_index") + 1).alias("record_no")
+    split = barrier(records.select(*origin, numbered, written.alias("_fields")))
+    unquoted = F.transform("_fields", _unquoted).alias("_fields")
+    fields = [_unless_marker(f"get(_fields, {n})").alias(name) for n, name in enumerate(names)]
+    values = barrier(split.select(*origin, "record_no", unquoted))
+    return barrier(values.select(*origin, "record_no", *fields))
 
 
 def read_csv_records(
@@ -66,18 +71,21 @@ def read_csv_records(
 ) -> DataFrame:
     """:func:`csv_records` of every CSV file below ``folder``, with its file_id and file_name.
 
-    A file above ``whole_file_bytes`` is read by many tasks at once, quoted line breaks and all.
+    A file above ``whole_file_bytes`` is read by many tasks at once, quoted line breaks and all,
+    and gives the same records.
     """
     origin = ["file_id", "file_name"]
-    files, is_large = read_files(spark, folder, "csv"), F.col("length") > whole_file_bytes
+    files = read_files(spark, folder, "csv")
+    is_large = (F.col("length") > whole_file_bytes) & F.col("uri").isNotNull()
     records = csv_records(files.filter(~is_large).select(*origin, "content"), "content", names)
 
-    large = files.filter(is_large).select(*origin, "path", "_metadata.file_path")
-    paths = [_WILDCARD.sub(r"\\\g<0>", row.path) for row in large.select("path").collect()]
+    large = files.filter(is_large).select(*origin, F.col("uri").alias("file_path"))
+    uris = [row.file_path for row in large.select("file_path").collect()]
+    paths = [_WILDCARD.sub(r"\\\g<0>", urllib.parse.unquote(uri)) for uri in uris]
     if not paths:
         return records
     pieces = _pieces_of(spark.read.text(paths, lineSep="\n"), piece_lines)
-    sections = _at_record_starts(pieces, large.drop("path"))
+    sections = _at_record_starts(pieces, large)
     numbered = csv_records(sections.select(*origin, "earlier", "text"), "text", names)
     record_no = F.col("earlier") + F.col("record_no")
     return records.unionByName(numbered.withColumn("record_no", record_no).drop("earlier"))
@@ -108,17 +116,24 @@ def _at_record_starts(pieces: DataFrame, files: DataFrame) -> DataFrame:
     below_header = F.substr("text", F.when(F.col("top"), F.instr("text", "\n") + 1).otherwise(1))
     pieces = pieces.join(firsts, ["file_path", "place"], "left").withColumn("text", below_header)
 
-    readings = pieces.select("file_path", "place", _reading("", "outside"), _reading('"', "inside"))
+    has_quote = F.col("text").contains('"').alias("has_quote")
+    readings = pieces.select(
+        "file_path", "place", has_quote, _reading("", "outside"), _reading('"', "inside")
+    )
     from_outside, from_inside = F.col("outside.ends_open"), F.col("inside.ends_open")
     # A piece either ends the same way under both readings, or hands on its state, or inverts it.
     flips = readings.withColumn("flips", F.count_if(from_outside & ~from_inside).over(in_order))
     settles = F.when(from_outside == from_inside, from_outside.cast("int") + F.col("flips"))
     settled = F.zeroifnull(F.last(settles, ignorenulls=True).over(in_order))
-    ends = flips.withColumn("ends_open", (settled + F.col("flips")) % 2 == 1)
+    # A quote that no later one could close is an ordinary character.
+    whole_file = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    may_close = F.count_if("has_quote").over(whole_file) > F.count_if("has_quote").over(in_order)
+    ends = flips.withColumn("ends_open", ((settled + F.col("flips")) % 2 == 1) & may_close)
     starts = ends.withColumn("continues", F.lag("ends_open", default=False).over(in_order))
 
-    after_remainder = F.col("inside.records") - 1
-    begun = F.when(F.col("continues"), after_remainder).otherwise(F.col("outside.records"))
+    reading = F.when(F.col("continues"), F.col("inside")).otherwise(F.col("outside"))
+    records = F.when(F.col("ends_open"), reading.once_closed).otherwise(reading.records)
+    begun = records - F.col("continues").cast("int")
     layout = starts.select(
         "file_path",
         "place",
@@ -133,9 +148,12 @@ def _at_record_starts(pieces: DataFrame, files: DataFrame) -> DataFrame:
 def _reading(opening: str, name: str) -> Column:
     text = F.concat(F.lit("\n" + opening), "text")
     ends_open = ~text.rlike(_ALL_QUOTES_CLOSED)
-    closed = F.concat(text, F.when(ends_open, '"').otherwise(""))
-    records = F.regexp_count(closed, _record_pattern(1))
-    return F.struct(ends_open.alias("ends_open"), records.alias("records")).alias(name)
+    records, once_closed = (
+        F.regexp_count(F.concat(text, F.lit(ending)), _record_pattern(1)) for ending in ("", '"')
+    )
+    return F.struct(
+        ends_open.alias("ends_open"), records.alias("records"), once_closed.alias("once_closed")
+    ).alias(name)
 
 
 def _text_in_order(position: str) -> Column:
@@ -152,8 +170,13 @@ def _as_text(names: Sequence[str]) -> StructType:
     return StructType([StructField(name, StringType()) for name in names])
 
 
-def _field_value(name: str, if_empty: str) -> Column:
-    """Spark's parser gives null for an empty field, and knows neither null marker."""
-    field = quote(name)
-    unmarked = " AND ".join(f"{field} <> r'{marker}'" for marker in NULL_MARKERS)
-    return F.expr(f"CASE WHEN {field} IS NULL THEN {if_empty} WHEN {unmarked} THEN {field} END")
+def _unquoted(field: Column) -> Column:
+    is_quoted = field.startswith('"') & field.endswith('"') & (field != '"')
+    inner = field.substr(F.lit(2), F.char_length(field) - 2)
+    return F.when(is_quoted, F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
+
+
+def _unless_marker(field: str) -> Column:
+    """The value of an SQL expression, or null if it is one of the null markers."""
+    markers = ", ".join(f"r'{marker}'" for marker in NULL_MARKERS)
+    return F.expr(f"if({field} IN ({markers}), NULL, {field})")

@@ -46,6 +46,10 @@ class Location:
             return []
         return sorted(status.getPath().getName() for status in self._fs.listStatus(self._path))
 
+    def file_count(self) -> int:
+        """The number of files in this folder and below it, whatever their names and sizes."""
+        return self._fs.getContentSummary(self._path).getFileCount()
+
     def read_text(self) -> str:
         """The content of a small UTF-8 file."""
         stream = self._fs.open(self._path)

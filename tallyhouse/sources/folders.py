@@ -1,57 +1,108 @@
 """Folders of delivered files, as tables with one file per row."""
 
+import posixpath
 import re
 import uuid
 
+import pyarrow as pa
 import pyarrow.fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.columns import column
+from tallyhouse.functions.columns import ColumnLike, column
 from tallyhouse.sources.filesystem import Location
+from tallyhouse.sources.workspace import materialize
 
+_LISTED_PER_BATCH = 10_000
 
-def read_files(spark: SparkSession, folder: str, extension: str) -> DataFrame:
-    """All files below ``folder`` with this extension, in any case, with path, length and content.
+
+def read_files(spark: SparkSession, folder: str, *extensions: str) -> DataFrame:
+    """All files below ``folder``, or those with one of the ``extensions`` in any case.
 
     ``file_name`` is the path within the folder. ``file_id`` is the number that the file's name
-    starts with, as in ``17.csv`` or ``17_north.csv``, and null if there is none.
+    starts with, as in ``17.csv`` or ``17_north.csv``, and null if there is none. Then come ``uri``,
+    ``length`` and ``content``.
+
+    Spark's readers pass over empty files and names that start with ``_`` or ``.``. These are read
+    as well, through PyArrow, and have no ``uri``.
     """
-    root = str(Location(spark, folder))
-    any_case = "".join(f"[{char.lower()}{char.upper()}]" for char in extension)
-    files = spark.read.load(
-        root, format="binaryFile", pathGlobFilter=f"*.{any_case}", recursiveFileLookup=True
-    )
-    return files.select(
-        F.regexp_extract("path", r"/(-?[0-9]+)[^/]*\z", 1).try_cast("bigint").alias("file_id"),
-        F.substr("path", F.lit(len(root) + 2)).alias("file_name"),
-        "path",
+    root = Location(spark, folder)
+    listed = spark.read.load(str(root), format="binaryFile", recursiveFileLookup=True)
+    files = listed.select(
+        F.substr("path", F.lit(len(str(root)) + 2)).alias("file_name"),
+        F.col("_metadata.file_path").alias("uri"),
         "length",
         "content",
     )
+    endings = "|".join(rf"\.{re.escape(extension)}" for extension in extensions)
+    is_wanted = F.col("file_name").rlike(rf"(?i)(?:{endings})\z")
+    wanted = files.filter(is_wanted)
+    if files.count() != root.file_count():
+        overlooked = _listing(spark, root).filter(is_wanted).join(files, "file_name", "left_anti")
+        wanted = wanted.unionByName(_with_content(overlooked, root), allowMissingColumns=True)
+    number = F.regexp_extract("file_name", r"(?:\A|/)(-?[0-9]+)[^/]*\z", 1).try_cast("bigint")
+    return wanted.select(number.alias("file_id"), "*")
 
 
-def write_files(df: DataFrame, folder: str, id_col: str, content_col: str, extension: str) -> str:
-    """Write each row's text or bytes to ``folder/<id>.<extension>``, and return the folder.
+def write_files(df: DataFrame, folder: str, name: ColumnLike, content: ColumnLike) -> str:
+    """Write each row's text or bytes to the path ``name`` within ``folder``, and return the folder.
 
-    Executors write the files. Each appears under its name only once it is complete, so a retried
-    task does no harm. Spark does not list files of no length, so missing or empty content is
-    written as one line break, which lets readers report the file.
+    Null content gives an empty file. Executors write the files. Each appears in the folder only
+    once it is complete, so a retried task does no harm.
     """
     location = Location(df.sparkSession, folder)
     location.make_folder()
-    address = re.sub(r"^s3[an]:", "s3:", str(location).removeprefix("file:"))
+    address = _arrow_address(location)
 
     def write(batches):
         files, base = pyarrow.fs.FileSystem.from_uri(address)
+        files.create_dir(f"{base}-drafts")
         for batch in batches:
-            for file_id, content in zip(*batch.columns, strict=True):
-                draft = f"{base}/.{uuid.uuid4().hex}"
+            for path, data in zip(*batch.columns, strict=True):
+                target = posixpath.normpath(f"{base}/{path.as_py()}")
+                if not target.startswith(f"{base}/"):
+                    raise ValueError(f"The path {path.as_py()!r} leaves the folder.")
+                draft = f"{base}-drafts/{uuid.uuid4().hex}"
                 with files.open_output_stream(draft) as stream:
-                    stream.write(content.as_py() or b"\n")
-                files.move(draft, f"{base}/{file_id.as_py()}.{extension}")
-            yield batch.select(["id"])
+                    stream.write(data.as_py() or b"")
+                files.create_dir(posixpath.dirname(target))
+                files.move(draft, target)
+            yield batch.select(["name"])
 
-    rows = df.select(column(id_col).cast("bigint").alias("id"), column(content_col).cast("binary"))
-    rows.mapInArrow(write, "id bigint").write.save(format="noop", mode="append")
+    rows = df.select(column(name).alias("name"), column(content).cast("binary"))
+    rows.mapInArrow(write, "name string").write.save(format="noop", mode="append")
     return str(location)
+
+
+def _listing(spark: SparkSession, root: Location) -> DataFrame:
+    """The file_name of every file, however it is called."""
+    address = _arrow_address(root)
+
+    def list_names(_):
+        files, base = pyarrow.fs.FileSystem.from_uri(address)
+        found = files.get_file_info(pyarrow.fs.FileSelector(base, recursive=True))
+        names = [info.path[len(base) + 1 :] for info in found if info.is_file]
+        yield from pa.table({"file_name": pa.array(names, "string")}).to_batches(_LISTED_PER_BATCH)
+
+    return spark.range(1, numPartitions=1).mapInArrow(list_names, "file_name string")
+
+
+def _with_content(names: DataFrame, root: Location) -> DataFrame:
+    address = _arrow_address(root)
+
+    def read(batches):
+        files, base = pyarrow.fs.FileSystem.from_uri(address)
+        for batch in batches:
+            for name in batch["file_name"].to_pylist():
+                with files.open_input_file(f"{base}/{name}") as stream:
+                    data = stream.read()
+                row = {"file_name": name, "length": len(data), "content": data}
+                yield pa.RecordBatch.from_pylist([row])
+
+    schema = "file_name string, length bigint, content binary"
+    tasks = names.sparkSession.sparkContext.defaultParallelism
+    return materialize(names, "overlooked").repartition(tasks, "file_name").mapInArrow(read, schema)
+
+
+def _arrow_address(location: Location) -> str:
+    return re.sub(r"^s3[an]:", "s3:", str(location).removeprefix("file:"))

@@ -1,16 +1,24 @@
 """Many XLSX workbooks as one typed table.
 
-:func:`sheet_rows` lists the raw cells of each first sheet. :func:`infer_columns` and
-:func:`with_typed_columns` interpret them with ordinary Spark expressions.
+:func:`sheet_rows` lists the raw cells of one sheet of each. :func:`infer_columns` and
+:func:`with_typed_columns` interpret them with ordinary Spark expressions. :func:`sheet_cells` is
+for workbooks whose layout is not known at all.
 """
 
-from collections.abc import Mapping
+import functools
+import itertools
+from collections.abc import Callable, Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.columns import column, columns
-from tallyhouse.functions.dates import SECONDS_PER_DAY, SECONDS_PER_HOUR
+from tallyhouse.functions.columns import columns
+from tallyhouse.functions.dates import (
+    SECONDS_PER_DAY,
+    SECONDS_PER_HOUR,
+    timestamp_seconds,
+    wall_clock_timestamp,
+)
 from tallyhouse.sources import decoding
 from tallyhouse.sources.archives import unpack
 from tallyhouse.sources.workspace import materialize
@@ -18,6 +26,8 @@ from tallyhouse.tuning import barrier, deal_out
 
 # The most columns that a sheet can have.
 MAX_COLUMNS = 16_384
+# A workbook travels as one value, and a value of a Spark row holds less than 2 GiB.
+MAX_WORKBOOK_BYTES = 2**31 - 2**27
 
 # Day serials of the 1900 date system: its 29 February 1900, a day that never was; 1 January 1970;
 # 31 December 9999; and 1 January 1904, which is day 0 of the 1904 system.
@@ -27,43 +37,84 @@ _LAST_DAY = 2_958_465
 _START_OF_1904 = 1_462
 
 
-def zipped_workbooks(archives: DataFrame) -> DataFrame:
-    """The ``*.xlsx`` members of archives, as member and content, spread evenly over tasks.
+def zipped_workbooks(archives: DataFrame, max_bytes: int = MAX_WORKBOOK_BYTES) -> DataFrame:
+    """The ``*.xlsx`` members of archives, as member_no, member and content, spread over tasks.
 
-    An unreadable archive stays as one row without member or content, to be reported later.
+    An unreadable archive stays as one row with only a ``reason``, to be reported later. Other
+    members may be of any size; a workbook above ``max_bytes`` fails the job rather than be lost.
     """
     origin = columns(name for name in archives.columns if name != "content")
-    members = unpack(archives, "%.xlsx").filter(F.col("status") != "empty")
-    return deal_out(members, *origin, "member_no").select(*origin, "member", "content")
+    members = unpack(archives, "%.xlsx", max_bytes).filter(F.col("status") != "empty")
+    too_large = F.raise_error(F.concat("member", F.lit(f" is larger than {max_bytes} bytes")))
+    content = F.when(F.col("chunk_no") > 0, too_large).otherwise(F.col("content")).alias("content")
+    books = members.select(*origin, "member_no", "member", content, "reason")
+    return deal_out(books, *origin, "member_no")
 
 
-def sheet_rows(files: DataFrame) -> DataFrame:
-    """The rows holding any value in the first sheet, in tab order, of each row's ``content``.
+def sheet_rows(files: DataFrame, sheet: int | str = 0) -> DataFrame:
+    """The rows holding any value in one sheet of each row's ``content``.
 
-    Adds row_type ('header', 'data' or 'unreadable'), sheet_row, date1904 and cells, a map from
-    column name to kind and raw value. Formulas give their saved value.
+    ``sheet`` is a name, or a position in tab order from 0. Adds row_type ('header', 'data' or
+    'unreadable'), sheet_row, date1904, cells (a map from column name to kind and raw value) and the
+    reason why a workbook is unreadable. Formulas give their saved value.
     """
-    return decoding.expand_files(files, decoding.first_sheet, decoding.SHEET_FIELDS)
+    decode = functools.partial(decoding.named_rows, sheet=sheet)
+    return _decoded(files, decode, decoding.SHEET_FIELDS)
+
+
+def sheet_cells(files: DataFrame, sheet: int | str | None = None) -> DataFrame:
+    """One typed row per non-empty cell below row 1, of one ``sheet`` or of all.
+
+    Adds sheet_no, sheet_name, sheet_row and column_no, all from 1, the ``header`` in row 1, and a
+    ``kind`` that says which value is set: text_value for 'text', 'error' and 'boolean',
+    number_value for 'number' and 'time' (a fraction of a day), datetime_value for 'datetime'. An
+    unreadable workbook gives one row with only a ``reason``.
+    """
+    decode = functools.partial(decoding.placed_rows, sheet=sheet)
+    rows = _decoded(files, decode, decoding.CELL_FIELDS)
+    cells = rows.withColumn("cell", F.explode_outer("cells")).drop("cells")
+    cells = barrier(cells.withColumn("moment", _stored_value(F.col("cell"), "timestamp")))
+    kind, value = F.col("cell.kind"), F.col("cell.value")
+    is_date = kind.isin("date", "iso_date")
+    truth = F.when(kind == "boolean", value.isin("1", "true").cast("string"))
+    return cells.select(
+        *columns(rows.drop("date1904", "cells", "reason").columns),
+        "cell.column_no",
+        "cell.header",
+        F.when(is_date, "datetime").otherwise(kind).alias("kind"),
+        truth.when(kind.isin("text", "error"), value).alias("text_value"),
+        F.when(kind.isin("number", "time"), value.try_cast("double")).alias("number_value"),
+        F.when(is_date, _timestamp_of(F.col("moment"))).alias("datetime_value"),
+        "reason",
+    )
 
 
 def with_typed_columns(rows: DataFrame, types: Mapping[str, str]) -> DataFrame:
-    """Replace the cells of :func:`sheet_rows` with the named columns.
+    """Replace date1904 and the cells of :func:`sheet_rows` with the named columns.
 
-    A type is 'string', 'bigint', 'date', 'time' (which gives ``HH:mm:ss`` text) or a Spark type
-    with fractions. Absent, empty and error cells, and cells of the wrong kind, give null.
+    A type is 'string', 'bigint', 'date', 'timestamp' (without zone, to the second), 'time' (which
+    gives ``HH:mm:ss`` text) or a Spark type with fractions. Absent, empty and error cells, and
+    cells of the wrong kind, give null. A name that is taken, in any case, gets a suffix: ``_2``.
     """
-    cells = {name: F.col("cells")[name] for name in types}
-    stored = {name: _stored_value(column(name), kind) for name, kind in types.items()}
-    convert = {"date": _date_of_serial, "time": _time_of_fraction}
-    calendar = {n: convert[kind](column(n)) for n, kind in types.items() if kind in convert}
-    return barrier(rows.withColumns(cells).withColumns(stored).drop("cells")).withColumns(calendar)
+    others = [name for name in rows.columns if name not in ("date1904", "cells")]
+    kinds = {f"_cell_{n}": kind for n, kind in enumerate(types.values())}
+    cells = rows.withColumns({at: F.col("cells")[name] for at, name in zip(kinds, types)})
+    stored = cells.withColumns({at: _stored_value(F.col(at), kind) for at, kind in kinds.items()})
+    convert = {"date": _date_of, "timestamp": _timestamp_of, "time": _time_of_fraction}
+    values = [convert[kind](F.col(at)) if kind in convert else at for at, kind in kinds.items()]
+    typed = barrier(stored.drop("cells")).select(*columns(others), *values)
+    return typed.toDF(*_unique([*others, *types]))
 
 
 def infer_columns(rows: DataFrame) -> DataFrame:
     """Count the cells under each header of :func:`sheet_rows` by kind, and infer its type."""
     kind, number = F.col("cell.kind"), F.col("cell.value").try_cast("double")
     cells = rows.select(F.explode("cells").alias("column_name", "cell")).withColumn(
-        "kind", F.when(kind != "number", kind).when(number % 1 == 0, "whole").otherwise("fraction")
+        "kind",
+        F.when(kind == "number", F.when(number % 1 == 0, "whole").otherwise("fraction"))
+        .when(kind == "iso_date", "date")
+        .when(kind.isin("error", "boolean"), "other")
+        .otherwise(kind),
     )
     counts = cells.groupBy("column_name").agg(
         F.count_if(F.col("kind") == "header").alias("workbooks"),
@@ -83,32 +134,65 @@ def infer_columns(rows: DataFrame) -> DataFrame:
     )
 
 
-def xlsx_load(files: DataFrame, types: Mapping[str, str] | None = None) -> DataFrame:
-    """The data rows of all readable workbooks, after the other columns of ``files``.
+def xlsx_load(
+    files: DataFrame, types: Mapping[str, str] | None = None, sheet: int | str = 0
+) -> DataFrame:
+    """The data rows of one sheet of all readable workbooks, after the other columns of ``files``.
 
     Without ``types``, the columns and their types are inferred from every cell, in name order.
     """
-    origin = columns(name for name in files.columns if name != "content")
-    rows = sheet_rows(files)
+    rows = sheet_rows(files, sheet)
     if types is None:
         rows = materialize(rows, "sheets")
         found = infer_columns(rows).orderBy("column_name").take(MAX_COLUMNS + 1)
         if len(found) > MAX_COLUMNS:
             raise ValueError(f"The workbooks have over {MAX_COLUMNS} headers; name the columns.")
         types = {row.column_name: row.inferred_type for row in found}
-    data = with_typed_columns(rows.filter(F.col("row_type") == "data"), types)
-    return data.select(*origin, "sheet_row", *columns(types))
+    data = rows.filter(F.col("row_type") == "data")
+    return with_typed_columns(data.drop("row_type", "reason"), types)
+
+
+def _decoded(files: DataFrame, decode: Callable, fields: str) -> DataFrame:
+    """Decode the files. One that already has a ``reason`` for being unreadable keeps it."""
+    if "reason" not in files.columns:
+        return decoding.expand_files(files, decode, fields)
+    rows = decoding.expand_files(files.withColumnRenamed("reason", "_reason"), decode, fields)
+    return rows.withColumn("reason", F.coalesce("_reason", "reason")).drop("_reason")
+
+
+def _unique(names: Iterable[str]) -> list[str]:
+    taken = {}
+    for name in names:
+        variants = itertools.chain([name], (f"{name}_{n}" for n in itertools.count(2)))
+        free = next(variant for variant in variants if variant.lower() not in taken)
+        taken[free.lower()] = free
+    return list(taken.values())
 
 
 def _stored_value(cell: Column, data_type: str) -> Column:
+    """The cell's value. A point in time is a struct of which ``serial`` or ``iso`` is set."""
     if data_type == "string":
         return F.when(cell["kind"] == "text", cell["value"])
     digits = F.when(cell["kind"].isin("number", "date", "time"), cell["value"])
+    number = digits.try_cast("double")
     if data_type == "bigint":
-        number = digits.try_cast("double")
         whole = F.when(number % 1 == 0, number.try_cast("bigint"))
         return F.coalesce(digits.try_cast("bigint"), whole)
-    return digits.try_cast("double" if data_type in ("date", "time") else data_type)
+    if data_type in ("date", "timestamp"):
+        iso = F.when(cell["kind"] == "iso_date", cell["value"]).try_cast("timestamp_ntz")
+        return F.struct(number.alias("serial"), iso.alias("iso"))
+    return number if data_type == "time" else digits.try_cast(data_type)
+
+
+def _date_of(stored: Column) -> Column:
+    return F.coalesce(_date_of_serial(stored["serial"]), stored["iso"].cast("date"))
+
+
+def _timestamp_of(stored: Column) -> Column:
+    midnight = F.unix_date(_date_of_serial(stored["serial"])).cast("bigint") * SECONDS_PER_DAY
+    counted = midnight + F.floor(stored["serial"] % 1 * SECONDS_PER_DAY + 0.5)
+    written = timestamp_seconds(stored["iso"] + F.expr("INTERVAL 0.5 SECOND"))
+    return wall_clock_timestamp(F.coalesce(counted, written))
 
 
 def _date_of_serial(serial: Column) -> Column:
@@ -122,6 +206,7 @@ def _date_of_serial(serial: Column) -> Column:
 
 
 def _time_of_fraction(fraction: Column) -> Column:
+    """The nearest second on a clock, so the last half second of a day shows as 00:00:00."""
     within_day = F.when((fraction >= 0) & (fraction < 1), fraction)
     seconds = F.floor(within_day * SECONDS_PER_DAY + 0.5) % SECONDS_PER_DAY
     parts = (F.floor(seconds / SECONDS_PER_HOUR), F.floor(seconds / 60) % 60, seconds % 60)

@@ -71,11 +71,13 @@ _LINE_VALUES = {
     "received_at": [datetime.datetime(2024, 7, 1), datetime.datetime(2024, 1, 1, 23, 59), NOON],
 }
 
+_TYPED_IDS = ["hot_l", "plan_m", " Crème_S ", "HOTT_L", "hot-l", "palin_m", "h"]
+_TYPED_IDS += ["note " * 99, "", None]
 _BAD_FIELDS = ["120,000", "$5", " 7 ", "+7", "2.5", "1e3", "99999999999", 'say "hi"', "NULL", "\\N"]
 
 
 def tables() -> dict[str, list[dict]]:
-    """All six input tables, the same on every call."""
+    """All input tables, the same on every call."""
     rng = random.Random(7)
     sales = _sales(rng)
     return {
@@ -90,6 +92,10 @@ def tables() -> dict[str, list[dict]]:
             {"pizza_id": "creme_s"},
             {"pizza_id": "unsold", "pizza_name": "Unsold"},
         ],
+        "phone_order_lines": [
+            {"entry_id": n, "pizza_id": typed, "quantity": n % 3 or None}
+            for n, typed in enumerate(_TYPED_IDS * 2)
+        ],
     }
 
 

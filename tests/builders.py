@@ -41,6 +41,7 @@ SCHEMAS = {
         ("zip_bytes", pa.binary()),
     ],
     "pizza_menu": [*_PIZZA, ("pizza_size", _TEXT), ("unit_price", _MONEY)],
+    "phone_order_lines": [("entry_id", _ID), ("pizza_id", _TEXT), ("quantity", _ID)],
 }
 
 NOON = datetime.datetime(2024, 7, 1, 12)

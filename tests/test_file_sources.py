@@ -11,10 +11,11 @@ from xml.dom import minidom
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import SparkRuntimeException
 from pyspark.sql.types import StructType
 
 from tallyhouse.plans.orders import loading, queries
-from tallyhouse.sources import archives, delimited, folders, workbooks
+from tallyhouse.sources import archives, decoding, delimited, folders, workbooks
 from tests.builders import archive, styled, workbook
 from tests.compare import assert_same_rows, rows
 
@@ -74,19 +75,63 @@ def test_bulk_csv_load_takes_reader_options(spark, tmp_path):
     assert rows(loaded) == [(None, None), ("1", "x;'y")]
 
 
+@pytest.mark.parametrize("piece_lines", [1, 3])
+def test_odd_endings_and_open_quotes_read_alike_in_pieces(spark, tmp_path, piece_lines):
+    files = {
+        "h\n1,a\r\n2,b\r": [("1", "a", None), ("2", "b", None)],
+        "h\n1\n\r": [("1", None, None)],
+        'h\n2,"open': [("2", '"open', None)],
+        'h\n"a\nb"\n2,"open' + "\nx" * 5: [("a\nb", None, None), ("2", '"open', None)]
+        + [("x", None, None)] * 5,
+    }
+    for number, text in enumerate(files):
+        (tmp_path / f"{number}.csv").write_bytes(text.encode())
+    expected = [
+        (number, f"{number}.csv", record_no, *record)
+        for number, records in enumerate(files.values())
+        for record_no, record in enumerate(records, 1)
+    ]
+    for limit in (0, 1000):
+        found = delimited.read_csv_records(spark, str(tmp_path), "abc", limit, piece_lines)
+        assert rows(found) == expected
+
+
 def test_files_come_back_as_written(spark, table, tmp_path):
     folder = tmp_path / "in box"
-    files = table("id int, body binary", [(-1, b"\x00\xff"), (12, b"text"), (3, None)])
-    folders.write_files(files, str(folder), "id", "body", "csv")
-    (folder / "7 nested").mkdir()
-    (folder / "7 nested" / "north.CSV").write_bytes(b"more")
-    (folder / "5.txt").write_bytes(b"other kind")
-    assert rows(folders.read_files(spark, str(folder), "csv").drop("path", "length")) == [
+    written = [
+        (None, ".hidden/_4.csv", b"unlisted"),
         (None, "7 nested/north.CSV", b"more"),
         (-1, "-1.csv", b"\x00\xff"),
-        (3, "3.csv", b"\n"),
+        (3, "3.csv", b""),
         (12, "12.csv", b"text"),
     ]
+    files = table("name string, body binary", [(name, body or None) for _, name, body in written])
+    folders.write_files(files, str(folder), "name", "body")
+    (folder / "5.txt").write_bytes(b"other kind")
+    assert rows(folders.read_files(spark, str(folder), "csv").drop("uri", "length")) == written
+
+
+def test_a_large_member_comes_in_chunks_and_spoils_nothing(table, monkeypatch):
+    monkeypatch.setattr(decoding, "HELD_BYTES", 100)
+    book, log = workbook([["n"], [1]]), random.Random(1).randbytes(25_000)
+    uploads = table("content binary", [(archive({"a.xlsx": book, "big.log": log}),)])
+    chunks = rows(archives.unpack(uploads, "%.log", 10_000).select("chunk_no", "content", "sha256"))
+    assert b"".join(content for _, content, _ in chunks) == log
+    assert [digest for *_, digest in chunks] == [None, None, hashlib.sha256(log).hexdigest()]
+
+    books = workbooks.zipped_workbooks(uploads, max_bytes=10_000)
+    loaded = workbooks.xlsx_load(books, {"n": "bigint"})
+    assert rows(loaded.select("member", "n")) == [("a.xlsx", 1)]
+    with pytest.raises(SparkRuntimeException, match="a.xlsx is larger"):
+        workbooks.zipped_workbooks(uploads, max_bytes=100).collect()
+
+
+def test_a_sheet_too_long_to_hold_is_still_all_or_nothing(table, monkeypatch):
+    monkeypatch.setattr(decoding, "HELD_CELLS", 5)
+    sound = '<row><c t="str"><v>n</v></c></row>' + "<row><c><v>1</v></c></row>" * 20
+    books = table("id int, content binary", [(1, workbook(sound)), (2, workbook(sound + "<row>"))])
+    found = workbooks.sheet_rows(books).groupBy("id", "row_type").count()
+    assert rows(found) == [(1, "data", 20), (1, "header", 1), (2, "unreadable", 1)]
 
 
 def test_members_of_sound_and_damaged_archives(spark, table, database):
@@ -147,7 +192,7 @@ def test_date_cells(load, date1904, days):
 
 def test_time_cells(load):
     times = {0: "00:00:00", 0.460983796296296: "11:03:49", 2.31481481481481e-05: "00:00:02"}
-    times |= {0.99999: "23:59:59", -0.1: None, 1.5: None}
+    times |= {0.99999: "23:59:59", 0.999999: "00:00:00", -0.1: None, 1.5: None}
     book = workbook([["t"], *[[styled(2, fraction)] for fraction in times]])
     assert [time for _, time in rows(load(book, {"t": "time"}))] == list(times.values())
 
@@ -181,6 +226,72 @@ def test_types_are_inferred_from_the_commonest_kind(table, load):
     assert rows(load(book))[0] == (2, 1.5, "12:00:00", 1, datetime.date(2024, 1, 1), "a", None)
 
 
+def test_headers_may_clash_with_each_other_and_with_anything_else(table):
+    first = workbook([["quantity", "cells", "member", "date1904"], [1, 2, 3, styled(1, 45292)]])
+    second = workbook([["Quantity"], [4]])
+    books = table("member string, content binary", [("a", first), ("b", second)])
+    loaded = workbooks.xlsx_load(books)
+    assert loaded.columns[2:] == ["Quantity", "cells", "date1904", "member_2", "quantity_2"]
+    assert rows(loaded) == [
+        ("a", 2, None, 2, datetime.date(2024, 1, 1), 3, 1),
+        ("b", 2, 4, None, None, None, None),
+    ]
+
+
+def test_a_sheet_is_chosen_by_name_or_position(table):
+    book = table("content binary", [(workbook([["order_id"], [1]]),)])
+    for sheet, expected in {"Orders": [(2, 1)], 1: [(2, 999)], "Absent": []}.items():
+        assert rows(workbooks.xlsx_load(book, {"order_id": "bigint"}, sheet)) == expected
+
+
+def test_dates_keep_their_time_of_day(load):
+    cells = [styled(3, 45292.75), styled(3, 45292.999999)]
+    cells.append(('t="d"', "<v>2024-01-01T02:30:00.6</v>"))
+    book = workbook([["d", "t"], *[[cell, cell] for cell in cells]])
+    assert [(str(d), str(t)) for _, d, t in rows(load(book, {"d": "date", "t": "timestamp"}))] == [
+        ("2024-01-01", "2024-01-01 18:00:00"),
+        ("2024-01-01", "2024-01-02 00:00:00"),
+        ("2024-01-01", "2024-01-01 02:30:01"),
+    ]
+
+
+def test_all_sheets_as_typed_cells(table, database):
+    cells = [" x", 0.1, styled(3, 1.5), styled(2, 0.25)]
+    cells += [('t="b"', "<v>0</v>"), ('t="e"', "<v>#N/A</v>")]
+    members = {"note": "", "a.xlsx": workbook([["h", "h", 5], cells], date1904=True), "b.xlsx": ""}
+    uploads = [(1, "a.zip", archive(members)), (2, "b.zip", None)]
+    uploads = table("archive_id bigint, archive_name string, content binary", uploads)
+    orders, noon = (1, 2, 1, "Orders", 2), datetime.datetime(1904, 1, 2, 12)
+    assert rows(loading.load_cell_table(uploads, database)) == [
+        (*orders, 1, "h", "text", " x", None, None),
+        (*orders, 2, "h", "number", None, 0.1, None),
+        (*orders, 3, None, "datetime", None, None, noon),
+        (*orders, 4, None, "time", None, 0.25, None),
+        (*orders, 5, None, "boolean", "false", None, None),
+        (*orders, 6, None, "error", "#N/A", None, None),
+        (1, 2, 2, "Draft", 2, 1, "order_id", "number", None, 999.0, None),
+    ]
+
+
+def test_every_file_of_a_mixed_folder_is_accounted_for(spark, tmp_path, database):
+    book = workbook([["quantity", "total_price"], [2, 7.5], [None, 1]])
+    zipped = archive({"a.xlsx": book, "blank.xlsx": workbook([]), "bad.xlsx": ""})
+    files = {
+        ".loose.XLSX": (book, "workbook", "ok", 1, 0, 2, 2, 8.5),
+        "_in/3.zip": (zipped, "archive", "ok", 2, 1, 2, 2, 8.5),
+        "bad.xlsx": (b"lock", "workbook", "unreadable", 0, 1, 0, 0, 0),
+        "empty.zip": (b"", "archive", "unreadable", 0, 0, 0, 0, 0),
+        "no members.zip": (archive({}), "archive", "ok", 0, 0, 0, 0, 0),
+        "notes": (b"skip", "other", "ignored", 0, 0, 0, 0, 0),
+    }
+    (tmp_path / "_in").mkdir()
+    for name, (content, *_) in files.items():
+        (tmp_path / name).write_bytes(content)
+    report = loading.load_upload_folder(spark, str(tmp_path), database)
+    expected = [(name, len(content), *rest) for name, (content, *rest) in files.items()]
+    assert rows(report.drop("reason")) == expected
+
+
 def test_unreadable_uploads_are_reported_and_a_rerun_replaces_all(spark, tmp_path, database):
     good = workbook([["quantity", "order_id"], [2, 1], [2, 1]])
     cut_short = workbook('<row><c t="str"><v>order_id</v></c></row><row><c><v>1</v></c></row><row>')
@@ -192,11 +303,13 @@ def test_unreadable_uploads_are_reported_and_a_rerun_replaces_all(spark, tmp_pat
         ("a/x.XLSX", 2, 1, 2),
         ("a/x.XLSX", 3, 1, 2),
     ]
-    assert rows(result.unreadable) == [
+    assert rows(result.unreadable.drop("reason")) == [
         (1, "1.zip", "cut.xlsx", "unreadable_workbook"),
         (1, "1.zip", "~$x.xlsx", "unreadable_workbook"),
         (2, "2.zip", None, "unreadable_archive"),
     ]
+    reasons = [reason.partition(":")[0] for *_, reason in rows(result.unreadable)]
+    assert reasons == ["ParseError", "BadZipFile", "BadZipFile"]
 
     for name in ("1.zip", "2.zip"):
         (tmp_path / name).write_bytes(archive({"x.xlsx": good}))

@@ -4,7 +4,7 @@ from decimal import Decimal
 
 import pytest
 
-from tallyhouse.plans.orders import capacity, quality, queries, report
+from tallyhouse.plans.orders import capacity, cleaning, menu, quality, queries, report
 from tallyhouse.plans.orders.queries_sql import SALES_REPORT
 from tallyhouse.plans.orders.refresh import DailySales
 from tests.builders import frame, line
@@ -100,3 +100,44 @@ def test_estimated_orders_are_within_five_percent(spark, request, data):
     expected = {row[:3]: pytest.approx(row[3], rel=0.05, abs=2) for row in exact.fetchall()}
     found = queries.approx_monthly_orders(spark, data_dir).collect()
     assert len(found) == len(expected) and {row[:3]: row[3] for row in found} == expected
+
+
+def test_a_misspelled_id_is_matched_only_if_one_entry_is_closest(spark):
+    pizzas = [{"pizza_id": name} for name in ("lantern_red_s", "lantern_red_m")]
+    expected = dict.fromkeys(["latern_red_s", " Lántern_Red_S", "lantern-red_s"], "lantern_red_s")
+    expected |= dict.fromkeys(["lantern_red_", "lantern_red_x", "ltern_red_s"])
+    lines = frame(spark, "order_lines", [line(1, pizza_id=typed) for typed in expected])
+    found = quality.off_menu_ids(lines, frame(spark, "pizza_menu", pizzas))
+    assert dict(found.select("pizza_id", "menu_id").collect()) == expected
+
+
+def test_lines_are_mended_from_their_order_and_the_menu(spark, database):
+    lines = [
+        line(1, "2024-03-01 noon", shop_id=None, quantity=2**62, total_price=None),
+        line(2, order_id=1, shop_id=7, pizza_id="PLAN_M", quantity=3, total_price=None),
+        *[line(3, order_id=None, shop_id=None, pizza_id="", pizza_name="Own")] * 2,
+    ]
+    pizzas = frame(spark, "pizza_menu", [{"pizza_id": "plain_m", "unit_price": Decimal("9.50")}])
+    result = cleaning.run_cleaning(frame(spark, "order_lines", lines), pizzas, database)
+    shown = ["line_id", "shop_id", "order_time", "total_price", "copies", "repaired"]
+    assert rows(result.lines.select(shown)) == [
+        (1, 7, "12:00:00", None, 1, ["shop_id", "order_time"]),
+        (2, 7, "12:00:00", Decimal("28.50"), 1, ["pizza_id", "total_price"]),
+        (3, None, "12:00:00", 10, 2, ["pizza_id"]),
+    ]
+    lacking = {name for name, count in result.gaps.collect() if count}
+    assert lacking == {"order_id", "shop_id", "pizza_id", "total_price"}
+
+
+def test_the_rollup_counts_an_order_once_at_every_level(spark):
+    lines = [line(1), line(2, order_id=1, pizza_id="plain_l", quantity=2)]
+    lines.append(line(3, pizza_id="plain_l"))
+    rollup = menu.category_rollup(frame(spark, "order_lines", lines))
+    shown = ["pizza_category", "pizza_name", "pizza_id", "units", "revenue", "orders"]
+    assert rows(rollup.select(shown)) == [
+        (None, None, None, 4, 30, 2),
+        ("Classic", None, None, 4, 30, 2),
+        ("Classic", "Plain", None, 4, 30, 2),
+        ("Classic", "Plain", "plain_l", 3, 20, 2),
+        ("Classic", "Plain", "plain_m", 1, 10, 1),
+    ]

@@ -5,6 +5,7 @@ import re
 import pytest
 
 from tallyhouse.cli import available_jobs
+from tallyhouse.operators import joins
 
 
 @pytest.fixture
@@ -35,8 +36,21 @@ def test_cleaning_limits_copies_before_the_shuffle_and_has_no_window_by_parcel(p
     assert re.search(r"windowspecdefinition\([^)]*saleprice", window)
 
 
-def test_a_csv_record_is_parsed_once(plan):
-    assert plan("accepted_records").count("from_csv(") == 1
+def test_csv_records_are_parsed_once_and_shuffled_once(plan):
+    text = plan("accepted_records")
+    assert text.count("regexp_extract_all(concat(,, _record") == 1
+    assert len(steps(text, "Exchange")) == 1
+
+
+def test_the_fill_of_a_huge_table_sorts_only_the_donors_that_it_needs(plan, monkeypatch):
+    monkeypatch.setattr(joins, "is_small", lambda df, rows: False)
+    text = plan("address_fill")
+    assert any("min(isnotnull" in step for step in steps(text, "HashAggregate"))
+    assert all("struct(_donor" in step for step in steps(text, "SortAggregate") if "min" in step)
+
+
+def test_the_cleaning_checks_work_from_one_stored_summary(plan):
+    assert "property_sales" not in plan("property_cleaning_checks")
 
 
 def test_scans_are_pruned_and_filters_pushed_down(plan):

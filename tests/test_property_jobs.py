@@ -6,9 +6,19 @@ import math
 import pytest
 
 from tallyhouse.functions.matching import collated, exact, folded
-from tallyhouse.plans.property import addresses, cleaning, loading, maintenance, queries
+from tallyhouse.plans.property import (
+    addresses,
+    cleaning,
+    history,
+    loading,
+    maintenance,
+    market,
+    origins,
+    queries,
+)
 from tallyhouse.plans.property.schema import MEASURES
-from tests.builders import change, frame, sale
+from tallyhouse.sources.workspace import materialize
+from tests.builders import change, frame, sale, write_tables
 from tests.compare import duck, rows
 
 SALES = [
@@ -61,7 +71,9 @@ def test_cleaning_stores_tables_and_reports_findings(spark, raw, database):
     ]
 
 
-@pytest.mark.parametrize(("match", "spared"), [(folded, []), (collated(), []), (exact, [8])])
+@pytest.mark.parametrize(
+    ("match", "spared"), [(folded, []), (collated("UNICODE_CI"), [8]), (exact, [8])]
+)
 def test_the_match_decides_what_is_a_duplicate(raw, match, spared):
     assert ids(cleaning.clean_sales(raw, match)) == [1, 3, 4, 5, 7, *spared, 9]
 
@@ -144,6 +156,7 @@ def test_addresses_are_taken_apart_whatever_their_commas(table):
         "P.O. Box 9, ALTON, ZQ": "|PO BOX 9||ALTON|ZQ||",
         "OLD MILL": "|OLD MILL|||||",
         None: "||||||",
+        f"1 {'LONG ' * 40}Street, Alton": f"1|{'LONG ' * 40}ST||ALTON|||",
     }
     parsed = addresses.parse_addresses(table("raw string", [(text,) for text in expected]), "raw")
     found = {text: "|".join(part or "" for part in parts) for text, *parts in parsed.collect()}
@@ -204,3 +217,103 @@ def test_the_sample_takes_whole_rows_from_every_land_use(spark, awkward_dir):
     for use in {row.landuse for row in sales}:
         size = sum(row.landuse == use for row in sales)
         assert [row.stratum_rows for row in sample if row.landuse == use] == [size] * min(size, 50)
+
+
+def test_copies_in_other_scripts_are_duplicates(spark, database):
+    spellings = [("آب", "ا\u0653ب"), ("שָׁלוֹם", "שלום"), ("ᾳ", "α"), ("№ 5", "No 5"), ("カ", "か")]
+    sales = [
+        sale(10 * pair + n, propertyaddress=address)
+        for pair, both in enumerate(spellings)
+        for n, address in enumerate(both)
+    ]
+    clean = cleaning.run_cleaning(frame(spark, "property_sales", sales), database).table
+    assert ids(clean) == [0, 10, 20, 30, 40]
+
+
+def test_every_delivery_is_loaded_and_accounted_for(spark, tmp_path):
+    for name, text in {"1.csv": "h\n1,A", "2.csv": "", "_north.csv": "h\n2,A\n1,B"}.items():
+        (tmp_path / name).write_text(text)
+    summary = loading.load_summary(spark, str(tmp_path)).select("file_name", "loaded", "repeated")
+    assert rows(summary) == [("1.csv", 1, 0), ("2.csv", 0, 0), ("_north.csv", 1, 1)]
+
+
+@pytest.fixture
+def cleaned(spark):
+    return lambda *sales: materialize(cleaning.standardize(frame(spark, "property_sales", sales)))
+
+
+def test_city_prices_by_hand(cleaned):
+    clean = cleaned(
+        sale(1, saleprice=100, soldasvacant="y"),
+        sale(2, saleprice=300, propertyaddress="2 ELM RD,älton"),
+        sale(3, saleprice=300, saledate="May 1, 2020"),
+        sale(4, saleprice=-5),
+        sale(5, propertyaddress="NO CITY"),
+    )
+    assert rows(market.city_prices(clean)) == [
+        ("ALTON", 2019, 2, 400, 200.0, 0.5, None),
+        ("ALTON", 2020, 1, 300, 300.0, 0.0, 0.5),
+    ]
+
+
+def test_deed_prices_are_shared_out_by_hand(cleaned):
+    deeds = [("A", "D1", 100), ("B", "d1", 300), ("A", "D2", 100), ("B", "D2", None)]
+    deeds += [("A", "D3", 1), ("a", "D3", 1)]
+    sales = [sale(n, p, legalreference=d, totalvalue=v) for n, (p, d, v) in enumerate(deeds)]
+    assert rows(market.deed_allocations(cleaned(*sales))) == [
+        (0, 0, 2, 1000, 250.0),
+        (1, 0, 2, 1000, 750.0),
+        (2, 2, 2, 1000, 500.0),
+        (3, 2, 2, 1000, 500.0),
+    ]
+
+
+def test_absentee_owners_by_hand(cleaned):
+    clean = cleaned(
+        sale(1, "A", owneraddress="1 oak st,alton,ZQ", saledate="May 1, 2020"),
+        sale(2, "A", owneraddress="9 FAR RD, BRILL, ZQ"),
+        sale(3, "B", owneraddress="9 FAR RD, BRILL, ZQ"),
+        sale(4, "C", owneraddress="2 ELM RD, ALTON, ZQ"),
+        sale(5, "D"),
+    )
+    (city,) = market.absentee_owners(clean).collect()
+    assert city == ("ALTON", 4, 1, 1, 1, 1, pytest.approx(2 / 3))
+
+
+def test_price_outliers_by_hand(cleaned):
+    prices = [99, 100, 10_000, 10_001] + [1000] * market.OUTLIER_MIN_SALES
+    sales = [sale(n, landuse="HOUSE", saleprice=price) for n, price in enumerate(prices)]
+    assert rows(market.price_outliers(cleaned(*sales, sale(-1, landuse="RARE", saleprice=1)))) == [
+        (0, "HOUSE", 2019, 99, 1000.0, 1000.0, "low"),
+        (3, "HOUSE", 2019, 10_001, 1000.0, 1000.0, "high"),
+    ]
+
+
+def test_address_conflicts_by_hand(spark, tmp_path):
+    written = ["", "9 ELM RD", "1 Oak St", "1 OAK ST"]
+    sales = [sale(n, propertyaddress=address) for n, address in enumerate(written)]
+    folder = write_tables(tmp_path, property_sales=[*sales, sale(8, "B"), sale(9, "B")])
+    assert rows(queries.parcel_address_conflicts(spark, folder)) == [
+        (1, "A", "9 ELM RD", 2, 1, "1 Oak St", 2, False)
+    ]
+
+
+def test_the_history_gives_the_sales_after_any_change(spark, database):
+    changes = [change(1, sale(1)), change(2, sale(1, "a")), change(3, sale(1), withdrawn=True)]
+    changes += [change(4, sale(2), withdrawn=True), change(5, sale(1, "a")), changes[1]]
+    raw = frame(spark, "property_sales", [sale(1)])
+    stored = history.store_history(raw, frame(spark, "property_changes", changes), database)
+    assert rows(stored.select("version_no", "parcelid", "valid_from", "valid_to", "ended_by")) == [
+        (1, "A", None, 2, "correction"),
+        (2, "a", 2, 3, "withdrawal"),
+        (3, "a", 5, None, None),
+    ]
+    states = [rows(history.sales_as_of(stored, n).select("parcelid")) for n in (1, 2, 3, 5)]
+    assert states == [[("A",)], [("a",)], [], [("a",)]]
+
+
+def test_a_later_session_finds_the_stored_function(spark, raw, database):
+    origins.publish_sales(raw.limit(0), database)
+    origins.publish_sales(raw, database)
+    found = origins.buyer_origins(spark.newSession(), database)
+    assert rows(found) == [(None, None, 8, 8000), (None, "BRILL", 1, 1000)]

@@ -28,7 +28,12 @@ SIZE_DEPENDENT = """
     order_id_gaps order_line_validation order_profile order_value_quartiles owner_name_typos
     owner_networks parcel_deed_groups parcel_sale_history property_append_new property_clean
     property_cleaning_checks sale_date_repair sale_price_outliers sibling_address_pairs
-    stream_property_clean
+    stream_property_clean arrival_delays column_dependencies order_clean sale_version_history
+""".split()
+# Those of them that every run checks with the plans for huge tables.
+HEADLINE = """
+    address_fill duplicate_sales order_profile property_clean property_cleaning_checks
+    sibling_address_pairs
 """.split()
 
 
@@ -54,8 +59,10 @@ def test_on_awkward_rows(spark, awkward_dir, name):
     assert_matches_sql(JOBS[name](spark, awkward_dir), STATEMENTS[name], awkward_dir)
 
 
-@pytest.mark.thorough
-@pytest.mark.parametrize("name", SIZE_DEPENDENT)
+@pytest.mark.parametrize(
+    "name",
+    [pytest.param(n, marks=() if n in HEADLINE else pytest.mark.thorough) for n in SIZE_DEPENDENT],
+)
 def test_with_the_plans_for_huge_tables(spark, awkward_dir, as_if_huge, name):
     assert_matches_sql(JOBS[name](spark, awkward_dir), STATEMENTS[name], awkward_dir)
 
