@@ -3,18 +3,18 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.columns import column, columns
+from tallyhouse.functions.columns import columns
 
 
-def table_differences(old: DataFrame, new: DataFrame, key: str) -> DataFrame:
+def table_differences(old: DataFrame, new: DataFrame, *key: str) -> DataFrame:
     """The rows on which two tables differ, after an ``effect`` of 'insert', 'update' or 'delete'.
 
     A delete shows the old values and the others show the new ones. Nulls match.
     """
     row = F.struct(*columns(old.columns))
     before, after = F.col("_old"), F.col("_new")
-    paired = old.select(column(key), row.alias("_old")).join(
-        new.select(column(key), row.alias("_new")), key, "full"
+    paired = old.select(*columns(key), row.alias("_old")).join(
+        new.select(*columns(key), row.alias("_new")), list(key), "full"
     )
     effect = F.when(before.isNull(), "insert").when(after.isNull(), "delete").otherwise("update")
     differing = paired.filter(~before.eqNullSafe(after))

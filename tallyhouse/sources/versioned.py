@@ -55,6 +55,10 @@ class VersionedTable:
         """Whether anything has been committed."""
         return self._latest() is not None
 
+    def version(self) -> int:
+        """The number of commits so far."""
+        return (self._latest() or {"version": 0})["version"]
+
     def has_batch(self, batch_id: int | None) -> bool:
         """Whether this batch, or a later one, has been committed."""
         latest = self._latest()
@@ -77,8 +81,12 @@ class VersionedTable:
 
     def partitions(self) -> set[int]:
         """The partitions that hold rows."""
+        return set(self.folders_per_partition())
+
+    def folders_per_partition(self) -> collections.Counter[int]:
+        """Over how many writes each partition is scattered."""
         latest = self._latest()
-        return {part for part, _ in latest["parts"]} if latest else set()
+        return collections.Counter(part for part, _ in (latest["parts"] if latest else []))
 
     def partitions_of(self, df: DataFrame) -> set[int]:
         """The partitions that the rows of ``df`` belong to."""
@@ -101,7 +109,7 @@ class VersionedTable:
         if self.exists():
             df = df.select(columns(self.read([]).columns))
         self._write(df, lambda part: True, batch_id)
-        folders = collections.Counter(part for part, _ in self._latest()["parts"])
+        folders = self.folders_per_partition()
         if scattered := {part for part, count in folders.items() if count > MAX_FOLDERS}:
             self.rewrite(scattered, lambda rows: rows)
 

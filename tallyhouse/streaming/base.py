@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tallyhouse.sources.keyed import KeyedTable, ReducedTable
 from tallyhouse.sources.tables import small_table
 from tallyhouse.sources.versioned import VersionedTable
 from tallyhouse.sources.workspace import temporary_results
@@ -20,7 +21,7 @@ class TableStream(abc.ABC):
     before the batch it relies on.
     """
 
-    output: VersionedTable
+    output: VersionedTable | KeyedTable
 
     def __init__(self, spark: SparkSession, folder: str):
         self._spark = spark
@@ -54,6 +55,14 @@ class TableStream(abc.ABC):
     def _table(self, name: str, partition_by: Column | None = None) -> VersionedTable:
         return VersionedTable(self._spark, f"{self._folder}/{name}", partition_by)
 
+    def _reduced_table(
+        self, name: str, partition_by: Column, reduce: Callable[[DataFrame], DataFrame]
+    ) -> ReducedTable:
+        return ReducedTable(self._spark, f"{self._folder}/{name}", partition_by, reduce)
+
+    def _keyed_table(self, name: str, partition_by: Column, key: Sequence[str]) -> KeyedTable:
+        return KeyedTable(self._spark, f"{self._folder}/{name}", partition_by, key)
+
 
 def adding_up(keys: Sequence[str]) -> Callable[[DataFrame, DataFrame], DataFrame]:
     """A way to merge totals: per key, add every other column of a batch to the stored one."""

@@ -2,7 +2,7 @@
 
 import math
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import (
@@ -18,7 +18,7 @@ from tallyhouse.operators.ranking import top_per_group
 from tallyhouse.operators.timelines import label_runs
 from tallyhouse.plans.orders.measures import line_count, order_count, revenue, timed_lines, units
 from tallyhouse.plans.orders.menu import TOP_SELLERS
-from tallyhouse.sources.versioned import VersionedTable, id_ranges
+from tallyhouse.sources.versioned import id_ranges
 from tallyhouse.sources.workspace import materialize
 from tallyhouse.streaming.base import TableStream, adding_up
 
@@ -106,48 +106,45 @@ class BestSellersStream(TableStream):
 class RushPeriodsStream(TableStream):
     """Rushes: runs of at least five orders in one shop, with no gap above ten minutes.
 
-    A late line can extend a run or join two. Each batch therefore works out a shop's runs anew,
-    from the start of the earliest run that its lines could reach.
+    A late line can extend a run or join two. Time is cut into slots of ten minutes, within which no
+    run can end. A batch works out anew only the runs that have a slot at or next to one of its own.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.events = self._table("order_events", month_number(wall_clock_date("moment")))
-        self.runs = self._table("runs", month_number(wall_clock_date("last")))
-        self.output = self._table("rushes", month_number("ended_at"))
+        self.events = self._table("order_events", _month_of("moment"))
+        self.runs = self._keyed_table("runs", _month_of("last"), ["shop_id", "last"])
+        self.output = self._keyed_table("rushes", month_number("ended_at"), ["shop_id", "ended_at"])
 
     def apply(self, batch: DataFrame, batch_id: int | None) -> None:
         lines = timed_lines(batch.dropna(subset="order_id"))
         self.events.append(lines.groupBy("shop_id", "moment", "order_id").agg(units()), batch_id)
-        if not self.output.exists():
-            self.runs.overwrite(self._runs_of(self.events.read()), batch_id)
-            self.output.overwrite(self._rushes(self.runs.read()), batch_id)
+        if not self.runs.exists():
+            runs = materialize(self._runs_of(self.events.read()), "runs")
+            self.output.upsert(self._rushes(runs), batch_id)
+            self.runs.upsert(runs, batch_id)
             return
 
-        restarts = self._restart_points(lines)
-        months = _months_from(self.events, restarts.toDF("shop_id", "moment"))
-
-        def marked(df: DataFrame) -> DataFrame:
-            joined = lookup_join(df, restarts, ["shop_id"], "moment", "left")
-            revised = F.coalesce(F.col("moment") >= F.col("restart"), F.lit(False))
-            return joined.select(*df.columns, revised.alias("revised"))
-
-        fresh = self._runs_of(marked(self.events.read(months)).filter("revised"))
-        self.runs.rewrite(
-            months,
-            lambda stored: marked(stored).filter("NOT revised").drop("revised").union(fresh),
-            batch_id,
+        arrivals = materialize(lines.select("shop_id", _slot("moment")).distinct(), "arrivals")
+        stale = self._runs_near(arrivals)
+        slots = materialize(stale.select("shop_id", _slots_of_run(0)).union(arrivals), "slots")
+        events = self.events.read(_months(slots)).select("*", _slot("moment"))
+        nearby = lookup_join(events, slots, slots.columns, "order_id", "left_semi")
+        fresh = materialize(self._runs_of(nearby), "runs")
+        self.output.replace(self._rushes(stale), self._rushes(fresh), batch_id)
+        self.runs.replace(stale, fresh, batch_id)
+
+    def _runs_near(self, slots: DataFrame) -> DataFrame:
+        """The stored runs that come within one slot of these."""
+        earlier = slots.withColumn("slot", F.col("slot") - RUSH_GAP_SECONDS)
+        first = min(_months(earlier), default=math.inf)
+        shops = slots.select("shop_id").distinct()
+        runs = self.runs.read(
+            {month for month in self.runs.partitions() if month >= first},
+            lambda stored: lookup_join(stored, shops, ["shop_id"], "last", "left_semi"),
         )
-        self.output.rewrite(months, lambda stored: self._rushes(self.runs.read(months)), batch_id)
-
-    def _restart_points(self, lines: DataFrame) -> DataFrame:
-        """Per shop in the batch, the ``restart`` before which none of its runs can change."""
-        reach = (F.min("moment") - RUSH_GAP_SECONDS).alias("reach")
-        shops = materialize(lines.groupBy("shop_id").agg(reach), "shops")
-        recent = self.runs.read(_months_from(self.runs, shops.toDF("shop_id", "last")))
-        reached = lookup_join(recent, shops, ["shop_id"], "moment").filter("last >= reach")
-        starts = reached.select("shop_id", "moment").union(shops).groupBy("shop_id")
-        return materialize(starts.agg(F.min("moment").alias("restart")), "restarts")
+        near = lookup_join(runs.select("*", _slots_of_run(1)), slots, slots.columns, "last")
+        return materialize(near.select(runs.columns).distinct(), "stale-runs")
 
     @staticmethod
     def _runs_of(events: DataFrame) -> DataFrame:
@@ -168,7 +165,20 @@ class RushPeriodsStream(TableStream):
         )
 
 
-def _months_from(table: VersionedTable, rows: DataFrame) -> set[int]:
-    """The table's partitions from the month of the earliest of these rows on."""
-    first = min(table.partitions_of(rows), default=math.inf)
-    return {month for month in table.partitions() if month >= first}
+def _month_of(moment: str) -> Column:
+    return month_number(wall_clock_date(moment))
+
+
+def _months(slots: DataFrame) -> set[int]:
+    return {row[0] for row in slots.select(_month_of("slot")).distinct().collect()}
+
+
+def _slot(moment: str) -> Column:
+    """The moment at which a moment's slot begins."""
+    return (F.col(moment) - F.pmod(moment, F.lit(RUSH_GAP_SECONDS))).alias("slot")
+
+
+def _slots_of_run(margin: int) -> Column:
+    """One row per slot of a run, and for ``margin`` more on either side."""
+    reach, step = margin * RUSH_GAP_SECONDS, F.lit(RUSH_GAP_SECONDS)
+    return F.explode(F.sequence(_slot("moment") - reach, _slot("last") + reach, step)).alias("slot")

@@ -5,10 +5,10 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import month_number
 from tallyhouse.operators.duplicates import dedupe_keep_first
-from tallyhouse.operators.joins import lookup_join
 from tallyhouse.plans.orders import loading
 from tallyhouse.plans.orders.measures import line_count, revenue, units
 from tallyhouse.sources.versioned import id_ranges
+from tallyhouse.sources.workbooks import zipped_workbooks
 from tallyhouse.sources.workspace import materialize
 from tallyhouse.streaming.base import TableStream, adding_up
 
@@ -28,13 +28,13 @@ class WorkbookIntakeStream(TableStream):
         firsts = digests.agg(F.min("archive_id").alias("archive_id"))
         fresh = self.digests.unseen(firsts, ["digest"])
         archives = loading.as_archives(batch.join(fresh, "archive_id", "left_semi"))
-        rows = materialize(loading.read_uploads(archives), "uploads")
+        rows = materialize(loading.read_workbooks(zipped_workbooks(archives)), "uploads")
 
-        is_line = F.col("problem").isNull()
-        lines = rows.filter(is_line).select(*loading.LINE_COLUMNS)
+        lines = rows.filter(F.col("row_type") == "data").select(*loading.LINE_COLUMNS)
+        problems = rows.dropna(subset="problem").select(*loading.UNREADABLE_COLUMNS)
         days = lines.dropna(subset="order_date").groupBy("order_date")
         self.lines.append(lines, batch_id)
-        self.unreadable.append(rows.filter(~is_line).select(*loading.UNREADABLE_COLUMNS), batch_id)
+        self.unreadable.append(problems, batch_id)
         totals = days.agg(line_count(), units(), revenue())
         self.output.merge(totals, adding_up(["order_date"]), batch_id)
         self.digests.append(fresh, batch_id)
@@ -45,12 +45,10 @@ class CurrentLinesStream(TableStream):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.output = self._table("current_lines", id_ranges("line_id"))
+        self.output = self._reduced_table("current_lines", id_ranges("line_id"), self._current)
 
     def apply(self, batch: DataFrame, batch_id: int | None) -> None:
-        self.output.merge(
-            self._current(batch), lambda stored, new: self._current(stored.union(new)), batch_id
-        )
+        self.output.append(self._current(batch), batch_id)
 
     @staticmethod
     def _current(lines: DataFrame) -> DataFrame:
@@ -63,20 +61,15 @@ class OrderTotalsStream(TableStream):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.lines = self._table("counted_lines", id_ranges("order_id"))
-        self.output = self._table("order_totals", id_ranges("order_id"))
+        self.lines = self._reduced_table("counted_lines", id_ranges("order_id"), self._counted)
+        self.output = self._keyed_table("order_totals", id_ranges("order_id"), ["order_id"])
 
     def apply(self, batch: DataFrame, batch_id: int | None) -> None:
         sent = batch.dropna(subset="order_id").withColumn("first_received", F.col("received_at"))
-        self.lines.merge(
-            self._counted(sent), lambda stored, new: self._counted(stored.union(new)), batch_id
-        )
+        self.lines.append(self._counted(sent), batch_id)
 
-        lines = self.lines.read()
-        if self.output.exists():
-            changed = materialize(sent.select("order_id").distinct(), "orders")
-            nearby = self.lines.read(self.lines.partitions_of(changed))
-            lines = lookup_join(nearby, changed, ["order_id"], "line_id", "left_semi")
+        is_first = not self.output.exists()
+        lines = self.lines.read() if is_first else self.lines.lookup(sent.select("order_id"))
         orders = lines.groupBy("order_id").agg(
             line_count(),
             units(),
@@ -84,7 +77,7 @@ class OrderTotalsStream(TableStream):
             F.min("first_received").alias("first_received"),
             F.max("received_at").alias("last_received"),
         )
-        self.output.upsert(orders, ["order_id"], batch_id)
+        self.output.upsert(orders, batch_id)
 
     @staticmethod
     def _counted(lines: DataFrame) -> DataFrame:

@@ -3,7 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.matching import folded
 from tallyhouse.operators.duplicates import dedupe_keep_first
+from tallyhouse.operators.joins import lookup_join
 from tallyhouse.plans.property import maintenance
 from tallyhouse.plans.property.cleaning import clean_sales
 from tallyhouse.plans.property.loading import accepted_sales
@@ -13,51 +15,74 @@ from tallyhouse.sources.versioned import id_ranges
 from tallyhouse.sources.workspace import materialize
 from tallyhouse.streaming.base import TableStream
 
+_INDEX_COLUMNS = ("uniqueid", "parcelid", "change_id")
+
 
 class RawSalesStream(TableStream):
     """The raw table from arriving CSV files. The lowest file_id wins, however late it comes."""
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.output = self._table("sales_raw", id_ranges("uniqueid"))
+        self.output = self._reduced_table(
+            "sales_raw",
+            id_ranges("uniqueid"),
+            lambda sales: dedupe_keep_first(sales, ["uniqueid"], ["file_id"]),
+        )
 
     def apply(self, batch: DataFrame, batch_id: int | None) -> None:
         files = batch.select("file_id", "file_name", "csv_text")
         sales = accepted_sales(csv_records(files, "csv_text", RAW_COLUMNS))
-        self.output.merge(
-            sales.select(*RAW_COLUMNS, "file_id"),
-            lambda stored, new: dedupe_keep_first(stored.union(new), ["uniqueid"], ["file_id"]),
-            batch_id,
-        )
+        self.output.append(sales.select(*RAW_COLUMNS, "file_id"), batch_id)
 
 
 class CleanSalesStream(TableStream):
     """The clean table from a stream of new, corrected and withdrawn sales.
 
-    The raw state remembers each sale's newest change, withdrawals too, so that an older change
-    which arrives later cannot undo it. Call :meth:`seed` before starting the stream.
+    The raw state and the clean table are kept in ``buckets`` by parcel, a number that must stay the
+    same for a folder. A batch reads the buckets of the parcels that it touches, cleans those
+    parcels again and writes what differs. A narrow index holds each sale's parcel and newest
+    change, withdrawals too, so that an older change which arrives later cannot undo it.
+
+    Call :meth:`seed` before starting the stream.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, buckets: int = 16):
         super().__init__(spark, folder)
-        self.state = self._table("sales_state", id_ranges("uniqueid"))
-        self.output = self._table("sales_clean", id_ranges("uniqueid"))
+        bucket = F.pmod(F.xxhash64("parcelid"), F.lit(buckets))
+        self.index = self._reduced_table("sales_index", id_ranges("uniqueid"), _newest)
+        self.state = self._keyed_table("sales_state", bucket, ["uniqueid", "parcelid"])
+        self.output = self._keyed_table("sales_clean", bucket, ["uniqueid", "parcelid"])
 
     def seed(self, raw: DataFrame) -> None:
         """Store the sales that the changes start from, unless an earlier run has done so."""
+        if not self.index.exists():
+            self.index.append(maintenance.as_unchanged(raw).select(*_INDEX_COLUMNS))
         if not self.state.exists():
-            originals = maintenance.as_unchanged(raw)
-            self.state.overwrite(originals.withColumn("withdrawn", F.lit(False)))
+            self.state.upsert(raw.select(*RAW_COLUMNS))
         if not self.output.exists():
-            self.output.overwrite(clean_sales(raw))
+            self.output.upsert(clean_sales(raw))
 
     def apply(self, batch: DataFrame, batch_id: int | None) -> None:
-        touched = self.state.read(self.state.partitions_of(batch))
-        applied = touched.select("uniqueid", F.col("change_id").alias("applied_id"))
+        known = self.index.lookup(batch.select("uniqueid")).toDF("uniqueid", "left", "applied_id")
         is_news = F.col("applied_id").isNull() | (F.col("change_id") > F.col("applied_id"))
-        offered = maintenance.latest_changes(batch).join(applied, "uniqueid", "left")
-        news = materialize(offered.filter(is_news).drop("applied_id"), "changes")
+        offered = maintenance.latest_changes(batch).join(known, "uniqueid", "left")
+        news = materialize(offered.filter(is_news), "changes")
+
+        parcels = self._spellings(news.select(F.explode(F.array("parcelid", "left"))).dropna())
+        before = materialize(self.state.lookup(parcels).select(*RAW_COLUMNS), "before")
+        after = materialize(maintenance.with_changes(before, news), "after")
+        self.output.replace(self.output.lookup(parcels), clean_sales(after), batch_id)
+        self.state.replace(before, after, batch_id)
+        self.index.append(news, batch_id)
+
+    def _spellings(self, parcels: DataFrame) -> DataFrame:
+        """These parcel ids and every other way in which a stored sale writes one of them."""
+        parcels, key = parcels.toDF("parcelid"), folded("parcelid").alias("parcel")
+        wanted = materialize(parcels.select(key).distinct(), "parcels")
+        stored = self.index.appended().select("parcelid", "uniqueid", key)
+        alike = lookup_join(stored, wanted, ["parcel"], "uniqueid", "left_semi")
+        return materialize(alike.select("parcelid").union(parcels).distinct(), "spellings")
+
 
-        standing = self.state.read().filter(~F.col("withdrawn"))
-        maintenance.refresh_clean_table(self.output, standing, news, batch_id)
-        self.state.upsert(news, ["uniqueid"], batch_id)
+def _newest(entries: DataFrame) -> DataFrame:
+    return dedupe_keep_first(entries, ["uniqueid"], [F.desc("change_id")])

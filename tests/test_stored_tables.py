@@ -10,6 +10,7 @@ from pyspark.sql.types import StructType
 
 from tallyhouse.sources import catalog, workspace
 from tallyhouse.sources.filesystem import Location
+from tallyhouse.sources.keyed import KeyedTable
 from tallyhouse.sources.versioned import VersionedTable, id_ranges
 from tests.compare import rows
 
@@ -108,3 +109,26 @@ def test_a_cluster_without_a_shared_folder_is_refused():
     session.sparkContext.master = "yarn"
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         workspace.scratch_folder(session, "step")
+
+
+def test_a_scope_releases_its_databases_and_folders(spark):
+    with workspace.temporary_results():
+        database = catalog.scratch_database(spark)
+        stored = catalog.snapshot_table(spark.range(1, numPartitions=1), f"{database}.t")
+        (file,) = stored.inputFiles()
+        folder = Location(spark, workspace.scratch_folder(spark, "files"))
+        folder.make_folder()
+    assert not spark.catalog.databaseExists(database)
+    assert not folder.exists() and not Location(spark, file).exists()
+
+
+def test_a_keyed_table_keeps_deletions_through_compaction(spark, table, tmp_path, monkeypatch):
+    monkeypatch.setattr("tallyhouse.sources.versioned.MAX_FOLDERS", 2)
+    keyed = KeyedTable(spark, str(tmp_path), F.lit(0), ["id"])
+    keyed.upsert(table(SCHEMA, START), batch_id=0)
+    keyed.replace(table(SCHEMA, START[1:]), table(SCHEMA, [("B", 2)]), batch_id=1)
+    assert rows(keyed.read()) == [("B", 2), ("a", -1)]
+    assert rows(keyed.lookup(table("id bigint", [(2,), (15,)]))) == [("B", 2)]
+    keyed.upsert(table(SCHEMA, [("A", -1)]), batch_id=2)
+    assert rows(keyed.read()) == [("A", -1), ("B", 2)]
+    assert len({Path(file).parent for file in keyed.read().inputFiles()}) == 1

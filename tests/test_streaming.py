@@ -12,7 +12,7 @@ from tallyhouse.sources.tables import load_table, stream_table
 from tallyhouse.streaming import boards, lines, queries_sql
 from tallyhouse.streaming.property import CleanSalesStream, RawSalesStream
 from tests import awkward
-from tests.builders import arrow_table, line
+from tests.builders import NOON, arrow_table, change, frame, line, sale
 from tests.compare import assert_matches_sql, rows
 
 
@@ -98,3 +98,37 @@ def test_a_late_line_joins_two_rushes_across_a_month_end(feed):
         ("2024-01-05 12:00:00", "2024-01-05 12:04:00", 5, 5),
         ("2024-01-31 23:50:00", "2024-02-01 00:19:00", 11, 12),
     ]
+
+
+def delivery(file_id, ids):
+    text = "header" + "".join(f"\n{uniqueid},A" for uniqueid in ids)
+    return {"file_id": file_id, "file_name": "a.csv", "received_at": NOON, "csv_text": text}
+
+
+MANY_LINES = [line(n, f"2024-03-{n // 10 + 1:02} 12:0{n % 10}:00") for n in range(300)]
+LATE_LINE = [line(999, "2024-03-02 12:15:00", order_id=7)]
+
+
+@pytest.mark.parametrize(
+    ("job_type", "table", "many", "one"),
+    [
+        (lines.CurrentLinesStream, "order_lines", MANY_LINES, LATE_LINE),
+        (lines.OrderTotalsStream, "order_lines", MANY_LINES, LATE_LINE),
+        (boards.RushPeriodsStream, "order_lines", MANY_LINES, LATE_LINE),
+        (RawSalesStream, "property_files", [delivery(2, range(300))], [delivery(1, [7])]),
+        (CleanSalesStream, "property_changes", None, [change(1, sale(7, "elsewhere"))]),
+    ],
+    ids=lambda value: getattr(value, "__name__", ""),
+)
+def test_a_batch_of_one_row_writes_only_a_few(spark, tmp_path, job_type, table, many, one):
+    def rows_written():
+        return sum(pq.read_metadata(file).num_rows for file in tmp_path.rglob("*.parquet"))
+
+    job = job_type(spark, str(tmp_path))
+    if many is None:
+        job.seed(frame(spark, "property_sales", [sale(n, f"P{n}") for n in range(300)]))
+    else:
+        job.apply(frame(spark, table, many), 0)
+    before = rows_written()
+    job.apply(frame(spark, table, one), 1)
+    assert before >= 300 and 1 <= rows_written() - before <= 5
