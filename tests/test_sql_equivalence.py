@@ -1,15 +1,12 @@
 """Every job whose result SQL can state must give that result."""
 
 import pytest
-from pyspark.sql import functions as F
 
 from tallyhouse.cli import available_jobs
-from tallyhouse.operators import joins, scans
 from tallyhouse.plans.orders import queries_sql as order_sql
 from tallyhouse.plans.orders import steps_sql as order_steps_sql
 from tallyhouse.plans.property import queries_sql as property_sql
 from tallyhouse.plans.property import steps_sql as property_steps_sql
-from tallyhouse.sources import versioned
 from tallyhouse.streaming import queries_sql as stream_sql
 from tests.compare import assert_matches_sql
 
@@ -37,23 +34,6 @@ HEADLINE = """
 """.split()
 
 
-@pytest.fixture
-def as_if_huge(monkeypatch, setting):
-    """Make every table count as too large to broadcast, and every group of four rows as hot."""
-    hot_groups = joins.hot_groups
-
-    def inflated(df, keys, min_rows):
-        return hot_groups(df, keys, 3).withColumn("_rows", F.col("_rows") * min_rows)
-
-    for module in (joins, scans):
-        monkeypatch.setattr(module, "is_small", lambda df, rows: False)
-        monkeypatch.setattr(module, "hot_groups", inflated)
-    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 0)
-    monkeypatch.setattr(versioned, "DIRECT_WRITE_BYTES", 0)
-    setting("spark.sql.autoBroadcastJoinThreshold", -1)
-    setting("spark.sql.adaptive.coalescePartitions.enabled", False)
-
-
 @pytest.mark.parametrize("name", STATEMENTS)
 def test_on_awkward_rows(spark, awkward_dir, name):
     assert_matches_sql(JOBS[name](spark, awkward_dir), STATEMENTS[name], awkward_dir)
