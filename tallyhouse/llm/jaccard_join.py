@@ -3,7 +3,8 @@
 Two similar sets share a token among their first few under *every* global order of tokens (Rong et
 al., "Efficient and scalable processing of string similarity join", 2013). The first order proposes
 candidates through an inverted index. They must pass the same test under the other orders before
-their texts are fetched and compared.
+their texts are fetched and compared. The index holds somewhat longer prefixes, in which similar
+sets share many tokens, so documents that share a few by chance drop out before any pairing.
 
 Large groups never turn into pairs of rows:
 
@@ -32,7 +33,13 @@ from tallyhouse.llm.batches import lists, map_batches
 from tallyhouse.llm.corpus import attach, each_document
 from tallyhouse.llm.hashing import bounds_of, ranges, tally
 from tallyhouse.llm.parcels import repeated_entries
-from tallyhouse.llm.shingles import FREQUENCY_BITS, Similarity, frequency_slots, lowest_reachable
+from tallyhouse.llm.shingles import (
+    FREQUENCY_BITS,
+    Similarity,
+    frequency_slots,
+    lowest_reachable,
+    prefix_length,
+)
 from tallyhouse.operators.components import component_labels
 from tallyhouse.operators.joins import FAN_OUT_SLICE_ROWS, lookup_join, skew_join
 from tallyhouse.sources.workspace import materialize
@@ -50,8 +57,8 @@ def similarity_groups(
 ) -> DataFrame:
     """Link documents whose similarity is ``threshold`` or more, and follow the links.
 
-    A document's set holds its distinct runs of ``shingle_words`` words, with A to Z in lower case; a
-    text with fewer words is one shingle. ``orders`` and ``block_documents`` do not change the result.
+    A document's set holds its distinct runs of ``shingle_words`` words, with A to Z in lower case;
+    a text with fewer words is one shingle. ``orders`` and ``block_documents`` change no result.
 
     Returns per document ``doc_id``, ``n_shingles`` and ``component_id``, the smallest id that links
     reach. A text that is null or has no words is linked with nothing, and an empty table gives no
@@ -74,13 +81,14 @@ def similarity_groups(
     if not (large := members.filter(F.col("blocks") > 1)).isEmpty():
         links.append(verify(_tiles_with_hubs(large)))
         members = _cut_into_blocks(_settle(members, links[0]), block_documents)
-    seats = _seat(_candidate_units(postings, members), members)
+    seats = _seat_candidates(postings, members)
     links.append(verify(_passing_other_orders(seats, profiles, orders)))
 
     roots = _roots(functools.reduce(DataFrame.union, links))
     sizes = profiles.select("doc_id", F.col("size").alias("n_shingles"))
     placed = lookup_join(sizes, copies, ["doc_id"], "doc_id", "left")
-    placed = attach(placed.withColumn("node", F.coalesce("original", "doc_id")), roots, "node", "left")
+    placed = placed.withColumn("node", F.coalesce("original", "doc_id"))
+    placed = attach(placed, roots, "node", "left")
     return placed.select("doc_id", "n_shingles", F.coalesce("root", "node").alias("component_id"))
 
 
@@ -108,14 +116,18 @@ def _profiles(texts: DataFrame, similarity: Similarity, frequencies: Broadcast)
 
     def profile(batch: pa.RecordBatch):
         sets = similarity.sets(batch["text"])
-        prefixes = [similarity.prefixes(shingles, frequencies.value) for shingles in sets]
+        indexed, prefixes, share = [], [], similarity.threshold - similarity.margin
+        for shingles in sets:
+            ranks = similarity.ranks(shingles, frequencies.value)
+            indexed.append(ranks[0, : prefix_length(len(shingles), share)].tobytes())
+            prefixes.append(ranks[1:, : prefix_length(len(shingles), similarity.threshold)])
         bounds = bounds_of([prefix.shape[1] for prefix in prefixes])
         yield (
             batch["doc_id"],
             [len(shingles) for shingles in sets],
             [xxhash.xxh3_128_digest(shingles) for shingles in sets],
-            [prefix[0].tobytes() for prefix in prefixes],
-            *[lists(ranks.astype(np.int32), bounds) for ranks in np.hstack(prefixes)[1:]],
+            indexed,
+            *[lists(ranks.astype(np.int32), bounds) for ranks in np.hstack(prefixes)],
         )
 
     others = "".join(f", prefix{order} array<int>" for order in range(1, similarity.orders))
@@ -132,7 +144,7 @@ def _copies(profiles: DataFrame) -> DataFrame:
 
 
 def _shared_postings(profiles: DataFrame, similarity: Similarity) -> DataFrame:
-    """The inverted index of the first order, without the tokens that only one prefix holds.
+    """The inverted index of the first order, for the documents that share enough of their entry.
 
     ``reach`` is the largest set that a document can be linked with if they share no earlier token.
     """
@@ -146,8 +158,13 @@ def _shared_postings(profiles: DataFrame, similarity: Similarity) -> DataFrame:
     names = ["token", "doc_id", "size", "place"]
     indexed = profiles.select("doc_id", "size", "prefix0")
     shared = repeated_entries(indexed, postings, names, sized_by="prefix0", bytes_per_entry=8)
+    top, bottom = similarity.margin.as_integer_ratio()
+    hopeful = shared.groupBy("doc_id", "size").count().filter(f"count * {bottom} > size * {top}")
     top, bottom = similarity.threshold.as_integer_ratio()
-    return shared.withColumn("reach", F.expr(f"(size - place) * {top + bottom} div {top} - size"))
+    in_prefix = shared.filter(f"(size - place) * {bottom} >= size * {top}")
+    reach = F.expr(f"(size - place) * {top + bottom} div {top} - size")
+    kept = attach(in_prefix, hopeful.select("doc_id"), "doc_id", "left_semi", spread_by="token")
+    return materialize(kept.withColumn("reach", reach), "postings")
 
 
 def _units(postings: DataFrame) -> DataFrame:
@@ -193,31 +210,30 @@ def _settle(members: DataFrame, hub_links: DataFrame) -> DataFrame:
     return marked.withColumns({"settled": settled, "unit": F.xxhash64("unit", settled)})
 
 
-def _candidate_units(postings: DataFrame, members: DataFrame) -> DataFrame:
-    """The pairs of units that share a token at sizes and places that allow a link.
+def _seat_candidates(postings: DataFrame, members: DataFrame) -> DataFrame:
+    """One row per tile and document in it.
 
-    A unit of several documents that is not settled is also paired with itself.
+    A document meets the blocks of each other unit that has one of its tokens at a size and place
+    that allow a link. Unless it is settled, it also meets those of its own unit. A block that meets
+    itself is ``alone``, on the left.
     """
-    entries = attach(postings, members.select("doc_id", "unit", "blocks"), "doc_id")
-    entries = entries.groupBy("token", "unit", "blocks").agg(F.min("size"), F.max("reach"))
-    entries = materialize(entries.toDF("token", "unit", "blocks", "size", "reach"), "entries")
-    others = entries.toDF("token", "other", "other_blocks", "other_size", "other_reach")
-    pairs = skew_join(entries, others, ["token"], "unit", slice_rows=FAN_OUT_SLICE_ROWS).filter(
-        "unit < other AND size <= other_reach AND other_size <= reach"
-    )
-    pairs = pairs.select("unit", "blocks", "other", "other_blocks")
-    inner = members.filter("documents > 1 AND NOT settled").select("unit", "blocks", "unit", "blocks")
-    return pairs.union(inner).distinct()
-
+    placed = members.select("doc_id", "unit", "block", "blocks")
+    placed = attach(postings, placed, "doc_id", spread_by="token")
+    entries = placed.groupBy("token", "unit", "blocks").agg(F.min("size"), F.max("reach"))
+    entries = entries.toDF("token", "other", "other_blocks", "other_size", "other_reach")
+    outer = skew_join(placed, entries, ["token"], "doc_id", slice_rows=FAN_OUT_SLICE_ROWS)
+    outer = outer.filter("unit <> other AND size <= other_reach AND other_size <= reach")
+    inner = members.filter("documents > 1 AND NOT settled")
+    meetings = outer.select("doc_id", "unit", "block", "other", "other_blocks").distinct()
+    meetings = meetings.union(inner.select("doc_id", "unit", "block", "unit", "blocks"))
 
-def _seat(pairs: DataFrame, members: DataFrame) -> DataFrame:
-    """One row per tile and document in it. A block that meets itself sits on the left only."""
-    sides = F.expr("stack(2, unit, other, other_blocks, other, nullif(unit, other), blocks)")
-    meetings = pairs.select(sides.alias("unit", "other", "other_blocks")).dropna()
-    seats = attach(members, meetings, "unit").withColumn("other_block", _each_block("other_blocks"))
     own, other = F.array("unit", "block"), F.array("other", "other_block")
-    tile = F.xxhash64(F.least(own, other), F.greatest(own, other))
-    return seats.select(tile.alias("tile"), (own <= other).alias("left"), "doc_id")
+    return meetings.withColumn("other_block", _each_block("other_blocks")).select(
+        F.xxhash64(F.least(own, other), F.greatest(own, other)).alias("tile"),
+        (own <= other).alias("left"),
+        (own == other).alias("alone"),
+        "doc_id",
+    )
 
 
 def _each_block(count: str) -> Column:
@@ -233,7 +249,7 @@ def _passing_other_orders(seats: DataFrame, profiles: DataFrame, orders: int) ->
         return F.arrays_overlap(left, right)
 
     prefixes = [f"prefix{order}" for order in range(1, orders)]
-    passes = F.bool_and("left") | functools.reduce(operator.and_, map(sides_meet, prefixes))
+    passes = F.bool_and("alone") | functools.reduce(operator.and_, map(sides_meet, prefixes))
     tiles = attach(profiles.select("doc_id", *prefixes), seats, "doc_id").groupBy("tile")
     tiles = tiles.agg(F.collect_list(F.struct("left", "doc_id")).alias("seats"), passes.alias("ok"))
     return tiles.filter("ok").select("tile", F.inline("seats"))

@@ -26,6 +26,14 @@ class Similarity:
     threshold: Fraction
     orders: int
 
+    @property
+    def margin(self) -> Fraction:
+        """The share of a set by which the prefixes in the index are longer than they need be.
+
+        Such prefixes of two linked sets have more than this share of either set in common.
+        """
+        return min(self.threshold, 1 - self.threshold) / 2
+
     def sets(self, texts: pa.Array) -> list[np.ndarray]:
         """The sorted hashes of each text's distinct shingles."""
         words = Texts.of(texts).lowered().words()
@@ -39,20 +47,20 @@ class Similarity:
                 sets.append(gram_hashes(hashes[low:high], max(high - low, 1)))
         return sets
 
-    def prefixes(self, shingles: np.ndarray, frequencies: np.ndarray) -> np.ndarray:
-        """One row per order: the ranks of the first shingles, of which a linked set must hold one.
+    def ranks(self, shingles: np.ndarray, frequencies: np.ndarray) -> np.ndarray:
+        """One sorted row per order, with the shingles' ranks in it.
 
         Every order puts rarer shingles first, and has a permutation of its own for equally rare
         ones, which are nearly all.
         """
         levels = frequencies[frequency_slots(shingles)].astype(np.uint64) << 56
         factors = GOLDEN ** np.arange(1, self.orders + 1, dtype=np.uint64)
-        ranks = levels | (factors[:, None] * shingles) >> 8
-        needed = -(-len(shingles) * self.threshold.numerator // self.threshold.denominator)
-        length = len(shingles) - needed + 1
-        if length < len(shingles):
-            ranks = np.partition(ranks, length)[:, :length]
-        return np.sort(ranks)
+        return np.sort(levels | (factors[:, None] * shingles) >> 8)
+
+    def prefixes(self, shingles: np.ndarray, frequencies: np.ndarray) -> np.ndarray:
+        """Per order, the first ranks, of which every linked set's prefix must hold one."""
+        length = prefix_length(len(shingles), self.threshold)
+        return self.ranks(shingles, frequencies)[:, :length]
 
     def largest_partner(self, size: np.ndarray, overlap: np.ndarray) -> np.ndarray:
         """The size of the largest set that this overlap links with a set of ``size``."""
@@ -74,6 +82,11 @@ class Similarity:
         return linked
 
 
+def prefix_length(size: int, share: Fraction) -> int:
+    """The fewest tokens that a set cannot lose while keeping ``share`` of them all."""
+    return size + 1 + (-size * share.numerator) // share.denominator
+
+
 def frequency_slots(shingles: np.ndarray) -> np.ndarray:
     """Each shingle's slot in the table of frequencies."""
     return (shingles >> (64 - FREQUENCY_BITS)).view(np.int64)
@@ -100,7 +113,7 @@ def overlaps(left: Sets, right: Sets) -> np.ndarray:
 
 
 def lowest_reachable(count: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """For each of ``count`` nodes, the lowest that the links from ``a`` to ``b`` connect it with."""
+    """For each of ``count`` nodes, the lowest that links between ``a`` and ``b`` lead to."""
     root = np.arange(count)
     while (root[a] != root[b]).any():
         np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
