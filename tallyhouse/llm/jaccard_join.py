@@ -20,6 +20,7 @@ Large groups never turn into pairs of rows:
 import functools
 import itertools
 import operator
+from collections.abc import Callable
 from fractions import Fraction
 
 import numpy as np
@@ -54,6 +55,7 @@ def similarity_groups(
     threshold: float = 0.8,
     orders: int = 3,
     block_documents: int = 512,
+    count_links: bool = False,
 ) -> DataFrame:
     """Link documents whose similarity is ``threshold`` or more, and follow the links.
 
@@ -61,9 +63,11 @@ def similarity_groups(
     a text with fewer words is one shingle. ``orders`` and ``block_documents`` change no result.
 
     Returns per document ``doc_id``, ``n_shingles`` and ``component_id``, the smallest id that links
-    reach. A text that is null or has no words is linked with nothing, and an empty table gives no
-    rows. Rows without an id are left out, rows that share one count once, and other columns are
-    ignored.
+    reach. ``count_links`` adds ``n_links``, the documents linked with it directly. No unit can then
+    be settled, so the time for a group of near copies grows with the square of its size.
+
+    A text that is null or has no words is linked with nothing, and an empty table gives no rows.
+    Rows without an id are left out, rows that share one count once, and other columns are ignored.
     """
     if not 0 < threshold <= 1 or shingle_words < 1 or orders < 2:
         raise ValueError("Give a threshold in (0, 1], a positive width and two or more orders.")
@@ -71,25 +75,49 @@ def similarity_groups(
     texts = each_document(docs).select("doc_id", "text")
     frequencies = _frequencies(texts, similarity)
     profiles = _profiles(texts, similarity, frequencies)
-    verify = functools.partial(_verify, texts, similarity, frequencies)
-
     copies = _copies(profiles)
+    weights = copies.groupBy("original").agg((F.count("*") + 1).alias("weight"))
+
+    def weighted(rows: DataFrame, original: str) -> DataFrame:
+        """Add how many documents the original stands for, where that matters."""
+        if not count_links:
+            return rows.withColumn("weight", F.lit(1).cast("long"))
+        known = attach(rows, weights.toDF(original, "weight"), original, "left")
+        return known.fillna({"weight": 1})
+
+    verify = functools.partial(_verify, weighted(texts, "doc_id"), similarity, frequencies)
     originals = lookup_join(profiles, copies.select("doc_id"), ["doc_id"], "doc_id", "left_anti")
-    postings = _shared_postings(originals, similarity)
+    links = _links(originals, similarity, block_documents, verify, settle=not count_links)
+
+    sizes = profiles.select("doc_id", F.col("size").alias("n_shingles"))
+    placed = lookup_join(sizes, copies, ["doc_id"], "doc_id", "left")
+    placed = placed.withColumn("node", F.coalesce("original", "doc_id"))
+    placed = attach(placed, _roots(links.select("a", "b")), "node", "left")
+    shown = ["doc_id", "n_shingles", F.coalesce("root", "node").alias("component_id")]
+    if not count_links:
+        return placed.select(shown)
+    partners = links.groupBy(F.col("b").alias("node")).agg(F.sum("partners").alias("partners"))
+    counted = attach(weighted(placed, "node"), partners, "node", "left")
+    return counted.select(*shown, (F.zeroifnull("partners") + F.col("weight") - 1).alias("n_links"))
+
+
+def _links(
+    profiles: DataFrame,
+    similarity: Similarity,
+    block_documents: int,
+    verify: Callable[[DataFrame], DataFrame],
+    settle: bool,
+) -> DataFrame:
+    """Find the candidates among documents with distinct sets, and have their tiles verified."""
+    postings = _shared_postings(profiles, similarity)
     members = _cut_into_blocks(_units(postings), block_documents)
     links = []
-    if not (large := members.filter(F.col("blocks") > 1)).isEmpty():
+    if settle and not (large := members.filter(F.col("blocks") > 1)).isEmpty():
         links.append(verify(_tiles_with_hubs(large)))
         members = _cut_into_blocks(_settle(members, links[0]), block_documents)
     seats = _seat_candidates(postings, members)
-    links.append(verify(_passing_other_orders(seats, profiles, orders)))
-
-    roots = _roots(functools.reduce(DataFrame.union, links))
-    sizes = profiles.select("doc_id", F.col("size").alias("n_shingles"))
-    placed = lookup_join(sizes, copies, ["doc_id"], "doc_id", "left")
-    placed = placed.withColumn("node", F.coalesce("original", "doc_id"))
-    placed = attach(placed, roots, "node", "left")
-    return placed.select("doc_id", "n_shingles", F.coalesce("root", "node").alias("component_id"))
+    links.append(verify(_passing_other_orders(seats, profiles, similarity.orders)))
+    return functools.reduce(DataFrame.union, links)
 
 
 def _frequencies(texts: DataFrame, similarity: Similarity) -> Broadcast:
@@ -258,27 +286,33 @@ def _passing_other_orders(seats: DataFrame, profiles: DataFrame, orders: int) ->
 def _verify(
     texts: DataFrame, similarity: Similarity, frequencies: Broadcast, seats: DataFrame
 ) -> DataFrame:
-    """Compare each tile, and link its documents to the lowest id that they reach within it."""
+    """Compare each tile, and return a row for each document ``b`` that has a link in it.
+
+    ``a`` is the lowest id that it reaches there, and ``partners`` the weight of its direct links.
+    """
 
     def compare(batch: pa.RecordBatch):
         seated = batch["seats"].flatten()
         sets = similarity.sets(seated.field("text"))
-        ids, is_left = (seated.field(name).to_numpy(False) for name in ("doc_id", "left"))
-        lowest = ids.copy()
+        ids, is_left, weights = (seated.field(n).to_numpy(zero_copy_only=False) for n in range(3))
+        lowest, partners = ids.copy(), np.zeros_like(ids)
         for low, high in itertools.pairwise(bounds_of(batch["seats"].value_lengths().to_numpy())):
             left, right = np.flatnonzero(is_left[low:high]), np.flatnonzero(~is_left[low:high])
-            ours = [sets[low + n] for n in left]
-            right, theirs = (right, [sets[low + n] for n in right]) if len(right) else (left, ours)
-            a, b = np.nonzero(similarity.compare(ours, theirs, frequencies.value))
-            lowest[low:high] = ids[low + lowest_reachable(high - low, left[a], right[b])]
-        yield lowest[lowest != ids], ids[lowest != ids]
+            ours, theirs = ([sets[low + n] for n in side] for side in (left, right))
+            linked = similarity.compare(ours, theirs or ours, frequencies.value)
+            a, b = np.nonzero(linked if theirs else np.triu(linked, 1))
+            a, b = left[a], (right if theirs else left)[b]
+            lowest[low:high] = ids[low + lowest_reachable(high - low, a, b)]
+            np.add.at(partners, low + np.append(a, b), weights[low + np.append(b, a)])
+        yield [column[partners > 0] for column in (lowest, ids, partners)]
 
     seated = attach(texts, seats, "doc_id").repartition("tile").groupBy("tile")
     tiles = seated.agg(
-        F.sort_array(F.collect_list(F.struct("doc_id", "left", "text"))).alias("seats"),
+        F.sort_array(F.collect_list(F.struct("doc_id", "left", "weight", "text"))).alias("seats"),
         F.sum(F.octet_length("text")).alias("bytes"),
     )
-    return materialize(map_batches(tiles, compare, "a long, b long", sized_by="bytes"), "links")
+    links = map_batches(tiles, compare, "a long, b long, partners long", sized_by="bytes")
+    return materialize(links, "links")
 
 
 def _roots(links: DataFrame) -> DataFrame:

@@ -85,19 +85,20 @@ def without_repeats(docs, width):
 
 
 def similarity_groups(docs, width, threshold):
-    """(doc_id, shingles, smallest id reachable) of every document, from all pairs."""
+    """(doc_id, shingles, smallest id reachable, links) of every document, from all pairs."""
     top, bottom = Fraction(str(threshold)).as_integer_ratio()
     sets = {}
     for doc_id, text in docs.items():
         words = WORD.findall(lowered(text))
         sets[doc_id] = set(runs(words, min(width, len(words)))) if words else set()
-    groups = {doc_id: {doc_id} for doc_id in docs}
+    groups, links = {doc_id: {doc_id} for doc_id in docs}, Counter()
     for (a, ours), (b, theirs) in itertools.combinations(sets.items(), 2):
         shared = len(ours & theirs)
         if shared and bottom * shared >= top * (len(ours) + len(theirs) - shared):
+            links.update([a, b])
             if groups[a] is not groups[b]:
                 groups.update(dict.fromkeys(joined := groups[a] | groups[b], joined))
-    return [(doc_id, len(sets[doc_id]), min(groups[doc_id])) for doc_id in docs]
+    return [(doc_id, len(sets[doc_id]), min(groups[doc_id]), links[doc_id]) for doc_id in docs]
 
 
 def text_measures(text):

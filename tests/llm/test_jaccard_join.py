@@ -15,11 +15,13 @@ from tests.llm import brute_force
 def test_sample_documents(spark, small_dir, sample):
     found = queries.near_duplicate_groups(spark, small_dir).collect()
     assert any(row.doc_id != row.component_id for row in found)
-    assert_same_rows(found, brute_force.similarity_groups(sample, 4, 0.85))
+    assert_same_rows(found, [row[:3] for row in brute_force.similarity_groups(sample, 4, 0.85)])
 
 
-@pytest.mark.parametrize(("width", "threshold"), [(1, 0.8), (3, 0.7)])
-def test_chains_crowds_and_near_misses_in_small_blocks(documents, rng, words, width, threshold):
+@pytest.fixture
+def tangle(rng, words):
+    """Chains, crowds and near misses, and two sets whose similarity is just 0.8."""
+
     def edited(original, edits):
         copy = list(original)
         for place in rng.sample(range(len(copy)), edits):
@@ -31,9 +33,19 @@ def test_chains_crowds_and_near_misses_in_small_blocks(documents, rng, words, wi
     texts += [chain[start : start + 40] for start in range(0, 100, 4)]
     texts += [rng.choices(few, k=rng.randint(1, 12)) for _ in range(120)]
     texts += [exact[:8], exact, [], [], ["A", "b"], ["a", "B"], ["É"], ["é"]]
-    docs = dict(zip(rng.sample(range(-999, 999), len(texts)), map(" ".join, texts), strict=True))
-    found = similarity_groups(documents(docs), width, threshold, block_documents=8).collect()
-    assert_same_rows(found, brute_force.similarity_groups(docs, width, threshold))
+    return dict(zip(rng.sample(range(-999, 999), len(texts)), map(" ".join, texts), strict=True))
+
+
+@pytest.mark.parametrize(("width", "threshold"), [(1, 0.8), (3, 0.7)])
+def test_groups_are_exact_however_small_the_blocks(documents, tangle, width, threshold):
+    found = similarity_groups(documents(tangle), width, threshold, block_documents=8).collect()
+    expected = brute_force.similarity_groups(tangle, width, threshold)
+    assert_same_rows(found, [row[:3] for row in expected])
+
+
+def test_every_link_is_counted_once(documents, tangle):
+    found = similarity_groups(documents(tangle), 1, 0.8, block_documents=8, count_links=True)
+    assert_same_rows(found.collect(), brute_force.similarity_groups(tangle, 1, 0.8))
 
 
 def test_further_orders_reject_chance_candidates_but_no_link():
