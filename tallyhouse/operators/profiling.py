@@ -30,16 +30,7 @@ _STATISTICS = ("mean", "stddev", "min_value", *QUARTILES, "max_value")
 
 def schema_profile(df: DataFrame) -> DataFrame:
     """Each column's ordinal and data_type, with row_count and non_null_count."""
-    return _per_column(
-        df,
-        df.schema.fields,
-        lambda field: {
-            "ordinal": df.columns.index(field.name) + 1,
-            "data_type": field.dataType.simpleString(),
-            "row_count": F.count("*"),
-            "non_null_count": F.count(known_value(field)),
-        },
-    )
+    return _per_column(df, df.schema.fields, lambda field: _shape(df, field))
 
 
 def null_counts(df: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:
@@ -74,34 +65,24 @@ def describe_stats(
     def statistics(field: StructField) -> dict[str, Column]:
         value = known_value(field).cast("double")
         sketched = F.percentile_approx(value, list(QUARTILES.values()), _QUANTILE_ACCURACY)
-        return {
-            "value_count": F.count(value),
-            "mean": F.avg(value),
-            "stddev": F.stddev_samp(value),
-            "min_value": F.min(value),
-            "max_value": F.max(value),
-            **({} if exact else {name: sketched[n] for n, name in enumerate(QUARTILES)}),
-        }
+        quartiles = {} if exact else {name: sketched[n] for n, name in enumerate(QUARTILES)}
+        return {"value_count": F.count(value), **_moments(field), **quartiles}
 
     described = _per_column(df, fields, statistics)
     if exact:
-        found = described.collect()
-        ranges = {row.column_name: (row.min_value, row.max_value) for row in found}
-        described = small_table(df.sparkSession, found, described.schema).join(
-            column_quantiles(df, ranges, QUARTILES), "column_name", "left"
-        )
+        described = _with_quartiles(df, described)
     return described.select("column_name", "value_count", *_STATISTICS)
 
 
 def table_profile(df: DataFrame) -> DataFrame:
     """Types, missing values, repeated rows and exact statistics in one table."""
-    counts = schema_profile(df).withColumns(
-        {
-            "null_count": F.col("row_count") - F.col("non_null_count"),
-            "duplicate_rows": duplicate_row_count(df).scalar(),
-        }
+    described = _per_column(df, df.schema.fields, lambda f: _shape(df, f) | _moments(f))
+    return _with_quartiles(df, described).select(
+        *described.drop(*_STATISTICS).columns,
+        (F.col("row_count") - F.col("non_null_count")).alias("null_count"),
+        duplicate_row_count(df).scalar().alias("duplicate_rows"),
+        *_STATISTICS,
     )
-    return counts.join(describe_stats(df).drop("value_count"), "column_name", "left")
 
 
 def value_profile(df: DataFrame) -> DataFrame:
@@ -150,6 +131,33 @@ def approx_cardinality(df: DataFrame) -> DataFrame:
     return _per_column(df, df.schema.fields, counts)
 
 
+def _shape(df: DataFrame, field: StructField) -> dict[str, object]:
+    return {
+        "ordinal": df.columns.index(field.name) + 1,
+        "data_type": field.dataType.simpleString(),
+        "row_count": F.count("*"),
+        "non_null_count": F.count(known_value(field)),
+    }
+
+
+def _moments(field: StructField) -> dict[str, Column]:
+    """The statistics that one pass gives; null for a column that is not numeric."""
+    folds = {"mean": F.avg, "stddev": F.stddev_samp, "min_value": F.min, "max_value": F.max}
+    if not isinstance(field.dataType, NumericType):
+        return dict.fromkeys(folds, F.lit(None).cast("double"))
+    return {name: fold(known_value(field).cast("double")) for name, fold in folds.items()}
+
+
+def _with_quartiles(df: DataFrame, described: DataFrame) -> DataFrame:
+    """Add exact quartiles to a description that has the extremes of the numeric columns."""
+    found = described.collect()
+    known = small_table(df.sparkSession, found, described.schema)
+    ranges = {r.column_name: (r.min_value, r.max_value) for r in found if r.min_value is not None}
+    if not ranges:
+        return known.withColumns(dict.fromkeys(QUARTILES, F.lit(None).cast("double")))
+    return known.join(column_quantiles(df, ranges, QUARTILES), "column_name", "left")
+
+
 def _per_column(
     df: DataFrame,
     fields: Sequence[StructField],

@@ -34,7 +34,8 @@ def csv_load(spark: SparkSession, path: str, schema: StructType, **options: obje
 
     ``options`` are those of Spark's CSV reader, such as ``sep``, ``quote``, ``escape`` and
     ``header``. Pass ``multiLine=False`` if no field holds a line break: Spark then splits large
-    files over many tasks.
+    files over many tasks. Like that reader, this one passes over names that start with ``_`` or
+    ``.``; :func:`read_csv_records` does not.
     """
     options = {"header": True, "escape": '"', "multiLine": True, **options}
     fields = spark.read.schema(_as_text(schema.names)).options(**options).csv(path)
