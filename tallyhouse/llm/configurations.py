@@ -16,27 +16,28 @@ from tallyhouse.llm.hashing import bounds_of
 Configuration = tuple[tuple[int, int], ...]
 Plan = collections.Counter[Configuration]
 
-_UPDATES_PER_ROUND = 100
-# How fast uses follow prices, in the first round and in the last. Prices follow demand the slower.
+_UPDATES_PER_PHASE = 100
+# How fast uses follow prices, in the first phase and in the last. Prices follow demand the slower.
 _STEPS = (2.0, 200.0)
 # A configuration is dropped once it covers less than this share of every length in it.
 _NEGLIGIBLE = 1e-4
 
 
-def plan_sequences(demand: np.ndarray, rounds: int = 24) -> Plan:
+def plan_sequences(demand: np.ndarray, phases: int = 24) -> Plan:
     """Configurations that hold exactly ``demand[length]`` pieces of each length.
 
-    The capacity is ``len(demand) - 1``. The program starts from a best-fit packing, and its
-    solution is rounded every few rounds. The smallest packing seen wins, the latest of equals.
+    The capacity is ``len(demand) - 1``. The program starts from a best-fit packing. Each phase
+    admits the configurations that pay at the current prices and updates the weights. After every
+    fourth, the solution is rounded. The smallest packing seen wins, the latest of equals.
     """
     best = best_fit(demand)
     if not best:
         return best
     program = _Program(demand, best)
-    for number, step in enumerate(np.geomspace(*_STEPS, rounds)):
+    for number, step in enumerate(np.geomspace(*_STEPS, phases)):
         program.admit(_best_configurations(program.prices))
         program.update(step)
-        if (rounds - number) % 4 == 1:
+        if (phases - number) % 4 == 1:
             best = min(program.rounded(), best, key=collections.Counter.total)
     return best
 
@@ -102,7 +103,7 @@ class _Program:
         keeps the two from circling each other.
         """
         before = self._coverage()
-        for _ in range(_UPDATES_PER_ROUND):
+        for _ in range(_UPDATES_PER_PHASE):
             values = np.add.reduceat(self.prices[self._lengths] * self._counts, self._firsts)
             self._uses *= np.exp(np.clip(step * (values - 1), -1, 1))
             now = self._coverage()

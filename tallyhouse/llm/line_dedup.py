@@ -27,7 +27,8 @@ class TemplateTree:
 
     # The levels of the tree below the token count.
     leading_tokens: int = 3
-    # The share of a line's tokens that its template must spell out.
+    # The share of a line's tokens that its template must spell out. The share must also hold for
+    # the words after the leading ones, so that a common opening alone makes no template.
     similarity: float = 0.5
     # The different texts that must hold a template. Copies of a whole document count once.
     min_documents: int = 5
@@ -130,8 +131,7 @@ def _templates(lines: DataFrame, tree: TemplateTree) -> DataFrame:
     ballots = voted.groupBy("form").agg(
         F.sort_array(F.collect_list(F.struct("place", "token", "votes"))).alias("fields")
     )
-    needed = F.greatest(F.ceil(F.size("fields") * tree.similarity), F.lit(1)).cast("int")
-    core = F.element_at(F.sort_array("fields.votes", asc=False), needed)
+    core = F.element_at(F.sort_array("fields.votes", asc=False), _core_size(tree))
     supported = barrier(ballots.withColumn("core", core)).filter(F.col("core") > 0)
 
     def generalized(field: Column) -> Column:
@@ -141,6 +141,14 @@ def _templates(lines: DataFrame, tree: TemplateTree) -> DataFrame:
     return supported.select("form", template.alias("template"))
 
 
+def _core_size(tree: TemplateTree) -> Column:
+    words = F.filter("fields", lambda field: field.token != WILDCARD)
+    later = F.size(F.filter(words, lambda field: field.place >= tree.leading_tokens))
+    of_all = F.ceil(F.size("fields") * tree.similarity)
+    of_later = F.size(words) - later + F.ceil(later * tree.similarity)
+    return F.greatest(of_all, of_later, F.lit(1)).cast("int")
+
+
 def _tokens(line: Column) -> Column:
     return F.regexp_extract_all(line, F.lit(_TOKEN), 0)
 

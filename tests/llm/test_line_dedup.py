@@ -9,7 +9,7 @@ from tests.compare import rows
 @pytest.fixture
 def bodies(prose):
     """Texts that must stay: with common openings, with a rare footer, repeating or copied whole."""
-    texts = {n: f"One of the {prose(9)}\n\n{prose(6)}" for n in range(30)}
+    texts = {n: f"One of the {prose(9)}\n\nIt was a {prose(2)}" for n in range(30)}
     texts |= {n: f"{prose(8)}\nOnly four texts say this." for n in range(30, 34)}
     return texts | dict.fromkeys(range(40, 50), prose(10)) | {50: "Again and again.\n" * 9}
 
