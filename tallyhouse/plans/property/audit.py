@@ -1,6 +1,6 @@
 """Previews and checks that show what cleaning does to the raw sales."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import as_rows
@@ -15,7 +15,7 @@ from tallyhouse.functions.text import (
     register_functions,
 )
 from tallyhouse.operators.cleaning import is_blank, split_first_last
-from tallyhouse.operators.duplicates import dedupe_keep_first, find_duplicates, with_match_keys
+from tallyhouse.operators.duplicates import find_duplicates, with_match_keys
 from tallyhouse.operators.joins import skew_join
 from tallyhouse.plans.property.cleaning import fill_addresses, has_unreadable_date, without_blanks
 from tallyhouse.plans.property.schema import FLAG_SPELLINGS, PROPERTY_PARTS, RAW_SCHEMA, SALE_KEY
@@ -131,28 +131,25 @@ def checks_by_stage(raw: DataFrame) -> DataFrame:
     written = without_blanks(raw).groupBy(*SALE_KEY)
     written = written.agg(F.min("uniqueid").alias("uniqueid"), F.count("*").alias("rows"))
     written = materialize(written, "sales-as-written")
-    blanked, key = with_match_keys(written, SALE_KEY, folded)
-    filled, _ = with_match_keys(materialize(fill_addresses(written), "filled"), SALE_KEY, folded)
-    stages = {
-        "blanked": blanked,
-        "filled": filled,
-        "deduplicated": dedupe_keep_first(filled, key, ["uniqueid"]).withColumn("rows", F.lit(1)),
-    }
-    first, second, third = (
-        _check_sales(sales, key).select(F.lit(stage).alias("stage"), "*")
-        for stage, sales in stages.items()
-    )
-    return first.union(second).union(third)
+    # Removing duplicates leaves one row of each group that the filled sales have.
+    later = {"filled": F.col("rows"), "deduplicated": F.lit(1)}
+    blanked = _check_sales(written, {"blanked": F.col("rows")})
+    return blanked.union(_check_sales(fill_addresses(written), later))
 
 
-def _check_sales(sales: DataFrame, key: list[str]) -> DataFrame:
-    """One row per check, for sales that each stand for ``rows`` rows."""
-    missing = F.when(F.col("propertyaddress").isNull(), F.col("rows"))
-    groups = sales.groupBy(*key).agg(F.sum("rows").alias("rows"), F.sum(missing).alias("missing"))
-    found = {"missing_address": total("missing"), "duplicate_sale": total(F.col("rows") - 1)}
+def _check_sales(sales: DataFrame, stages: dict[str, Column]) -> DataFrame:
+    """One row per check and stage, given how many rows of a group of equal sales each stage has."""
+    keyed, key = with_match_keys(sales, SALE_KEY, folded)
+    groups = keyed.groupBy(*key).agg(
+        F.sum("rows").alias("rows"), (F.count("propertyaddress") == 0).alias("lacking")
+    )
     checks = [
-        {"check_name": name, "rows_checked": total("rows"), "violations": violations}
-        for name, violations in found.items()
+        {"stage": stage, "check_name": name, "rows_checked": total(rows), "violations": total(bad)}
+        for stage, rows in stages.items()
+        for name, bad in [
+            ("missing_address", F.when(F.col("lacking"), rows)),
+            ("duplicate_sale", rows - 1),
+        ]
     ]
     return groups.agg(as_rows(checks)).withColumn("passed", F.col("violations") == 0)
 
