@@ -13,7 +13,7 @@ The same rules hold everywhere:
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import lookup_join
@@ -71,3 +71,13 @@ def attach(
 ) -> DataFrame:
     """Store ``table`` and join it: by broadcast if it measures small, else with hot keys salted."""
     return lookup_join(rows, materialize(table, on), [on], spread_by, how)
+
+
+def bounded_sample(df: DataFrame, lot: Column, rows: int) -> DataFrame:
+    """The ``rows`` rows with the lowest ``lot``, a 64-bit hash that differs between rows.
+
+    Higher lots than can be needed are filtered out first. Otherwise every task would send its own
+    first ``rows`` rows to one place.
+    """
+    share = (2 * rows + 100) / max(df.count(), 1)
+    return df.filter(lot <= (2 * share - 1) * 2.0**63).orderBy(lot).limit(rows)

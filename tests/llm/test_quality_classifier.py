@@ -5,10 +5,12 @@ import dataclasses
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from tallyhouse.llm import queries
 from tallyhouse.llm.batches import Texts
 from tallyhouse.llm.byte_network import BLOCK, CHUNK_BYTES, WIDTH, ByteNetwork
+from tallyhouse.llm.corpus import bounded_sample
 from tallyhouse.sources.tables import load_table
 from tests.llm import brute_force
 
@@ -54,6 +56,12 @@ def test_gradients_agree_with_small_changes(network):
         assert loss() - before == pytest.approx(np.sum(slopes * change), rel=1e-3)
 
 
+@pytest.mark.parametrize("size", [0, 30, 100_000])
+def test_the_training_sample_is_the_lowest_lots(spark, size):
+    ids, lot = spark.range(size), F.xxhash64("id")
+    assert bounded_sample(ids, lot, 50).collect() == ids.orderBy(lot).take(50)
+
+
 def test_held_out_accuracy(spark, medium_dir):
     labels = dict(load_table(spark, medium_dir, "labels").select("doc_id", "quality").collect())
     scored = queries.quality_scores(spark, medium_dir).collect()
