@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from tallyhouse.llm.batches import Texts, map_batches
 from tallyhouse.llm.byte_network import CHUNK_BYTES, ByteNetwork, chunk_counts, cut
-from tallyhouse.llm.corpus import each_document, each_row, pick
+from tallyhouse.llm.corpus import bounded_sample, each_document, each_row, pick
 from tallyhouse.llm.hashing import ranges
+from tallyhouse.sources.workspace import materialize
 
 
 def train_classifier(
@@ -33,8 +34,8 @@ def train_classifier(
     marks = pick(labels, "doc_id", label).toDF("doc_id", "mark", "record")
     marks = marks.withColumn("mark", F.col("mark").try_cast("double")).filter("mark IN (0, 1)")
     marks = marks.groupBy("doc_id").agg(F.avg("mark").alias("mark"))
-    chosen = marks.join(texts.select("doc_id"), "doc_id", "left_semi")
-    chosen = chosen.orderBy(F.xxhash64("doc_id", F.lit(seed)), "doc_id").limit(max_documents)
+    marks = materialize(marks.join(texts.select("doc_id"), "doc_id", "left_semi"), "labels")
+    chosen = bounded_sample(marks, F.xxhash64("doc_id", F.lit(seed)), max_documents)
 
     def sample_chunks(batch: pa.RecordBatch):
         gathered = Texts.of(batch["text"])
