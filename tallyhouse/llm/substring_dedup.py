@@ -3,8 +3,8 @@
 A *window* is the ``min_bytes`` bytes from some position of a text. Equal windows must meet in one
 shard, and no shard may be large:
 
-1. A window's *anchor* is the least hash of the short grams inside it, so equal windows have equal
-   anchors. Windows whose anchor occurs nowhere else go no further.
+1. A window's *anchor* is the least hash of the half-length grams inside it, so equal windows have
+   equal anchors. Windows whose anchor occurs nowhere else go no further.
 2. Of the pages of text that hold an anchor, one is chosen as its *home*. Copied passages share
    their homes, and so travel to a shard in long pieces, with little overlap.
 3. Each shard sorts the suffixes of its pieces and marks all but the first of equal windows.
@@ -25,10 +25,10 @@ from tallyhouse.llm.hashing import byte_gram_hashes, ranges, run_heads, sliding_
 from tallyhouse.llm.parcels import repeated_entries
 from tallyhouse.llm.spans import merge_spans, or_no_spans
 from tallyhouse.llm.suffix_arrays import permuted_prefix_lengths, suffix_array
+from tallyhouse.operators.joins import skew_join
 from tallyhouse.sources.workspace import materialize
 from tallyhouse.tuning import barrier
 
-_GRAM_BYTES = 32
 _CACHED_WINDOWS = 2**15
 _SLICES_PER_SHARD = 2
 
@@ -54,7 +54,7 @@ def remove_repeated_substrings(
     page_bytes = shard_bytes // (4 * _SLICES_PER_SHARD * min_bytes)
 
     pending = texts.withColumn("start", F.lit(0))
-    gram_bytes, found = min(_GRAM_BYTES, (min_bytes + 1) // 2), []
+    gram_bytes, found = (min_bytes + 1) // 2, []
     while not found or not pending.isEmpty():
         pieces = _pieces(pending, min_bytes, gram_bytes, page_bytes)
         runs = materialize(_sort_shards(texts, pieces, min_bytes, shard_bytes), "runs")
@@ -78,7 +78,8 @@ def _pieces(passages: DataFrame, min_bytes: int, gram_bytes: int, page_bytes: in
         bytes_per_entry=(min_bytes - gram_bytes) // 2 + 1,
     ).withColumn("page", F.floor(F.col("start") / page_bytes))
     homes = runs.groupBy("anchor").agg(F.min(F.xxhash64("doc_id", "page")).alias("home"))
-    housed = attach(runs, homes, "anchor").withColumn("end", F.col("start") + F.col("windows"))
+    housed = skew_join(runs, materialize(homes, "homes"), ["anchor"], "doc_id")
+    housed = housed.withColumn("end", F.col("start") + F.col("windows"))
     merged = merge_spans(housed.repartition("doc_id", "page"), ["doc_id", "page", "home"])
     return materialize(merged.select("doc_id", "home", F.inline("spans")), "pieces")
 
@@ -101,8 +102,10 @@ def _anchor_runs(
         grams = byte_gram_hashes(texts.data[low : low + size].ljust(size), gram_bytes)
         least = sliding_minimum(grams, min_bytes - gram_bytes + 1)
         cuts |= run_heads(least)
-        # A run also ends with its anchor gram, so that the windows of one run all differ.
-        cuts[1:] |= least[:-1] == grams[: len(least) - 1]
+        # An anchor that outlasts its gram occurs again within the run, whose windows may then
+        # repeat each other. Cutting such a run once shows that.
+        outlasts = np.flatnonzero((least[:-1] == grams[: len(least) - 1]) & ~cuts[1:]) + 1
+        cuts[outlasts[run_heads(np.flatnonzero(cuts).searchsorted(outlasts))]] = True
         anchors.append(least[cuts])
 
     starts = np.flatnonzero(is_cut)
