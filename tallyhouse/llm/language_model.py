@@ -51,12 +51,17 @@ class Smoothing:
         """Add-one probabilities of tokens with these counts."""
         return (counts + 1) / (self.tokens + self.vocabulary + 1)
 
-    def probabilities(self, levels: np.ndarray) -> np.ndarray:
-        """Interpolate each token's probability from the levels of the n-grams that end in it."""
+    def probabilities(self, levels: np.ndarray, starts: np.ndarray) -> np.ndarray:
+        """Interpolate each token's probability from the levels of the n-grams that end in it.
+
+        The tokens at ``starts`` open a text, and have no context but the start mark.
+        """
         counts = self.counts[0][levels[0]]
         result = self.word_probabilities(counts)
         for order in range(1, len(levels)):
             context = np.roll(counts, 1)
+            if order > 1:
+                context[starts] = 0
             counts = np.minimum(self.counts[order][levels[order]], np.minimum(context, counts))
             share = self.weights[order] / (context + _CONTEXT_PRIOR)
             result = share * counts + (1 - share * context) * result
@@ -304,6 +309,6 @@ def _score(shared: Broadcast, smoothing: Smoothing, batch: pa.RecordBatch) -> It
     starts = bounds_of(sizes)[:-1]
     known = np.add.reduceat(counts > 0, starts)
     base = np.add.reduceat(np.log10(smoothing.word_probabilities(counts)), starts)
-    score = np.add.reduceat(np.log10(smoothing.probabilities(levels)), starts)
+    score = np.add.reduceat(np.log10(smoothing.probabilities(levels, starts)), starts)
     others = lists(words[counts == 0].view(np.int64), bounds_of(sizes - known))
     yield batch["doc_id"], sizes, known, base, score, others

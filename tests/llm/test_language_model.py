@@ -46,3 +46,11 @@ def test_word_order_counts_and_broadcast_bounds_do_not(documents, rng, words):
 def test_a_model_of_nothing_knows_no_token(documents):
     scored = score_documents(documents({1: "a b"}), train_language_model(documents({})))
     assert rows(scored) == [(1, 3, 0, 0.0, 0.0)]
+
+
+def test_a_score_does_not_depend_on_the_text_before_it(documents):
+    model = train_language_model(documents(dict.fromkeys(range(200), "the usual ending")))
+    docs = {1: "the usual ending", 2: "the usual", 3: "something else", 4: "the usual"}
+    scored = score_documents(documents(docs).coalesce(1), model)
+    scores = dict(scored.select("doc_id", "score").collect())
+    assert scores[2] == scores[4]
