@@ -111,6 +111,26 @@ def map_groups(
     return df.groupBy(key).applyInArrow(run, schema)
 
 
+def map_cogroups(
+    left: DataFrame,
+    right: DataFrame,
+    keys: Sequence[str],
+    work: Callable[[pa.Table, pa.Table], Iterable[Columns]],
+    schema: str,
+) -> DataFrame:
+    """Like :func:`map_groups`, with the rows of two tables. One of the two groups may be empty."""
+    ship_library(left.sparkSession)
+    arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
+
+    def run(ours: pa.Table, theirs: pa.Table) -> pa.Table:
+        batches = [_record_batch(columns, arrow_schema) for columns in work(ours, theirs)]
+        return pa.Table.from_batches(batches, arrow_schema)
+
+    # Naming the columns anew lets one table be derived from the other.
+    ours, theirs = (side.toDF(*side.columns).groupBy(*keys) for side in (left, right))
+    return ours.cogroup(theirs).applyInArrow(run, schema)
+
+
 def lists(values: pa.Array | np.ndarray, bounds: np.ndarray) -> pa.ListArray:
     """An array column whose row ``n`` is ``values[bounds[n]:bounds[n + 1]]``."""
     return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), values)

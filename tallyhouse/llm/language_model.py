@@ -4,11 +4,14 @@ The filter follows Talbot and Osborne, "Smoothed Bloom filter language models" (
 whose count lies in the q-th power-of-two range is entered q times, as (n-gram, 1) to (n-gram, q),
 and is read back by probing until a probe fails. Each shard of n-grams builds its own page of the
 filter, sized for what it holds, so the filter grows with the corpus at a steady error rate.
+
+Pages are broadcast up to a bound. Any further pages stay where they are stored, and the n-grams
+that belong to them travel there and back once, so the work stays linear in the corpus.
 """
 
 import dataclasses
 import functools
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +20,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.llm import parcels
-from tallyhouse.llm.batches import BATCH_BYTES, Columns, Texts, lists, map_batches, map_groups
+from tallyhouse.llm.batches import (
+    BATCH_BYTES,
+    Columns,
+    Texts,
+    lists,
+    map_batches,
+    map_cogroups,
+    map_groups,
+)
 from tallyhouse.llm.corpus import each_document
 from tallyhouse.llm.hashing import GOLDEN, bounds_of, factorize, find, mix, ranges, run_heads, tally
 from tallyhouse.operators.joins import skew_join
@@ -28,12 +39,18 @@ _END = np.uint64(1)
 # The lowest bits of an n-gram's key hold its order.
 _ORDER_BITS = np.uint64(7)
 _SHARD_BYTES = 8 * 2**20
+# Every bundle of texts asks for the commonest n-grams. One task answers at most this many bundles.
+_MAX_ASKERS = 2**20
 # An entry sets four bits of one 64-bit cell, which makes about one probe in a hundred a false hit.
 _BITS_PER_ENTRY = 12
 _BIT = np.uint64(1) << np.arange(64, dtype=np.uint64)
 _BIT_PAIRS = (_BIT[:, None] | _BIT).ravel()
 # A context seen this often is given half of its order's weight.
 _CONTEXT_PRIOR = 50
+# ``others`` are a text's words that are not among the common ones.
+_SCORES = (
+    "doc_id long, n_tokens long, n_known long, base_score double, score double, others array<long>"
+)
 
 
 @dataclasses.dataclass(frozen=True)
@@ -133,35 +150,37 @@ def train_language_model(docs: DataFrame, order: int = 3, min_count: int = 2) ->
 
 
 def score_documents(
-    docs: DataFrame, model: LanguageModel, filter_bytes: int = 2**27, common_words: int = 2**20
+    docs: DataFrame,
+    model: LanguageModel,
+    filter_bytes: int = 2**27,
+    common_words: int = 2**20,
+    bundle_bytes: int = BATCH_BYTES,
 ) -> DataFrame:
     """Score every document with the model, and with exact add-one word probabilities as a baseline.
 
     Returns ``doc_id``, ``n_tokens``, ``n_known`` (tokens seen in training), and the log10
     probabilities ``base_score`` and ``score``. Odd rows are read as in training.
 
-    Two bounds limit what is broadcast, and neither changes the result. A filter above
-    ``filter_bytes`` is sent part by part, each in a pass of its own. The exact counts of at most
-    ``common_words`` words are sent; rarer words get theirs from a join.
+    None of the three bounds changes the result. At most ``filter_bytes`` of the filter are
+    broadcast; its other pages are asked by bundles of texts of about ``bundle_bytes``. The exact
+    counts of at most ``common_words`` words are broadcast; rarer words get theirs from a join.
     """
-    context, smoothing = docs.sparkSession.sparkContext, model.smoothing
-    order = len(smoothing.weights)
-    texts = each_document(docs).select("doc_id", "text", F.lit(b"").alias("levels"))
-
+    texts = each_document(docs).select("doc_id", "text")
     largest = model.pages.agg(F.max(F.length("cells"))).first()[0] or 1
-    step = max(filter_bytes // largest, 1)
-    *earlier, last = range(0, model.shards, step)
-    for first in earlier:
-        part = context.broadcast(_load_filter(model, first, step))
-        work = functools.partial(_note_levels, part, order)
-        texts = materialize(map_batches(texts, work, texts.schema.toDDL()), "levels")
-        part.destroy()
-
+    sent = min(filter_bytes // largest, model.shards)
     common, rare = _split_vocabulary(model.pages.select(F.inline("words")), common_words)
-    shared = context.broadcast((_load_filter(model, last, step), *common))
-    schema = "doc_id long, n_tokens long, n_known long, base_score double, score double"
-    work = functools.partial(_score, shared, smoothing)
-    scored = materialize(map_batches(texts, work, f"{schema}, others array<long>"), "scores")
+    shared = docs.sparkSession.sparkContext.broadcast((_load_filter(model, sent), *common))
+
+    work = functools.partial(_score, shared, model.smoothing)
+    if sent == model.shards:
+        scored = map_batches(texts, work, _SCORES)
+    else:
+        bundles = parcels.shard_count(texts, "text", bundle_bytes)
+        bundle = F.pmod(F.xxhash64("doc_id"), F.lit(bundles)).cast("int")
+        bundled = texts.withColumn("bundle", bundle).repartition("bundle")
+        answers = _ask_stored_pages(bundled, model, sent, bundles, bundle_bytes)
+        scored = map_cogroups(bundled, answers, ["bundle"], work, _SCORES)
+    scored = materialize(scored, "scores")
 
     others = scored.select("doc_id", F.explode("others").alias("word"))
     gains = skew_join(others, rare, ["word"], "doc_id").groupBy("doc_id")
@@ -175,7 +194,7 @@ def score_documents(
     )
 
 
-def _tokens(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+def _tokens(batch: pa.RecordBatch | pa.Table) -> tuple[np.ndarray, np.ndarray]:
     """The hashes of a batch's tokens, and how many each text has."""
     words = Texts.of(batch["text"]).lowered().words()
     return np.insert(words.hashes(), words.bounds[1:], _END), np.diff(words.bounds) + 1
@@ -249,16 +268,49 @@ def _smoothing(pages: DataFrame, order: int) -> Smoothing:
     )
 
 
-def _load_filter(model: LanguageModel, first: int, count: int) -> _Filter:
-    """Gather some pages into one array, without holding a second copy of them."""
-    end = min(first + count, model.shards)
-    pages = model.pages.filter(F.col("shard").between(first, end - 1))
+def _load_filter(model: LanguageModel, count: int) -> _Filter:
+    """Gather the first ``count`` pages into one array, without holding a second copy of them."""
+    pages = model.pages.filter(F.col("shard") < count)
     sizes = dict(pages.select("shard", F.expr("length(cells) div 8")).collect())
-    bounds = bounds_of([sizes.get(shard, 1) for shard in range(first, end)])
+    bounds = bounds_of([sizes.get(shard, 1) for shard in range(count)])
     cells = np.zeros(bounds[-1], "<u8")
-    for page, content in pages.select(F.col("shard") - first, "cells").toLocalIterator():
+    for page, content in pages.select("shard", "cells").toLocalIterator():
         cells[bounds[page] : bounds[page + 1]] = np.frombuffer(content, "<u8")
-    return _Filter(cells, bounds, first, model.shards)
+    return _Filter(cells, bounds, 0, model.shards)
+
+
+def _ask_stored_pages(
+    bundled: DataFrame, model: LanguageModel, first: int, bundles: int, bundle_bytes: int
+) -> DataFrame:
+    """Per ``bundle``, parcels of its n-grams that the pages from ``first`` on hold, with levels."""
+    shards, order = model.shards, len(model.smoothing.weights)
+
+    def ask(texts: pa.Table) -> Columns:
+        grams = _ngrams(*_tokens(texts), order)
+        keys, _ = tally(np.concatenate([keys[whole] for keys, whole in grams]))
+        keys = keys[parcels.shard_of(keys, shards) >= first]
+        bundle = texts["bundle"][0].as_py()
+        shard, sent = parcels.wrap(parcels.shard_of(keys, shards), keys, np.full(len(keys), bundle))
+        return np.full(len(shard), bundle // askers), shard, sent
+
+    def answer(page: pa.Table, questions: pa.Table) -> Iterator[Columns]:
+        if not len(page) or not len(questions):
+            return
+        cells = np.frombuffer(page["cells"][0].as_py(), "<u8")
+        stored = _Filter(cells, bounds_of([len(cells)]), page["shard"][0].as_py(), shards)
+        keys, bundle = parcels.unwrap(questions, 1)
+        is_new = run_heads(keys)
+        levels = stored.levels(keys[is_new])[np.cumsum(is_new) - 1]
+        held = np.flatnonzero(levels)
+        held = held[np.argsort(bundle[held], kind="stable")]
+        yield parcels.wrap(bundle[held], keys[held], levels[held])
+
+    # Bundles ask in turns, so that a page meets no more n-grams at once than it was built from.
+    askers = min(-(-shards * _SHARD_BYTES // bundle_bytes), _MAX_ASKERS)
+    turn = F.explode(F.sequence(F.lit(0), F.lit((bundles - 1) // askers))).alias("turn")
+    pages = model.pages.filter(F.col("shard") >= first).select(turn, "shard", "cells")
+    questions = map_groups(bundled, "bundle", ask, f"turn int, {parcels.PARCELS}")
+    return map_cogroups(pages, questions, ["turn", "shard"], answer, "bundle int, parcel binary")
 
 
 def _split_vocabulary(words: DataFrame, most: int) -> tuple[list[np.ndarray], DataFrame]:
@@ -275,33 +327,37 @@ def _split_vocabulary(words: DataFrame, most: int) -> tuple[list[np.ndarray], Da
 
 
 def _read_levels(
-    part: _Filter, batch: pa.RecordBatch, tokens: np.ndarray, sizes: np.ndarray, order: int
+    levels_of: Callable[[np.ndarray], np.ndarray], tokens: np.ndarray, sizes: np.ndarray, order: int
 ) -> np.ndarray:
-    """Per order and token, the level found in this part of the filter or in an earlier one."""
+    """Per order and token, the level of the n-gram that ends there."""
     levels = np.zeros((order, len(tokens)), np.uint8)
-    if noted := b"".join(batch["levels"].to_pylist()):
-        levels += np.frombuffer(noted, np.uint8).reshape(-1, order).T
-    is_complete = part.first + len(part.bounds) > part.shards
     for n, (keys, wanted) in enumerate(_ngrams(tokens, sizes, order)):
-        if n and is_complete:
+        if n:
             # No n-gram occurs unless both of the shorter ones inside it do.
             wanted &= (levels[n - 1] > 0) & np.roll(levels[n - 1] > 0, 1)
         distinct, places = factorize(keys[wanted])
-        levels[n, wanted] += part.levels(distinct)[places]
+        levels[n, wanted] = levels_of(distinct)[places]
     return levels
 
 
-def _note_levels(part: Broadcast, order: int, batch: pa.RecordBatch) -> Iterator[Columns]:
-    tokens, sizes = _tokens(batch)
-    levels = _read_levels(part.value, batch, tokens, sizes, order)
-    noted = [text.tobytes() for text in np.split(levels.T, np.cumsum(sizes)[:-1])]
-    yield batch["doc_id"], batch["text"], noted
+def _score(
+    shared: Broadcast,
+    smoothing: Smoothing,
+    batch: pa.RecordBatch | pa.Table,
+    answers: pa.Table | None = None,
+) -> Iterator[Columns]:
+    """Score texts from the broadcast pages, and from the ``answers`` of the others."""
+    part, common_keys, common_counts = shared.value
+    answered = parcels.unwrap(answers, 1) if answers else None
 
+    def levels_of(keys: np.ndarray) -> np.ndarray:
+        if answered is None:
+            return part.levels(keys)
+        held, levels = answered
+        return part.levels(keys) + np.append(levels, 0)[find(held, keys)]
 
-def _score(shared: Broadcast, smoothing: Smoothing, batch: pa.RecordBatch) -> Iterator[Columns]:
-    part, common_keys, common_counts = shared.value
     tokens, sizes = _tokens(batch)
-    levels = _read_levels(part, batch, tokens, sizes, len(smoothing.weights))
+    levels = _read_levels(levels_of, tokens, sizes, len(smoothing.weights))
     words = tokens & ~_ORDER_BITS
     distinct, places = factorize(words)
     counts = common_counts[find(common_keys, distinct)][places]
@@ -311,4 +367,4 @@ def _score(shared: Broadcast, smoothing: Smoothing, batch: pa.RecordBatch) -> It
     base = np.add.reduceat(np.log10(smoothing.word_probabilities(counts)), starts)
     score = np.add.reduceat(np.log10(smoothing.probabilities(levels, starts)), starts)
     others = lists(words[counts == 0].view(np.int64), bounds_of(sizes - known))
-    yield batch["doc_id"], sizes, known, base, score, others
+    yield batch["doc_id"].to_numpy(), sizes, known, base, score, others

@@ -4,7 +4,7 @@ import math
 
 import pytest
 
-from tallyhouse.llm import queries
+from tallyhouse.llm import language_model, queries
 from tallyhouse.llm.language_model import score_documents, train_language_model
 from tests.compare import assert_same_rows, rows
 from tests.llm import brute_force
@@ -43,8 +43,30 @@ def test_word_order_counts_and_broadcast_bounds_do_not(documents, rng, words):
     assert_same_rows(in_parts.collect(), whole)
 
 
-def test_a_model_of_nothing_knows_no_token(documents):
-    scored = score_documents(documents({1: "a b"}), train_language_model(documents({})))
+def test_a_filter_that_is_not_broadcast_gives_the_same_scores_in_one_pass(
+    documents, sample, monkeypatch
+):
+    docs = documents(sample | {-1: None, -2: "", -3: "again " * 50_000})
+    model = train_language_model(docs)
+    whole = sorted(score_documents(docs, model).collect())
+
+    stored, materialize = [], language_model.materialize
+
+    def recorded(df, purpose):
+        stored.append(df.columns)
+        return materialize(df, purpose)
+
+    monkeypatch.setattr(language_model, "materialize", recorded)
+    monkeypatch.setattr(language_model, "_MAX_ASKERS", 30)
+    assert sorted(score_documents(docs, model, filter_bytes=0).collect()) == whole
+    assert len(stored) == 1 and "text" not in stored[0]
+    assert score_documents(documents({}), model, filter_bytes=0).isEmpty()
+
+
+@pytest.mark.parametrize("filter_bytes", [0, 2**20])
+def test_a_model_of_nothing_knows_no_token(documents, filter_bytes):
+    model = train_language_model(documents({}))
+    scored = score_documents(documents({1: "a b"}), model, filter_bytes)
     assert rows(scored) == [(1, 3, 0, 0.0, 0.0)]
 
 
