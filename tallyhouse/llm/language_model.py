@@ -279,31 +279,40 @@ def _load_filter(model: LanguageModel, count: int) -> _Filter:
     return _Filter(cells, bounds, 0, model.shards)
 
 
+def _questions(
+    tokens: np.ndarray, sizes: np.ndarray, order: int, first: int, shards: int
+) -> np.ndarray:
+    """The distinct keys, ascending, of the n-grams that belong to the pages from ``first`` on."""
+    keys, _ = tally(np.concatenate([keys[whole] for keys, whole in _ngrams(tokens, sizes, order)]))
+    return keys[parcels.shard_of(keys, shards) >= first]
+
+
 def _ask_stored_pages(
     bundled: DataFrame, model: LanguageModel, first: int, bundles: int, bundle_bytes: int
 ) -> DataFrame:
-    """Per ``bundle``, parcels of its n-grams that the pages from ``first`` on hold, with levels."""
+    """Per ``bundle``, parcels with the levels of its :func:`_questions`, keyed by shard.
+
+    Shards are ranges of keys, so the levels unwrap in the order of the questions.
+    """
     shards, order = model.shards, len(model.smoothing.weights)
 
     def ask(texts: pa.Table) -> Columns:
-        grams = _ngrams(*_tokens(texts), order)
-        keys, _ = tally(np.concatenate([keys[whole] for keys, whole in grams]))
-        keys = keys[parcels.shard_of(keys, shards) >= first]
+        keys = _questions(*_tokens(texts), order, first, shards)
         bundle = texts["bundle"][0].as_py()
         shard, sent = parcels.wrap(parcels.shard_of(keys, shards), keys, np.full(len(keys), bundle))
         return np.full(len(shard), bundle // askers), shard, sent
 
     def answer(page: pa.Table, questions: pa.Table) -> Iterator[Columns]:
-        if not len(page) or not len(questions):
+        if not len(questions):
             return
-        cells = np.frombuffer(page["cells"][0].as_py(), "<u8")
-        stored = _Filter(cells, bounds_of([len(cells)]), page["shard"][0].as_py(), shards)
+        shard = questions["shard"][0].as_py()
+        cells = np.frombuffer(page["cells"][0].as_py() if len(page) else bytes(8), "<u8")
+        stored = _Filter(cells, bounds_of([len(cells)]), shard, shards)
         keys, bundle = parcels.unwrap(questions, 1)
         is_new = run_heads(keys)
         levels = stored.levels(keys[is_new])[np.cumsum(is_new) - 1]
-        held = np.flatnonzero(levels)
-        held = held[np.argsort(bundle[held], kind="stable")]
-        yield parcels.wrap(bundle[held], keys[held], levels[held])
+        back = np.argsort(bundle, kind="stable")
+        yield parcels.wrap(bundle[back], np.full(len(back), shard, np.uint64), levels[back])
 
     # Bundles ask in turns, so that a page meets no more n-grams at once than it was built from.
     askers = min(-(-shards * _SHARD_BYTES // bundle_bytes), _MAX_ASKERS)
@@ -348,16 +357,17 @@ def _score(
 ) -> Iterator[Columns]:
     """Score texts from the broadcast pages, and from the ``answers`` of the others."""
     part, common_keys, common_counts = shared.value
-    answered = parcels.unwrap(answers, 1) if answers else None
+    tokens, sizes = _tokens(batch)
+    order = len(smoothing.weights)
+    asked, answered = np.empty(0, np.uint64), np.empty(0, np.uint8)
+    if answers is not None and len(answers):
+        asked = _questions(tokens, sizes, order, len(part.bounds) - 1, part.shards)
+        _, answered = parcels.unwrap(answers, 1)
 
     def levels_of(keys: np.ndarray) -> np.ndarray:
-        if answered is None:
-            return part.levels(keys)
-        held, levels = answered
-        return part.levels(keys) + np.append(levels, 0)[find(held, keys)]
+        return part.levels(keys) + np.append(answered, 0)[find(asked, keys)]
 
-    tokens, sizes = _tokens(batch)
-    levels = _read_levels(levels_of, tokens, sizes, len(smoothing.weights))
+    levels = _read_levels(levels_of, tokens, sizes, order)
     words = tokens & ~_ORDER_BITS
     distinct, places = factorize(words)
     counts = common_counts[find(common_keys, distinct)][places]
