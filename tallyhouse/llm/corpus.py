@@ -51,6 +51,13 @@ def each_document(docs: DataFrame, *others: str) -> DataFrame:
     return single.unionByName(winners.select("row.*"))
 
 
+def for_rewriting(rows: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Null the text in the ``record`` made from the columns ``names``, so that it travels once."""
+    field = rows.schema["record"].dataType[names.index("text")]
+    emptied = F.col("record").withField(field.name, F.lit(None).cast(field.dataType))
+    return rows.withColumn("record", emptied)
+
+
 def restore(rows: DataFrame, names: Sequence[str], rewritten: bool = False) -> DataFrame:
     """Turn ``record`` back into the columns ``names`` that it was made from.
 

@@ -11,9 +11,9 @@ import dataclasses
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.corpus import attach, each_document
+from tallyhouse.llm.corpus import attach, each_document, for_rewriting
 from tallyhouse.sources.workspace import materialize
-from tallyhouse.tuning import barrier
+from tallyhouse.tuning import barrier, once
 
 WILDCARD = "<*>"
 _TOKEN = r"[^\x20\x09-\x0D]+"
@@ -48,20 +48,21 @@ def drop_recurring_lines(
     """Remove the lines of recurring templates, or with ``keep_first`` leave them in one text.
 
     Returns per document ``doc_id``, the remaining ``text``, ``n_lines``, ``n_dropped`` and the
-    input row as ``record``. Blank lines stay, and so do lines that repeat only within a document or
-    its exact copies. A null text comes back empty, and an empty table gives no rows. Rows without
-    an id are left out, rows that share one count once, and other columns only travel along.
+    input row, its text null, as ``record``. Blank lines stay, and so do lines that repeat only
+    within a document or its exact copies. A null text comes back empty, and an empty table gives no
+    rows. Rows without an id are left out, rows that share one count once, and other columns only
+    travel along.
     """
     rows = each_document(docs)
     found = _recurring_lines(rows, tree)
     if keep_first:
         found = found.filter(~F.col("is_first"))
     numbers = found.groupBy("doc_id").agg(F.collect_list("line_no").alias("dropped"))
-    marked = attach(rows, numbers, "doc_id", "left").withColumns(
-        {"lines": F.split("text", "\n"), "dropped": F.coalesce("dropped", F.array())}
+    marked = attach(for_rewriting(rows, docs.columns), numbers, "doc_id", "left").withColumns(
+        {"lines": once(F.split("text", "\n")), "dropped": F.coalesce("dropped", F.array())}
     )
     left = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "dropped")
-    return barrier(marked).select(
+    return marked.select(
         "doc_id",
         F.array_join(F.transform(left, lambda n: F.get("lines", n)), "\n").alias("text"),
         F.size("lines").cast("long").alias("n_lines"),

@@ -1,8 +1,12 @@
 """Dropping recurring lines. The footers and names are made up for the tests."""
 
+import re
+
 import pytest
 
+from tallyhouse.llm.corpus import restore
 from tallyhouse.llm.line_dedup import drop_recurring_lines, recurring_lines
+from tallyhouse.sources.tables import load_table
 from tests.compare import rows
 
 
@@ -41,3 +45,15 @@ def test_only_recurring_templates_are_dropped(documents, bodies, pages, keep_fir
     first = (pages if keep_first else bodies)[0]
     assert {row.doc_id: row.text for row in cleaned} == bodies | {0: first, 99: first}
     assert sum(row.n_dropped for row in cleaned) == (58 if keep_first else 62)
+
+
+def test_a_huge_corpus_is_not_shuffled_with_two_copies_of_each_text(
+    spark, small_dir, as_if_huge, capsys
+):
+    docs = load_table(spark, small_dir, "documents")
+    restore(drop_recurring_lines(docs), docs.columns, rewritten=True).explain("formatted")
+    plan = capsys.readouterr().out
+    shuffled = re.findall(r"^\(\d+\) Exchange\nInput.*", plan, re.MULTILINE)
+    assert "".join(shuffled).count("text#") == 1
+    (record,) = re.findall(r"struct\((.*)\) AS record#", plan)
+    assert "source#" in record and "text#" not in record
