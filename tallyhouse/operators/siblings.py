@@ -80,25 +80,37 @@ def sibling_candidates(
 
 
 def sibling_pairs(
-    df: DataFrame, key: str, id_col: str, col: str, match: Match = exact
+    df: DataFrame, key: str, id_col: str, col: str, match: Match = exact, filled: bool = False
 ) -> DataFrame:
     """The distinct ordered pairs of values, null included, held by two different siblings.
 
-    Columns: the key, value_a and value_b, each in its smallest spelling within the key.
+    Columns: the key, value_a and value_b, each in its smallest spelling within the key. With
+    ``filled``, they are the pairs that :func:`fill_from_siblings` would leave, from the same single
+    pass over the rows.
     """
     spellings = [F.min(name).alias(name) for name in ("key", "value")]
     values = (
         _keyed(df, key, id_col, col, match)
         .groupBy("_key", "_value")
-        .agg(*spellings, F.count("*").alias("holders"))
+        .agg(*spellings, F.count("*").alias("holders"), F.min("id").alias("first_id"))
     )
     values = materialize(values.drop("_value"), "sibling-values")
-    labels = values.groupBy("_key").agg(F.min("key").alias("key"))
-    labelled = skew_join(values.drop("key"), labels, ["_key"], "value")
+    known = F.col("value").isNotNull()
+    families = values.groupBy("_key").agg(
+        F.min("key").alias("key"),
+        F.sum("holders").alias("members"),
+        total(F.when(~known, F.col("holders"))).alias("lacking"),
+        F.min(F.when(known & F.lit(filled), F.col("first_id"))).alias("donor"),
+    )
+    labelled = skew_join(values.drop("key"), families.filter("members > 1"), ["_key"], "value")
     partners = values.select("_key", F.col("value").alias("value_b"))
     pairs = skew_join(labelled, partners, ["_key"], "value", slice_rows=FAN_OUT_SLICE_ROWS)
-    two_rows = ~F.col("value").eqNullSafe(F.col("value_b")) | (F.col("holders") > 1)
-    return pairs.filter(two_rows).select(
+
+    # The rows that lack a value become holders of the donor's, if there is a donor.
+    gained = F.when(F.col("first_id") == F.col("donor"), F.col("lacking")).otherwise(0)
+    remains = F.col("donor").isNull() | (known & F.col("value_b").isNotNull())
+    two_rows = ~F.col("value").eqNullSafe(F.col("value_b")) | (F.col("holders") + gained > 1)
+    return pairs.filter(remains & two_rows).select(
         F.col("key").alias(key), F.col("value").alias("value_a"), "value_b"
     )
 

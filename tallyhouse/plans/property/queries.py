@@ -120,8 +120,8 @@ def address_fill(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sibling_address_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the distinct pairs of addresses that sales of one parcel hold after the fill."""
-    filled = cleaning.fill_addresses(blanked_sales(spark, data_dir))
-    pairs = siblings.sibling_pairs(filled, **_ADDRESS_BY_PARCEL)
+    sales = blanked_sales(spark, data_dir)
+    pairs = siblings.sibling_pairs(sales, **_ADDRESS_BY_PARCEL, filled=True)
     return pairs.toDF("parcelid", "address_a", "address_b")
 
 

@@ -86,6 +86,17 @@ def test_a_row_is_not_its_own_sibling(table):
     ]
 
 
+def test_pairs_as_if_filled_equal_the_pairs_after_the_fill(table):
+    families = {"a": [None, "x", "y"], "b": [None, None], "c": ["x"], "d": ["é", "E", None, "z"]}
+    held = [(key, value) for key, values in families.items() for value in values] + [("A", None)]
+    df = table("id int, key string, value string", [(n, *row) for n, row in enumerate(held)])
+    by = ("key", "id", "value", folded)
+    expected = rows(siblings.sibling_pairs(siblings.fill_from_siblings(df, *by), *by))
+    assert rows(siblings.sibling_pairs(df, *by, filled=True)) == expected
+    assert {("A", "x", "x"), ("b", None, None)} <= set(expected)
+    assert ("A", "y", "y") not in expected
+
+
 def test_kept_and_duplicate_rows_make_up_the_input(table):
     df = table("id int, key string, value string", SIBLINGS).repartition(3)
     kept = duplicates.dedupe_keep_first(df, ["key"], ["id"], folded)
