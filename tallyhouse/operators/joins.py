@@ -5,6 +5,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tallyhouse.functions.columns import ColumnLike, column, columns
 from tallyhouse.tuning import is_small
@@ -24,7 +25,7 @@ def group_tag(df: DataFrame, keys: Sequence[str]) -> Column:
     schema = df.select(columns(keys)).schema
     values = [column(field.name).cast(field.dataType).alias(field.name) for field in schema]
     # Hash functions see bytes, so they would tell apart texts that a collation calls equal.
-    return F.struct(*values) if " collate " in schema.simpleString() else F.xxhash64(*values)
+    return F.struct(*values) if _is_collated(schema) else F.xxhash64(*values)
 
 
 def hot_groups(df: DataFrame, keys: Sequence[str], min_rows: int) -> DataFrame:
@@ -33,6 +34,11 @@ def hot_groups(df: DataFrame, keys: Sequence[str], min_rows: int) -> DataFrame:
     There are at most ``MAX_HOT_KEYS``, so the result can be broadcast. Any group left out holds
     less than one in ``MAX_HOT_KEYS`` of the rows.
     """
+    plain = [key for key in keys if not _is_collated(df.select(column(key)).schema)]
+    if 0 < len(plain) < len(keys):
+        # Collated texts are grouped by sorting, which is spared wherever the other keys are rare.
+        suspects = F.broadcast(hot_groups(df, plain, min_rows).select("_tag").toDF("_suspect"))
+        df = df.join(suspects, group_tag(df, plain) == F.col("_suspect"), "left_semi")
     sizes = df.groupBy(group_tag(df, keys).alias("_tag")).agg(F.count("*").alias("_rows"))
     hot = sizes.filter(F.col("_rows") > min_rows)
     return hot.orderBy(F.desc("_rows"), "_tag").limit(MAX_HOT_KEYS)
@@ -88,3 +94,7 @@ def delete_by_keys(df: DataFrame, keys_df: DataFrame, on: Sequence[str]) -> Data
 def align_aggregates(dfs: Sequence[DataFrame], on: Sequence[str]) -> DataFrame:
     """Put aggregates over the same groups side by side, matching them by key."""
     return functools.reduce(lambda left, right: left.join(right, list(on)), dfs)
+
+
+def _is_collated(schema: StructType) -> bool:
+    return " collate " in schema.simpleString()

@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.matching import folded
 from tallyhouse.operators import baskets, components, joins, proximity, scans, spelling, timelines
 from tallyhouse.operators.quantiles import FIVE_NUMBERS, exact_quantiles
 from tests.compare import assert_same_rows, rows
@@ -187,3 +188,10 @@ def test_missing_ranges(table, rng, many_ranges):
     df = table("id bigint", [(n,) for n in [*ids, *ids[:50], None]])
     expected = [(a + 1, b - 1, b - a - 1) for a, b in itertools.pairwise(ids) if b - a > 1]
     assert rows(timelines.missing_ranges(df, "id")) == expected
+
+
+def test_hot_groups_of_plain_and_collated_keys(table):
+    held = [(None, name) for name in ["é", "E", "e", "È", "f"]] + [(1, name) for name in "abcde"]
+    df = table("n int, name string", [*held, (2, "e")]).withColumn("name", folded("name"))
+    (hot,) = joins.hot_groups(df, ["n", "name"], min_rows=3).collect()
+    assert (hot["_tag"].n, hot["_rows"]) == (None, 4)
