@@ -69,9 +69,10 @@ def run_heads(values: np.ndarray) -> np.ndarray:
 
 def tally(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The distinct values in ascending order, and how often each occurs."""
-    ordered = np.sort(values)
-    firsts = np.flatnonzero(run_heads(ordered))
-    return ordered[firsts], np.diff(firsts, append=len(ordered))
+    values = np.sort(values)
+    heads = run_heads(values)
+    values = values[heads]
+    return values, np.diff(np.flatnonzero(np.append(heads, True)))
 
 
 def factorize(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

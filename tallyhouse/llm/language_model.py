@@ -227,11 +227,12 @@ def _probe(keys: np.ndarray, level: int, cells: np.ndarray) -> tuple[np.ndarray,
 def _build_page(shard: pa.Table, min_count: int) -> Columns:
     """Sum one shard's counts, and return its page, its words and its n-grams per level."""
     keys, counts = parcels.unwrap(shard, 1)
-    firsts = np.flatnonzero(run_heads(keys))
-    keys, counts = keys[firsts], np.add.reduceat(counts, firsts)
-    orders = (keys & _ORDER_BITS).view(np.int64)
+    heads = run_heads(keys)
+    keys = keys[heads]
+    counts = np.add.reduceat(counts, np.flatnonzero(heads))
+    orders = (keys & _ORDER_BITS).astype(np.int16)
     is_word = orders == 0
-    _, levels = np.frexp(np.where(is_word, counts, counts // min_count))
+    levels = np.frexp(np.where(is_word, counts, counts // min_count))[1].astype(np.int16)
 
     cells = np.zeros(levels.sum() * _BITS_PER_ENTRY // 64 + 1, "<u8")
     alive = np.flatnonzero(levels)

@@ -29,14 +29,14 @@ def shard_count(df: DataFrame, column: str, shard_bytes: int) -> int:
 
 def shard_of(keys: np.ndarray, shards: int) -> np.ndarray:
     """The shard of each hash. Shards are equal ranges of hashes, in order."""
-    return (((keys >> 32) * np.uint64(shards)) >> 32).astype(np.int64)
+    return (((keys >> 32) * np.uint64(shards)) >> 32).view(np.int64)
 
 
 def wrap(shard: np.ndarray, keys: np.ndarray, *values: np.ndarray) -> Columns:
     """The rows of ``PARCELS`` for entries that are ordered by shard."""
     # Gaps between sorted keys are small, and bytes of equal significance compress well together.
-    gaps = np.diff(keys, prepend=np.uint64(0)).view(np.int64)
-    table = np.stack([gaps, *values], dtype="<i8")
+    table = np.stack([keys.view(np.int64), *values], dtype="<i8")
+    table[0, 1:] -= keys[:-1].view(np.int64)
     planes = table.view(np.uint8).reshape(len(table), len(keys), 8).transpose(0, 2, 1)
     firsts = np.flatnonzero(run_heads(shard))
     table[0, firsts] = keys[firsts].view(np.int64)
@@ -53,10 +53,12 @@ def unwrap(parcels: pa.Table, values: int) -> list[np.ndarray]:
         table = planes.transpose(0, 2, 1).copy().view("<i8")[:, :, 0]
         np.cumsum(table[0], out=table[0])
         tables.append(table)
-    keys, *others = np.concatenate(tables, axis=1)
-    keys = keys.view(np.uint64)
-    order = np.argsort(keys, kind="stable")
-    return [column[order] for column in (keys, *others)]
+    columns = [np.concatenate(parts) for parts in zip(*tables, strict=True)]
+    # From here on, only one column at a time is held twice.
+    tables.clear()
+    columns[0] = columns[0].view(np.uint64)
+    order = np.argsort(columns[0], kind="stable")
+    return [columns.pop(0)[order] for _ in range(1 + values)]
 
 
 def repeated_entries(
