@@ -4,6 +4,9 @@ Lines are parsed with a tree of fixed depth, after He, Zhu, Zheng and Lyu, "Drai
 parsing approach with fixed depth tree" (2017): first by their number of tokens, then by their
 leading tokens. That parser merges a leaf's lines in order of arrival. Here they vote instead, so
 that the templates depend on no order and no leaf has to fit into a task.
+
+A line that the vote gives no template is its own, with the tokens that are variable on sight
+masked. If that spells out too little, or its template is too rare, it may still recur verbatim.
 """
 
 import dataclasses
@@ -31,7 +34,12 @@ class TemplateTree:
     # the words after the leading ones, so that a common opening alone makes no template.
     similarity: float = 0.5
     # The different texts that must hold a template. Copies of a whole document count once.
-    min_documents: int = 5
+    min_documents: int = 2
+    # The texts that must agree on a token before the words beside it can count as variable fields.
+    min_votes: int = 5
+    # Lines with fewer tokens look alike by chance, so unless they agree verbatim, their template
+    # must be held by ``min_votes`` texts.
+    long_tokens: int = 10
 
 
 def recurring_lines(docs: DataFrame, tree: TemplateTree = TemplateTree()) -> DataFrame:
@@ -72,32 +80,81 @@ def drop_recurring_lines(
 
 
 def _recurring_lines(rows: DataFrame, tree: TemplateTree) -> DataFrame:
-    lines = _lines_of_busy_leaves(rows, tree)
-    parsed = attach(lines.drop("tokens"), _templates(lines, tree), "form")
-    holders = parsed.groupBy("template", "content").agg(F.min("doc_id").alias("doc_id"))
-    spread = holders.groupBy("template").agg(
+    readings = _readings(_lines_with_company(rows, tree), tree)
+    holders = readings.groupBy("key", "needed", "content").agg(F.min("doc_id").alias("doc_id"))
+    spread = holders.groupBy("key", "needed").agg(
         F.count("*").alias("documents"), F.min_by("content", "doc_id").alias("first")
     )
-    recurring = attach(parsed, spread.filter(F.col("documents") >= tree.min_documents), "template")
-    is_first = F.col("content") == F.col("first")
-    return recurring.select("doc_id", "line_no", "template", is_first.alias("is_first"))
+    recurring = spread.filter(F.col("documents") >= F.col("needed")).select("key", "first")
+    found = attach(readings, recurring, "key").groupBy("doc_id", "line_no")
+    return found.agg(
+        F.min_by("template", "is_verbatim").alias("template"),
+        F.min_by(F.col("content") == F.col("first"), "is_verbatim").alias("is_first"),
+    )
 
 
-def _lines_of_busy_leaves(rows: DataFrame, tree: TemplateTree) -> DataFrame:
-    """Send every line down the tree, and fetch the tokens of those that have enough company.
+def _readings(lines: DataFrame, tree: TemplateTree) -> DataFrame:
+    """Each line verbatim, and once more under its template if it has one.
 
-    Most prose is alone in its leaf, so its text never enters a shuffle of lines. ``form`` is a hash
-    of the tokens, and ``content`` one of the whole document.
+    ``key`` is a hash of the reading, which recurs if ``needed`` texts hold it.
+    """
+    size = F.size("tokens")
+    spelled = F.size(F.array_remove("tokens", WILDCARD))
+    when_short = max(tree.min_documents, tree.min_votes)
+    masked = lines.select(
+        "doc_id",
+        "line_no",
+        "content",
+        "form",
+        F.array_join("tokens", " ").alias("masked"),
+        (spelled >= F.greatest(size * tree.similarity, F.lit(1))).alias("has_core"),
+        F.when(size < tree.long_tokens, when_short).otherwise(tree.min_documents).alias("needed"),
+    )
+    voted = _templates(lines.filter("is_busy"), tree).withColumn("key", F.xxhash64("template"))
+    general = attach(masked.filter("has_core"), voted, "form", "left").withColumns(
+        {
+            "template": F.coalesce("template", "masked"),
+            "key": F.coalesce("key", "form"),
+            "is_verbatim": F.lit(False),
+        }
+    )
+    verbatim = lines.select(
+        "doc_id",
+        "line_no",
+        "content",
+        F.col("wording").alias("template"),
+        F.xxhash64("form", "wording").alias("key"),
+        F.lit(tree.min_documents).alias("needed"),
+        F.lit(True).alias("is_verbatim"),
+    )
+    return verbatim.unionByName(general.select(verbatim.columns))
+
+
+def _lines_with_company(rows: DataFrame, tree: TemplateTree) -> DataFrame:
+    """Send every line down the tree, and fetch those that share their form or have a busy leaf.
+
+    Most prose does neither, so its text never enters a shuffle of lines. ``form`` is a hash of the
+    masked ``tokens``, ``wording`` the unmasked ones, and ``content`` a hash of the whole document.
     """
     lines = rows.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-    tokenized = barrier(lines.select("doc_id", "line_no", _tokens(F.col("line")).alias("tokens")))
-    leaf = F.xxhash64(F.size("tokens"), _masked(F.slice("tokens", 1, tree.leading_tokens)))
-    placed = tokenized.filter(F.size("tokens") > 0).select("doc_id", "line_no", leaf.alias("leaf"))
+    tokenized = barrier(lines.select("doc_id", "line_no", _masked(F.col("line")).alias("tokens")))
+    placed = tokenized.filter(F.size("tokens") > 0).select(
+        "doc_id",
+        "line_no",
+        F.xxhash64(F.size("tokens"), F.slice("tokens", 1, tree.leading_tokens)).alias("leaf"),
+        F.xxhash64(F.array_join("tokens", " ")).alias("form"),
+    )
     placed = materialize(placed, "leaves")
 
-    busy = placed.groupBy("leaf").count().filter(F.col("count") >= tree.min_documents)
-    wanted = attach(placed, busy.select("leaf"), "leaf").groupBy("doc_id")
-    wanted = wanted.agg(F.collect_list(F.struct("line_no", "leaf")).alias("wanted"))
+    def frequent(key: str, least: int, flag: str) -> DataFrame:
+        counted = placed.groupBy(key).count().filter(F.col("count") >= least)
+        return counted.select(key, F.lit(True).alias(flag))
+
+    wanted = attach(placed, frequent("leaf", tree.min_votes, "is_busy"), "leaf", "left")
+    wanted = attach(wanted, frequent("form", tree.min_documents, "is_shared"), "form", "left")
+    wanted = wanted.filter(F.col("is_busy") | F.col("is_shared")).groupBy("doc_id")
+    entry = F.struct("line_no", "leaf", "form", "is_busy")
+    wanted = wanted.agg(F.collect_list(entry).alias("wanted"))
     sources = attach(rows.select("doc_id", "text"), wanted, "doc_id").select(
         "doc_id",
         "wanted",
@@ -106,12 +163,14 @@ def _lines_of_busy_leaves(rows: DataFrame, tree: TemplateTree) -> DataFrame:
     )
 
     def with_tokens(line: Column) -> Column:
-        return line.withField("tokens", _masked(_tokens(F.get("lines", line.line_no))))
+        text = F.get("lines", line.line_no)
+        wording = F.array_join(_tokens(text), " ")
+        return line.withField("tokens", _masked(text)).withField("wording", wording)
 
     fetched = barrier(sources).select(
         "doc_id", "content", F.inline(F.transform("wanted", with_tokens))
     )
-    return materialize(fetched.withColumn("form", F.xxhash64("tokens")), "lines")
+    return materialize(fetched, "lines")
 
 
 def _templates(lines: DataFrame, tree: TemplateTree) -> DataFrame:
@@ -154,5 +213,8 @@ def _tokens(line: Column) -> Column:
     return F.regexp_extract_all(line, F.lit(_TOKEN), 0)
 
 
-def _masked(tokens: Column) -> Column:
-    return F.transform(tokens, lambda word: F.when(word.rlike(_VARIABLE), WILDCARD).otherwise(word))
+def _masked(line: Column) -> Column:
+    def mask(word: Column) -> Column:
+        return F.when(word.rlike(_VARIABLE), WILDCARD).otherwise(word)
+
+    return F.when(line.rlike(_VARIABLE), F.transform(_tokens(line), mask)).otherwise(_tokens(line))

@@ -14,7 +14,7 @@ from tests.compare import rows
 def bodies(prose):
     """Texts that must stay: with common openings, with a rare footer, repeating or copied whole."""
     texts = {n: f"One of the {prose(9)}\n\nIt was a {prose(2)}" for n in range(30)}
-    texts |= {n: f"{prose(8)}\nOnly four texts say this." for n in range(30, 34)}
+    texts |= {n: f"{prose(8)}\nOnly four texts say {n}." for n in range(30, 34)}
     return texts | dict.fromkeys(range(40, 50), prose(10)) | {50: "Again and again.\n" * 9}
 
 
@@ -47,6 +47,18 @@ def test_only_recurring_templates_are_dropped(documents, bodies, pages, keep_fir
     assert sum(row.n_dropped for row in cleaned) == (58 if keep_first else 62)
 
 
+@pytest.mark.parametrize("keep_first", [False, True])
+def test_verbatim_and_long_lines_recur_from_two_texts_on(documents, prose, keep_first):
+    passage, dated = prose(60), prose(20)
+    shared = [passage] * 2 + [f"{dated} 2024-01-01", f"{dated} 2025-02-02"]
+    shared += ["Only four texts say this."] * 4
+    own = {n: prose(40) for n in range(len(shared))}
+    docs = {n: f"{own[n]}\n{line}" for n, line in enumerate(shared)}
+    cleaned = drop_recurring_lines(documents(docs), keep_first=keep_first).collect()
+    firsts = {n: docs[n] for n in (0, 2, 4) if keep_first}
+    assert {row.doc_id: row.text for row in cleaned} == own | firsts
+
+
 def test_a_huge_corpus_is_not_shuffled_with_two_copies_of_each_text(
     spark, small_dir, as_if_huge, capsys
 ):

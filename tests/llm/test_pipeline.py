@@ -30,6 +30,13 @@ def test_every_stage_takes_effect(spark, tmp_path, prose, tokenizer_dir):
     assert_same_rows([row[:5] for row in packed], list(expected))
 
 
+def test_a_passage_of_two_documents_stays_only_in_the_first(spark, documents, prose):
+    passage, first, second = prose(60), prose(40), prose(40)
+    docs = {1: f"{first}\n{passage}", 2: f"{passage}\n{second}"}
+    cleaned = corpus_pipeline.drop_boilerplate(spark, documents(docs), "")
+    assert rows(cleaned) == [(1, docs[1]), (2, second)]
+
+
 def test_the_stated_length_follows_the_cleaned_text(spark, table, prose):
     text = prose(30)
     docs = table("n_chars int, text string, doc_id long", [(999, f"{text}\nRead more", 1)])
