@@ -119,14 +119,14 @@ class _Filter:
         return levels
 
 
-def train_language_model(docs: DataFrame, order: int = 3, min_count: int = 2) -> LanguageModel:
+def train_language_model(docs: DataFrame, order: int = 3, min_count: int = 1) -> LanguageModel:
     """Count the n-grams of all documents, up to ``order`` tokens, and enter them in a filter.
 
     Tokens are the words between white space, with A to Z in lower case, and one end mark per text.
-    Every word is entered; a longer n-gram is entered if it occurs ``min_count`` times, by default
-    twice, so that a text gains nothing from phrases that only it has. A null or empty text is one
-    end mark, and an empty table gives a model that knows no token. Rows without an id are left
-    out, rows that share one count once, and other columns are ignored.
+    Every word is entered, and by default every longer n-gram; a higher ``min_count`` leaves out
+    the longer n-grams that occur less often. A null or empty text is one end mark, and an empty
+    table gives a model that knows no token. Rows without an id are left out, rows that share one
+    count once, and other columns are ignored.
     """
     if not 1 <= order <= _ORDER_BITS or min_count < 1:
         raise ValueError(f"order must lie between 1 and {_ORDER_BITS}, and min_count be positive.")

@@ -43,6 +43,16 @@ def test_word_order_counts_and_broadcast_bounds_do_not(documents, rng, words):
     assert_same_rows(in_parts.collect(), whole)
 
 
+def test_a_copy_gains_from_phrases_that_training_saw_once(documents, words):
+    unique = words(100)
+    training = dict.fromkeys(range(1, 20), " ".join(words(100))) | {0: " ".join(unique)}
+    docs = documents({1: training[0], 2: " ".join(reversed(unique))})
+    model = train_language_model(documents(training))
+    copy, backwards = sorted(score_documents(docs, model).collect())
+    assert copy.base_score == pytest.approx(backwards.base_score)
+    assert copy.score > backwards.score + len(unique)
+
+
 def test_a_filter_that_is_not_broadcast_gives_the_same_scores_in_one_pass(
     documents, sample, monkeypatch
 ):
