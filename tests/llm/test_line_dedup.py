@@ -59,6 +59,13 @@ def test_verbatim_and_long_lines_recur_from_two_texts_on(documents, prose, keep_
     assert {row.doc_id: row.text for row in cleaned} == own | firsts
 
 
+def test_lines_of_mostly_variable_tokens_recur_only_verbatim(documents, prose):
+    own = {n: f"{prose(9)}\nhttps://example.com/{n}\n{n} {n + 1} total" for n in range(6)}
+    footer = "\nhttps://example.com/terms\nCopyright 2019-2024 https://example.com"
+    cleaned = drop_recurring_lines(documents({n: text + footer for n, text in own.items()}))
+    assert dict(cleaned.select("doc_id", "text").collect()) == own
+
+
 def test_a_huge_corpus_is_not_shuffled_with_two_copies_of_each_text(
     spark, small_dir, as_if_huge, capsys
 ):
