@@ -1,4 +1,4 @@
-"""Texts that are one keystroke apart, found exactly and without comparing pairs.
+"""Texts that are a keystroke or two apart, found exactly and without comparing all pairs.
 
 If one code point is inserted, deleted or replaced, two texts agree on everything before that spot
 and everything after it. So each text is keyed by what remains when a span is masked. Wide spans
@@ -62,6 +62,40 @@ def suggest_corrections(texts: DataFrame, text: str, count: str) -> DataFrame:
     )
 
 
+def deletion_keys(text: str) -> Column:
+    """The text less up to two code points, in every way.
+
+    Texts within :func:`two_edit_distance` share a key. Keys grow with the square of the length.
+    """
+
+    def shortened(whole: Column) -> Column:
+        size = F.char_length(whole)
+        spots = F.sequence(F.lit(0), size)
+        return F.transform(spots, lambda n: F.concat(F.left(whole, n), F.substr(whole, n + 2)))
+
+    return F.array_distinct(F.flatten(F.transform(shortened(column(text)), shortened)))
+
+
+def two_edit_distance(first: str, second: str) -> Column:
+    """The fewest insertions, deletions, replacements and swaps of neighbours; null above two."""
+    a, b = column(first), column(second)
+    edits = F.least(
+        F.levenshtein(a, b),
+        1 + F.array_min(F.transform(_swapped(a), lambda other: F.levenshtein(other, b))),
+        1 + F.array_min(F.transform(_swapped(b), lambda other: F.levenshtein(a, other))),
+        F.when(F.arrays_overlap(_swapped(a), _swapped(b)), 2),
+    )
+    return F.when(edits <= 2, edits)
+
+
+def _swapped(text: Column) -> Column:
+    def swap(n: Column) -> Column:
+        pair = F.reverse(F.substr(text, n + 1, F.lit(2)))
+        return F.concat(F.left(text, n), pair, F.substr(text, n + 3))
+
+    return F.transform(F.sequence(F.lit(0), F.greatest(F.char_length(text) - 2, F.lit(0))), swap)
+
+
 def _masked(text: str, start: Column, end: Column) -> Column:
     before, after = F.left(column(text), start), F.right(column(text), F.col("_size") - end)
     return F.struct(before.alias("before"), after.alias("after"))

@@ -1,6 +1,8 @@
 """Whether the order lines can be trusted: a first look, and rules checked line by line."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import columns
@@ -16,14 +18,16 @@ from tallyhouse.operators.constraints import broken_rules
 from tallyhouse.operators.joins import lookup_join
 from tallyhouse.operators.quantiles import exact_quantiles
 from tallyhouse.operators.ranking import head
-from tallyhouse.operators.spelling import one_edit_groups
+from tallyhouse.operators.spelling import deletion_keys, one_edit_groups, two_edit_distance
 from tallyhouse.plans.orders.measures import line_count, units
 from tallyhouse.sources.catalog import route_to_tables
 from tallyhouse.sources.workspace import materialize
-from tallyhouse.tuning import once
+from tallyhouse.tuning import deal_out, once
 
 SOUND_TABLE = "sound_lines"
 QUARANTINE_TABLE = "quarantined_lines"
+_SPACES = r"[\x09-\x0D\p{Z}]+"
+_SEPARATORS = r"[ _./\p{Pd}]+"
 
 
 def preview(lines: DataFrame, n: int = 5) -> DataFrame:
@@ -89,18 +93,44 @@ def menu_matches(lines: DataFrame, menu: DataFrame) -> DataFrame:
     found = pairs(ids.withColumn("key", folded("id")), 0).union(
         pairs(near.withColumnRenamed("edit_group", "key"), 1)
     )
-    closest = found.groupBy("pizza_id").agg(
-        F.min(F.struct("edits", "menu_id"))["menu_id"].alias("menu_id"),
-        F.max(F.struct(-F.col("edits"), "menu_id"))["menu_id"].alias("rival"),
-    )
-    return closest.filter(F.col("menu_id") == F.col("rival")).drop("rival")
+    return _only_closest(found)
+
+
+def typed_menu_matches(lines: DataFrame, menu: DataFrame) -> DataFrame:
+    """Like :func:`menu_matches`, for ids that were typed by hand.
+
+    Case, accents, outer white space and the kind of separator do not count. An id stands for the
+    nearest entries within two edits, where a swap of neighbouring characters is one edit.
+    """
 
+    def spelling(name: str) -> Column:
+        trimmed = F.trim(F.regexp_replace(plain_capitals(name), _SPACES, " "))
+        return F.regexp_replace(trimmed, _SEPARATORS, "_")
 
-def off_menu_ids(lines: DataFrame, menu: DataFrame) -> DataFrame:
+    entries = menu.select(F.col("pizza_id").alias("menu_id"))
+    entries = entries.withColumn("listed", once(spelling("menu_id")))
+    entries = materialize(entries.withColumn("key", F.explode(deletion_keys("listed"))), "menu-ids")
+    longest = entries.agg(F.max(F.char_length("listed"))).first()[0] or 0
+
+    strays = lines.select("pizza_id").dropna().distinct().join(menu, "pizza_id", "left_anti")
+    typed = deal_out(strays, "pizza_id").withColumn("typed", once(spelling("pizza_id")))
+    # Anything longer is more than two edits from every entry.
+    typed = typed.filter(F.char_length("typed") <= longest + 2)
+    keyed = typed.withColumn("key", F.explode(deletion_keys("typed")))
+    pairs = lookup_join(keyed, entries, ["key"], "pizza_id").drop("key").distinct()
+    found = pairs.withColumn("edits", once(two_edit_distance("typed", "listed")))
+    return _only_closest(found.dropna(subset="edits"))
+
+
+def off_menu_ids(
+    lines: DataFrame,
+    menu: DataFrame,
+    matches: Callable[[DataFrame, DataFrame], DataFrame] = menu_matches,
+) -> DataFrame:
     """Each sold pizza_id that is not on the menu, with its lines, its units and any match."""
     sold = lines.dropna(subset="pizza_id").groupBy("pizza_id").agg(line_count(), units())
     strays = materialize(sold.join(menu, "pizza_id", "left_anti"), "off-menu")
-    matched = strays.join(menu_matches(strays, menu), "pizza_id", "left")
+    matched = strays.join(matches(strays, menu), "pizza_id", "left")
     return matched.select("pizza_id", "menu_id", "line_count", "units")
 
 
@@ -124,3 +154,11 @@ def delays_by_hour(lines: DataFrame) -> DataFrame:
     return counts.join(quantiles, keys, "left").select(
         *keys, "line_count", "late_lines", "timed_lines", "median_delay", "p99_delay", "max_delay"
     )
+
+
+def _only_closest(found: DataFrame) -> DataFrame:
+    closest = found.groupBy("pizza_id").agg(
+        F.min(F.struct("edits", "menu_id"))["menu_id"].alias("menu_id"),
+        F.max(F.struct(-F.col("edits"), "menu_id"))["menu_id"].alias("rival"),
+    )
+    return closest.filter(F.col("menu_id") == F.col("rival")).drop("rival")

@@ -105,7 +105,8 @@ def pizza_id_repair(spark: SparkSession, data_dir: str) -> DataFrame:
 def phone_order_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Match the hand-typed pizza ids of phone orders to the menu."""
     lines = load_table(spark, data_dir, "phone_order_lines")
-    return quality.off_menu_ids(lines, load_table(spark, data_dir, "pizza_menu"))
+    pizzas = load_table(spark, data_dir, "pizza_menu")
+    return quality.off_menu_ids(lines, pizzas, quality.typed_menu_matches)
 
 
 def order_clean(spark: SparkSession, data_dir: str) -> DataFrame:

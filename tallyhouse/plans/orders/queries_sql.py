@@ -79,17 +79,38 @@ FROM (SELECT l.pizza_id, m.pizza_id AS menu_id,
 GROUP BY pizza_id HAVING count(*) = 1"""
 
 
-def _off_menu_ids(lines: str) -> str:
+def _typed_menu_matches(lines: str) -> str:
+    spelling = r"""regexp_replace(
+        trim(regexp_replace(lower(strip_accents(pizza_id)), '[\x09-\x0D\p{Z}]+', ' ', 'g'), ' '),
+        '[ _./\p{Pd}]+', '_', 'g') AS spelling"""
+    # DuckDB counts edits in bytes, so each character becomes one: its place in the menu id.
+    coded = ", ".join(
+        f"""coalesce(array_to_string(
+            [chr(1 + instr(m.spelling, {text}[n + 1])::INTEGER) FOR n IN range(length({text}))],
+            ''), '')"""
+        for text in ("l.spelling", "m.spelling")
+    )
+    return f"""
+SELECT pizza_id, min(menu_id) AS menu_id
+FROM (SELECT l.pizza_id, m.pizza_id AS menu_id, damerau_levenshtein({coded}) AS edits
+      FROM (SELECT DISTINCT pizza_id, {spelling}
+            FROM {lines} ANTI JOIN pizza_menu USING (pizza_id)) l,
+           (SELECT pizza_id, {spelling} FROM pizza_menu) m
+      QUALIFY edits <= 2 AND edits = min(edits) OVER (PARTITION BY l.pizza_id))
+GROUP BY pizza_id HAVING count(*) = 1"""
+
+
+def _off_menu_ids(lines: str, matches: str) -> str:
     return f"""
 SELECT pizza_id, menu_id, count(*) AS line_count, {UNITS} AS units
 FROM {lines} ANTI JOIN pizza_menu USING (pizza_id)
-     LEFT JOIN ({_menu_matches(lines)}) USING (pizza_id)
+     LEFT JOIN ({matches}) USING (pizza_id)
 WHERE pizza_id IS NOT NULL GROUP BY pizza_id, menu_id"""
 
 
-PIZZA_ID_REPAIR = _off_menu_ids("order_lines")
+PIZZA_ID_REPAIR = _off_menu_ids("order_lines", _menu_matches("order_lines"))
 
-PHONE_ORDER_MATCHES = _off_menu_ids("phone_order_lines")
+PHONE_ORDER_MATCHES = _off_menu_ids("phone_order_lines", _typed_menu_matches("phone_order_lines"))
 
 _REPAIRED = ", ".join(f"if(m.{c} IS DISTINCT FROM l.{c}, '{c}', NULL)" for c in _COLUMN_TYPES)
 _FILLED = ", ".join(

@@ -111,6 +111,19 @@ def test_a_misspelled_id_is_matched_only_if_one_entry_is_closest(spark):
     assert dict(found.select("pizza_id", "menu_id").collect()) == expected
 
 
+def test_a_hand_typed_id_is_matched_despite_swaps_separators_and_two_edits(spark, table, tmp_path):
+    # The misspellings are made up for the test.
+    near = ["latnern_red_l", "\tLántern - red l ", "ltern_red_l", "latnern_rde_l", "latxnern_red_l"]
+    expected = dict.fromkeys(near, "lantern_red_l") | {"lantern_reds_": "lantern_red_s"}
+    expected |= dict.fromkeys(["lantern_red", "latnern_red_x", "tern_red_l", "", "call back " * 99])
+    lines = table("pizza_id string, quantity long", [(typed, 1) for typed in expected])
+    lines.write.parquet(str(tmp_path / "phone_order_lines.parquet"))
+    pizzas = table("pizza_id string", [("lantern_red_s",), ("lantern_red_l",)])
+    pizzas.write.parquet(str(tmp_path / "pizza_menu.parquet"))
+    found = queries.phone_order_matches(spark, str(tmp_path))
+    assert dict(found.select("pizza_id", "menu_id").collect()) == expected
+
+
 def test_lines_are_mended_from_their_order_and_the_menu(spark, database):
     lines = [
         line(1, "2024-03-01 noon", shop_id=None, quantity=2**62, total_price=None),
