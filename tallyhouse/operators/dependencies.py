@@ -1,19 +1,45 @@
-"""Which columns of a table determine which others, and so could fill their gaps."""
+"""Which columns of a table determine which others, and so could fill their gaps.
+
+Values are first replaced by numbers. A row then travels once per column, to the shard that holds
+its value there, and is counted against all its other columns at once. Hot values get no shard:
+their rows are counted in the shards of the values that they meet, or in place if those are hot too.
+"""
 
 import itertools
+from collections.abc import Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType, NumericType, StringType, StructField, TimestampType
+from pyspark.sql.types import (
+    BinaryType,
+    IntegralType,
+    NumericType,
+    StringType,
+    StructField,
+    TimestampType,
+)
 
+from tallyhouse.functions.columns import as_rows, column
 from tallyhouse.functions.matching import Match, exact
-from tallyhouse.functions.numbers import known_value, ratio, total
+from tallyhouse.functions.numbers import known_value, ratio
 from tallyhouse.operators.cleaning import is_blank
-from tallyhouse.operators.joins import skew_join
+from tallyhouse.operators.joins import MAX_HOT_KEYS
+from tallyhouse.shipping import ship_library
 from tallyhouse.sources.tables import small_table
 from tallyhouse.sources.workspace import materialize
+from tallyhouse.tuning import frequent_rows, split_by
 
 _COUNTS = ("known_rows", "key_count", "violations", "fillable_rows")
+_MISSING = 0
+_SHARD_CELLS = 2**21
+_HOT_ROWS = 20_000
+
+# A tally sums up column ``v`` over rows that have a key in column ``k``: how many have a value, the
+# commonest value or none, and how many values there are. It covers either some values of one hot
+# ``key``, or all ``keys`` of a ``shard``, of whose gaps it then counts only the fillable ones.
+_TALLY = ("k", "v", "key", "shard", "keys", "known", "majority", "gaps", "values")
 
 
 def column_dependencies(df: DataFrame, match: Match = exact) -> DataFrame:
@@ -24,28 +50,27 @@ def column_dependencies(df: DataFrame, match: Match = exact) -> DataFrame:
     have one value, and strength is the share of a key's further rows that need not. fillable_rows
     lack the value while their key has exactly one.
     """
-    keyed = _coded_rows(df, match).select(F.explode("codes").alias("k", "key"), "codes")
-    places = F.explode(F.lit(list(range(len(df.columns))))).alias("v")
-    pairs = keyed.select("*", places).filter("k <> v").withColumn("value", F.expr("codes[v]"))
-
-    # A key with one row can neither be violated nor fill a gap, so all such keys go together.
-    key = F.when(F.col("key") >= 0, F.col("key"))
-    value = F.when(key.isNull(), F.col("value") * 0).otherwise(F.col("value"))
-    counts = pairs.groupBy("k", "v", key.alias("key"), value.alias("value")).count()
-    holders = F.when(F.col("value").isNotNull(), F.col("count"))
-    groups = counts.groupBy("k", "v", "key").agg(
-        total(holders).alias("known"),
-        F.max(holders).alias("majority"),
-        F.count("value").alias("values"),
-        F.sum("count").alias("rows"),
+    rows = df.count()
+    coded = materialize(_coded_rows(df, match, rows), "codes")
+    cells = coded.select(F.posexplode(F.array(*coded.columns)).alias("k", "key"))
+    hot = [[] for _ in df.columns]
+    keys = cells.filter(F.col("key") != _MISSING)
+    for k, key in frequent_rows(keys, _HOT_ROWS, MAX_HOT_KEYS * len(hot)).collect():
+        hot[k].append(key)
+
+    tallies = _shard_tallies(coded, hot, rows).unionByName(
+        _hot_tallies(coded, hot), allowMissingColumns=True
     )
-    is_group, known = F.col("key").isNotNull(), F.col("known")
-    is_unanimous = is_group & (F.col("values") == 1)
+    groups = tallies.groupBy("k", "v", "key", "shard").agg(
+        F.max("majority").alias("majority"),
+        *[F.sum(name).alias(name) for name in ("keys", "known", "gaps", "values")],
+    )
+    known = F.col("known")
     found = groups.groupBy("k", "v").agg(
         F.sum(known).alias("known_rows"),
-        F.sum(F.when(is_group, F.least(known, F.lit(1))).otherwise(known)).alias("key_count"),
-        F.sum(F.when(is_group, known - F.col("majority"))).alias("violations"),
-        F.sum(F.when(is_unanimous, F.col("rows") - known)).alias("fillable_rows"),
+        F.sum(F.coalesce("keys", F.least(known, F.lit(1)))).alias("key_count"),
+        F.sum(known - F.col("majority")).alias("violations"),
+        F.sum(F.when(F.col("values") == 1, F.col("gaps"))).alias("fillable_rows"),
     )
 
     named = [(*a, *b) for a, b in itertools.permutations(enumerate(df.columns), 2)]
@@ -58,23 +83,116 @@ def column_dependencies(df: DataFrame, match: Match = exact) -> DataFrame:
     )
 
 
-def _coded_rows(df: DataFrame, match: Match) -> DataFrame:
-    """Each row as a map ``codes`` from column number to a number that stands for the value.
+def _hot_tallies(coded: DataFrame, hot: Sequence[list[int]]) -> DataFrame:
+    """One tally for each hot key and each hot or missing value that it meets."""
+    codes = [F.col(name) for name in coded.columns]
+    kept = [F.when(code.isin(_MISSING, *own), code) for code, own in zip(codes, hot, strict=True)]
+    counts = (
+        coded.select(F.array(*kept).alias("codes"))
+        .select("codes", F.posexplode("codes").alias("k", "key"))
+        .filter(F.col("key") != _MISSING)
+        .select("k", "key", F.posexplode("codes").alias("v", "value"))
+        .filter("k <> v AND value IS NOT NULL")
+        .groupBy("k", "v", "key", "value")
+        .count()
+    )
+    values = (F.col("value") != _MISSING).cast("long")
+    known = F.col("count") * values
+    tally = {"known": known, "majority": known, "gaps": F.col("count") - known, "values": values}
+    return counts.withColumns(tally).drop("value", "count")
+
+
+def _shard_tallies(coded: DataFrame, hot: Sequence[list[int]], rows: int) -> DataFrame:
+    """The tallies of all pairs of cells of which one at least is neither hot nor missing."""
+    names = coded.columns
+    shards = rows * len(names) // _SHARD_CELLS + 1
+    homes = [
+        F.when(~F.col(name).isin(_MISSING, *own), F.pmod(F.xxhash64(name), shards) + k * shards)
+        for k, (name, own) in enumerate(zip(names, hot, strict=True))
+    ]
+    dealt = coded.withColumn("shard", F.explode(F.array(*homes))).dropna(subset="shard")
+
+    def tally(table: pa.Table) -> pa.Table:
+        shard = table["shard"][0].as_py()
+        return _tally_shard(table.select(names), shard, shard // shards, hot)
+
+    ship_library(coded.sparkSession)
+    grouped = split_by(dealt, rows * len(names), "shard").groupBy("shard")
+    return grouped.applyInArrow(tally, ", ".join(f"`{name}` long" for name in _TALLY))
+
+
+def _tally_shard(table: pa.Table, shard: int, k: int, hot: Sequence[list[int]]) -> pa.Table:
+    """Tally all rows with certain codes in column ``k``: as keys, and as values of hot keys."""
+    encoded = [codes.combine_chunks().dictionary_encode() for codes in table.columns]
+    keys = encoded[k].indices.to_numpy().astype(np.int64) << 32
+    tallies = []
+    for v, other in enumerate(encoded):
+        if v == k:
+            continue
+        pairs, counts = np.unique(keys | other.indices.to_numpy(), return_counts=True)
+        codes, places = other.dictionary.to_numpy(), pairs & 0xFFFFFFFF
+        holders = counts * (codes[places] != _MISSING)
+        known, majority, values = _per_key(pairs >> 32, holders)
+        gaps = (counts - holders)[values[pairs >> 32] == 1].sum()
+        key_count = np.count_nonzero(known)
+        tallies.append((k, v, None, shard, key_count, known.sum(), majority.sum(), gaps, 1))
+        if hot[v]:
+            known, majority, values = _per_key(places, counts)
+            for n in np.flatnonzero(np.isin(codes, hot[v])):
+                tallies.append((v, k, codes[n], None, None, known[n], majority[n], 0, values[n]))
+    fields = [pa.array([tally[n] for tally in tallies], pa.int64()) for n in range(len(_TALLY))]
+    return pa.table(fields, names=_TALLY)
 
-    Texts are thus compared once, and not again for each pair. A code is negative if no other row
-    has that value.
+
+def _per_key(keys: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """For keys numbered from 0: the sum of their counts, the largest, and how many are not 0."""
+    found = np.zeros((3, keys.max() + 1), np.int64)
+    np.add.at(found[0], keys, counts)
+    np.maximum.at(found[1], keys, counts)
+    np.add.at(found[2], keys, np.sign(counts))
+    return found
+
+
+def _coded_rows(df: DataFrame, match: Match, rows: int) -> DataFrame:
+    """The table with a number in place of each value, and ``_MISSING`` for a missing one.
+
+    Texts are thus compared once, and not again for each pair. Whole numbers stand for themselves.
+    """
+    names = [f"c{place}" for place in range(len(df.columns))]
+    spelled = [n for n, f in enumerate(df.schema) if not isinstance(f.dataType, IntegralType)]
+    values = [
+        _as_text(field) if n in spelled else F.zeroifnull(column(field.name).cast("long"))
+        for n, field in enumerate(df.schema)
+    ]
+    plain = df.select(values).toDF(*names)
+    if not spelled:
+        return plain
+
+    numbered = materialize(plain.withColumn("_row", F.monotonically_increasing_id() + 1), "rows")
+    cells = numbered.select("_row", as_rows({"place": n, "text": F.col(names[n])} for n in spelled))
+    coded = _coded_cells(cells.dropna(), match, rows * len(spelled))
+    codes = [F.max(F.when(F.col("place") == n, F.col("code"))).alias(names[n]) for n in spelled]
+    texts = split_by(coded, rows, "_row").groupBy("_row").agg(*codes)
+    numbers = split_by(numbered.drop(*[names[n] for n in spelled]), rows, "_row")
+    joined = numbers.join(texts.hint("shuffle_hash"), "_row", "left")
+    return joined.select(names).fillna(_MISSING)
+
+
+def _coded_cells(cells: DataFrame, match: Match, count: int) -> DataFrame:
+    """Each cell's ``_row`` and ``place``, and a ``code`` that matching texts of a place share.
+
+    A hot spelling is compared only once, by a stand-in with a negative row number. Since the lowest
+    number becomes the code, the stand-ins alone decide the codes of all hot spellings.
     """
-    values = F.posexplode(F.array(*map(_as_text, df.schema))).alias("place", "text")
-    numbered = df.select(F.monotonically_increasing_id().alias("_row"), "*")
-    cells = materialize(numbered.select("_row", values).dropna(), "cells")
-
-    spellings = cells.groupBy("place", "text").agg(F.min("_row"), F.count("*"))
-    alike = Window.partitionBy("place", match("text"))
-    first, rows = F.min("first").over(alike), F.sum("rows").over(alike)
-    code = F.when(rows > 1, first).otherwise(-1 - first).alias("code")
-    codes = spellings.toDF("place", "text", "first", "rows").select("place", "text", code)
-    coded = skew_join(cells, codes, ["place", "text"], "_row").groupBy("_row")
-    return coded.agg(F.map_from_entries(F.collect_list(F.struct("place", "code"))).alias("codes"))
+    code = F.min("_row").over(Window.partitionBy("place", match("text"))).alias("code")
+    found = frequent_rows(cells.drop("_row"), _HOT_ROWS, 16 * MAX_HOT_KEYS)
+    stand_ins = materialize(found.withColumn("_row", -1 - F.monotonically_increasing_id()), "hot")
+    hot = F.broadcast(stand_ins.select("place", "text", code))
+
+    others = cells.join(hot, ["place", "text"], "left_anti").unionByName(stand_ins)
+    compared = split_by(others, count, "place", match("text")).select("_row", "place", code)
+    looked_up = cells.join(hot, ["place", "text"]).drop("text")
+    return compared.filter(F.col("_row") > 0).unionByName(looked_up)
 
 
 def _as_text(field: StructField) -> Column:

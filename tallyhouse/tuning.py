@@ -3,8 +3,12 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+TASK_ROWS = 250_000
+
 _DEALT_BYTES = 8 * 2**20
 _STORED_ROW_BYTES = 40
+# A row that just counts as frequent is expected this often in the sample.
+_SAMPLE_HITS = 50
 
 
 def largest_input_bytes(df: DataFrame) -> int:
@@ -29,6 +33,23 @@ def deal_out(df: DataFrame, *keys: Column | str) -> DataFrame:
     return df.repartition(max(spark.sparkContext.defaultParallelism, min(by_size, most)), *keys)
 
 
+def split_by(df: DataFrame, rows: int, *keys: Column | str) -> DataFrame:
+    """Partition about ``rows`` rows by ``keys``, so that a task gets about ``TASK_ROWS`` at most."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(max(cores, -(-rows // TASK_ROWS)), *keys)
+
+
+def frequent_rows(df: DataFrame, copies: int, most: int) -> DataFrame:
+    """The ``most`` commonest rows among those that occur about ``copies`` times or more.
+
+    They are estimated from a sample, so they may decide which way rows travel, but no result.
+    """
+    share = min(_SAMPLE_HITS / copies, 1.0)
+    seen = df.sample(share, seed=0).groupBy(*df.columns).agg(F.count("*").alias("_hits"))
+    frequent = seen.filter(F.col("_hits") >= copies * share)
+    return frequent.orderBy(F.desc("_hits")).limit(most).drop("_hits")
+
+
 def once(value: Column) -> Column:
     """A costly value for a new column, which Spark must not compute again in later filters."""
     return F.explode(F.array(value))
