@@ -12,9 +12,40 @@ from typing import Literal
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.columns import ColumnLike, column
+from tallyhouse.functions.columns import ColumnLike, column, columns
 from tallyhouse.functions.matching import Match, exact
 from tallyhouse.functions.numbers import known_value, ratio, total
+from tallyhouse.operators.joins import MAX_HOT_KEYS, group_tag
+from tallyhouse.sources.tables import small_table
+from tallyhouse.tuning import frequent_rows, is_small, split_by
+
+_FEW_ROWS = 250_000
+_HOT_ROWS = 20_000
+
+
+def aggregate_many(df: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
+    """``df.groupBy(*keys).agg(*aggregates)`` in bounded memory, for keys that seldom repeat.
+
+    Spark aggregates before it shuffles, so a task would hold all keys of the files that it reads.
+    Here the rows are first split by key, over more tasks the more there are. Only hot keys are
+    aggregated in place, so that none burdens one task. ``df`` is read more than once.
+    """
+
+    def aggregated(part: DataFrame) -> DataFrame:
+        return part.groupBy(*columns(keys)).agg(*aggregates)
+
+    # Spark can group by maps, but not hash them.
+    if is_small(df, _FEW_ROWS) or "map<" in df.select(columns(keys)).schema.simpleString():
+        return aggregated(df)
+    rows, tag = df.count(), group_tag(df, keys)
+    found = frequent_rows(df.select(tag.alias("_tag")), _HOT_ROWS, MAX_HOT_KEYS)
+    tags = [tuple(row) for row in found.collect()]
+    if not tags:
+        return aggregated(split_by(df, rows, *columns(keys)))
+
+    listed = F.broadcast(small_table(df.sparkSession, tags, found.schema))
+    hot, rest = (df.join(listed, tag == F.col("_tag"), how) for how in ("left_semi", "left_anti"))
+    return aggregated(split_by(rest, rows, *columns(keys))).union(aggregated(hot))
 
 
 def group_count(df: DataFrame, key: ColumnLike, count_col: str, match: Match = exact) -> DataFrame:

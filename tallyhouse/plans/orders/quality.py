@@ -14,18 +14,20 @@ from tallyhouse.functions.dates import (
 )
 from tallyhouse.functions.matching import folded
 from tallyhouse.functions.text import plain_capitals
+from tallyhouse.operators.aggregates import aggregate_many
 from tallyhouse.operators.constraints import broken_rules
-from tallyhouse.operators.joins import lookup_join
+from tallyhouse.operators.joins import SLICE_ROWS, lookup_join
 from tallyhouse.operators.quantiles import exact_quantiles
 from tallyhouse.operators.ranking import head
 from tallyhouse.operators.spelling import deletion_keys, one_edit_groups, two_edit_distance
 from tallyhouse.plans.orders.measures import line_count, units
 from tallyhouse.sources.catalog import route_to_tables
 from tallyhouse.sources.workspace import materialize
-from tallyhouse.tuning import deal_out, once
+from tallyhouse.tuning import deal_out, once, split_by
 
 SOUND_TABLE = "sound_lines"
 QUARANTINE_TABLE = "quarantined_lines"
+_BROADCAST_IDS = 1_000_000
 _SPACES = r"[\x09-\x0D\p{Z}]+"
 _SEPARATORS = r"[ _./\p{Pd}]+"
 
@@ -39,11 +41,11 @@ def preview(lines: DataFrame, n: int = 5) -> DataFrame:
 
 def with_broken_rules(lines: DataFrame, menu: DataFrame) -> DataFrame:
     """Add ``rules``, the names of all rules that the row breaks."""
-    sent = lines.groupBy("line_id").agg(F.count("*").alias("times_sent"))
+    sent = aggregate_many(lines, ["line_id"], F.count("*").alias("times_sent"))
     repeated = materialize(sent.filter(F.col("times_sent") > 1), "repeated-lines")
     entry = F.struct("pizza_name", "pizza_category", "unit_price").alias("entry")
-    priced = lookup_join(lines, menu.select("pizza_id", entry), ["pizza_id"], "line_id", "left")
-    joined = lookup_join(priced, repeated, ["line_id"], "received_at", "left")
+    counted = _with_times_sent(lines, repeated)
+    joined = lookup_join(counted, menu.select("pizza_id", entry), ["pizza_id"], "line_id", "left")
 
     expected_price = F.col("quantity") * F.col("entry.unit_price")
     other_name = F.col("pizza_name") != F.col("entry.pizza_name")
@@ -69,7 +71,7 @@ def validate_lines(lines: DataFrame, menu: DataFrame, database: str) -> DataFram
         {SOUND_TABLE: lines.columns, QUARANTINE_TABLE: [*lines.columns, "rules"]},
     )
     breaches = quarantined.select("line_id", F.explode("rules").alias("rule"))
-    return breaches.groupBy("line_id", "rule").agg(F.count("*").alias("row_count"))
+    return aggregate_many(breaches, ["line_id", "rule"], F.count("*").alias("row_count"))
 
 
 def menu_matches(lines: DataFrame, menu: DataFrame) -> DataFrame:
@@ -156,6 +158,17 @@ def delays_by_hour(lines: DataFrame) -> DataFrame:
     )
 
 
+def _with_times_sent(lines: DataFrame, repeated: DataFrame) -> DataFrame:
+    """Add the ``times_sent`` of repeated ids. If they are many, only the hot ones are broadcast."""
+    if repeated.count() <= _BROADCAST_IDS:
+        return lines.join(F.broadcast(repeated), "line_id", "left")
+    hot = F.broadcast(repeated.filter(F.col("times_sent") > SLICE_ROWS))
+    rows = lines.count()
+    others = split_by(lines.join(hot, "line_id", "left_anti"), rows, "line_id")
+    ids = split_by(repeated, rows, "line_id").hint("shuffle_hash")
+    return others.join(ids, "line_id", "left").unionByName(lines.join(hot, "line_id"))
+
+
 def _only_closest(found: DataFrame) -> DataFrame:
     closest = found.groupBy("pizza_id").agg(
         F.min(F.struct("edits", "menu_id"))["menu_id"].alias("menu_id"),

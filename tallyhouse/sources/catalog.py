@@ -14,6 +14,7 @@ from pyspark.sql.types import StructType
 from tallyhouse.functions.columns import column, quote
 from tallyhouse.sources.filesystem import Location
 from tallyhouse.sources.workspace import on_release, scratch_folder
+from tallyhouse.tuning import configured
 
 
 def ensure_database(spark: SparkSession, name: str, location: str | None = None) -> str:
@@ -63,7 +64,10 @@ def route_to_tables(
     spark = df.sparkSession
     database = _database_of(spark, dataset)
     folder = _table_path(spark, dataset)
-    df.withColumn("table", route).write.parquet(folder, mode="overwrite", partitionBy="table")
+    # With one open file per table, a task need not hold all its rows to sort them by table. Spark
+    # goes back to sorting as soon as it reaches the limit, so that lies one higher.
+    with configured(spark, "spark.sql.maxConcurrentOutputFileWriters", str(len(tables) + 1)):
+        df.withColumn("table", route).write.parquet(folder, mode="overwrite", partitionBy="table")
     stored = []
     for table, shown in tables.items():
         location = Location(spark, f"{folder}/table={table}")

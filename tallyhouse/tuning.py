@@ -1,6 +1,9 @@
 """Small aids to how Spark runs a plan. None of them changes a result."""
 
-from pyspark.sql import Column, DataFrame
+import contextlib
+from collections.abc import Iterator
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 TASK_ROWS = 250_000
@@ -50,6 +53,20 @@ def frequent_rows(df: DataFrame, copies: int, most: int) -> DataFrame:
     return frequent.orderBy(F.desc("_hits")).limit(most).drop("_hits")
 
 
+@contextlib.contextmanager
+def configured(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Run the actions inside under another value of a setting, and then put back the old one."""
+    before = spark.conf.get(name, None)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, before)
+
+
 def once(value: Column) -> Column:
     """A costly value for a new column, which Spark must not compute again in later filters."""
     return F.explode(F.array(value))
