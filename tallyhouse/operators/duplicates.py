@@ -9,6 +9,7 @@ from pyspark.sql.types import StringType
 from tallyhouse.functions.columns import ColumnLike, columns
 from tallyhouse.functions.matching import Match, exact
 from tallyhouse.operators import scans
+from tallyhouse.operators.aggregates import aggregate_many
 
 
 def with_match_keys(
@@ -68,4 +69,4 @@ def find_duplicates(
 
 def count_copies(df: DataFrame, name: str = "copies") -> DataFrame:
     """One row per distinct row, with the number of times that it occurs."""
-    return df.groupBy(*columns(df.columns)).agg(F.count("*").alias(name))
+    return aggregate_many(df, df.columns, F.count("*").alias(name))

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tallyhouse import tuning
 from tallyhouse.cli import available_jobs
 from tallyhouse.operators import aggregates
-from tallyhouse.plans.orders import quality, queries_sql
+from tallyhouse.plans.orders import quality, queries_sql, steps_sql
 from tallyhouse.sources.catalog import route_to_tables
 from tests.compare import assert_matches_sql, assert_same_rows
 from tests.usage import stages_of
@@ -59,3 +59,7 @@ def test_rows_are_routed_to_tables_without_being_held(spark, database):
 
 def test_validating_lines(assert_bounded):
     assert_bounded("order_line_validation", queries_sql.ORDER_LINE_VALIDATION)
+
+
+def test_counting_repeated_rows(assert_bounded):
+    assert_bounded("repeated_rows", steps_sql.REPEATED_ROWS)
