@@ -63,3 +63,7 @@ def test_validating_lines(assert_bounded):
 
 def test_counting_repeated_rows(assert_bounded):
     assert_bounded("repeated_rows", steps_sql.REPEATED_ROWS)
+
+
+def test_listing_distinct_lines(assert_bounded):
+    assert_bounded("order_lines_distinct", queries_sql.ORDER_LINES_DISTINCT)
