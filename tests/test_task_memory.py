@@ -67,3 +67,7 @@ def test_counting_repeated_rows(assert_bounded):
 
 def test_listing_distinct_lines(assert_bounded):
     assert_bounded("order_lines_distinct", queries_sql.ORDER_LINES_DISTINCT)
+
+
+def test_profiling_lines(assert_bounded):
+    assert_bounded("order_profile", queries_sql.ORDER_PROFILE)
