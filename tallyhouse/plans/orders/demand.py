@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.columns import as_rows
 from tallyhouse.functions.dates import MONTHS, WEEKDAYS, hour_of_day, month_start
-from tallyhouse.functions.numbers import MONEY_TOTAL, ratio
-from tallyhouse.operators.aggregates import group_sum, period_summary
+from tallyhouse.functions.numbers import MONEY_TOTAL, ratio, total
+from tallyhouse.operators.aggregates import aggregate_many, group_sum, period_summary
 from tallyhouse.operators.quantiles import FIVE_NUMBERS, exact_quantiles
 from tallyhouse.operators.sketches import distinct_sketch
 from tallyhouse.operators.timelines import fill_calendar
@@ -18,20 +19,28 @@ _PERIOD_LABELS = {"month": MONTHS, "weekday": WEEKDAYS, "hour": [str(hour) for h
 
 def period_ranking(lines: DataFrame) -> DataFrame:
     """Lines, orders and pizzas per month, weekday and hour, ranked by lines. Years are pooled."""
-    # Periods travel through the shuffles as small numbers and get their names at the end.
-    periods = F.array(F.month("order_date") - 1, F.weekday("order_date"), hour_of_day("order_time"))
-    totals = (
-        lines.select("order_id", "quantity", F.posexplode(periods).alias("kind", "period"))
-        .dropna(subset="period")
-        .groupBy("kind", "period")
-        .agg(line_count(), order_count(), units())
+    # Each period is one bit, so a single number holds all the periods of a line or of an order.
+    periods = [(kind, label) for kind, labels in _PERIOD_LABELS.items() for label in labels]
+    month = F.month("order_date") - 1
+    weekday = F.weekday("order_date") + len(MONTHS)
+    clock = hour_of_day("order_time") + len(MONTHS) + len(WEEKDAYS)
+    one = F.lit(1).cast("long")
+    bits = [F.zeroifnull(F.call_function("shiftleft", one, n)) for n in (month, weekday, clock)]
+    marked = lines.select("order_id", "quantity", sum(bits).alias("bits"))
+
+    sold = marked.groupBy("bits").agg(line_count(), units())
+    known = marked.dropna(subset="order_id")
+    orders = aggregate_many(known, ["order_id"], F.bit_or("bits").alias("bits"))
+    orders = orders.groupBy("bits").agg(F.count("*").alias("orders"))
+    every = as_rows(
+        {"period": n, "dimension": kind, "label": label} for n, (kind, label) in enumerate(periods)
     )
-    labels = F.array(*[F.lit(list(names)) for names in _PERIOD_LABELS.values()])
-    named = totals.withColumns(
-        {
-            "dimension": F.lit(list(_PERIOD_LABELS))[F.col("kind")],
-            "label": labels[F.col("kind")][F.col("period")],
-        }
+    named = (
+        sold.unionByName(orders, allowMissingColumns=True)
+        .select("*", every)
+        .filter(F.bit_get("bits", "period") == 1)
+        .groupBy("period", "dimension", "label")
+        .agg(*[total(name).alias(name) for name in ("line_count", "orders", "units")])
     )
     hour = F.when(F.col("dimension") == "hour", F.col("period"))
     busiest_first = Window.partitionBy("dimension").orderBy(F.desc("line_count"), hour, "label")

@@ -71,3 +71,7 @@ def test_listing_distinct_lines(assert_bounded):
 
 def test_profiling_lines(assert_bounded):
     assert_bounded("order_profile", queries_sql.ORDER_PROFILE)
+
+
+def test_ranking_periods(assert_bounded):
+    assert_bounded("busiest_periods", queries_sql.BUSIEST_PERIODS)
