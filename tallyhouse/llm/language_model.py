@@ -5,8 +5,9 @@ whose count lies in the q-th power-of-two range is entered q times, as (n-gram,
 and is read back by probing until a probe fails. Each shard of n-grams builds its own page of the
 filter, sized for what it holds, so the filter grows with the corpus at a steady error rate.
 
-Pages are broadcast up to a bound. Any further pages stay where they are stored, and the n-grams
-that belong to them travel there and back once, so the work stays linear in the corpus.
+Only a small filter is broadcast, since every Python worker holds its own copy. The pages of a larger
+one stay where they are stored, and the n-grams travel there and back once, so the work stays linear
+in the corpus and a worker holds one page at a time.
 """
 
 import dataclasses
@@ -15,6 +16,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -32,7 +34,7 @@ from tallyhouse.llm.batches import (
 from tallyhouse.llm.corpus import each_document
 from tallyhouse.llm.hashing import GOLDEN, bounds_of, factorize, find, mix, ranges, run_heads, tally
 from tallyhouse.operators.joins import skew_join
-from tallyhouse.sources.workspace import materialize
+from tallyhouse.sources.workspace import materialize, materialize_in_turn, short_lived_shuffles
 
 _LEVELS = 64
 _END = np.uint64(1)
@@ -41,12 +43,15 @@ _ORDER_BITS = np.uint64(7)
 _SHARD_BYTES = 8 * 2**20
 # Every bundle of texts asks for the commonest n-grams. One task answers at most this many bundles.
 _MAX_ASKERS = 2**20
+# The n-grams of all texts take more disk than the texts, so they travel in this many turns or more.
+_MIN_TURNS = 3
 # An entry sets four bits of one 64-bit cell, which makes about one probe in a hundred a false hit.
 _BITS_PER_ENTRY = 12
 _BIT = np.uint64(1) << np.arange(64, dtype=np.uint64)
 _BIT_PAIRS = (_BIT[:, None] | _BIT).ravel()
 # A context seen this often is given half of its order's weight.
 _CONTEXT_PRIOR = 50
+_ANSWERS = "bundle int, shard int, levels binary"
 # ``others`` are a text's words that are not among the common ones.
 _SCORES = (
     "doc_id long, n_tokens long, n_known long, base_score double, score double, others array<long>"
@@ -145,14 +150,15 @@ def train_language_model(docs: DataFrame, order: int = 3, min_count: int = 1) ->
         "shard int, cells binary, words array<struct<word: long, count: long>>, "
         "census array<struct<slot: int, grams: long, occurrences: long>>",
     )
-    pages = materialize(pages, "language-model")
+    with short_lived_shuffles(docs.sparkSession):
+        pages = materialize(pages, "language-model")
     return LanguageModel(pages, shards, _smoothing(pages, order))
 
 
 def score_documents(
     docs: DataFrame,
     model: LanguageModel,
-    filter_bytes: int = 2**27,
+    filter_bytes: int = 2**25,
     common_words: int = 2**20,
     bundle_bytes: int = BATCH_BYTES,
 ) -> DataFrame:
@@ -161,26 +167,27 @@ def score_documents(
     Returns ``doc_id``, ``n_tokens``, ``n_known`` (tokens seen in training), and the log10
     probabilities ``base_score`` and ``score``. Odd rows are read as in training.
 
-    None of the three bounds changes the result. At most ``filter_bytes`` of the filter are
-    broadcast; its other pages are asked by bundles of texts of about ``bundle_bytes``. The exact
+    None of the three bounds changes the result. A filter of at most ``filter_bytes`` is broadcast;
+    the pages of a larger one are asked by bundles of texts of about ``bundle_bytes``. The exact
     counts of at most ``common_words`` words are broadcast; rarer words get theirs from a join.
     """
     texts = each_document(docs).select("doc_id", "text")
-    largest = model.pages.agg(F.max(F.length("cells"))).first()[0] or 1
-    sent = min(filter_bytes // largest, model.shards)
+    fits = (model.pages.agg(F.sum(F.length("cells"))).first()[0] or 0) <= filter_bytes
     common, rare = _split_vocabulary(model.pages.select(F.inline("words")), common_words)
-    shared = docs.sparkSession.sparkContext.broadcast((_load_filter(model, sent), *common))
+    spark = docs.sparkSession
+    shared = spark.sparkContext.broadcast((_load_filter(model) if fits else None, *common))
 
     work = functools.partial(_score, shared, model.smoothing)
-    if sent == model.shards:
+    if fits:
         scored = map_batches(texts, work, _SCORES)
     else:
         bundles = parcels.shard_count(texts, "text", bundle_bytes)
         bundle = F.pmod(F.xxhash64("doc_id"), F.lit(bundles)).cast("int")
-        bundled = texts.withColumn("bundle", bundle).repartition("bundle")
-        answers = _ask_stored_pages(bundled, model, sent, bundles, bundle_bytes)
+        bundled = texts.withColumn("bundle", bundle)
+        answers = _ask_stored_pages(bundled, model, bundles, bundle_bytes)
         scored = map_cogroups(bundled, answers, ["bundle"], work, _SCORES)
-    scored = materialize(scored, "scores")
+    with short_lived_shuffles(spark):
+        scored = materialize(scored, "scores")
 
     others = scored.select("doc_id", F.explode("others").alias("word"))
     gains = skew_join(others, rare, ["word"], "doc_id").groupBy("doc_id")
@@ -269,39 +276,36 @@ def _smoothing(pages: DataFrame, order: int) -> Smoothing:
     )
 
 
-def _load_filter(model: LanguageModel, count: int) -> _Filter:
-    """Gather the first ``count`` pages into one array, without holding a second copy of them."""
-    pages = model.pages.filter(F.col("shard") < count)
-    sizes = dict(pages.select("shard", F.expr("length(cells) div 8")).collect())
-    bounds = bounds_of([sizes.get(shard, 1) for shard in range(count)])
+def _load_filter(model: LanguageModel) -> _Filter:
+    """Gather all pages into one array, without holding a second copy of them."""
+    sizes = dict(model.pages.select("shard", F.expr("length(cells) div 8")).collect())
+    bounds = bounds_of([sizes.get(shard, 1) for shard in range(model.shards)])
     cells = np.zeros(bounds[-1], "<u8")
-    for page, content in pages.select("shard", "cells").toLocalIterator():
+    for page, content in model.pages.select("shard", "cells").toLocalIterator():
         cells[bounds[page] : bounds[page + 1]] = np.frombuffer(content, "<u8")
     return _Filter(cells, bounds, 0, model.shards)
 
 
-def _questions(
-    tokens: np.ndarray, sizes: np.ndarray, order: int, first: int, shards: int
-) -> np.ndarray:
-    """The distinct keys, ascending, of the n-grams that belong to the pages from ``first`` on."""
-    keys, _ = tally(np.concatenate([keys[whole] for keys, whole in _ngrams(tokens, sizes, order)]))
-    return keys[parcels.shard_of(keys, shards) >= first]
+def _questions(tokens: np.ndarray, sizes: np.ndarray, order: int) -> np.ndarray:
+    """The distinct keys of all n-grams, ascending."""
+    keys = np.concatenate([keys[whole] for keys, whole in _ngrams(tokens, sizes, order)])
+    keys.sort()
+    return keys[run_heads(keys)]
 
 
 def _ask_stored_pages(
-    bundled: DataFrame, model: LanguageModel, first: int, bundles: int, bundle_bytes: int
+    bundled: DataFrame, model: LanguageModel, bundles: int, bundle_bytes: int
 ) -> DataFrame:
-    """Per ``bundle``, parcels with the levels of its :func:`_questions`, keyed by shard.
+    """A stored table of the compressed ``levels`` of the :func:`_questions` per bundle and shard.
 
-    Shards are ranges of keys, so the levels unwrap in the order of the questions.
+    Shards are ranges of keys, so in the order of the shards the levels match the questions.
     """
     shards, order = model.shards, len(model.smoothing.weights)
 
     def ask(texts: pa.Table) -> Columns:
-        keys = _questions(*_tokens(texts), order, first, shards)
-        bundle = texts["bundle"][0].as_py()
-        shard, sent = parcels.wrap(parcels.shard_of(keys, shards), keys, np.full(len(keys), bundle))
-        return np.full(len(shard), bundle // askers), shard, sent
+        keys = _questions(*_tokens(texts), order)
+        shard, sent = parcels.wrap(parcels.shard_of(keys, shards), keys)
+        return np.full(len(shard), texts["bundle"][0].as_py()), shard, sent
 
     def answer(page: pa.Table, questions: pa.Table) -> Iterator[Columns]:
         if not len(questions):
@@ -309,18 +313,20 @@ def _ask_stored_pages(
         shard = questions["shard"][0].as_py()
         cells = np.frombuffer(page["cells"][0].as_py() if len(page) else bytes(8), "<u8")
         stored = _Filter(cells, bounds_of([len(cells)]), shard, shards)
-        keys, bundle = parcels.unwrap(questions, 1)
-        is_new = run_heads(keys)
-        levels = stored.levels(keys[is_new])[np.cumsum(is_new) - 1]
-        back = np.argsort(bundle, kind="stable")
-        yield parcels.wrap(bundle[back], np.full(len(back), shard, np.uint64), levels[back])
+        compress = zstandard.ZstdCompressor(level=1).compress
+        asked = (parcels.unwrap(questions.slice(n, 1), 0)[0] for n in range(len(questions)))
+        levels = [compress(stored.levels(keys).data) for keys in asked]
+        yield questions["bundle"].to_numpy(), questions["shard"].to_numpy(), levels
 
     # Bundles ask in turns, so that a page meets no more n-grams at once than it was built from.
     askers = min(-(-shards * _SHARD_BYTES // bundle_bytes), _MAX_ASKERS)
-    turn = F.explode(F.sequence(F.lit(0), F.lit((bundles - 1) // askers))).alias("turn")
-    pages = model.pages.filter(F.col("shard") >= first).select(turn, "shard", "cells")
-    questions = map_groups(bundled, "bundle", ask, f"turn int, {parcels.PARCELS}")
-    return map_cogroups(pages, questions, ["turn", "shard"], answer, "bundle int, parcel binary")
+    turns = max(-(-bundles // askers), _MIN_TURNS)
+    pages, answers = model.pages.select("shard", "cells"), []
+    for turn in range(turns):
+        asking = bundled.filter(F.col("bundle") % turns == turn)
+        questions = map_groups(asking, "bundle", ask, f"bundle int, {parcels.PARCELS}")
+        answers.append(map_cogroups(pages, questions, ["shard"], answer, _ANSWERS))
+    return materialize_in_turn(answers, "levels")
 
 
 def _split_vocabulary(words: DataFrame, most: int) -> tuple[list[np.ndarray], DataFrame]:
@@ -350,25 +356,30 @@ def _read_levels(
     return levels
 
 
+def _answered_levels(
+    answers: pa.Table, tokens: np.ndarray, sizes: np.ndarray, order: int
+) -> np.ndarray:
+    """:func:`_read_levels` from what the stored pages answered to these tokens' questions."""
+    asked = _questions(tokens, sizes, order)
+    parts = map(zstandard.decompress, answers.sort_by("shard")["levels"].to_pylist())
+    answered = np.frombuffer(b"".join(parts), np.uint8)
+    return _read_levels(lambda keys: answered[np.searchsorted(asked, keys)], tokens, sizes, order)
+
+
 def _score(
     shared: Broadcast,
     smoothing: Smoothing,
     batch: pa.RecordBatch | pa.Table,
     answers: pa.Table | None = None,
 ) -> Iterator[Columns]:
-    """Score texts from the broadcast pages, and from the ``answers`` of the others."""
-    part, common_keys, common_counts = shared.value
+    """Score texts from the broadcast filter, or else from the ``answers`` of its stored pages."""
+    whole, common_keys, common_counts = shared.value
     tokens, sizes = _tokens(batch)
     order = len(smoothing.weights)
-    asked, answered = np.empty(0, np.uint64), np.empty(0, np.uint8)
-    if answers is not None and len(answers):
-        asked = _questions(tokens, sizes, order, len(part.bounds) - 1, part.shards)
-        _, answered = parcels.unwrap(answers, 1)
-
-    def levels_of(keys: np.ndarray) -> np.ndarray:
-        return part.levels(keys) + np.append(answered, 0)[find(asked, keys)]
-
-    levels = _read_levels(levels_of, tokens, sizes, order)
+    if answers is None:
+        levels = _read_levels(whole.levels, tokens, sizes, order)
+    else:
+        levels = _answered_levels(answers, tokens, sizes, order)
     words = tokens & ~_ORDER_BITS
     distinct, places = factorize(words)
     counts = common_counts[find(common_keys, distinct)][places]

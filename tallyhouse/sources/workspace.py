@@ -4,11 +4,12 @@ import contextlib
 import contextvars
 import tempfile
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.sources.filesystem import Location
+from tallyhouse.tuning import configured
 
 _scope: contextvars.ContextVar[contextlib.ExitStack] = contextvars.ContextVar("scope")
 
@@ -48,6 +49,24 @@ def materialize(df: DataFrame, purpose: str = "step") -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def materialize_in_turn(parts: Sequence[DataFrame], purpose: str) -> DataFrame:
+    """Like :func:`materialize` for the union of ``parts``, which must have the same columns.
+
+    Spark drops the shuffle files of each part once it is stored, so they do not add up on disk.
+    """
+    spark = parts[0].sparkSession
+    path = scratch_folder(spark, purpose)
+    with short_lived_shuffles(spark):
+        for part in parts:
+            part.write.parquet(path, mode="append")
+    return spark.read.schema(parts[0].schema).parquet(path)
+
+
+def short_lived_shuffles(spark: SparkSession) -> contextlib.AbstractContextManager[None]:
+    """Have Spark drop an action's shuffle files as it ends, not at a later garbage collection."""
+    return configured(spark, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true")
+
+
 @contextlib.contextmanager
 def temporary_results() -> Iterator[None]:
     """On leaving, remove the scratch tables, folders and databases made inside, and nothing else.

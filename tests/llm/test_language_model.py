@@ -1,6 +1,7 @@
 """The Bloom filter language model."""
 
 import math
+import pickle
 
 import pytest
 
@@ -73,6 +74,28 @@ def test_a_filter_that_is_not_broadcast_gives_the_same_scores_in_one_pass(
     assert score_documents(documents({}), model, filter_bytes=0).isEmpty()
 
 
+def test_workers_get_no_part_of_a_filter_beyond_the_bound(spark, documents, sample, monkeypatch):
+    docs = documents(sample)
+    model = train_language_model(docs)
+    size = sum(len(row.cells) for row in model.pages.collect())
+    sent, broadcast = [], spark.sparkContext.broadcast
+    turns, materialize_in_turn = [], language_model.materialize_in_turn
+
+    def measured(value):
+        sent.append(len(pickle.dumps(value)))
+        return broadcast(value)
+
+    def recorded(parts, purpose):
+        turns.extend(part.columns for part in parts)
+        return materialize_in_turn(parts, purpose)
+
+    monkeypatch.setattr(spark.sparkContext, "broadcast", measured)
+    monkeypatch.setattr(language_model, "materialize_in_turn", recorded)
+    assert score_documents(docs, model, size - 1, common_words=10).count() == len(sample)
+    assert max(sent) < size / 10
+    assert turns == [["bundle", "shard", "levels"]] * 3
+
+
 @pytest.mark.parametrize("filter_bytes", [0, 2**20])
 def test_a_model_of_nothing_knows_no_token(documents, filter_bytes):
     model = train_language_model(documents({}))
