@@ -5,11 +5,13 @@ values are counted first and then ranked by a scan that splits large groups.
 """
 
 import bisect
+import collections
 import itertools
 import math
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Collection, Iterable, Mapping, Sequence
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, GroupedData, Row
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import ColumnLike, as_rows, column, columns
@@ -21,8 +23,23 @@ from tallyhouse.sources.workspace import materialize
 QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
 FIVE_NUMBERS = {"min_value": 0.0, **QUARTILES, "max_value": 1.0}
 
-# Bins per column, counting the two that width_bucket adds at the ends.
+# Bins per histogram, counting the two that width_bucket adds at the ends.
 _BINS = 512
+# A wanted bin with more rows is split again. One still as large after the last split is ranked
+# across tasks, which costs more but is just as exact.
+_BIN_ROWS = 30_000
+_MAX_SPLITS = 8
+# With ends further out than this, the arithmetic of width_bucket would overflow.
+_FARTHEST_END = 1e300
+
+
+class _Bin(NamedTuple):
+    """The values of the column ``name`` from ``low`` to ``high``, both included."""
+
+    name: str
+    low: float
+    high: float
+    rows: int = 0
 
 
 def exact_quantiles(
@@ -47,36 +64,59 @@ def column_quantiles(
 ) -> DataFrame:
     """Exact quantiles of whole columns, by column_name, given each one's lowest and highest value.
 
-    A histogram of fixed size first shows which few bins hold the wanted ranks. Only their values
-    are shuffled; each other bin is stood in for by one row. NaN counts as null.
+    A histogram of fixed size first shows which few bins hold the wanted ranks. Crowded ones among
+    them are split by further histograms, so that they stay small as the table grows, and when an
+    outlier squeezes a column into one bin. Only their values are shuffled; each other bin is stood
+    in for by one row. NaN counts as null.
     """
-    binned = []
-    for number, (name, (low, high)) in enumerate(ranges.items()):
-        value = known_value(df.schema[name]).cast("double")
-        own_bin = F.zeroifnull(F.width_bucket(value, F.lit(low), F.lit(high), _BINS - 2))
-        binned.append({"_bin": number * _BINS + own_bin, "_value": value})
-    cells = df.select(as_rows(binned)).dropna()
-    sizes = cells.groupBy("_bin").agg(F.min("_value").alias("_value"), F.count("*").alias("_count"))
-    histogram = sorted(sizes.collect())
-
-    wanted = set()
-    for _, bins in itertools.groupby(histogram, lambda row: row["_bin"] // _BINS):
-        wanted |= _bins_holding(list(bins), probabilities.values())
-    others = [row for row in histogram if row["_bin"] not in wanted]
-    inside = cells.filter(F.col("_bin").isin(*wanted)).groupBy("_bin", "_value").count()
-    counts = small_table(df.sparkSession, others, sizes.schema).union(inside)
-
-    name = F.get(F.lit(list(ranges)), (F.col("_bin") / _BINS).cast("int"))
-    ranked = _ranked(counts.withColumn("column_name", name), ["column_name"], scans.WINDOW_ROWS)
+    bins = _split(df, [_Bin(name, low, high) for name, (low, high) in ranges.items()])
+    wanted = _bins_to_read(bins, probabilities.values())
+    for _ in range(_MAX_SPLITS):
+        crowded = [part for part in wanted if part.rows > _BIN_ROWS]
+        if not crowded:
+            break
+        bins = bins.difference(crowded) | _split(df, crowded)
+        wanted = _bins_to_read(bins, probabilities.values())
+
+    others = [(part.name, part.low, part.rows) for part in bins.difference(wanted)]
+    layout = "column_name string, _value double, _count bigint"
+    counts = small_table(df.sparkSession, others, layout)
+    if wanted:
+        name = F.get(F.lit([part.name for part in wanted]), (F.col("_bin") / _BINS).cast("int"))
+        inside = _cells(df, wanted).groupBy("_bin", "_value").count()
+        counts = counts.union(inside.select(name, "_value", "count"))
+    ranked = _ranked(counts, ["column_name"], scans.WINDOW_ROWS)
     return ranked.agg(*_quantiles(probabilities)).drop("value_count")
 
 
-def _bins_holding(bins: list[Row], probabilities: Iterable[float]) -> set[int]:
-    """Among one column's bins, those with the values on either side of each quantile."""
-    through = list(itertools.accumulate(row["_count"] for row in bins))
-    positions = [probability * (through[-1] - 1) for probability in probabilities]
-    ranks = {*map(math.floor, positions), *map(math.ceil, positions)}
-    return {bins[bisect.bisect_right(through, rank)]["_bin"] for rank in ranks}
+def _cells(df: DataFrame, bins: Sequence[_Bin]) -> DataFrame:
+    """Each ``_value`` within ``bins``, with its finer ``_bin``; each bin has ``_BINS`` of those."""
+    values, finer = {}, collections.defaultdict(list)
+    for number, (name, low, high, _) in enumerate(bins):
+        ends = [F.lit(min(max(end, -_FARTHEST_END), _FARTHEST_END)) for end in (low, high)]
+        own_bin = F.zeroifnull(F.width_bucket(column(name), *ends, _BINS - 2))
+        values[name] = known_value(df.schema[name]).cast("double").alias(name)
+        finer[name].append(F.when(column(name).between(low, high), number * _BINS + own_bin))
+    binned = [{"_bin": F.coalesce(*finer[name]), "_value": column(name)} for name in values]
+    return df.select(*values.values()).select(as_rows(binned)).dropna()
+
+
+def _split(df: DataFrame, bins: Sequence[_Bin]) -> set[_Bin]:
+    """The finer bins that hold the values of ``bins``, found in one pass."""
+    sizes = _cells(df, bins).groupBy("_bin").agg(F.min("_value"), F.max("_value"), F.count("*"))
+    return {_Bin(bins[number // _BINS].name, *found) for number, *found in sizes.collect()}
+
+
+def _bins_to_read(bins: Iterable[_Bin], probabilities: Collection[float]) -> list[_Bin]:
+    """The bins with the values on either side of each quantile, but for those of a single value."""
+    holding = set()
+    for _, group in itertools.groupby(sorted(bins), lambda part: part.name):
+        parts = list(group)
+        through = list(itertools.accumulate(part.rows for part in parts))
+        positions = [probability * (through[-1] - 1) for probability in probabilities]
+        ranks = {*map(math.floor, positions), *map(math.ceil, positions)}
+        holding |= {parts[bisect.bisect_right(through, rank)] for rank in ranks}
+    return sorted(part for part in holding if part.low < part.high)
 
 
 def _ranked(counts: DataFrame, keys: Sequence[str], window_rows: int) -> GroupedData:

@@ -23,6 +23,8 @@ def spark(tmp_path_factory):
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         # A zone with daylight saving shows up any result that depends on it.
         "spark.sql.session.timeZone": "America/Chicago",
+        # Some tests look up their stages, and by default Spark keeps the records of only 1,000.
+        "spark.ui.retainedStages": "1000000",
     }
     session = get_session(cores=8, settings=settings)
     session.sparkContext.setLogLevel("OFF")

@@ -1,11 +1,14 @@
 """Jobs over mostly distinct keys must not hold what a task reads in that task's memory."""
 
+import math
+
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse import tuning
 from tallyhouse.cli import available_jobs
-from tallyhouse.operators import aggregates
+from tallyhouse.operators import aggregates, profiling, quantiles
 from tallyhouse.plans.orders import quality, queries_sql, steps_sql
 from tallyhouse.sources.catalog import route_to_tables
 from tests.compare import assert_matches_sql, assert_same_rows
@@ -73,5 +76,31 @@ def test_profiling_lines(assert_bounded):
     assert_bounded("order_profile", queries_sql.ORDER_PROFILE)
 
 
+@pytest.mark.parametrize("outlier", [1e15, -1.7e308, math.inf])
+def test_an_outlier_does_not_send_a_whole_column_to_be_ranked(spark, outlier):
+    rows, n, found = 100_002, F.col("id"), []
+    df = spark.range(rows).select(F.when(n > 0, n).otherwise(outlier).alias("v"))
+    stages = stages_of(spark, lambda: found.extend(profiling.describe_stats(df).collect()))
+    assert max(stage.shuffled_rows for stage in stages) < rows / 20
+    expected = np.quantile([outlier, *range(1, rows)], [0.25, 0.5, 0.75])
+    assert [(row.p25, row.p50, row.p75) for row in found] == [tuple(expected)]
+
+
+@pytest.mark.parametrize("splits", [0, 1, 8])
+def test_quartiles_are_exact_however_often_bins_are_split(table, monkeypatch, splits):
+    monkeypatch.setattr(quantiles, "_BIN_ROWS", 1)
+    monkeypatch.setattr(quantiles, "_MAX_SPLITS", splits)
+    columns = {
+        "even.steps": [n / 7 for n in range(1002)],
+        "powers": [1.3**n for n in range(1002)],
+        "_value": [1e15] + [float(n % 3) for n in range(1001)],
+        "zeros": [-0.0, 0.0, 5e-324, -5e-324, 1.0, -1.0] * 167,
+    }
+    df = table(", ".join(f"`{name}` double" for name in columns), zip(*columns.values()))
+    found = profiling.describe_stats(df).select("column_name", *quantiles.QUARTILES)
+    expected = [(name, *np.quantile(values, [0.25, 0.5, 0.75])) for name, values in columns.items()]
+    assert_same_rows(found.collect(), expected)
+
+
 def test_ranking_periods(assert_bounded):
     assert_bounded("busiest_periods", queries_sql.BUSIEST_PERIODS)
